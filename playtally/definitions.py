@@ -1,20 +1,38 @@
-"""Plain SQL statements of what the queries return, in DuckDB's dialect.
+"""The queries over a snapshot, and plain SQL statements of what they return.
 
-A query's definition is ``sql/NAME.sql`` in its package. It is written to be read, not to be
-fast, uses the query's default dates, and may use the views in ``shared_views.sql``.
+A query's definition is ``sql/NAME.sql`` in its package, in DuckDB's dialect. It is written to
+be read, not to be fast, has the query's default dates, and may use ``shared_views.sql``.
 """
 
 import inspect
 from collections.abc import Callable
 from pathlib import Path
 
+from playtally.models import queries as models
+from playtally.operators import queries as operators
+from playtally.plans import queries as plans
+from playtally.reports import queries as reports
+from playtally.streaming import queries as streaming
+
 _SHARED_VIEWS = Path(__file__).with_name("shared_views.sql")
 
 
+def snapshot_queries() -> dict[str, Callable]:
+    """Every function of a session and a snapshot folder, by name."""
+    return {
+        name: query
+        for module in (operators, plans, reports, streaming, models)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def with_shared_views(statement: str) -> str:
+    """``statement`` made whole by putting the shared views in front of it."""
+    return f"{_SHARED_VIEWS.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
+
+
 def sql_definition(query: Callable) -> str | None:
     """One statement over the snapshot's tables that returns the rows of ``query``, if any can."""
     path = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
-    views, body = (file.read_text(encoding="utf-8") for file in (_SHARED_VIEWS, path))
-    return f"{views}SELECT * FROM (\n{body})"
+    return with_shared_views(path.read_text(encoding="utf-8")) if path.exists() else None

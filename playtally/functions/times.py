@@ -87,8 +87,8 @@ def names_several_dates() -> Column:
 
 def dates_named() -> Column:
     """The distinct dates in ``event_time``. An invalid one is a null element."""
-    texts = F.array_distinct(F.regexp_extract_all("event_time", F.lit(_ANY_DATE), 1))
-    return texts.try_cast("array<date>")
+    texts = F.regexp_extract_all("event_time", F.lit(f"(?!0000){_ANY_DATE}"), 1)
+    return F.array_distinct(texts).try_cast("array<date>")
 
 
 def to_second(timestamp: Column) -> Column:

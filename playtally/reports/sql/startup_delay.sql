@@ -1,16 +1,13 @@
 WITH delays AS (
-    SELECT mso, device, date_diff('second', moment, (
-        SELECT min(s.moment) FROM segment_log AS s
-        WHERE s.manifest_id = m.manifest_id AND s.moment >= m.moment
-    )) AS delay
+    SELECT mso, device, date_diff('second', m.moment, s.moment) AS delay
     FROM manifest_log AS m
+    ASOF JOIN segment_log AS s ON s.manifest_id = m.manifest_id AND m.moment <= s.moment
 ),
 ranked AS (
     SELECT
         *, count(*) OVER (PARTITION BY mso, device ORDER BY delay) AS up_to,
         count(*) OVER (PARTITION BY mso, device) AS starts
     FROM delays
-    WHERE delay IS NOT NULL
 )
 SELECT
     mso, device, starts,

@@ -18,7 +18,8 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="playtally-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="playtally-"))
+        return context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root

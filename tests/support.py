@@ -1,9 +1,13 @@
 """Building inputs and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from itertools import count
 from math import isclose
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playtally import schemas
+from playtally.definitions import with_shared_views
+from playtally.sources.tables import Partition, StoredTable
 
 TABLES = {
     "manifests": schemas.MANIFESTS,
@@ -58,6 +64,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    """The result of a statement that may use the shared views."""
+    with duck(folder) as connection:
+        return connection.sql(with_shared_views(statement)).fetchall()
+
+
 def _hashable(row: Iterable) -> tuple:
     return tuple(tuple(value) if isinstance(value, list) else value for value in row)
 
@@ -92,6 +104,36 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    expected = duck(folder).sql(sql)
-    assert result.columns == expected.columns
-    assert_rows(result, expected.fetchall())
+    with duck(folder) as connection:
+        expected = connection.sql(sql)
+        assert result.columns == expected.columns
+        assert_rows(result, expected.fetchall())
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution finally ran it."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def files_of(table: StoredTable, *partitions: Partition) -> list[str]:
+    return sorted(table.read(partitions or None).inputFiles())
+
+
+class Stop(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stop_at(owner: type, method: str, calls_before: int = 0) -> Iterator[None]:
+    """Raise :class:`Stop` in place of a method, once ``calls_before`` calls have gone through."""
+    original, calls = getattr(owner, method), count()
+
+    def stopping(*args: object, **kwargs: object) -> object:
+        if next(calls) >= calls_before:
+            raise Stop
+        return original(*args, **kwargs)
+
+    with patch.object(owner, method, stopping):
+        yield
