@@ -1,39 +1,88 @@
-"""Communities of content that share audiences, whatever their genre or channel."""
+"""Communities of content that share audiences, whatever their genre or channel.
+
+Clients and contents are grouped together so as to maximize bipartite modularity (Barber, 2007):
+the views that stay inside a community, less those that chance alone would put there. Working on
+the views themselves needs no pairs of contents, and allowing for chance keeps the hits and the
+clients who watch everything from pulling all content into one community.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.numbers import total
 from playtally.operators.plays import audiences
-from playtally.reports.similarity import also_watched
-from playtally.scaling.graphs import label_propagation
 from playtally.scaling.joins import lookup
 from playtally.sources.scratch import materialize
 
-_WEIGHT_SCALE = 1_000_000
+# Communities grow around contents that about this share of all clients played. Bigger hits
+# appeal to several audiences at once, and would fuse them.
+_SEED_REACH = 0.03
 
 
-def content_communities(playbacks: DataFrame, neighbours: int = 10) -> DataFrame:
-    """Every played content with its ``viewers``, ``community_id`` and ``community_size``.
+def content_communities(
+    playbacks: DataFrame, max_steps: int = 12, min_gain: float = 0.01
+) -> DataFrame:
+    """Every played content with its ``community_id``, ``community_size`` and ``viewers``.
 
-    Each content is tied to the ``neighbours`` with the most similar audiences, and communities
-    form by label propagation over those ties. Using similarity rather than shared viewers keeps
-    the hits, which overlap with everything, from pulling all content into one. A community is
-    named by its least content id; a content without ties is its own.
+    ``fit`` is the share of those viewers that belong to the same community, by which a shelf can
+    be ordered. A community is named by its least content id. Contents and clients take turns at
+    choosing their best community, until a step adds less than ``min_gain`` to the modularity.
     """
-    ends = F.array("content_id", "other_id")
-    ties = also_watched(playbacks, neighbours).select(
-        F.explode(F.array(ends, F.reverse(ends))).alias("ends"),
-        F.ceil(F.col("jaccard") * _WEIGHT_SCALE).alias("weight"),
+    views = _counted_views(playbacks)
+    all_views = views.count()
+    clients, modularity = _seed_clients(views), -1.0
+    for step in range(max_steps):
+        contents = _choose(views, clients, "client_id", "content_id", all_views)
+        before, (modularity,) = modularity, contents.agg(total("gain")).first()
+        if modularity - before < min_gain or step == max_steps - 1:
+            break
+        clients = _choose(views, contents, "content_id", "client_id", all_views)
+
+    communities = contents.groupBy("label").agg(
+        F.min("content_id").alias("community_id"), F.count("*").alias("community_size")
     )
-    labels = label_propagation(
-        ties.select(F.col("ends")[0].alias("source"), F.col("ends")[1].alias("target"), "weight")
+    return lookup(contents, communities, "label", "inner").select(
+        "content_id",
+        "community_id",
+        "community_size",
+        F.col("views").alias("viewers"),
+        (F.col("inside") / F.col("views")).alias("fit"),
     )
-    contents = audiences(playbacks).groupBy("content_id").agg(F.count("*").alias("viewers"))
-    labelled = contents.join(labels.withColumnRenamed("node", "content_id"), "content_id", "left")
-    members = materialize(labelled.withColumn("label", F.coalesce("label", "content_id")))
-    communities = members.groupBy("label").agg(
-        F.min("content_id").alias("community_id"), F.count("*").alias("community_size")
+
+
+def _counted_views(playbacks: DataFrame) -> DataFrame:
+    """The distinct views, each with how many its client and its content have."""
+    views = counted = audiences(playbacks)
+    for side in views.columns:
+        sizes = views.groupBy(side).agg(F.count("*").alias(f"{side}_views"))
+        counted = lookup(counted, sizes, side, "inner")
+    return materialize(counted)
+
+
+def _seed_clients(views: DataFrame) -> DataFrame:
+    """Each client starts in the community of its content that is nearest the seed size."""
+    seed_size = _SEED_REACH * max(views.select("client_id").distinct().count(), 1)
+    misfit = F.abs(F.log(F.col("content_id_views") / seed_size))
+    nearest = F.min(F.struct(misfit, F.xxhash64("content_id").alias("label")))
+    return materialize(
+        views.groupBy("client_id").agg(F.count("*").alias("views"), nearest["label"].alias("label"))
+    )
+
+
+def _choose(
+    views: DataFrame, placed: DataFrame, side: str, other: str, all_views: int
+) -> DataFrame:
+    """The best ``label`` for each id of the ``other`` side, given those ``placed`` on ``side``."""
+    weights = placed.groupBy("label").agg((F.sum("views") / all_views).alias("weight"))
+    votes = (
+        lookup(views, placed.select(side, "label"), side, "inner")
+        .groupBy(other, F.col(f"{other}_views").alias("views"), "label")
+        .agg(F.count("*").alias("inside"))
     )
-    return lookup(members, communities, "label", "inner").select(
-        "content_id", "community_id", "community_size", "viewers"
+    gain = (F.col("inside") - F.col("views") * F.col("weight")) / all_views
+    return materialize(
+        lookup(votes, weights, "label", "inner")
+        .groupBy(other, "views")
+        .agg(F.max(F.struct(gain.alias("gain"), "label", "inside")).alias("best"))
+        .select(other, "views", "best.*")
     )

@@ -7,57 +7,57 @@ from pyspark.sql import functions as F
 
 from playtally.functions.numbers import total
 from playtally.functions.times import dated
-from playtally.scaling.joins import lookup
-from playtally.sources.scratch import materialize
+from playtally.sources.scratch import checkpoint, materialize
 
-_LEVEL_DAYS = 14
+_LEVEL_DAYS = 21
 _SHARE_DAYS = 56
 
+# The trend counts as at most this much growth or decline a day, for at most this long.
+_MAX_DAILY_GROWTH = 0.02
+_TREND_DAYS = 28
+
 
 def forecast_watch_time(playbacks: DataFrame, cutoff: date, horizon_days: int = 7) -> DataFrame:
     """A forecast per country for each of the days after ``cutoff``, beside what was watched.
 
-    It is the service's recent level, times the weekday's factor, times the country's share.
-    Level and factors are medians over the days that have playbacks, so neither a skipped nor a
-    doubled day moves them.
+    It is the service's recent level carried on by its trend, times the weekday's factor, times
+    the country's share. Level, trend and factors are medians over the days that have playbacks,
+    so neither a skipped nor a doubled day moves them.
     """
-    seconds = F.col("actual_seconds")
     daily = materialize(
         dated(playbacks.dropna(subset="country"))
         .groupBy("country", "event_date")
         .agg(total("watched_seconds").alias("actual_seconds"))
     )
     past = daily.where(F.col("event_date") <= cutoff)
-    past = past.withColumns(
-        {
-            "seconds": F.greatest(seconds, F.lit(0)).cast("double"),
-            "age": F.datediff(past.agg(F.max("event_date")).scalar(), "event_date"),
-        }
+    last_day = past.agg(F.max("event_date")).first()[0] or cutoff
+    age = F.datediff(F.lit(last_day), "event_date")
+    seconds = F.greatest("actual_seconds", F.lit(0)).cast("double")
+    days = checkpoint(
+        past.groupBy(age.alias("age"), F.weekday("event_date").alias("weekday"))
+        .agg(F.sum(seconds).alias("seconds"))
+        .where(F.col("age") < _SHARE_DAYS)
     )
-    days = past.groupBy("event_date", "age").agg(F.sum("seconds").alias("seconds"))
-    days = materialize(days.withColumn("weekday", F.weekday("event_date")))
-    factors = _weekday_factors(days)
-    level = (
-        lookup(days.where(F.col("age") < _LEVEL_DAYS), factors, "weekday")
-        .agg(F.median(F.try_divide("seconds", "factor")))
-        .scalar()
+    factors, growth = _weekday_factors(days), _daily_growth(days)
+    as_of_last_day = F.try_divide("seconds", "factor") * F.exp(growth * F.col("age"))
+    level, all_seconds = (
+        days.join(factors, "weekday")
+        .agg(F.median(F.when(F.col("age") < _LEVEL_DAYS, as_of_last_day)), F.sum("seconds"))
+        .first()
     )
 
-    recent_seconds = total(F.when(F.col("age") < _SHARE_DAYS, F.col("seconds")))
-    share = F.try_divide("recent_seconds", days.agg(recent_seconds).scalar())
+    share = F.try_divide(F.sum(F.when(age < _SHARE_DAYS, seconds)), F.lit(all_seconds or 0.0))
     ahead = F.sequence(F.lit(cutoff + timedelta(1)), F.lit(cutoff + timedelta(horizon_days)))
-    targets = (
+    trend = F.exp(growth * F.least(-age, F.lit(_TREND_DAYS)))
+    forecast = (level or 0.0) * trend * F.coalesce("factor", F.lit(1.0)) * F.col("share")
+    return (
         past.groupBy("country")
-        .agg(recent_seconds.alias("recent_seconds"))
+        .agg(F.zeroifnull(share).alias("share"))
         .withColumn("event_date", F.explode(ahead))
-        .withColumn("weekday", F.weekday("event_date"))
         .join(daily, ["country", "event_date"], "left")
-    )
-    return lookup(targets, factors, "weekday").select(
-        "country",
-        "event_date",
-        F.zeroifnull(seconds).alias("actual_seconds"),
-        F.zeroifnull(level * F.coalesce("factor", F.lit(1.0)) * share).alias("forecast_seconds"),
+        .join(factors, F.weekday("event_date") == F.col("weekday"), "left")
+        .fillna(0, "actual_seconds")
+        .select("country", "event_date", "actual_seconds", forecast.alias("forecast_seconds"))
     )
 
 
@@ -66,3 +66,12 @@ def _weekday_factors(days: DataFrame) -> DataFrame:
     week = Window.partitionBy(F.floor(F.col("age") / 7))
     ratios = days.withColumn("ratio", F.try_divide("seconds", F.median("seconds").over(week)))
     return ratios.groupBy("weekday").agg(F.median("ratio").alias("factor"))
+
+
+def _daily_growth(days: DataFrame) -> float:
+    """The median growth rate between a day and the same weekday four weeks before."""
+    same_weekday = Window.partitionBy("weekday").orderBy("age")
+    earlier_seconds, earlier_age = (F.lead(c, 4).over(same_weekday) for c in ("seconds", "age"))
+    rate = (F.log("seconds") - F.log(earlier_seconds)) / (earlier_age - F.col("age"))
+    growth = days.select(rate.alias("rate")).agg(F.median("rate")).first()[0] or 0.0
+    return max(-_MAX_DAILY_GROWTH, min(growth, _MAX_DAILY_GROWTH))

@@ -2,8 +2,9 @@
 
 from functools import partial, reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +14,11 @@ from playtally.session import concurrently
 from playtally.sources.scratch import materialize
 
 _WORD = r"[\p{L}\p{N}]+"
-_WORD_HASHES = 2**15
 _UNLABELLED = -1
 
-# A model has one weight per genre and word hash; this keeps it below 70 MB.
+# A model has one weight per genre and word. Knowing only the commonest keeps it below 70 MB.
 _MAX_GENRES = 256
+_MAX_WORDS = 2**15
 
 
 def predict_genres(objects: DataFrame, folds: int = 4) -> DataFrame:
@@ -27,16 +28,16 @@ def predict_genres(objects: DataFrame, folds: int = 4) -> DataFrame:
     others, so a difference between the two columns is a second opinion. Documents with the same
     text share a fold. Those without a genre are predicted from all folds.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("other_text"), F.lit(_WORD), 0))
+    # Every document also has the empty word, so that no vocabulary is empty.
+    words = F.array_union(F.regexp_extract_all(F.lower("other_text"), F.lit(_WORD), 0), F.lit([""]))
     fold = F.when(F.isnull("genre"), _UNLABELLED).otherwise(F.pmod("lot", F.lit(folds)))
     texts = (
         document_fields(objects, text_outside="genre")
         .where(F.col("status") == "ok")
         .withColumns({"words": words, "lot": F.xxhash64("other_text")})
     )
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_HASHES)
-    columns = ["bucket", "object_key", "genre", "features", fold.alias("fold")]
-    documents = materialize(hashing.transform(texts).select(columns))
+    columns = ["bucket", "object_key", "genre", "words", fold.alias("fold")]
+    documents = materialize(texts.select(columns))
 
     if documents.where(F.col("fold") != _UNLABELLED).select("fold").distinct().count() == 1:
         # One fold alone would have nothing to learn from, so deal the documents out in turn.
@@ -48,6 +49,14 @@ def predict_genres(objects: DataFrame, folds: int = 4) -> DataFrame:
     return reduce(DataFrame.unionByName, concurrently(objects.sparkSession, *jobs))
 
 
+def _fit(labelled: DataFrame) -> PipelineModel:
+    """Complement naive Bayes, which unlike the plain kind doesn't favour the biggest genres."""
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_MAX_WORDS)
+    vocabulary = counter.fit(labelled)
+    model = NaiveBayes(modelType="complement").fit(vocabulary.transform(labelled))
+    return PipelineModel([vocabulary, model])
+
+
 def _predict_fold(documents: DataFrame, fold: int) -> DataFrame:
     held_out = documents.where(F.col("fold") == fold)
     examples = documents.where(~F.col("fold").isin(fold, _UNLABELLED))
@@ -56,7 +65,7 @@ def _predict_fold(documents: DataFrame, fold: int) -> DataFrame:
     if genres:
         label = F.array_position(F.lit(genres), F.col("genre")) - 1
         labelled = examples.withColumn("label", label).where(F.col("label") >= 0)
-        held_out = NaiveBayes(smoothing=0.3).fit(labelled).transform(held_out)
+        held_out = _fit(labelled).transform(held_out)
         predicted = F.lit(genres)[F.col("prediction").cast("int")]
     else:
         predicted = F.lit(None).cast("string")

@@ -5,23 +5,24 @@ from pyspark.sql import functions as F
 
 from playtally.functions.ids import distinct_viewers
 from playtally.functions.numbers import least_length
-from playtally.functions.times import MINUTE, event_second, floor_to
+from playtally.functions.times import DAY, HOUR, MINUTE, event_second, floor_to
 from playtally.operators.playbacks import with_stripped_ids
 from playtally.sources.scratch import materialize
 
-# Where nearly all ids agree on a signal, it takes this much to be one spread from usual.
-_MIN_SPREAD = 0.2
+# The segment length assumed where no manifest gives one. Short, so as to accuse nobody wrongly.
+_FALLBACK_LENGTH = 2
 
 
-def _signals() -> dict[str, Column]:
-    """Measures that run high for a machine, on log scales where they have no natural limit."""
+def _signals() -> dict[str, tuple[Column, float]]:
+    """Measures that run high for a machine, each with the least difference that means anything."""
+    repeated = F.col("segment_rows") - F.col("distinct_segments")
     return {
-        "volume": F.log("segment_rows"),
-        "endurance": F.log1p("active_minutes"),
-        "pace": F.log("pace"),
-        "repeats": F.log(F.col("segment_rows") / F.col("distinct_segments")),
-        "shared_id": F.log(F.greatest("clients", "countries", F.lit(1))),
-        "no_manifest": (F.col("manifest_rows") == 0).cast("double"),
+        "endurance": (F.col("active_minutes"), 10),
+        "all_hours": (F.col("clock_hours"), 2),
+        "pace": (F.col("pace"), 0.25),
+        "repeats": (repeated / (F.col("distinct_segments") + 10), 0.5),
+        "shared_id": (F.greatest("clients", "countries", F.lit(1)), 1),
+        "no_manifest": ((F.col("manifest_rows") == 0).cast("int"), 1),
     }
 
 
@@ -29,24 +30,22 @@ def abnormal_player_scores(manifests: DataFrame, segments: DataFrame) -> DataFra
     """A ``score`` for each manifest id with segments, its ``main_signal`` and the evidence.
 
     Restreams and probes never stop, scrapers fetch faster than anyone watches, and stuck
-    players repeat requests. Each signal counts by how many interquartile spreads it lies above
-    the median of all ids, and the score is the length of that vector: 0 for an ordinary id.
+    players repeat requests. A signal's excess over the median id is measured against that of
+    the 95th percentile, so what is usual comes from the logs themselves. The score sums
+    ``log2(1 + excess²)``, the surprise under a heavy-tailed law, and is 0 for an ordinary id.
     """
     players = materialize(_behaviour(manifests, segments))
     signals = _signals()
-    quartiles = players.agg(
-        *(F.percentile_approx(signal, [0.25, 0.5, 0.75]) for signal in signals.values())
-    ).first()
-    excesses = []
-    for (name, signal), usual in zip(signals.items(), quartiles, strict=True):
-        low, middle, high = usual or (0.0, 0.0, 0.0)
-        excess = F.greatest((signal - middle) / max(high - low, _MIN_SPREAD), F.lit(0.0))
-        excesses.append(F.struct(excess.alias("excess"), F.lit(name).alias("name")))
-    squares = F.reduce("excesses", F.lit(0.0), lambda so_far, one: so_far + one["excess"] ** 2)
+    norms = players.agg(*(F.percentile_approx(value, [0.5, 0.95]) for value, _ in signals.values()))
+    surprises = []
+    for (name, (value, least_unit)), norm in zip(signals.items(), norms.first(), strict=True):
+        usual, high = norm or (0, 0)
+        excess = F.greatest((value - usual) / max(high - usual, least_unit), F.lit(0.0))
+        surprises.append(F.struct(F.log2(1 + excess**2).alias("bits"), F.lit(name).alias("name")))
     return (
-        players.withColumn("excesses", F.array(*excesses))
-        .withColumn("score", F.sqrt(squares))
-        .withColumn("main_signal", F.when(F.col("score") > 0, F.array_max("excesses")["name"]))
+        players.withColumn("surprises", F.array(*surprises))
+        .withColumn("score", F.reduce("surprises.bits", F.lit(0.0), lambda so_far, b: so_far + b))
+        .withColumn("main_signal", F.when(F.col("score") > 0, F.array_max("surprises")["name"]))
         .select("manifest_id", "score", "main_signal", *players.columns[1:])
     )
 
@@ -54,6 +53,8 @@ def abnormal_player_scores(manifests: DataFrame, segments: DataFrame) -> DataFra
 def _behaviour(manifests: DataFrame, segments: DataFrame) -> DataFrame:
     """What each id did. ``pace`` is the media it fetched per second of its active minutes."""
     minute, distinct = F.col("minute"), F.col("distinct_segments")
+    hour_of_day = (F.pmod(minute, F.lit(DAY)) / HOUR).cast("int")
+    hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day)
     requested = (
         with_stripped_ids(manifests)
         .groupBy("manifest_id")
@@ -76,10 +77,12 @@ def _behaviour(manifests: DataFrame, segments: DataFrame) -> DataFrame:
             F.sum("requests").alias("segment_rows"),
             F.sum(distinct).alias("distinct_segments"),
             F.count(minute).alias("active_minutes"),
+            F.bit_count(F.bit_or(hour_bit)).alias("clock_hours"),
             F.avg(F.when(minute.isNotNull(), distinct)).alias("per_minute"),
         )
         .join(requested, "manifest_id", "left")
-        .fillna(0, ["manifest_rows", "clients", "countries"])
+        .fillna(0, ["clock_hours", "manifest_rows", "clients", "countries"])
+        .fillna(_FALLBACK_LENGTH, "length")
         .withColumn("pace", F.col("per_minute") * F.col("length") / MINUTE)
         .drop("per_minute", "length")
     )

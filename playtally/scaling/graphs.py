@@ -82,36 +82,3 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) ->
             scores = checkpoint(scores)
     held_by_all = scores.where(F.col("node").isNull()).select("score").scalar()
     return lookup(nodes, scores, "node").withColumn("score", F.zeroifnull("score") + held_by_all)
-
-
-def label_propagation(edges: DataFrame, max_steps: int = 20) -> DataFrame:
-    """A ``label`` per ``node`` of ``edges(source, target, weight)``, which go both ways.
-
-    Every node starts with its own name and moves to the label that weighs most among its
-    neighbours, until none wants to. Only some of them move in each step, because two
-    neighbours that always moved together could swap labels for ever. Weights are integers, so
-    the result doesn't depend on the order in which they are summed.
-    """
-    links = materialize(edges.withColumnRenamed("source", "node"))
-    labels = links.select("node", F.col("node").alias("label")).distinct()
-    for step in range(max_steps):
-        votes = lookup(links, labels, "node", "inner").select(
-            F.col("target").alias("node"), "label", "weight", F.lit(False).alias("own")
-        )
-        own = labels.select("node", "label", F.lit(0).alias("weight"), F.lit(True).alias("own"))
-        choices = materialize(
-            votes.unionByName(own)
-            .groupBy("node", "label")
-            .agg(F.sum("weight").alias("weight"), F.max("own").alias("own"))
-            .groupBy("node")
-            .agg(
-                F.max(F.when(F.col("own"), F.col("label"))).alias("held"),
-                F.max(F.struct("weight", "own", "label"))["label"].alias("wanted"),
-            )
-        )
-        waits = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(4)) == 0
-        label = F.when(waits, F.col("held")).otherwise(F.col("wanted"))
-        labels = choices.select("node", label.alias("label"))
-        if choices.where(F.col("held") != F.col("wanted")).isEmpty():
-            break
-    return labels

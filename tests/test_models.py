@@ -56,13 +56,10 @@ def test_recommendations_are_unseen_complete_and_beat_popularity(spark, folder):
     hits = Counter()
     for client, own in seen.items():
         candidates = [content for content in chart if content not in own]
-        places, contents, scores = map(list, zip(*offers[client] or [((), (), ())], strict=True))
-        if candidates:
-            assert places == list(range(1, min(10, len(candidates)) + 1))
-            assert len(set(contents) & set(candidates)) == len(places)
-            assert scores == sorted(scores, reverse=True)
-        else:
-            assert not offers[client]
+        places, contents, scores = ([offer[n] for offer in offers[client]] for n in range(3))
+        assert places == list(range(1, min(10, len(candidates)) + 1))
+        assert len(set(contents) & set(candidates)) == len(places)
+        assert scores == sorted(scores, reverse=True)
         hits["model"] += bool(later.get(client, set()) & set(contents))
         hits["chart"] += bool(later.get(client, set()) & set(candidates[:10]))
     assert len(later) < 300 or hits["model"] > hits["chart"]
@@ -207,7 +204,8 @@ def test_planted_communities_are_found_despite_a_hit_and_an_omnivore(spark):
     shelves = [[f"{shelf}{number:02}" for number in range(14)] for shelf in "abc"]
     views = [("omnivore", content) for shelf in shelves for content in shelf] + [("loner", "rare")]
     for client in range(150):
-        views += [(f"u{client}", content) for content in ["hit", *random.sample(shelves[client % 3], 8)]]
+        basket = ["hit", *random.sample(shelves[client % 3], 8)]
+        views += [(f"u{client}", content) for content in basket]
     records = [{"client_id": client, "content_id": content} for client, content in views]
     records += [{"client_id": "u1"}, {"client_id": "", "content_id": "anonymous"}]
     found = content_communities(frame(spark, records, schemas.PLAYBACKS))
@@ -235,5 +233,4 @@ def test_machines_score_above_every_viewer(spark):
     ranked = sorted(rows(scores), key=lambda row: -row[1])
     signals = {player: signal for player, _, signal, *_ in ranked[:3]}
     assert len(ranked) == len(timelines)
-    assert signals.pop("restream") in ("volume", "endurance")
-    assert signals == {"scraper": "pace", "stuck": "repeats"}
+    assert signals == {"restream": "endurance", "scraper": "pace", "stuck": "repeats"}
