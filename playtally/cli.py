@@ -280,24 +280,27 @@ def _load_database(spark: SparkSession, args: Namespace) -> None:
     _warehouse_options,
     _feed_options,
     _EVERY,
+    _option("--day-parts", "partitions a day for playbacks", type=int, default=1, metavar="N"),
 )
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from the delivered logs."""
     warehouse, feeds = _warehouse(spark, args), LogFeeds(spark, args.manifests, args.segments)
+    manifests, segments, catalog = feeds.manifests, feeds.segments, warehouse.catalog.read()
     match args.job:
         case "playbacks":
-            query = start_playbacks(warehouse, feeds.requests, warehouse.catalog.read(), args.every)
+            query = start_playbacks(
+                warehouse, manifests, segments, catalog, args.every, args.day_parts
+            )
         case "chart":
-            catalog = warehouse.catalog.read()
-            query = start_hourly_chart(warehouse, feeds.manifests, catalog, args.every)
+            query = start_hourly_chart(warehouse, manifests, catalog, args.every)
         case "alerts":
-            query = start_failed_starts(warehouse, feeds.requests, args.every)
+            query = start_failed_starts(warehouse, manifests, segments, args.every)
         case "load":
-            query = start_segment_load(warehouse, feeds.segments, args.every)
+            query = start_segment_load(warehouse, segments, args.every)
         case "dedup":
-            query = start_segment_dedup(warehouse, feeds.segments, args.every)
+            query = start_segment_dedup(warehouse, segments, args.every)
         case _:
-            query = start_segment_bursts(warehouse, feeds.segments, args.every)
+            query = start_segment_bursts(warehouse, segments, args.every)
     query.awaitTermination()
 
 

@@ -28,7 +28,7 @@ def predict_completion(playbacks: DataFrame, cutoff: date) -> DataFrame:
     is_later = F.col("event_date") > cutoff
     held_out = F.pmod(F.xxhash64(*_START), F.lit(4)) == 0
     starts = materialize(
-        dated(playbacks.where(F.col("duration_seconds") > 0).dropna(subset="watched_seconds"))
+        dated(playbacks.where(F.col("duration_seconds") > 0).where(F.isnotnull("watched_seconds")))
         .groupBy(*_START, is_later.alias("is_later"))
         .agg(
             F.max(watched_tenths() >= 9).alias("completed"),

@@ -25,7 +25,7 @@ def forecast_watch_time(playbacks: DataFrame, cutoff: date, horizon_days: int =
     so neither a skipped nor a doubled day moves them.
     """
     daily = materialize(
-        dated(playbacks.dropna(subset="country"))
+        dated(playbacks.where(F.isnotnull("country")))
         .groupBy("country", "event_date")
         .agg(total("watched_seconds").alias("actual_seconds"))
     )

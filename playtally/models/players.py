@@ -66,7 +66,7 @@ def _behaviour(manifests: DataFrame, segments: DataFrame) -> DataFrame:
         )
     )
     return (
-        segments.dropna(subset="manifest_id")
+        segments.where(F.isnotnull("manifest_id"))
         .groupBy("manifest_id", floor_to(event_second(), MINUTE).alias("minute"))
         .agg(
             F.count("*").alias("requests"),

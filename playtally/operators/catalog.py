@@ -30,7 +30,9 @@ def distinct_content(manifests: DataFrame) -> DataFrame:
 
 def unlisted(ids: DataFrame, catalog: DataFrame) -> DataFrame:
     """Those of the distinct ``ids`` that the catalog lacks. A null id is never listed."""
-    return ids.join(catalog.select("content_id").distinct(), "content_id", "left_anti")
+    # Spark may move an anti join below the grouping that made ``ids``, onto every request.
+    listed = catalog.select("content_id").distinct().withColumn("_listed", F.lit(True))
+    return ids.join(listed, "content_id", "left").where(F.isnull("_listed")).drop("_listed")
 
 
 def missing_content(manifests: DataFrame, catalog: DataFrame) -> DataFrame:

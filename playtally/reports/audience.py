@@ -74,7 +74,7 @@ def channel_audience_overlap(playbacks: DataFrame) -> DataFrame:
     """
     a, b = F.col("channel_a"), F.col("channel_b")
     shared = checkpoint(
-        dated(of_known_clients(playbacks).dropna(subset="channel"))
+        dated(of_known_clients(playbacks).where(F.isnotnull("channel")))
         .groupBy(F.trunc("event_date", "month").alias("month"), "client_id")
         .agg(F.sort_array(F.collect_set("channel")).alias("mix"))
         .groupBy("month", "mix")

@@ -20,7 +20,7 @@ def top_shows_weekly(playbacks: DataFrame, k: int = 10) -> DataFrame:
     name = F.when(kind == EPISODE, F.col("series_title")).when(kind == MOVIE, F.col("title"))
     chart, show = ["week_start", "country"], ["content_type", "show_name"]
     shows = (
-        dated(playbacks.withColumn("show_name", name).dropna(subset="show_name"))
+        dated(playbacks.withColumn("show_name", name).where(F.isnotnull("show_name")))
         .withColumn("week_start", week_start("event_date"))
         .groupBy(*chart, *show)
         .agg(total("watched_seconds").alias("watched_seconds"), distinct_viewers().alias("viewers"))

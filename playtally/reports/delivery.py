@@ -19,7 +19,7 @@ def failed_start_rates(manifests: DataFrame, segments: DataFrame) -> DataFrame:
     """
     played = materialize(segments.select("manifest_id", event_day().alias("event_date")).distinct())
     started = played.select("manifest_id").distinct().withColumn("started", F.lit(True))
-    requests = on_days_of(dated(manifests.dropna(subset="manifest_id")), played)
+    requests = on_days_of(dated(manifests.where(F.isnotnull("manifest_id"))), played)
     return (
         lookup(requests, started, "manifest_id")
         .groupBy("event_date", "mso", "device")
@@ -46,7 +46,7 @@ def _startup_delays(manifests: DataFrame, segments: DataFrame) -> DataFrame:
     )
     delay = F.coalesce(next_request(second), "later_request") - second
     matched = lookup(starts, timeline, ["manifest_id", "minute"], "inner")
-    return matched.withColumn("delay", delay).dropna(subset="delay")
+    return matched.withColumn("delay", delay).where(F.isnotnull("delay"))
 
 
 def startup_delay(manifests: DataFrame, segments: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def heavy_manifests(segments: DataFrame, one_in: int = 1000) -> DataFrame:
         "approx_top_k", F.col("manifest_id"), F.lit(2 * one_in), F.lit(12 * one_in)
     )
     return (
-        dated(segments.dropna(subset="manifest_id"))
+        dated(segments.where(F.isnotnull("manifest_id")))
         .groupBy("event_date")
         .agg(sketch.alias("frequent"), F.count("*").alias("day_requests"))
         .select("event_date", F.inline("frequent").alias("manifest_id", "requests"), "day_requests")

@@ -16,7 +16,7 @@ from playtally.scaling.joins import lookup, on_days_of
 
 def _segments_per_id(segments: DataFrame) -> DataFrame:
     return (
-        segments.dropna(subset="manifest_id")
+        segments.where(F.isnotnull("manifest_id"))
         .groupBy("manifest_id", "event_time")
         .agg(F.count("*").alias("copies"))
         .withColumn("day", event_day())
@@ -33,7 +33,7 @@ def _segments_per_id(segments: DataFrame) -> DataFrame:
 def reconcile(manifests: DataFrame, segments: DataFrame) -> DataFrame:
     """Every manifest id of either log: ``matched``, ``orphan`` (no segment) or ``stray``."""
     requested = (
-        manifests.dropna(subset="manifest_id")
+        manifests.where(F.isnotnull("manifest_id"))
         .groupBy("manifest_id")
         .agg(F.count("*").alias("manifest_rows"))
     )

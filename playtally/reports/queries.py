@@ -49,7 +49,7 @@ def runaway_manifests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_time_by_segment_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Watch time by manifest day and segment day, to judge the run's hour and the retention."""
+    """Watch time by manifest day and segment day, to choose the run's hour and the retention."""
     snapshot = Snapshot(spark, folder)
     return log_audits.watch_time_by_segment_day(snapshot.manifests, snapshot.segments)
 

@@ -115,7 +115,7 @@ def operator_volume_anomalies(playbacks: DataFrame, spreads: float = 5.0) -> Dat
     play at all is reported too, as that is what an outage looks like.
     """
     plays = checkpoint(
-        dated(playbacks.dropna(subset="mso"))
+        dated(playbacks.where(F.isnotnull("mso")))
         .groupBy("mso", "event_date")
         .agg(F.count("*").alias("plays"))
     )
@@ -142,7 +142,7 @@ def watch_quantiles(playbacks: DataFrame, accuracy: int = 2000) -> DataFrame:
     fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("watched_seconds", list(fractions.values()), accuracy)
     return (
-        playbacks.dropna(subset="watched_seconds")
+        playbacks.where(F.isnotnull("watched_seconds"))
         .groupBy("channel", "device")
         .agg(
             F.count("*").alias("plays"),

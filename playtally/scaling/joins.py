@@ -24,12 +24,22 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_table_{key}" for key in keys}
-    if not match_nulls:
-        table = table.dropna(subset=keys)
+    for key in [] if match_nulls else keys:
+        table = table.where(F.isnotnull(key))
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def unseen(arrivals: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Those ``arrivals``, distinct in ``on``, that the far bigger ``stored`` lacks. Nulls match.
+
+    An anti join can't broadcast its left side. Finding the common keys first lets Spark
+    broadcast few arrivals, and only scan what is stored.
+    """
+    common = lookup(stored.select(*on), arrivals.select(*on), on, "left_semi", match_nulls=True)
+    return lookup(arrivals, common, on, "left_anti", match_nulls=True)
+
+
 def on_days_of(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows whose ``event_date`` occurs in ``others``.
 

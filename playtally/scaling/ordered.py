@@ -3,6 +3,8 @@
 The caller cuts the order into *blocks*, such as the days of a timeline: a value that is never
 null and never falls as the order goes on. Rows are scanned within their block, and only one or
 two rows of each block meet in the key-wide window that carries values from block to block.
+
+Key and order together must identify a row, so that a task that runs again picks the same ones.
 """
 
 from collections.abc import Callable, Sequence
@@ -86,10 +88,7 @@ def with_running_overall(
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
 ) -> DataFrame:
-    """Add ``previous``: a struct of the ``order`` columns of the key's row before, or null.
-
-    ``keys`` and ``order`` together must identify a row.
-    """
+    """Add ``previous``: a struct of the ``order`` columns of the key's row before, or null."""
     position = F.struct(*order)
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
     edges = _across_blocks(keys, F.col("previous").isNull() | F.col("_last")).orderBy(*order)

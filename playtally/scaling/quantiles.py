@@ -16,8 +16,9 @@ def with_ranks(histogram: DataFrame, keys: Sequence[str], value: str, weight: st
     Values must not be negative or null.
     """
     block = F.coalesce(F.floor(F.log2(value) * _BLOCKS_PER_DOUBLING), F.lit(-(2**31)))
+    order = [value, *histogram.drop(*keys, value, weight).columns]
     return with_running(
-        histogram, keys, [value], block, rank=sum_before(weight), size=sum_of_all(weight)
+        histogram, keys, order, block, rank=sum_before(weight), size=sum_of_all(weight)
     ).withColumn("rank", F.col("rank") + F.col(weight))
 
 

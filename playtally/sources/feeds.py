@@ -4,12 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from playtally import schemas
 from playtally.sources.folders import HadoopPath
+from playtally.sources.scratch import scratch_scope
 from playtally.sources.warehouse import Warehouse
 
 
@@ -50,13 +50,6 @@ class LogFeeds:
         source = self.segments_source
         return stream_table(self.spark, source, schemas.SEGMENTS, self.files_per_batch)
 
-    @property
-    def requests(self) -> DataFrame:
-        """Both logs as one stream, told apart by ``is_manifest``, so that they advance together."""
-        manifests = self.manifests.withColumn("is_manifest", F.lit(True))
-        segments = self.segments.withColumn("is_manifest", F.lit(False))
-        return manifests.unionByName(segments, allowMissingColumns=True)
-
 
 def follow(
     stream: DataFrame,
@@ -71,9 +64,14 @@ def follow(
     again with the same ``change``, which stored tables use to take it only once. The query
     looks for data at the interval ``every``, or else ends when it has read what is there.
     """
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(batch, f"{name}-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"{name}-{number}"))
+        stream.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .outputMode("update")
         .trigger(**trigger)

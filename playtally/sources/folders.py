@@ -32,6 +32,13 @@ class HadoopPath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files and of bytes in this folder. Both are 0 if it is absent."""
+        if not self.exists():
+            return 0, 0
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)
@@ -67,6 +74,7 @@ class TemporaryFolder(HadoopPath):
     def remove(self) -> None:
         """Remove the folder with everything in it."""
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends."""

@@ -1,12 +1,17 @@
 """Intermediate results on shared storage, where they outlive lost executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.sources.folders import TemporaryFolder
 
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -26,12 +31,26 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
+    """A new folder on shared storage. It lasts until its scope, or else the application, ends."""
     folder = TemporaryFolder(spark, f"{scratch_root(spark)}/playtally-{uuid4().hex}")
     folder.remove_on_exit()
+    _scope.get([]).append(folder)
     return folder.location
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, as long-running jobs must."""
+    folders: list[TemporaryFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 

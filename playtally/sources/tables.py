@@ -24,6 +24,8 @@ from playtally.sources.folders import HadoopPath, TemporaryFolder
 Partition = tuple
 """The values of a table's partition columns, in order: dates, booleans, integers or None."""
 
+_SMALL_FILE_BYTES = 4 * 2**20
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
@@ -77,6 +79,16 @@ class StoredTable:
             return self._apply(rows, self._leaves(self._path("rows")), change)
         return self._apply(rows, [self._folder(partition) for partition in partitions], change)
 
+    def compact(self, partitions: Iterable[Partition], max_files: int = 64) -> None:
+        """Rewrite those of ``partitions`` that appends have left in many small files."""
+        crowded = []
+        for partition in partitions:
+            files, size = self._path(f"rows/{self._folder(partition)}").usage()
+            if files > max_files and size < files * _SMALL_FILE_BYTES:
+                crowded.append(partition)
+        if crowded:
+            self.replace(self.read(crowded), crowded)
+
     def _apply(self, rows: DataFrame, outdated: list[str], change: str | None) -> bool:
         self._finish_pending()
         stage_name = uuid4().hex

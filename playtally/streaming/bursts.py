@@ -57,7 +57,8 @@ def start_segment_bursts(
         kept = stored.where(~in_reach).select(bursts.schema.names)
         bursts.replace(kept.unionByName(_unite(pieces.union(reopened))), days, change)
 
-    return follow(segments.dropna(subset="manifest_id"), warehouse, "segment_bursts", apply, every)
+    with_id = segments.where(F.isnotnull("manifest_id"))
+    return follow(with_id, warehouse, "segment_bursts", apply, every)
 
 
 def _unite(pieces: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.operators.catalog import missing_content
 from playtally.plans.catalog_load import load_content
-from playtally.scaling.joins import lookup
+from playtally.scaling.joins import unseen
 from playtally.sources.feeds import follow
 from playtally.sources.objects import ObjectStore
 from playtally.sources.warehouse import Warehouse
@@ -26,8 +26,7 @@ def start_catalog_refresh(
 
     def apply(batch: DataFrame, _: str) -> None:
         missing = missing_content(batch, warehouse.catalog.read())
-        quarantined = warehouse.quarantine.read()
-        new = lookup(missing, quarantined, "content_id", "left_anti", match_nulls=True)
+        new = unseen(missing, warehouse.quarantine.read(), ["content_id"])
         load_content(warehouse, new, routes, store)
 
     return follow(manifests.select("content_raw"), warehouse, "catalog_refresh", apply, every)

@@ -32,9 +32,9 @@ def failed_starts(warehouse: Warehouse) -> StoredTable:
 
 
 def start_failed_starts(
-    warehouse: Warehouse, requests: DataFrame, every: str | None = None
+    warehouse: Warehouse, manifests: DataFrame, segments: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`failed_starts` current from the joint stream of both logs.
+    """Keep :func:`failed_starts` current.
 
     A manifest is listed as soon as it arrives without a segment in its minute, and withdrawn if
     one turns up later.
@@ -55,8 +55,15 @@ def start_failed_starts(
         days = alerts.count_by_partition(dates)
         unsettled = alerts.read(days).unionByName(arrived)
         alerts.replace(_not_started(unsettled, evidence.read(days)), days, change)
+        evidence.compact(days)
 
-    return follow(requests.dropna(subset="manifest_id"), warehouse, "failed_starts", apply, every)
+    # As one stream, the two logs advance together under one checkpoint.
+    requests = (
+        manifests.withColumn("is_manifest", F.lit(True))
+        .unionByName(segments.withColumn("is_manifest", F.lit(False)), allowMissingColumns=True)
+        .where(F.isnotnull("manifest_id"))
+    )
+    return follow(requests, warehouse, "failed_starts", apply, every)
 
 
 def _evidence(segments: DataFrame) -> DataFrame:

@@ -3,67 +3,70 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DateType, IntegerType, LongType, StructType
 
 from playtally import schemas
-from playtally.operators.playbacks import START_KEY, to_playbacks, with_stripped_ids
+from playtally.functions.times import DAY, event_second
+from playtally.operators.playbacks import to_playbacks
 from playtally.scaling.joins import lookup
 from playtally.sources.feeds import follow
 from playtally.sources.scratch import materialize
 from playtally.sources.tables import StoredTable
 from playtally.sources.warehouse import Warehouse, by_day
 
-_MANIFESTS_SEEN = schemas.extend(schemas.MANIFESTS, requests=LongType())
-_SEGMENTS_SEEN = schemas.declare("manifest_id", requests=LongType())
+_PARTITION = {"event_date": DateType(), "day_part": IntegerType()}
+
+
+def _table(warehouse: Warehouse, name: str, schema: StructType) -> StoredTable:
+    return warehouse.table(name, schemas.extend(schema, **_PARTITION), *_PARTITION)
 
 
 def live_playbacks(warehouse: Warehouse) -> StoredTable:
     """The playbacks so far. A manifest appears once its id has a segment."""
-    return warehouse.daily_table("live_playbacks", schemas.PLAYBACKS)
+    return _table(warehouse, "live_playbacks", schemas.PLAYBACKS)
 
 
 def start_playbacks(
-    warehouse: Warehouse, requests: DataFrame, catalog: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    manifests: DataFrame,
+    segments: DataFrame,
+    catalog: DataFrame,
+    every: str | None = None,
+    day_parts: int = 1,
 ) -> StreamingQuery:
-    """Keep :func:`live_playbacks` current from the joint stream of both logs.
+    """Keep :func:`live_playbacks` current.
 
-    Either request may come first, at any distance. So manifests are kept, and segments as a
-    count per id and batch. A batch works out again only the playbacks that its ids belong to.
+    Either request may come first, at any distance. So Spark's state store holds each id's
+    segment count and the partitions of its manifests, and a batch rewrites only those of its
+    ids. For heavy traffic, cut the days into more ``day_parts``, and keep to that number.
     """
-    manifests = warehouse.daily_table("live_playbacks_manifests", _MANIFESTS_SEEN)
-    segments = warehouse.table("live_playbacks_segments", _SEGMENTS_SEEN)
-    playbacks = live_playbacks(warehouse)
-
-    def apply(batch: DataFrame, change: str) -> None:
-        arrivals = materialize(batch.groupBy(batch.columns).agg(F.count("*").alias("requests")))
-        manifests.append(by_day(arrivals.where(F.col("is_manifest"))), change)
-        segments.append(arrivals.where(~F.col("is_manifest")), change)
-
-        ids = arrivals.select("manifest_id").distinct()
-        touched = with_stripped_ids(lookup(manifests.read(), ids, "manifest_id", "left_semi"))
-        starts = materialize(touched.select(*START_KEY, "event_date").distinct())
-        days = playbacks.count_by_partition(starts)
-        if not days:
-            return
-        # Manifests of other ids can belong to the same playback, so all of a start's are taken.
-        of_days = with_stripped_ids(manifests.read(days))
-        redone = lookup(of_days, starts, START_KEY, "left_semi", match_nulls=True)
-        fresh = to_playbacks(_counted(redone, segments.read()), catalog, "event_date")
-        kept = lookup(playbacks.read(days), starts, START_KEY, "left_anti", match_nulls=True)
-        playbacks.replace(kept.unionByName(fresh), days, change)
-
-    event_time = F.when(F.col("is_manifest"), F.col("event_time"))
-    stream = requests.dropna(subset="manifest_id").withColumn("event_time", event_time)
-    return follow(stream, warehouse, "live_playbacks", apply, every)
+    counted = schemas.extend(schemas.MANIFESTS, segment_count=LongType())
+    seen, playbacks = _table(warehouse, "live_manifests", counted), live_playbacks(warehouse)
 
-
-def _counted(manifests: DataFrame, segments: DataFrame) -> DataFrame:
-    """The kept manifests that have segments, with those of all their copies counted."""
-    manifests = materialize(manifests)
+    day_part = F.zeroifnull(F.pmod(event_second(), F.lit(DAY))) * day_parts / DAY
+    manifests = by_day(manifests).withColumn("day_part", day_part.cast("int"))
     totals = (
-        lookup(segments, manifests.select("manifest_id").distinct(), "manifest_id", "left_semi")
+        manifests.select("manifest_id", F.struct(*_PARTITION).alias("partition"))
+        .unionByName(segments.select("manifest_id"), allowMissingColumns=True)
         .groupBy("manifest_id")
-        .agg(F.sum("requests").alias("segments"))
+        .agg(
+            F.count_if(F.isnull("partition")).alias("total"),
+            F.collect_set("partition").alias("partitions"),
+        )
     )
-    played = lookup(manifests, totals, "manifest_id", "inner")
-    return played.withColumn("segment_count", F.col("requests") * F.col("segments"))
+
+    def apply(batch: DataFrame, change: str) -> None:
+        news = materialize(batch)
+        changed = news.where(F.isnotnull("total")).select(totals.columns)
+        arrived = news.where(F.isnull("total")).select(manifests.columns)
+        touched = seen.count_by_partition(changed.select(F.inline("partitions")))
+
+        known = seen.read(touched).unionByName(arrived, allowMissingColumns=True)
+        known = lookup(known, changed.drop("partitions"), "manifest_id")
+        count = F.coalesce("total", "segment_count")
+        seen.replace(known.withColumn("segment_count", count), touched, change)
+        played = seen.read(touched).where(F.col("segment_count") > 0)
+        playbacks.replace(to_playbacks(played, catalog, *_PARTITION), touched, change)
+
+    stream = manifests.unionByName(totals, allowMissingColumns=True)
+    return follow(stream.where(F.isnotnull("manifest_id")), warehouse, "playbacks", apply, every)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally import schemas
 from playtally.plans.bootstrap import scratch_warehouse
 from playtally.sources.feeds import LogFeeds
 from playtally.sources.snapshot import Snapshot
@@ -25,8 +26,8 @@ def _replay(spark: SparkSession, folder: str, *copied: str) -> tuple[Snapshot, L
 def stream_playbacks(spark: SparkSession, folder: str) -> DataFrame:
     """The playbacks of every date, kept up to date as manifests and segments arrive."""
     snapshot, feeds, warehouse = _replay(spark, folder)
-    start_playbacks(warehouse, feeds.requests, snapshot.catalog).awaitTermination()
-    return live_playbacks(warehouse).read().drop("event_date")
+    start_playbacks(warehouse, feeds.manifests, feeds.segments, snapshot.catalog).awaitTermination()
+    return live_playbacks(warehouse).read().select(schemas.PLAYBACKS.names)
 
 
 def stream_segment_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +55,7 @@ def stream_segment_bursts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_failed_starts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each manifest request that no segment followed within a minute."""
     _, feeds, warehouse = _replay(spark, folder)
-    start_failed_starts(warehouse, feeds.requests).awaitTermination()
+    start_failed_starts(warehouse, feeds.manifests, feeds.segments).awaitTermination()
     return failed_starts(warehouse).read().drop("event_date")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally import schemas
-from playtally.scaling.joins import lookup
+from playtally.scaling.joins import unseen
 from playtally.sources.feeds import follow
 from playtally.sources.tables import StoredTable
 from playtally.sources.warehouse import Warehouse, by_day
@@ -26,8 +26,8 @@ def start_segment_dedup(
     log = distinct_segments(warehouse)
 
     def apply(batch: DataFrame, change: str) -> None:
-        stored = log.read(log.count_by_partition(by_day(batch)))
-        new = lookup(batch.distinct(), stored, batch.columns, "left_anti", match_nulls=True)
-        log.append(by_day(new), change)
+        days = log.count_by_partition(by_day(batch))
+        log.append(by_day(unseen(batch.distinct(), log.read(days), batch.columns)), change)
+        log.compact(days)
 
     return follow(segments, warehouse, "distinct_segments", apply, every)

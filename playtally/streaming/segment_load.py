@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, TimestampNTZType
 
 from playtally.functions.times import MINUTE, floor_to, timed, to_day, to_timestamp
-from playtally.scaling.joins import lookup
+from playtally.scaling.joins import unseen
 from playtally.schemas import declare
 from playtally.sources.feeds import follow
 from playtally.sources.scratch import materialize
@@ -39,8 +39,9 @@ def start_segment_load(
             .agg(F.count("*").alias("requests"))
             .withColumns({"event_date": to_day(window), "window_start": to_timestamp(window)})
         )
-        seen = active.read(active.count_by_partition(arrivals))
-        newcomers = lookup(arrivals.dropna(subset="manifest_id"), seen, _ACTIVE.names, "left_anti")
+        days = active.count_by_partition(arrivals)
+        with_id = arrivals.where(F.isnotnull("manifest_id"))
+        newcomers = unseen(with_id, active.read(days), _ACTIVE.names)
         totals = (
             load.read()
             .union(arrivals.select("window_start", "requests", F.lit(0)))
@@ -51,5 +52,6 @@ def start_segment_load(
         # Ids are marked as seen only after they are counted, so a stop in between loses none.
         load.replace(totals, change=change)
         active.append(newcomers, change)
+        active.compact(days)
 
     return follow(segments, warehouse, "segment_load", apply, every)

@@ -124,13 +124,14 @@ def _logs(random: Random, contents: list[str]) -> tuple[list[tuple], list[tuple]
         lengths = _LENGTHS if time and "2024-03-01" in time else _LENGTHS + _BAD_LENGTHS
         client = random.choice([f"u{random.randrange(300)}"] * 9 + TEXTS[1:8])
         content = random.choice(["i=", "i=", "í:"]) + random.choice(contents)
+        mangled = [content.lower(), f"{content} ", "i=abcdef1", "i", None]
         request = (
             time,
             random.choice(["XA", "XB", None]),
             random.choice(["cable", "cable", "Cable ", None]),
             random.choice(["tv", "", None]),
             random.choice([f"c={client}"] * 8 + [f"x={client}", "c", None]),
-            random.choice([content] * 12 + [content.lower(), f"{content} ", "i=abcdef1", "i", None]),
+            random.choice([content] * 12 + mangled),
             random.choice(lengths),
         )
         manifests.append((manifest_id, *request))
@@ -163,6 +164,7 @@ def _history(random: Random, catalog: dict[str, tuple], manifests: list[tuple])
     offsets = (0, 1, 2, 6, 7, 8, 22, 30, 31, 36, 54, 55, 60, 69)
     days = [datetime(2024, 1, 1) + timedelta(offset) for offset in offsets]
     bare = (None,) * len(schemas.METADATA_COLUMNS)
+    season = ("episode", "Main", "t", "Saga", "2020", "1")
     rows = []
     for _ in range(260):
         client = random.choice(["hot"] * 6 + [f"u{random.randrange(40)}"] * 10 + TEXTS[:8])
@@ -173,7 +175,7 @@ def _history(random: Random, catalog: dict[str, tuple], manifests: list[tuple])
             metadata = catalog.get(content, bare) if random.random() < 0.85 else bare
             if binge:
                 episode += random.choice([1, 1, 1, 1, 1, 0, 2])
-                metadata = ("episode", "Main", "t", "Saga", "2020", "1", str(episode), *bare[:2], 1000)
+                metadata = (*season, str(episode), None, None, 1000)
             place = random.choice(["XA", "XA", "XB", "XC", "", None])
             mso = random.choice(["cable"] * 8 + TEXTS[:4])
             watched = random.choice([None, 0, -6, 1, 100, 899, 900, 1800, 3600, 5400])

@@ -73,13 +73,12 @@ def test_a_stopped_or_repeated_merge_counts_its_batch_once(spark, warehouse):
     with pytest.raises(Stop), stop_at(StoredTable, "_publish"):
         merge_client_totals(table, batch, "b")
     assert not merge_client_totals(table, batch, "b")
-    assert_rows(
-        table.read(), [("old", 3, 20, date(2024, 1, 5), date(2024, 3, 1)), ("new", 1, 7, None, None)]
-    )
+    expected = [("old", 3, 20, date(2024, 1, 5), date(2024, 3, 1)), ("new", 1, 7, None, None)]
+    assert_rows(table.read(), expected)
 
 
 def test_statements_survive_csv_and_replace_the_last_export(spark, tmp_path):
-    texts = [*TEXTS, "lone\rreturn", '"', '""', ",", "\n", "﻿mark", "nul\0", "x" * 100_000]
+    texts = [*TEXTS, "lone\rreturn", '"', '""', ",", "\n", "\ufeffmark", "nul\0", "x" * 100_000]
     lines = [(text or "unknown", "2024-01", text, text, text, 1, 2, 3) for text in texts]
     export_statements(frame(spark, [("gone", "2023-12", *lines[0][2:])], STATEMENTS), str(tmp_path))
     export_statements(frame(spark, lines, STATEMENTS), str(tmp_path))

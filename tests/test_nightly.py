@@ -23,7 +23,8 @@ RUN_DATE, DAY = date(2024, 3, 2), date(2024, 3, 1)
 def open_run(warehouse, folder):
     """Copies the snapshot in, and gives a maker of runs on it."""
     snapshot = Snapshot(warehouse.spark, folder)
-    return partial(NightlyRun, import_snapshot(snapshot, warehouse), snapshot.routes, snapshot.store)
+    import_snapshot(snapshot, warehouse)
+    return partial(NightlyRun, warehouse, snapshot.routes, snapshot.store)
 
 
 def stop_after(table, times=1):

@@ -1,6 +1,7 @@
 """Streams reach the same result whatever the order, the batching and the stops."""
 
 from contextlib import suppress
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -36,10 +37,11 @@ def feeds(spark, tmp_path):
 
 
 @pytest.fixture
-def replay(awkward, tmp_path):
+def replay(warehouse, awkward, tmp_path):
     """Delivers the shuffled logs in parts, and stops the job twice inside the second batch."""
 
-    def run(start):
+    def run(job, *inputs, **options):
+        start = partial(job, warehouse, *inputs, **options)
         for part in range(DELIVERIES):
             for log in ("manifests", "segments"):
                 table = pq.read_table(f"{awkward}/{log}.parquet")
@@ -57,37 +59,38 @@ def replay(awkward, tmp_path):
 
 
 def test_playbacks(spark, warehouse, feeds, replay, awkward):
-    replay(lambda: start_playbacks(warehouse, feeds.requests, Snapshot(spark, awkward).catalog))
-    result = live_playbacks(warehouse).read().drop("event_date")
+    catalog = Snapshot(spark, awkward).catalog
+    replay(start_playbacks, feeds.manifests, feeds.segments, catalog, day_parts=2)
+    result = live_playbacks(warehouse).read().select(schemas.PLAYBACKS.names)
     assert_matches_sql(result, sql_definition(queries.stream_playbacks), awkward)
 
 
 def test_segment_load(warehouse, feeds, replay, awkward):
-    replay(lambda: start_segment_load(warehouse, feeds.segments))
+    replay(start_segment_load, feeds.segments)
     result = segment_load(warehouse).read()
     assert_matches_sql(result, sql_definition(queries.stream_segment_load), awkward)
 
 
 def test_segment_dedup(warehouse, feeds, replay, awkward):
-    replay(lambda: start_segment_dedup(warehouse, feeds.segments))
+    replay(start_segment_dedup, feeds.segments)
     result = distinct_segments(warehouse).read().drop("event_date")
     assert_rows(result, set(Service(awkward).segments))
 
 
 def test_bursts(warehouse, feeds, replay, awkward):
-    replay(lambda: start_segment_bursts(warehouse, feeds.segments))
+    replay(start_segment_bursts, feeds.segments)
     result = segment_bursts(warehouse).read().drop("event_date")
     assert_matches_sql(result, sql_definition(queries.stream_segment_bursts), awkward)
 
 
 def test_failed_starts(warehouse, feeds, replay, awkward):
-    replay(lambda: start_failed_starts(warehouse, feeds.requests))
+    replay(start_failed_starts, feeds.manifests, feeds.segments)
     result = failed_starts(warehouse).read().drop("event_date")
     assert_matches_sql(result, sql_definition(queries.stream_failed_starts), awkward)
 
 
 def test_hourly_chart(spark, warehouse, feeds, replay, awkward):
-    replay(lambda: start_hourly_chart(warehouse, feeds.manifests, Snapshot(spark, awkward).catalog))
+    replay(start_hourly_chart, feeds.manifests, Snapshot(spark, awkward).catalog)
     result = hourly_chart(warehouse).read()
     assert_matches_sql(result, sql_definition(queries.stream_hourly_top_content), awkward)
 
@@ -95,7 +98,7 @@ def test_hourly_chart(spark, warehouse, feeds, replay, awkward):
 def test_catalog_refresh(spark, warehouse, feeds, replay, awkward):
     snapshot, service = Snapshot(spark, awkward), Service(awkward)
     warehouse.catalog.create(snapshot.catalog)
-    replay(lambda: start_catalog_refresh(warehouse, feeds.manifests, snapshot.routes, snapshot.store))
+    replay(start_catalog_refresh, feeds.manifests, snapshot.routes, snapshot.store)
     assert_rows(warehouse.catalog.read(), service.catalog + service.loadable())
     assert_rows(warehouse.quarantine.read(), service.rejects(service.missing()))
     assert_rows(queries.stream_catalog_refresh(spark, awkward), warehouse.catalog.read())
@@ -107,5 +110,6 @@ def test_a_late_request_unites_two_bursts_across_midnight(warehouse, feeds):
         delivery = arrow_table([("m", f"2024-{time}") for time in times], schemas.SEGMENTS)
         pq.write_table(delivery, Path(feeds.segments_source, f"{part}.parquet"))
         start_segment_bursts(warehouse, feeds.segments).awaitTermination()
-        bursts.append(rows(segment_bursts(warehouse).read().select(F.day("event_date"), "requests")))
+        stored = segment_bursts(warehouse).read()
+        bursts.append(rows(stored.select(F.day("event_date"), "requests")))
     assert [sorted(state) for state in bursts] == [[(1, 1), (2, 1)], [(2, 3)]]

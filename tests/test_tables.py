@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playtally.schemas import declare
 from playtally.sources.folders import HadoopPath, TemporaryFolder
-from playtally.sources.scratch import scratch_folder, scratch_root
+from playtally.sources.scratch import scratch_folder, scratch_root, scratch_scope
 from playtally.sources.tables import StoredTable
 from tests.support import Stop, assert_rows, files_of, frame, stop_at
 
@@ -57,6 +57,14 @@ def test_a_named_change_is_made_once(spark, table):
     assert_rows(table.read(), [*ROWS, ("a", MONDAY)])
 
 
+def test_compaction_packs_only_crowded_partitions(spark, table):
+    table.append(frame(spark, [("a", MONDAY)], table.schema))
+    untouched = files_of(table, (TUESDAY,))
+    table.compact([(MONDAY,), (TUESDAY,), (FRIDAY,)], max_files=1)
+    assert len(files_of(table, (MONDAY,))) == 1 and files_of(table, (TUESDAY,)) == untouched
+    assert_rows(table.read(), [*ROWS, ("a", MONDAY)])
+
+
 def test_rows_that_fail_to_compute_change_nothing(table):
     with pytest.raises(PySparkException):
         table.replace(table.read().withColumn("letter", F.raise_error("no").cast("string")))
@@ -95,6 +103,13 @@ def test_scratch_lies_in_the_checkpoint_folder(spark):
     assert folder.startswith(scratch_root(spark)) and folder != scratch_folder(spark)
 
 
+def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
+    outside = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+    assert HadoopPath(spark, outside).exists() and not HadoopPath(spark, inside).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
