@@ -16,6 +16,7 @@ _MIN_CHANCE = 0.02
 # Added to a content's moves, so that one seen once isn't taken to be certain.
 _UNSEEN_MOVES = 3
 _HALF_LIFE_DAYS = 7
+_SCORE_STEPS = 10**10
 
 
 def recommend(playbacks: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
@@ -37,8 +38,8 @@ def recommend(playbacks: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
         F.col("target").alias("content_id"),
         (F.col("recency") * F.col("chance")).alias("score"),
     )
-    # Decimals sum to the same total in any order, which keeps the ranking repeatable.
-    score = F.sum(F.col("score").cast("decimal(12,10)")).cast("double")
+    # Integers sum to the same total in any order, which keeps the ranking repeatable.
+    score = F.sum((F.col("score") * _SCORE_STEPS).cast("long")) / _SCORE_STEPS
     offers = (
         onward.unionByName(_popular_unseen(seen, k))
         .unionByName(seen.select("client_id", "content_id", F.lit(None).alias("score")))

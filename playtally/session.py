@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_CONCURRENT_JOBS = 8
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,6 +34,6 @@ def build_session(
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent Spark actions at once and return their results in order."""
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtally.session import concurrently
 from playtally.sources.folders import HadoopPath, TemporaryFolder
 
 Partition = tuple
@@ -29,8 +31,7 @@ _SMALL_FILE_BYTES = 4 * 2**20
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(columns).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 @dataclass(frozen=True)
@@ -130,13 +131,16 @@ class StoredTable:
         if replaced:
             writer = self._writer(self._scan(source, replaced)).mode("overwrite")
             writer.option("partitionOverwriteMode", "dynamic").parquet(target.location)
-        for folder in emptied:
-            nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-            nothing.write.mode("overwrite").parquet((target / folder).location)
+        # A dynamic overwrite skips partitions that get no rows, so each is overwritten by itself.
+        concurrently(self.spark, *(partial(self._write_nothing, target / one) for one in emptied))
         for folder in added:
             for name in (source / folder).names():
                 (source / folder / name).move_to(target / folder / name)
 
+    def _write_nothing(self, partition: HadoopPath) -> None:
+        nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+        nothing.write.mode("overwrite").parquet(partition.location)
+
     def _scan(self, base: HadoopPath, folders: Iterable[str]) -> DataFrame:
         paths = [path.location for path in (base / name for name in set(folders)) if path.exists()]
         if not paths:
