@@ -9,6 +9,8 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,13 @@ from playtally.functions.times import RETENTION_DAYS, date_range, run_dates
 from playtally.operators.cleanup import Retention, is_expired
 from playtally.operators.days import filter_day
 from playtally.operators.playbacks import require_integer_lengths, to_playbacks
+from playtally.plans.audit import RunAudit
 from playtally.plans.catalog_load import OnError, refresh_catalog
 from playtally.plans.deletes import OrphanPurge, expire_segments, plan_orphan_purge
 from playtally.plans.playback_load import WriteMode, write_playbacks
-from playtally.plans.summary import RunOutcome, audit_row, run_summary, summary_json
+from playtally.plans.summary import RunOutcome, run_summary, summary_json
 from playtally.sources.objects import ObjectStore
+from playtally.sources.scratch import scratch_scope
 from playtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,8 +58,12 @@ def _log_step(table: str) -> None:
     log.info("nightly run: %s written", table)
 
 
+def _describe(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
 class NightlyRun:
-    """The run of one date on one warehouse."""
+    """One attempt at the run of one date on one warehouse."""
 
     def __init__(
         self,
@@ -69,6 +77,7 @@ class NightlyRun:
         self._routes = routes
         self._store = store
         self._policy = policy
+        self._audit = RunAudit(warehouse.run_audit, run_date)
         self.outcome = RunOutcome(*run_dates(run_date, policy.retention_days))
         self.report: DataFrame | None = None
 
@@ -78,30 +87,19 @@ class NightlyRun:
         The orphans are left out from the start but deleted last, so a run that fails on a bad
         segment length leaves both manifests and playbacks as they were.
         """
-        warehouse, outcome, policy = self._warehouse, self.outcome, self._policy
-        if not policy.force:
+        if not self._policy.force:
             self._require_segments()
-        outcome.segments_deleted = expire_segments(
-            warehouse.segments, outcome.run_date, policy.retention_days, policy.retention
-        )
+        self._expire_segments()
         after_write("segments")
-
-        segments = warehouse.segments.read()
-        purge = plan_orphan_purge(warehouse.manifests, segments, outcome.target_date)
-        outcome.manifests_found = purge.found
+        purge = self._find_orphans()
         self._load_content(purge)
         after_write("catalog")
-
         self._write_playbacks(purge)
         after_write("playbacks")
-
-        purge.apply()
-        outcome.manifests_deleted = purge.deleted
+        self._delete_orphans(purge)
         after_write("manifests")
-
-        audit = audit_row(warehouse.spark, outcome)
-        warehouse.run_audit.append(audit, change=f"run-{outcome.run_date}")
-        return outcome
+        self._audit.finish()
+        return self.outcome
 
     def run_and_report(self) -> DataFrame:
         """:meth:`run` and return the summary row. Its JSON form is kept in ``run_reports``.
@@ -112,7 +110,7 @@ class NightlyRun:
         try:
             self.run()
         except Exception as error:
-            self.outcome.run_error = f"{type(error).__name__}: {error}"
+            self.outcome.run_error = _describe(error)
             raise
         finally:
             summary = run_summary(self._warehouse, self.outcome)
@@ -129,23 +127,49 @@ class NightlyRun:
         ):
             raise SegmentsExpired(f"{day} has manifests but no segments; force the run to go on")
 
-    def _load_content(self, purge: OrphanPurge) -> None:
-        load = refresh_catalog(
-            self._warehouse, purge.survivors(), self._routes, self._store, self._policy.on_error
+    def _expire_segments(self) -> None:
+        policy, outcome = self._policy, self.outcome
+        outcome.segments_deleted = expire_segments(
+            self._warehouse.segments, outcome.run_date, policy.retention_days, policy.retention
         )
-        self.outcome.content_missing = load.sought
-        self.outcome.content_loaded = load.loaded
-        self.outcome.content_rejected = sum(load.rejects.values())
-        self.outcome.loaded_ids = load.loaded_ids
-        self.outcome.catalog_error = load.error
+        self._audit.note("segments", segments_deleted=outcome.segments_deleted)
+
+    def _find_orphans(self) -> OrphanPurge:
+        segments = self._warehouse.segments.read()
+        purge = plan_orphan_purge(self._warehouse.manifests, segments, self.outcome.target_date)
+        self.outcome.manifests_found = purge.found
+        return purge
+
+    def _load_content(self, purge: OrphanPurge) -> None:
+        outcome, on_error = self.outcome, self._policy.on_error
+        try:
+            load = refresh_catalog(
+                self._warehouse, purge.survivors(), self._routes, self._store, on_error
+            )
+        except (PySparkException, Py4JJavaError) as error:
+            # To an all-or-nothing load, a store that is down is one more reason to load nothing.
+            if on_error != OnError.ABORT:
+                raise
+            outcome.catalog_error = _describe(error)
+            return
+        outcome.content_missing, outcome.loaded_ids = load.sought, load.loaded_ids
+        outcome.catalog_error = load.error
+        rejected = sum(load.rejects.values())
+        self._audit.note("catalog", content_loaded=load.loaded, content_rejected=rejected)
 
     def _write_playbacks(self, purge: OrphanPurge) -> None:
-        if self._policy.strict_lengths:
+        warehouse, policy = self._warehouse, self._policy
+        if policy.strict_lengths:
             require_integer_lengths(purge.kept)
-        playbacks = to_playbacks(purge.kept, self._warehouse.catalog.read())
-        self.outcome.playbacks_written, self.outcome.watched_seconds = write_playbacks(
-            playbacks, self._warehouse.playbacks, purge.day, self._policy.write_mode
-        )
+        playbacks = to_playbacks(purge.kept, warehouse.catalog.read())
+        written = write_playbacks(playbacks, warehouse.playbacks, purge.day, policy.write_mode)
+        self.outcome.playbacks_written = written.playbacks_written
+        self._audit.note("playbacks", **written._asdict())
+
+    def _delete_orphans(self, purge: OrphanPurge) -> None:
+        purge.apply()
+        self.outcome.manifests_deleted = purge.deleted
+        self._audit.note("manifests", manifests_found=purge.found, manifests_deleted=purge.deleted)
 
 
 def catch_up(
@@ -159,13 +183,13 @@ def catch_up(
 ) -> DataFrame:
     """Run every date from ``first`` through ``last`` that has no audit row yet, in order.
 
-    No day is refused. Returns the audit rows of the range; that of a run which was stopped and
-    taken up again counts what the second attempt still had to do.
+    No day is refused. Returns the audit rows of the range.
     """
     in_range = F.col("run_date").between(first, last)
     finished = {row.run_date for row in warehouse.run_audit.read().where(in_range).collect()}
+    forced = replace(policy, force=True)
     for run_date in date_range(first, last):
         if run_date not in finished:
-            run = NightlyRun(warehouse, routes, store, run_date, replace(policy, force=True))
-            run.run(after_write)
+            with scratch_scope():
+                NightlyRun(warehouse, routes, store, run_date, forced).run(after_write)
     return warehouse.run_audit.read().where(in_range)

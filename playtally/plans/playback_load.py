@@ -27,7 +27,7 @@ class WriteMode(StrEnum):
 class Written(NamedTuple):
     """The rows that a write added, and the sum of their watch time."""
 
-    playbacks: int
+    playbacks_written: int
     watched_seconds: int
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -48,17 +50,20 @@ class HadoopPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create a small UTF-8 file. Fails if it exists."""
-        stream = self._fs.create(self._path, False)
+        """Create a small UTF-8 file. It appears whole or not at all."""
+        folder, _, name = self.location.rpartition("/")
+        draft = HadoopPath(self._spark, f"{folder}/_{uuid4().hex}-{name}")
+        stream = self._fs.create(draft._path, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        draft.move_to(self)
 
     def move_to(self, target: HadoopPath) -> None:
-        """Rename this file, creating the target's folder if need be."""
+        """Rename this file, creating the target's folder if need be. Never overwrites."""
         self._fs.mkdirs(target._path.getParent())
-        if not self._fs.rename(self._path, target._path):
+        if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.location} to {target.location}")
 
 

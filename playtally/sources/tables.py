@@ -110,9 +110,7 @@ class StoredTable:
             "replaced": sorted(filled & present),
             "emptied": sorted(present - filled),
         }
-        draft = stage / "_change.json"
-        draft.write_text(json.dumps(record))
-        draft.move_to(self._path(f"journal/pending/{entry}"))
+        self._path(f"journal/pending/{entry}").write_text(json.dumps(record))
         self._finish_pending()
         stage.remove()
         return True

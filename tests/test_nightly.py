@@ -12,6 +12,7 @@ from playtally.operators.playbacks import InvalidSegmentLength
 from playtally.plans import queries as jobs
 from playtally.plans.bootstrap import import_snapshot
 from playtally.plans.nightly import STRICT, NightlyRun, RunPolicy, SegmentsExpired, catch_up
+from playtally.sources.objects import ObjectFolder
 from playtally.sources.snapshot import Snapshot
 from tests.awkward import ROUTES, document
 from tests.brute_force import Service
@@ -84,6 +85,14 @@ def test_a_bad_length_fails_a_strict_run_and_is_reported(warehouse, tmp_path):
     assert warehouse.run_audit.read().isEmpty()
 
 
+def test_a_strict_run_goes_on_without_its_object_store(spark, warehouse, tmp_path):
+    snapshot = Snapshot(spark, tiny_snapshot(tmp_path / "snapshot"))
+    import_snapshot(snapshot, warehouse)
+    down = ObjectFolder("unreachable://store")
+    outcome = NightlyRun(warehouse, snapshot.routes, down, RUN_DATE, STRICT).run()
+    assert "unreachable" in outcome.catalog_error and outcome.playbacks_written == 1
+
+
 def test_a_day_whose_segments_expired_is_refused_before_any_write(warehouse, tmp_path):
     folder = tiny_snapshot(tmp_path / "snapshot", length="6.0", segment_time="2024-03-02 00:00:01")
     new_run = open_run(warehouse, folder)
@@ -102,12 +111,14 @@ def test_stops_after_every_write_end_as_one_undisturbed_run(warehouse, awkward):
     new_run(RUN_DATE).run()
 
     service = Service(awkward)
-    written = service.run(RUN_DATE)["written"]
+    night = service.run(RUN_DATE)
     assert_rows(warehouse.segments.read().select(schemas.SEGMENTS.names), service.segments)
     assert_rows(warehouse.manifests.read().select(schemas.MANIFESTS.names), service.manifests)
     assert_rows(warehouse.catalog.read(), service.catalog)
     assert_rows(warehouse.quarantine.read(), service.rejects(service.missing()))
-    assert_rows(warehouse.playbacks.read([(DAY,)]).drop("event_date"), written)
+    assert_rows(warehouse.playbacks.read([(DAY,)]).drop("event_date"), night["written"])
+    audit = warehouse.run_audit.read()
+    assert_rows(audit, [[night[name] for name in audit.columns]])
 
 
 def test_catching_up_runs_each_night_on_what_the_last_left(spark, awkward):
