@@ -17,6 +17,7 @@ from playtally.operators.cleanup import Retention
 from playtally.plans import catalog_load, deletes, nightly, playback_load, repairs
 from playtally.plans.bootstrap import import_snapshot
 from playtally.plans.client_totals import merge_client_totals, totals_table
+from playtally.plans.database_load import DatabaseTables, import_database, load_database_playbacks
 from playtally.plans.ingest import ingest_logs, split_manifests
 from playtally.plans.statements import export_statements, monthly_statements
 from playtally.session import build_session
@@ -83,6 +84,14 @@ def _feed_options(parser: ArgumentParser) -> None:
     _path("--segments", "where segment requests are delivered as Parquet")(parser)
 
 
+def _database_options(parser: ArgumentParser) -> None:
+    _path("--connection", "a JSON file with the JDBC 'url' and any connection properties")(parser)
+    parser.add_argument(
+        "--source", action="append", default=[], metavar="NAME=TABLE", help="a table's own name"
+    )
+    parser.add_argument("--split-on", metavar="COLUMN", help="a numeric column to split reads on")
+
+
 def _retention_options(parser: ArgumentParser) -> None:
     parser.add_argument("--retention-days", type=int, default=RETENTION_DAYS, metavar="N")
     parser.add_argument("--retention", type=Retention, choices=Retention, default=Retention.EXACT)
@@ -102,6 +111,13 @@ def _documents(spark: SparkSession, args: Namespace) -> tuple[DataFrame, ObjectS
     return routes, ObjectTable(scan_table(spark, args.object_table, schemas.OBJECTS, verify=True))
 
 
+def _database(spark: SparkSession, args: Namespace) -> tuple[Database, DatabaseTables]:
+    properties = json.loads(Path(args.connection).read_text(encoding="utf-8"))
+    names = dict(entry.split("=", 1) for entry in args.source)
+    tables = DatabaseTables(**names, split_on=args.split_on)
+    return Database(spark, properties.pop("url"), properties), tables
+
+
 def _print(**figures: object) -> None:
     print(json.dumps(figures))
 
@@ -117,6 +133,12 @@ def _import(spark: SparkSession, args: Namespace) -> None:
     import_snapshot(Snapshot(spark, args.snapshot), _warehouse(spark, args))
 
 
+@_command("import-database", _warehouse_options, _database_options)
+def _import_database(spark: SparkSession, args: Namespace) -> None:
+    """Start a warehouse with a relational database's logs, catalog and playbacks."""
+    import_database(*_database(spark, args), _warehouse(spark, args))
+
+
 @_command("ingest", _warehouse_options, _feed_options)
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Store the log files that haven't been loaded yet."""
@@ -258,20 +280,14 @@ def _export_statements(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "load-database",
-    _path("--connection", "a JSON file with the JDBC 'url' and any connection properties"),
+    _database_options,
     _date("--day", "the day to roll up"),
-    _option("--table", "a table's own name", action="append", default=[], metavar="ROLE=NAME"),
-    _option("--split-on", "a numeric or time column to read in parallel by", metavar="COLUMN"),
     _switch("--strict", "fail on a segment length that is no integer"),
 )
 def _load_database(spark: SparkSession, args: Namespace) -> None:
     """Append a day's playbacks inside the relational database that holds the logs."""
-    properties = json.loads(Path(args.connection).read_text(encoding="utf-8"))
-    database = Database(spark, properties.pop("url"), properties)
-    names = dict(entry.split("=", 1) for entry in args.table)
-    tables = playback_load.DatabaseTables(**names, split_on=args.split_on)
-    written = playback_load.load_database_playbacks(database, tables, args.day, args.strict)
-    _print(playbacks_written=written)
+    database, tables = _database(spark, args)
+    _print(playbacks_written=load_database_playbacks(database, tables, args.day, args.strict))
 
 
 @_command(
@@ -322,7 +338,7 @@ def _stream_catalog(spark: SparkSession, args: Namespace) -> None:
 @_command(
     "query",
     _option("name", "one of %(choices)s", choices=sorted(snapshot_queries()), metavar="NAME"),
-    _path("--snapshot", "the folder to read"),
+    _path("--snapshot", "the snapshot or warehouse folder to read"),
     _path("--output", "a new folder for the result"),
 )
 def _query(spark: SparkSession, args: Namespace) -> None:

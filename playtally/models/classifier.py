@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.sources.scratch import checkpoint
+from playtally.sources.scratch import materialize
 
 
 def with_probability(
@@ -19,7 +19,7 @@ def with_probability(
     is nothing to fit, and every row gets their smoothed rate.
     """
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    training = checkpoint(
+    training = materialize(
         examples.select(vector.alias("_features"), F.col(outcome).cast("double").alias("label"))
     )
     size, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()

@@ -11,7 +11,7 @@ from playtally.functions.numbers import total
 from playtally.operators.plays import of_known_clients
 from playtally.scaling.joins import lookup
 from playtally.session import concurrently
-from playtally.sources.scratch import checkpoint, materialize
+from playtally.sources.scratch import materialize
 
 _MAX_DIMENSIONS = 64
 
@@ -47,7 +47,7 @@ def _assign(shares: DataFrame, k: int, restarts: int, seed: int) -> DataFrame:
         F.pmod(F.xxhash64("genre"), F.lit(len(genres))),
     )
     profile = [total(F.when(F.col("dimension") == d, F.col("share"))) for d in range(len(genres))]
-    profiles = checkpoint(
+    profiles = materialize(
         shares.withColumn("dimension", dimension)
         .groupBy("client_id")
         .agg(array_to_vector(F.array(*profile)).alias("features"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.times import RETENTION_DAYS, event_day, names_date, run_dates
-from playtally.operators.days import filter_day
+from playtally.operators.days import except_day, filter_day
 from playtally.scaling.joins import lookup
 
 
@@ -51,12 +51,8 @@ def orphan_manifests(manifests: DataFrame, ids: DataFrame, day: date) -> DataFra
     return lookup(filter_day(manifests, day), ids, "manifest_id", "left_semi")
 
 
-def without_orphans(manifests: DataFrame, ids: DataFrame, day: date) -> DataFrame:
-    """All other rows, among them null ids and the orphans of other days. ``ids`` are distinct."""
-    marked = lookup(manifests, ids.withColumn("_orphan", F.lit(True)), "manifest_id")
-    return marked.where(F.col("_orphan").isNull() | ~names_date(day)).drop("_orphan")
-
-
 def purge_orphans(manifests: DataFrame, segments: DataFrame, day: date) -> DataFrame:
-    """The manifests that are left after those of ``day`` without a segment are deleted."""
-    return without_orphans(manifests, orphan_ids(filter_day(manifests, day), segments), day)
+    """The rows that the orphan delete leaves, among them null ids and orphans of other days."""
+    requests = filter_day(manifests, day)
+    kept = lookup(requests, orphan_ids(requests, segments), "manifest_id", "left_anti")
+    return except_day(manifests, day).unionByName(kept)

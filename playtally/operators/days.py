@@ -23,6 +23,15 @@ def filter_day(log: DataFrame, day: date) -> DataFrame:
     return log.where(names_date(day))
 
 
+def except_day(log: DataFrame, day: date) -> DataFrame:
+    """All other rows, those without a time included."""
+    if not _is_stored(log):
+        return log.where(~names_date(day))
+    several = F.col("several_dates")
+    single = log.where(~several & ~F.col("event_date").eqNullSafe(day))
+    return single.unionByName(log.where(several & ~names_date(day)))
+
+
 def per_date_named(log: DataFrame) -> DataFrame:
     """Each row once for every calendar date that it names, as ``target_date``."""
     if _is_stored(log):

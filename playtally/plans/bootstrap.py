@@ -1,7 +1,10 @@
-"""Starting a warehouse from a snapshot, for good or to try a job out."""
+"""Starting a warehouse from existing tables, for good or to try a job out."""
 
+from collections.abc import Mapping
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from playtally.session import concurrently
 from playtally.sources.scratch import scratch_folder
 from playtally.sources.snapshot import Snapshot
@@ -14,18 +17,26 @@ _LAYOUTS = {
     "playbacks": by_day,
 }
 
+NIGHTLY_TABLES = tuple(_LAYOUTS)
 
-def import_snapshot(snapshot: Snapshot, warehouse: Warehouse, *names: str) -> Warehouse:
-    """Copy the named tables, or all four that jobs change, into a warehouse that lacks them."""
-    checked = Snapshot(snapshot.spark, snapshot.folder, verify=True)
+
+def import_tables(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> Warehouse:
+    """Store ``tables``, named as in :data:`NIGHTLY_TABLES`, in a warehouse that lacks them."""
     copies = [
-        partial(getattr(warehouse, name).create, _LAYOUTS[name](getattr(checked, name)))
-        for name in names or _LAYOUTS
+        partial(getattr(warehouse, name).create, _LAYOUTS[name](rows))
+        for name, rows in tables.items()
     ]
     concurrently(warehouse.spark, *copies)
     return warehouse
 
 
+def import_snapshot(snapshot: Snapshot, warehouse: Warehouse, *names: str) -> Warehouse:
+    """Import the named tables, or all four, once each is found to have its declared columns."""
+    checked = Snapshot(snapshot.spark, snapshot.folder, verify=True)
+    tables = {name: getattr(checked, name) for name in names or NIGHTLY_TABLES}
+    return import_tables(tables, warehouse)
+
+
 def scratch_warehouse(snapshot: Snapshot, *names: str) -> Warehouse:
     """A warehouse in scratch space, holding copies of the named tables of ``snapshot``."""
     warehouse = Warehouse(snapshot.spark, scratch_folder(snapshot.spark))

@@ -1,0 +1,47 @@
+"""Jobs for a service whose logs, catalog and playbacks lie in a relational database."""
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from playtally import schemas
+from playtally.operators.playbacks import daily_playbacks
+from playtally.plans.bootstrap import import_tables
+from playtally.sources.database import Database
+from playtally.sources.warehouse import Warehouse
+
+_SCHEMAS = {
+    "manifests": schemas.MANIFESTS,
+    "segments": schemas.SEGMENTS,
+    "catalog": schemas.CATALOG,
+    "playbacks": schemas.PLAYBACKS,
+}
+
+
+@dataclass(frozen=True)
+class DatabaseTables:
+    """The names of the tables or views, and a column that they have to split their reads on."""
+
+    manifests: str = "manifests"
+    segments: str = "segments"
+    catalog: str = "content_catalog"
+    playbacks: str = "playbacks"
+    split_on: str | None = None
+
+    def read(self, database: Database, role: str) -> DataFrame:
+        """The table of the given role, with its declared schema."""
+        return database.read(getattr(self, role), _SCHEMAS[role], self.split_on)
+
+
+def load_database_playbacks(
+    database: Database, tables: DatabaseTables, day: date, strict: bool = False
+) -> int:
+    """Append the playbacks of ``day`` to the database, all or none, and return their number."""
+    inputs = [tables.read(database, role) for role in ("manifests", "segments", "catalog")]
+    return database.append(daily_playbacks(*inputs, day, strict), tables.playbacks)
+
+
+def import_database(database: Database, tables: DatabaseTables, warehouse: Warehouse) -> Warehouse:
+    """Copy all four tables into a new warehouse, where the whole nightly run can take over."""
+    return import_tables({role: tables.read(database, role) for role in _SCHEMAS}, warehouse)

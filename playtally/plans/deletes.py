@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.times import RETENTION_DAYS, names_date, run_dates
+from playtally.functions.times import RETENTION_DAYS, run_dates
 from playtally.operators.cleanup import Retention, is_expired
-from playtally.operators.days import filter_day
+from playtally.operators.days import except_day, filter_day
 from playtally.operators.playbacks import join_segments
 from playtally.sources.scratch import materialize
 from playtally.sources.tables import Partition, StoredTable
@@ -52,7 +52,7 @@ class OrphanPurge:
 
     def survivors(self, partitions: list[Partition] | None = None) -> DataFrame:
         """The log, or the ``partitions`` that hold the day, as the delete will leave it."""
-        other_days = self.log.read(partitions).where(~names_date(self.day))
+        other_days = except_day(self.log.read(partitions), self.day)
         return other_days.unionByName(self.kept.drop("segment_count"))
 
     def apply(self) -> None:

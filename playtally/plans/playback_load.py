@@ -1,6 +1,5 @@
-"""Writing playbacks: one day, a range of days, or a day inside a relational database."""
+"""Writing playbacks to the stored table, for one day or a range of days."""
 
-from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
 from typing import NamedTuple
@@ -8,11 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally import schemas
 from playtally.functions.numbers import total
 from playtally.operators.days import per_date_named
-from playtally.operators.playbacks import daily_playbacks, join_segments, to_playbacks
-from playtally.sources.database import Database
+from playtally.operators.playbacks import join_segments, to_playbacks
 from playtally.sources.scratch import materialize
 from playtally.sources.tables import StoredTable
 
@@ -103,28 +100,3 @@ def _requests_per_date(
         found = named.groupBy("target_date").agg(F.count("*").alias(name))
         days = days.join(found, "target_date", "left")
     return days.fillna(0)
-
-
-@dataclass(frozen=True)
-class DatabaseTables:
-    """The table names in a database, and a column of the three inputs to split their reads on."""
-
-    manifests: str = "manifests"
-    segments: str = "segments"
-    catalog: str = "content_catalog"
-    playbacks: str = "playbacks"
-    split_on: str | None = None
-
-
-def load_database_playbacks(
-    database: Database, tables: DatabaseTables, day: date, strict: bool = False
-) -> int:
-    """Append the playbacks of ``day`` to the database that holds the logs; return their number."""
-    playbacks = daily_playbacks(
-        database.read(tables.manifests, schemas.MANIFESTS, tables.split_on),
-        database.read(tables.segments, schemas.SEGMENTS, tables.split_on),
-        database.read(tables.catalog, schemas.CATALOG, tables.split_on),
-        day,
-        strict,
-    )
-    return database.append(playbacks, tables.playbacks)

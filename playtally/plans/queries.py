@@ -1,6 +1,8 @@
 """Trial runs of the jobs: each works on a scratch copy of a snapshot and reads the result back."""
 
+from contextlib import suppress
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +13,16 @@ from playtally.operators.catalog import judge_content, missing_content, rejected
 from playtally.operators.cleanup import Retention
 from playtally.operators.playbacks import daily_playbacks
 from playtally.plans import catalog_load, deletes, ingest, nightly, playback_load, repairs
-from playtally.plans.bootstrap import scratch_warehouse
+from playtally.plans.bootstrap import NIGHTLY_TABLES, scratch_warehouse
+from playtally.plans.client_totals import merge_client_totals, totals_table
 from playtally.plans.statements import export_statements, monthly_statements, read_statements
 from playtally.scaling.joins import lookup
 from playtally.sources.scratch import materialize, scratch_folder
 from playtally.sources.snapshot import DEFAULT_DAY, DEFAULT_RUN_DATE, Snapshot
 
-NIGHTLY_TABLES = ("manifests", "segments", "catalog", "playbacks")
+
+class _Interrupted(Exception):
+    """Ends a run between two writes, as a killed process would."""
 
 
 def _trial_run(snapshot: Snapshot, run_date: date, policy: nightly.RunPolicy) -> nightly.NightlyRun:
@@ -42,6 +47,25 @@ def summary_json(spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_
     return run.report
 
 
+def daily_run_restart(
+    spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE, stop_after: str = "catalog"
+) -> DataFrame:
+    """A recovery drill: the day's playbacks after a run is stopped, restarted and run once more."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = scratch_warehouse(snapshot, *NIGHTLY_TABLES)
+    attempt = partial(nightly.NightlyRun, warehouse, snapshot.routes, snapshot.store, run_date)
+
+    def interrupt(table: str) -> None:
+        if table == stop_after:
+            raise _Interrupted
+
+    with suppress(_Interrupted):
+        attempt().run(after_write=interrupt)
+    attempt().run()
+    day = attempt().run().target_date
+    return warehouse.playbacks.read([(day,)]).select(schemas.PLAYBACKS.names)
+
+
 def daily_run_catch_up(
     spark: SparkSession, folder: str, last: date = DEFAULT_RUN_DATE, nights: int = 5
 ) -> DataFrame:
@@ -52,6 +76,15 @@ def daily_run_catch_up(
     return nightly.catch_up(warehouse, snapshot.routes, snapshot.store, first, last)
 
 
+def log_ingest_by_day(spark: SparkSession, folder: str, loads: int = 2) -> DataFrame:
+    """Both stored logs per day after they are ingested. Loading them again adds nothing."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = scratch_warehouse(snapshot)
+    for _ in range(loads):
+        ingest.ingest_logs(warehouse, snapshot.path("manifests"), snapshot.path("segments"))
+    return ingest.log_volumes(warehouse)
+
+
 def segment_retention(
     spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE, days: int = RETENTION_DAYS
 ) -> DataFrame:
@@ -175,6 +208,19 @@ def playback_rerun_repair(spark: SparkSession, folder: str) -> DataFrame:
     return repairs.repair_reruns(scratch_warehouse(Snapshot(spark, folder), "playbacks").playbacks)
 
 
+def client_totals_merge(
+    spark: SparkSession, folder: str, day: date = DEFAULT_DAY, merges: int = 2
+) -> DataFrame:
+    """Each client's lifetime totals after the day is merged in. Merging it again adds nothing."""
+    snapshot = Snapshot(spark, folder)
+    table = totals_table(scratch_warehouse(snapshot))
+    merge_client_totals(table, snapshot.playbacks, "history")
+    playbacks = daily_playbacks(snapshot.manifests, snapshot.segments, snapshot.catalog, day)
+    for _ in range(merges):
+        merge_client_totals(table, playbacks, day.isoformat())
+    return table.read()
+
+
 def channel_monthly_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Every channel's monthly statement, as read back from its CSV export."""
     target = scratch_folder(spark)

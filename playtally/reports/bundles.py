@@ -9,7 +9,7 @@ from playtally.operators.catalog import EPISODE, MOVIE
 from playtally.operators.plays import of_known_clients
 from playtally.scaling.joins import lookup
 from playtally.schemas import declare
-from playtally.sources.scratch import checkpoint, materialize
+from playtally.sources.scratch import materialize
 from playtally.sources.tables import no_rows
 
 BUNDLES = declare(shows=ArrayType(StringType()), baskets=LongType(), support=DoubleType())
@@ -34,7 +34,7 @@ def frequent_show_bundles(
     needed = max(min_baskets, -(-clients // one_in))
 
     common = picks.groupBy("show").count().where(F.col("count") >= needed)
-    baskets = checkpoint(
+    baskets = materialize(
         lookup(picks, common, "show", "left_semi")
         .groupBy("client_id")
         .agg(F.collect_list("show").alias("items"))

@@ -8,12 +8,15 @@ from pyspark.sql.types import StructType
 
 from playtally import schemas
 from playtally.functions.times import run_dates
+from playtally.sources.folders import HadoopPath
 from playtally.sources.objects import ObjectTable
 
 # Queries over a snapshot look at this night and the day before it, unless told otherwise.
 DEFAULT_RUN_DATE = date(2024, 3, 2)
 DEFAULT_DAY = run_dates(DEFAULT_RUN_DATE).target_date
 
+_STORED_AS = {"content_catalog": "catalog", "playback_history": "playbacks"}
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it with another type."""
@@ -47,7 +50,10 @@ def scan_table(
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A folder that holds each of the service's tables as ``NAME.parquet``."""
+    """A folder that holds each of the service's tables as ``NAME.parquet``.
+
+    A warehouse's folder serves as well, for the logs, the catalog and the playbacks.
+    """
 
     spark: SparkSession
     folder: str
@@ -90,7 +96,8 @@ class Snapshot:
 
     def path(self, name: str) -> str:
         """Where the table called ``name`` lies."""
-        return f"{self.folder}/{name}.parquet"
+        stored = HadoopPath(self.spark, f"{self.folder}/{_STORED_AS.get(name, name)}/rows")
+        return stored.location if stored.exists() else f"{self.folder}/{name}.parquet"
 
     def _scan(self, name: str, schema: StructType) -> DataFrame:
         return scan_table(self.spark, self.path(name), schema, self.verify)

@@ -83,7 +83,7 @@ class Service:
         bucket, folder = self.routes[content_id[6:8]]
         return bucket, f"{folder}/{content_id}/{content_id}.xml"
 
-    def judge(self, content_id: str | None) -> tuple[str | None, tuple | None]:
+    def verdict(self, content_id: str | None) -> tuple[str | None, tuple | None]:
         """The reason to reject an id, and its catalog row if its document gives one."""
         place = self.locate(content_id)
         if place not in self.objects:
@@ -106,10 +106,10 @@ class Service:
         return None if row[0] == content_id else "id_mismatch", row
 
     def loadable(self) -> list[tuple]:
-        return [row for reason, row in map(self.judge, self.missing()) if not reason]
+        return [row for reason, row in map(self.verdict, self.missing()) if not reason]
 
     def rejects(self, ids: set[str | None]) -> list[tuple]:
-        reasons = {content_id: self.judge(content_id)[0] for content_id in ids}
+        reasons = {content_id: self.verdict(content_id)[0] for content_id in ids}
         return [(one, *self.locate(one), reason) for one, reason in reasons.items() if reason]
 
     def playbacks(self, day: date) -> list[tuple]:
@@ -135,7 +135,7 @@ class Service:
         spared = {row[0] for row in self.segments} | {None}
         self.manifests = [row for row in self.manifests if row[0] in spared or not _names(row, day)]
 
-        verdicts = {content_id: self.judge(content_id) for content_id in self.missing()}
+        verdicts = {content_id: self.verdict(content_id) for content_id in self.missing()}
         loaded = {one: row for one, (reason, row) in verdicts.items() if not reason}
         if strict:
             given = {one: row for one, (_, row) in verdicts.items()}

@@ -133,7 +133,7 @@ def test_all_or_nothing_load_waits_for_the_last_document(spark, warehouse):
 def test_upsert_leaves_one_row_per_accepted_id(spark, folder):
     service = Service(folder)
     candidates = (service.requested() | {row[0] for row in service.catalog}) - {None}
-    current = {row[0]: row for reason, row in map(service.judge, candidates) if not reason}
+    current = {row[0]: row for reason, row in map(service.verdict, candidates) if not reason}
     expected = [(*row, "kept") for row in service.catalog if row[0] not in current]
     for content_id, row in current.items():
         listed = [old for old in service.catalog if old[0] == content_id]
