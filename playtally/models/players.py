@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions.ids import distinct_viewers
 from playtally.functions.numbers import least_length
-from playtally.functions.times import DAY, HOUR, MINUTE, event_second, floor_to
+from playtally.functions.times import DAY, HOUR, MINUTE
+from playtally.operators.minutes import segment_minutes
 from playtally.operators.playbacks import with_stripped_ids
 from playtally.sources.scratch import materialize
 
@@ -15,12 +16,11 @@ _FALLBACK_LENGTH = 2
 
 def _signals() -> dict[str, tuple[Column, float]]:
     """Measures that run high for a machine, each with the least difference that means anything."""
-    repeated = F.col("segment_rows") - F.col("distinct_segments")
     return {
         "endurance": (F.col("active_minutes"), 10),
         "all_hours": (F.col("clock_hours"), 2),
         "pace": (F.col("pace"), 0.25),
-        "repeats": (repeated / (F.col("distinct_segments") + 10), 0.5),
+        "repeats": (F.col("repeats") / (F.col("moments") + 10), 0.5),
         "shared_id": (F.greatest("clients", "countries", F.lit(1)), 1),
         "no_manifest": ((F.col("manifest_rows") == 0).cast("int"), 1),
     }
@@ -51,8 +51,12 @@ def abnormal_player_scores(manifests: DataFrame, segments: DataFrame) -> DataFra
 
 
 def _behaviour(manifests: DataFrame, segments: DataFrame) -> DataFrame:
-    """What each id did. ``pace`` is the media it fetched per second of its active minutes."""
-    minute, distinct = F.col("minute"), F.col("distinct_segments")
+    """What each id did.
+
+    ``moments`` counts the distinct seconds of its requests, and ``repeats`` the further requests
+    in those. ``pace`` is the media that it fetched per second of its active minutes.
+    """
+    minute, moments = F.col("minute"), F.bit_count("bits")
     hour_of_day = (F.pmod(minute, F.lit(DAY)) / HOUR).cast("int")
     hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day)
     requested = (
@@ -65,24 +69,19 @@ def _behaviour(manifests: DataFrame, segments: DataFrame) -> DataFrame:
             least_length().alias("length"),
         )
     )
+    media_seconds = F.col("moments") * F.coalesce("length", F.lit(_FALLBACK_LENGTH))
     return (
-        segments.where(F.isnotnull("manifest_id"))
-        .groupBy("manifest_id", floor_to(event_second(), MINUTE).alias("minute"))
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_distinct(F.struct("event_time")).alias("distinct_segments"),
-        )
+        segment_minutes(segments.where(F.isnotnull("manifest_id")), keep_untimed=True)
         .groupBy("manifest_id")
         .agg(
             F.sum("requests").alias("segment_rows"),
-            F.sum(distinct).alias("distinct_segments"),
+            F.sum(moments).alias("moments"),
+            F.sum(F.col("requests") - moments).alias("repeats"),
             F.count(minute).alias("active_minutes"),
             F.bit_count(F.bit_or(hour_bit)).alias("clock_hours"),
-            F.avg(F.when(minute.isNotNull(), distinct)).alias("per_minute"),
         )
         .join(requested, "manifest_id", "left")
-        .fillna(0, ["clock_hours", "manifest_rows", "clients", "countries"])
-        .fillna(_FALLBACK_LENGTH, "length")
-        .withColumn("pace", F.col("per_minute") * F.col("length") / MINUTE)
-        .drop("per_minute", "length")
+        .withColumn("pace", F.try_divide(media_seconds, F.col("active_minutes") * MINUTE))
+        .drop("length")
+        .fillna(0)
     )

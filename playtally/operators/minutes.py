@@ -7,7 +7,7 @@ day, which every task works out before the shuffle, so its timeline fits in one
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.times import MINUTE, floor_to, timed
+from playtally.functions.times import MINUTE, event_second, floor_to
 
 
 def _offset(second: Column) -> Column:
@@ -18,18 +18,20 @@ def _lowest_bit(bits: Column) -> Column:
     return F.when(bits != 0, F.bit_count(bits.bitwiseAND(-bits) - 1))
 
 
-def segment_minutes(segments: DataFrame) -> DataFrame:
+def segment_minutes(segments: DataFrame, keep_untimed: bool = False) -> DataFrame:
     """Per ``manifest_id`` and ``minute`` (its first second): ``requests`` and ``bits``.
 
-    Bit n of ``bits`` is set if a request came in the minute's second n. Untimed rows are left out.
+    Bit n of ``bits`` is set if a request came in the minute's second n. With ``keep_untimed``,
+    requests without a time are counted under a null minute.
     """
     second = F.col("second")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), _offset(second))
-    return (
-        timed(segments)
+    minutes = (
+        segments.withColumn("second", event_second())
         .groupBy("manifest_id", floor_to(second, MINUTE).alias("minute"))
         .agg(F.count("*").alias("requests"), F.bit_or(bit).alias("bits"))
     )
+    return minutes if keep_untimed else minutes.where(F.isnotnull("bits"))
 
 
 def first_request() -> Column:

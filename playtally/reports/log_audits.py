@@ -12,6 +12,7 @@ from playtally.functions.times import dated, event_day
 from playtally.operators.days import filter_day
 from playtally.operators.playbacks import START_KEY, segment_counts, with_stripped_ids
 from playtally.scaling.joins import lookup, on_days_of
+from playtally.sources.scratch import materialize
 
 
 def _segments_per_id(segments: DataFrame) -> DataFrame:
@@ -63,12 +64,13 @@ def watch_time_inflation(
     manifests: DataFrame, segments: DataFrame, catalog: DataFrame, day: date
 ) -> DataFrame:
     """Per operator, the day's watch time as reported, and as it would be without repeated rows."""
-    requests = (
+    requests = materialize(
         filter_day(manifests, day)
         .groupBy(schemas.MANIFESTS.names)
         .agg(F.count("*").alias("manifest_copies"))
         .withColumn("content_id", strip_prefix("content_raw"))
     )
+    played = lookup(segments, requests.select("manifest_id").distinct(), "manifest_id", "left_semi")
     listings = catalog.groupBy("content_id").agg(F.count("*").alias("catalog_rows"))
     requests = lookup(requests, listings, "content_id").fillna(1, "catalog_rows")
     counted = F.col("segment_rows") * F.col("manifest_copies") * F.col("catalog_rows")
@@ -77,7 +79,7 @@ def watch_time_inflation(
         for segment_count in (counted, F.col("distinct_segments"))
     )
     return (
-        lookup(requests, _segments_per_id(segments), "manifest_id")
+        lookup(requests, _segments_per_id(played), "manifest_id")
         .groupBy("mso")
         .agg(reported.alias("reported_seconds"), single.alias("single_seconds"))
         .withColumn("excess_seconds", F.col("reported_seconds") - F.col("single_seconds"))

@@ -72,13 +72,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) ->
     )
 
     scores = nodes.sparkSession.range(1).select(common.alias("node"), F.lit(share).alias("score"))
-    for step in range(1, steps + 1):
+    for step in range(steps):
+        if step % _STEPS_PER_CHECKPOINT == 0:
+            scores = checkpoint(scores)
         scores = (
             lookup(links, scores, "node", "inner", match_nulls=True)
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("part") * F.col("score")).alias("score"))
         )
-        if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
-            scores = checkpoint(scores)
+    scores = checkpoint(scores)
     held_by_all = scores.where(F.col("node").isNull()).select("score").scalar()
     return lookup(nodes, scores, "node").withColumn("score", F.zeroifnull("score") + held_by_all)

@@ -51,13 +51,14 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
     Besides cutting the lineage, this tells Spark their true size, so that it broadcasts them
-    only if they are small.
+    only if they are small. They can be read into another session, which a stateful stream's
+    batch needs: its own has adaptive execution turned off.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -52,7 +52,7 @@ def start_hourly_chart(
     def apply(changed: DataFrame, change: str) -> None:
         # The state advances only when the batch is read, even if the chart already has it.
         contenders = (
-            materialize(changed)
+            materialize(changed, warehouse.spark)
             .unionByName(chart.read().select(changed.columns))
             .groupBy("hour_start", "content_id")
             .agg(F.max("requests").alias("requests"))

@@ -1,5 +1,7 @@
 """Alerts for manifest requests that no segment follows within a minute."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,9 +23,7 @@ _ALERTS = declare(
     mso=StringType(),
     device=StringType(),
 )
-
-# What settles the starts of one minute: its last segment, and the first of the minute after.
-_EVIDENCE = declare("manifest_id", minute=LongType(), last=LongType(), following=LongType())
+_MINUTES = declare("manifest_id", minute=LongType(), bits=LongType())
 
 
 def failed_starts(warehouse: Warehouse) -> StoredTable:
@@ -37,25 +37,28 @@ def start_failed_starts(
     """Keep :func:`failed_starts` current.
 
     A manifest is listed as soon as it arrives without a segment in its minute, and withdrawn if
-    one turns up later.
+    one turns up later. For manifests that come late, the segments are kept by the minute.
     """
     alerts = failed_starts(warehouse)
-    evidence = warehouse.daily_table("failed_starts_segments", _EVIDENCE)
+    seen = warehouse.daily_table("failed_starts_segments", _MINUTES)
 
     def apply(batch: DataFrame, change: str) -> None:
-        second = F.col("second")
+        second, minute = F.col("second"), F.col("minute")
         arrived = materialize(
             timed(batch.where(F.col("is_manifest")))
             .withColumns({"requested_at": to_timestamp(second), "event_date": to_day(second)})
             .select(alerts.schema.names)
         )
-        news = materialize(_evidence(batch.where(~F.col("is_manifest"))))
-        evidence.append(news, change)
-        dates = arrived.select("event_date").union(news.select("event_date"))
-        days = alerts.count_by_partition(dates)
-        unsettled = alerts.read(days).unionByName(arrived)
-        alerts.replace(_not_started(unsettled, evidence.read(days)), days, change)
-        evidence.compact(days)
+        minutes = materialize(segment_minutes(batch.where(~F.col("is_manifest"))))
+        seen.append(minutes.withColumn("event_date", to_day(minute)), change)
+
+        # A segment just after midnight can settle a start of the day before.
+        settled = F.explode(F.array(to_day(minute - MINUTE), to_day(minute))).alias("event_date")
+        touched = arrived.select("event_date").union(minutes.select(settled))
+        days = alerts.count_by_partition(touched)
+        evidence = seen.read([*days, *((day + timedelta(1),) for (day,) in days if day < date.max)])
+        alerts.replace(_not_started(alerts.read(days).unionByName(arrived), evidence), days, change)
+        seen.compact(days)
 
     # As one stream, the two logs advance together under one checkpoint.
     requests = (
@@ -66,21 +69,12 @@ def start_failed_starts(
     return follow(requests, warehouse, "failed_starts", apply, every)
 
 
-def _evidence(segments: DataFrame) -> DataFrame:
-    minute, nothing = F.col("minute"), F.lit(None).cast("long")
-    own = F.struct(minute, last_request().alias("last"), nothing.alias("following"))
-    before = F.struct(
-        (minute - MINUTE).alias("minute"), nothing.alias("last"), first_request().alias("following")
-    )
-    minutes = segment_minutes(segments).select("manifest_id", F.inline(F.array(own, before)))
-    return minutes.withColumn("event_date", to_day(minute))
-
-
-def _not_started(manifests: DataFrame, evidence: DataFrame) -> DataFrame:
-    second = to_second(F.col("requested_at"))
-    minutes = evidence.groupBy("manifest_id", "minute").agg(
-        F.max("last").alias("last"), F.min("following").alias("following")
-    )
-    started = (F.col("last") >= second) | (F.col("following") <= second + MINUTE)
-    starts = manifests.withColumn("minute", floor_to(second, MINUTE))
-    return lookup(starts, minutes, ["manifest_id", "minute"]).where(~started.eqNullSafe(True))
+def _not_started(starts: DataFrame, evidence: DataFrame) -> DataFrame:
+    """The starts without a segment later in their own minute, or soon enough in the next."""
+    second, key = to_second(F.col("requested_at")), ["manifest_id", "minute"]
+    minutes = evidence.groupBy(key).agg(F.bit_or("bits").alias("bits"))
+    checks = {0: last_request() >= second, MINUTE: first_request() <= second + MINUTE}
+    for offset, started in checks.items():
+        probes = starts.withColumn("minute", floor_to(second, MINUTE) + offset)
+        starts = lookup(probes, minutes, key).where(F.isnull("bits") | ~started).drop("bits")
+    return starts

@@ -56,7 +56,7 @@ def start_playbacks(
     )
 
     def apply(batch: DataFrame, change: str) -> None:
-        news = materialize(batch)
+        news = materialize(batch, warehouse.spark)
         changed = news.where(F.isnotnull("total")).select(totals.columns)
         arrived = news.where(F.isnull("total")).select(manifests.columns)
         touched = seen.count_by_partition(changed.select(F.inline("partitions")))
