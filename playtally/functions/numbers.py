@@ -1,4 +1,4 @@
-"""Segment lengths, running times and watch time."""
+"""Segment lengths, running times, watch time and other measures."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +45,11 @@ def watched_tenths(
     return F.call_function("div", within.cast("decimal(20,0)") * 10, duration)
 
 
+def jaccard(shared: str, size: str, other_size: str) -> Column:
+    """What two sets of the given sizes share, as a part of all that is in either."""
+    return F.col(shared) / (F.col(size) + F.col(other_size) - F.col(shared))
+
+
 def total(values: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(values), F.lit(0))

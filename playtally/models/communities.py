@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.numbers import total
 from playtally.operators.plays import audiences
-from playtally.scaling.joins import lookup
+from playtally.scaling.joins import lookup, with_count
 from playtally.sources.scratch import materialize
 
 # Communities grow around contents that about this share of all clients played. Bigger hits
@@ -28,7 +28,8 @@ def content_communities(
     be ordered. A community is named by its least content id. Contents and clients take turns at
     choosing their best community, until a step adds less than ``min_gain`` to the modularity.
     """
-    views = _counted_views(playbacks)
+    views = with_count(audiences(playbacks), "client_id", "client_id_views")
+    views = materialize(with_count(views, "content_id", "content_id_views"))
     all_views = views.count()
     clients, modularity = _seed_clients(views), -1.0
     for step in range(max_steps):
@@ -50,15 +51,6 @@ def content_communities(
     )
 
 
-def _counted_views(playbacks: DataFrame) -> DataFrame:
-    """The distinct views, each with how many its client and its content have."""
-    views = counted = audiences(playbacks)
-    for side in views.columns:
-        sizes = views.groupBy(side).agg(F.count("*").alias(f"{side}_views"))
-        counted = lookup(counted, sizes, side, "inner")
-    return materialize(counted)
-
-
 def _seed_clients(views: DataFrame) -> DataFrame:
     """Each client starts in the community of its content that is nearest the seed size."""
     seed_size = _SEED_REACH * max(views.select("client_id").distinct().count(), 1)

@@ -1,16 +1,18 @@
 """Loading delivered request logs into the warehouse."""
 
+from functools import partial
 from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from playtally import schemas
 from playtally.operators.validation import with_fault_reasons
+from playtally.session import concurrently
 from playtally.sources.feeds import follow, stream_table
-from playtally.sources.snapshot import scan_table
+from playtally.sources.snapshot import require_columns
 from playtally.sources.tables import StoredTable
 from playtally.sources.warehouse import Warehouse, by_log_partition
 
@@ -21,27 +23,30 @@ def ingest_logs(warehouse: Warehouse, manifests_source: str, segments_source: st
     """Store every row of both sources under its day, unchanged and with repeats.
 
     Each file of a source is loaded once, so a repeated load adds only the files that are new.
-    Nothing is written unless both sources have their declared columns.
+    Neither log is written unless both sources have their declared columns, and a single file
+    without them holds back all the new files of its log.
     """
     logs = [
         (warehouse.manifests, manifests_source, schemas.MANIFESTS),
         (warehouse.segments, segments_source, schemas.SEGMENTS),
     ]
     for _, source, schema in logs:
-        scan_table(warehouse.spark, source, schema, verify=True)
-    for load in [_start_load(warehouse, *log) for log in logs]:
-        load.awaitTermination()
+        require_columns(warehouse.spark, source, schema)
+    concurrently(warehouse.spark, *(partial(_load, warehouse, *log) for log in logs))
 
 
-def _start_load(
-    warehouse: Warehouse, table: StoredTable, source: str, schema: StructType
-) -> StreamingQuery:
-    return follow(
-        stream_table(warehouse.spark, source, schema),
-        warehouse,
-        f"ingest-{sha256(source.rstrip('/').encode()).hexdigest()[:16]}",
-        lambda batch, change: table.append(by_log_partition(batch), change),
-    )
+def _load(warehouse: Warehouse, table: StoredTable, source: str, schema: StructType) -> None:
+    def store(batch: DataFrame, change: str) -> None:
+        # A file that lacks a column reads as null in it, so only such files need a closer look.
+        files = batch.groupBy("file").agg(F.least(*map(F.count, schema.names)).alias("filled"))
+        for suspect in files.where(F.col("filled") == 0).toLocalIterator():
+            require_columns(warehouse.spark, unquote(suspect.file), schema)
+        table.append(by_log_partition(batch), change)
+
+    stream = stream_table(warehouse.spark, source, schema)
+    stream = stream.withColumn("file", F.col("_metadata.file_path"))
+    name = f"ingest-{sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+    follow(stream, warehouse, name, store).awaitTermination()
 
 
 def log_volumes(warehouse: Warehouse) -> DataFrame:

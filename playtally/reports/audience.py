@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.numbers import total
+from playtally.functions.numbers import jaccard, total
 from playtally.functions.times import dated, month_of, week_start
 from playtally.operators.plays import of_known_clients
 from playtally.scaling.ordered import sum_before, sum_of_all, with_running
@@ -86,14 +86,13 @@ def channel_audience_overlap(playbacks: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("shared"))
     )
     sizes = shared.where(a == b).drop("channel_b")
-    either = F.col("viewers_a") + F.col("viewers_b") - F.col("shared")
     return (
         sizes.toDF("month", "channel_a", "viewers_a")
         .join(sizes.toDF("month", "channel_b", "viewers_b"), "month")
         .where(a < b)
         .join(shared, ["month", "channel_a", "channel_b"], "left")
         .fillna(0)
-        .withColumn("jaccard", F.col("shared") / either)
+        .withColumn("jaccard", jaccard("shared", "viewers_a", "viewers_b"))
     )
 
 

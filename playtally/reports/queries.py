@@ -12,6 +12,7 @@ from playtally.reports import (
     delivery,
     habits,
     log_audits,
+    neighbours,
     reach,
     sharing,
     similarity,
@@ -214,7 +215,7 @@ def linked_clients(spark: SparkSession, folder: str) -> DataFrame:
 
 def also_watched(spark: SparkSession, folder: str) -> DataFrame:
     """For each content, the five others whose audiences are most like its own."""
-    return similarity.also_watched(Snapshot(spark, folder).playbacks)
+    return neighbours.also_watched(Snapshot(spark, folder).playbacks)
 
 
 def approx_similar_audiences(spark: SparkSession, folder: str) -> DataFrame:

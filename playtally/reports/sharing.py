@@ -7,7 +7,7 @@ from playtally.functions.ids import has_text, strip_prefix
 from playtally.functions.times import DAY, floor_to, to_timestamp
 from playtally.operators.plays import of_known_clients, spans
 from playtally.scaling.graphs import connected_components
-from playtally.scaling.joins import lookup
+from playtally.scaling.joins import lookup, with_count
 from playtally.scaling.ordered import max_before, with_running
 
 
@@ -70,5 +70,4 @@ def linked_clients(manifests: DataFrame) -> DataFrame:
     )
     links = lookup(uses, shared_ids, "manifest_id", "inner")
     members = connected_components(links).toDF("client_id", "ring_id")
-    sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
-    return lookup(members, sizes, "ring_id", "inner")
+    return with_count(members, "ring_id", "ring_size")

@@ -1,185 +1,102 @@
-"""Contents with similar audiences, measured as shared clients over clients of either (Jaccard)."""
+"""Pairs of contents with nearly the same audience, found without comparing all pairs."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.numbers import jaccard
 from playtally.operators.plays import audiences
-from playtally.scaling.joins import lookup
-from playtally.scaling.ordered import top
+from playtally.scaling.joins import lookup, with_count
+from playtally.scaling.ordered import sum_before, with_running
 from playtally.sources.scratch import materialize
 
-_TILE = 512
-_TIER_GROWTH = 4
-
-
-def _jaccard(size: str, other_size: str) -> Column:
-    return F.col("shared") / (F.col(size) + F.col(other_size) - F.col("shared"))
+# Keeps a bound that is met exactly from failing by a floating-point error.
+_SLACK = 1e-9
 
 
-def _meetings(members: DataFrame, group: list[str], item: str, size: str) -> DataFrame:
-    """Each two distinct items ``a`` <= ``b`` of a group that has at most ``size`` of them.
-
-    Groups are cut into tiles, so one task's share stays small whatever the group's size.
-    """
-    tile = F.pmod(F.xxhash64(item), F.ceil(F.col(size) / _TILE))
-    tiles = members.groupBy(*group, tile.alias("tile")).agg(F.collect_set(item))
-    tasks = members.sparkSession.sparkContext.defaultParallelism
-    return (
-        tiles.toDF(*group, "tile_a", "items_a")
-        .join(tiles.toDF(*group, "tile_b", "items_b"), group)
-        .repartition(tasks, *group, "tile_a", "tile_b")
-        .withColumn("a", F.explode("items_a"))
-        .select(*group, "a", F.explode("items_b").alias("b"))
-        .where(F.col("a") <= F.col("b"))
-    )
-
-
-def also_watched(
-    playbacks: DataFrame, k: int = 5, min_shared: int = 2, ordinary_basket: int = 512
+def similar_audiences(
+    playbacks: DataFrame,
+    min_jaccard: float = 0.5,
+    min_audience: int = 5,
+    bands: int = 40,
+    band_width: int = 3,
+    max_bucket: int = 64,
 ) -> DataFrame:
-    """For each content, exactly the ``k`` others whose audiences are most like its own.
+    """Pairs whose shared clients are at least ``min_jaccard`` of the clients of either.
 
-    A client who played everything must count without pairing everything. So clients fall into
-    tiers: up to ``ordinary_basket`` contents, up to four times that, and so on. For a tier,
-    contents are *alike* if they have the same clients in it and the tiers above, and overlaps
-    are counted between those classes, not between contents. The busiest client thus sees one
-    class. Within a class the smallest audiences score best, so only they are candidates, unless
-    a lower tier brings up another.
+    Candidates come from MinHash: each band draws ``band_width`` clients from every audience by
+    least hash, and contents with the same draw share a bucket. By default that brings up a pair
+    at the threshold over 99 times in 100. The contents of a bucket beyond ``max_bucket``, as
+    clients who play everything cause, go through an exact prefix filter instead. Every candidate
+    is then counted exactly.
     """
-    views = _views_by_tier(playbacks, ordinary_basket)
-    tiers = sorted(row.tier for row in views.select("tier").distinct().collect()) or [0]
-    # A class is named by a 64-bit digest of its clients.
-    classes = [
-        F.bit_xor(F.when(F.col("tier") >= tier, F.xxhash64("client_id"))).alias(f"class_{tier}")
-        for tier in tiers
-    ]
-    contents = materialize(views.groupBy("content_id").agg(F.count("*").alias("size"), *classes))
-    overlaps = _class_overlaps(views, contents, tiers)
-    if len(tiers) > 1:
-        overlaps = materialize(overlaps)
-
-    order = [F.desc("jaccard"), "other_id"]
-    shortlists = [
-        top(_candidates(contents, overlaps, tiers[index:], k, min_shared), ["content_id"], order, k)
-        for index in range(len(tiers))
-    ]
-    # A pair's lowest tier sees all its shared clients; a higher one may have seen fewer.
-    best = (
-        reduce(DataFrame.unionByName, shortlists)
-        .groupBy("content_id", "other_id")
-        .agg(F.max("shared").alias("shared"), F.max("jaccard").alias("jaccard"))
-    )
-    ranked = top(best, ["content_id"], order, k)
-    return ranked.select("content_id", "place", "other_id", "shared", "jaccard")
-
-
-def _views_by_tier(playbacks: DataFrame, ordinary_basket: int) -> DataFrame:
-    views = audiences(playbacks)
-    baskets = views.groupBy("client_id").agg(F.count("*").alias("basket"))
-    tier = F.ceil(F.log(float(_TIER_GROWTH), F.col("basket") / ordinary_basket))
-    baskets = baskets.withColumn("tier", F.greatest(tier, F.lit(0)))
-    return materialize(lookup(views, baskets, "client_id", "inner"))
-
-
-def _class_overlaps(views: DataFrame, contents: DataFrame, tiers: list[int]) -> DataFrame:
-    """Per ``tier``, the number of its ``clients`` that played both class ``a`` and class ``b``."""
-    own_class = F.coalesce(*(F.when(F.col("tier") == t, F.col(f"class_{t}")) for t in tiers))
-    members = lookup(views, contents, "content_id", "inner").withColumn("class", own_class)
-    a, b = F.col("a"), F.col("b")
-    both_ways = F.array_distinct(F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b"))))
-    return (
-        _meetings(members, ["tier", "client_id"], "class", "basket")
-        .groupBy("tier", a, b)
-        .agg(F.count("*").alias("clients"))
-        .select("tier", F.inline(both_ways), "clients")
+    views = with_count(audiences(playbacks), "content_id", "size")
+    views = materialize(
+        views.where(F.col("size") >= min_audience).select(
+            F.struct("size", "content_id").alias("content"), "client_id"
+        )
     )
+    buckets = with_count(_minhash_draws(views, bands, band_width), "draw", "crowd")
+    buckets = materialize(buckets.where(F.col("crowd") > 1))
 
+    small = buckets.where(F.col("crowd") <= max_bucket).select("draw", "content")
+    pairs = small.toDF("draw", "a").join(small.toDF("draw", "b"), "draw").drop("draw")
+    crowded = buckets.where(F.col("crowd") > max_bucket).select("content")
+    if not crowded.isEmpty():
+        crowded_views = lookup(views, crowded.distinct(), "content", "left_semi")
+        pairs = pairs.unionByName(_prefix_pairs(crowded_views, min_jaccard))
 
-def _candidates(
-    contents: DataFrame, overlaps: DataFrame, tiers: list[int], k: int, min_shared: int
-) -> DataFrame:
-    """The pairs that meet in the first of ``tiers``, scored by the clients of all ``tiers``."""
+    similar_size = F.col("a.size") + _SLACK >= min_jaccard * F.col("b.size")
+    candidates = pairs.where((F.col("a") < F.col("b")) & similar_size).distinct()
+    return _count_shared(candidates, views).where(F.col("jaccard") >= min_jaccard)
 
-    def overlaps_in(tier: int) -> DataFrame:
-        within = overlaps.where(F.col("tier") == tier).drop("tier")
-        return within.toDF(f"class_{tier}", f"other_class_{tier}", f"clients_{tier}")
 
-    own, *higher = tiers
-    smallest = top(contents, [f"class_{own}"], ["size", "content_id"], k + 1).drop("place")
-    others = smallest.toDF(*(f"other_{name}" for name in smallest.columns))
-    pairs = lookup(overlaps_in(own), others, f"other_class_{own}", "inner")
-    pairs = lookup(pairs, contents, f"class_{own}", "inner")
-    shared = F.col(f"clients_{own}")
-    for tier in higher:
-        pairs = lookup(pairs, overlaps_in(tier), [f"class_{tier}", f"other_class_{tier}"])
-        shared += F.zeroifnull(f"clients_{tier}")
+def _minhash_draws(views: DataFrame, bands: int, band_width: int) -> DataFrame:
+    """One ``draw`` per content and band: a digest of the least hashes in its audience."""
+    least = [F.min(F.xxhash64("band", F.lit(turn), "client")) for turn in range(band_width)]
     return (
-        pairs.withColumnRenamed("other_content_id", "other_id")
-        .withColumn("shared", shared)
-        .where((F.col("content_id") != F.col("other_id")) & (F.col("shared") >= min_shared))
-        .select("content_id", "other_id", "shared", _jaccard("size", "other_size").alias("jaccard"))
+        views.select("content.*", F.xxhash64("client_id").alias("client"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("size", "content_id", "band")
+        .agg(F.xxhash64("band", *least).alias("draw"))
+        .select(F.struct("size", "content_id").alias("content"), "draw")
     )
 
 
-def similar_audiences(
-    playbacks: DataFrame,
-    min_jaccard: float = 0.5,
-    min_audience: int = 5,
-    bands: int = 40,
-    band_width: int = 3,
-) -> DataFrame:
-    """Pairs of contents with nearly the same audience, found by MinHash and then checked exactly.
+def _prefix_pairs(views: DataFrame, min_jaccard: float) -> DataFrame:
+    """Pairs ``a``, ``b`` among which is every qualifying one with the smaller audience first.
 
-    Each band draws ``band_width`` clients from every audience by least hash, and contents with
-    the same draw become candidates. By default a pair at the threshold is found 99 times in
-    100. Where a draw is the same client throughout, a further client is drawn, or one who plays
-    everything would make candidates of everything.
+    With audiences ordered from the least to the most active client, a pair's first shared client
+    must leave enough room after it for all the others (Xiao et al., 2008). So the busiest
+    clients, who come last, pair nothing.
     """
-    views = audiences(playbacks)
-    sizes = views.groupBy("content_id").agg(F.count("*").alias("size"))
-    sizes = sizes.where(F.col("size") >= min_audience)
-    views = materialize(lookup(views, sizes, "content_id", "inner"))
-
-    draws = _minhash_draws(views, bands, band_width)
-    crowds = draws.groupBy("draw").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    members = lookup(draws, crowds, "draw", "inner")
-    members = members.withColumn("content", F.struct("size", "content_id"))
-    candidates = (
-        _meetings(members, ["draw"], "content", "crowd")
-        .where((F.col("a") < F.col("b")) & (F.col("a.size") >= min_jaccard * F.col("b.size")))
-        .select("a.*", F.col("b.size").alias("other_size"), F.col("b.content_id").alias("other_id"))
-        .distinct()
+    ordered = with_running(
+        with_count(views, "client_id", "activity").withColumn("lot", F.xxhash64("client_id")),
+        ["content"],
+        ["activity", "lot", "client_id"],
+        F.struct("activity", F.shiftright("lot", 56)),
+        position=sum_before(F.lit(1)),
     )
-
-    viewers = views.select("content_id", "client_id")
-    other_viewers = viewers.withColumnRenamed("content_id", "other_id")
-    of_smaller = lookup(viewers, candidates, "content_id", "inner")
+    room = 1 - F.col("position") / F.col("content.size") + _SLACK
+    prefixes = materialize(ordered.where(room >= min_jaccard))
+    of_smaller = prefixes.where(room >= 2 * min_jaccard / (1 + min_jaccard))
+    return lookup(
+        of_smaller.select("client_id", F.col("content").alias("a")),
+        prefixes.select("client_id", F.col("content").alias("b")),
+        "client_id",
+        "inner",
+    ).drop("client_id")
+
+
+def _count_shared(candidates: DataFrame, views: DataFrame) -> DataFrame:
+    of_a = lookup(views.toDF("a", "client_id"), candidates, "a", "inner")
     return (
-        lookup(of_smaller, other_viewers, ["other_id", "client_id"], "left_semi")
-        .groupBy(candidates.columns)
+        lookup(of_a, views.toDF("b", "client_id"), ["b", "client_id"], "left_semi")
+        .groupBy("a", "b")
         .agg(F.count("*").alias("shared"))
         .select(
-            F.least("content_id", "other_id").alias("content_a"),
-            F.greatest("content_id", "other_id").alias("content_b"),
+            F.least("a.content_id", "b.content_id").alias("content_a"),
+            F.greatest("a.content_id", "b.content_id").alias("content_b"),
             "shared",
-            _jaccard("size", "other_size").alias("jaccard"),
+            jaccard("shared", "a.size", "b.size").alias("jaccard"),
         )
-        .where(F.col("jaccard") >= min_jaccard)
-    )
-
-
-def _minhash_draws(views: DataFrame, bands: int, band_width: int) -> DataFrame:
-    """One ``draw`` per content and band: a digest of the clients drawn from its audience."""
-    client = F.col("client")
-    *drawn, spare = (
-        F.min_by(client, F.xxhash64("band", F.lit(turn), client)) for turn in range(band_width + 1)
-    )
-    one_client = F.least(*drawn) == F.greatest(*drawn)
-    return materialize(
-        views.select("content_id", "size", F.xxhash64("client_id").alias("client"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("content_id", "size", "band")
-        .agg(F.xxhash64("band", *drawn, F.when(one_client, spare)).alias("draw"))
     )

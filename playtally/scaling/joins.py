@@ -30,6 +30,14 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def with_count(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add, as ``name``, how many rows have each row's non-null ``key``.
+
+    A window would do the same, but with all rows of a key in one task.
+    """
+    return lookup(rows, rows.groupBy(key).agg(F.count("*").alias(name)), key, "inner")
+
+
 def unseen(arrivals: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """Those ``arrivals``, distinct in ``on``, that the far bigger ``stored`` lacks. Nulls match.
 

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,9 +23,14 @@ class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it with another type."""
 
 
-def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
-    """The declared columns of ``rows``. Fails if one is absent or mistyped."""
-    found = dict(rows.dtypes)
+def require_columns(spark: SparkSession, source: str, schema: StructType) -> None:
+    """Fail if the Parquet at ``source`` lacks a declared column, which would read as nulls."""
+    try:
+        found = dict(spark.read.parquet(source).dtypes)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return  # The folder has no files yet.
+        raise
     faults = [
         f"{field.name} is {found.get(field.name, 'absent')}, not {field.dataType.simpleString()}"
         for field in schema
@@ -32,7 +38,6 @@ def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
     ]
     if faults:
         raise SchemaMismatch(f"{source}: {'; '.join(faults)}")
-    return rows.select(schema.names)
 
 
 def scan_table(
@@ -40,11 +45,10 @@ def scan_table(
 ) -> DataFrame:
     """A Parquet file or folder, read with its declared schema.
 
-    Parquet reads an absent column as nulls. ``verify`` looks at the stored schema first and
-    fails instead, which jobs do before they write anything.
+    Jobs ``verify`` that it has those columns before they write anything.
     """
     if verify:
-        conform(spark.read.parquet(source), schema, source)
+        require_columns(spark, source, schema)
     return spark.read.schema(schema).parquet(source).select(schema.names)
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from playtally import schemas
 from playtally.plans.bootstrap import import_snapshot
@@ -40,6 +41,17 @@ def test_ingest_writes_nothing_if_a_column_is_absent_or_mistyped(warehouse, awkw
     assert not Path(warehouse.root).exists()
 
 
+def test_one_faulty_file_holds_back_its_delivery(warehouse, tmp_path):
+    manifests, segments = tmp_path / "no manifests", tmp_path / "new segments"
+    for inbox in (manifests, segments):
+        inbox.mkdir()
+    pq.write_table(arrow_table([("m", None)], schemas.SEGMENTS), segments / "a.parquet")
+    pq.write_table(pa.table({"manifest_id": ["m"]}), segments / "b.parquet")
+    with pytest.raises(StreamingQueryException, match="b.parquet: event_time is absent"):
+        ingest_logs(warehouse, str(manifests), str(segments))
+    assert warehouse.segments.read().isEmpty()
+
+
 def test_usable_and_faulty_manifests_make_up_the_log(spark, warehouse, awkward):
     snapshot = Snapshot(spark, awkward)
     usable, faulty = split_manifests(warehouse, snapshot.manifests, snapshot.routes)

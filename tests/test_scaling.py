@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from contextlib import contextmanager
-from itertools import permutations
+from itertools import combinations, permutations
 from random import Random
 
 import pytest
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.operators.playbacks import join_segments
-from playtally.reports.similarity import also_watched
+from playtally.reports.neighbours import also_watched
+from playtally.reports.similarity import similar_audiences
 from playtally.scaling.copies import repeat_rows
 from playtally.scaling.graphs import connected_components
 from playtally.scaling.joins import lookup
@@ -147,3 +148,25 @@ def test_also_watched_never_pairs_up_what_two_omnivores_played(spark):
     partners = also_watched(playbacks).groupBy("other_id", "shared", "jaccard").count()
     expected = [(f"0000{n}", 2, 1.0, 49_999) for n in range(5)] + [("00005", 2, 1.0, 5)]
     assert_rows(partners, expected)
+
+
+def test_similar_audiences_in_crowded_buckets_are_found_by_their_prefixes(spark):
+    random = Random(0)
+    audience = {f"c{n:02}": set(random.sample(range(14), 5 + n % 6)) for n in range(40)}
+    expected = [
+        (a, b, len(own & theirs), len(own & theirs) / len(own | theirs))
+        for (a, own), (b, theirs) in combinations(audience.items(), 2)
+        if 2 * len(own & theirs) >= len(own | theirs)
+    ]
+    records = [{"content_id": c, "client_id": str(u)} for c, own in audience.items() for u in own]
+    assert_rows(similar_audiences(frame(spark, records, schemas.PLAYBACKS), max_bucket=1), expected)
+
+
+def test_three_omnivores_make_no_candidates_of_what_they_played(spark):
+    # Each content has the omnivores, a client of its own, and one that it shares with its twin.
+    playbacks = spark.range(20_000).selectExpr(
+        "format_string('%05d', id) AS content_id",
+        "explode(array('x', 'y', 'z', 'own' || id, 'twins' || (id div 2))) AS client_id",
+    )
+    twins = [(f"{n:05}", f"{n + 1:05}", 4, 4 / 6) for n in range(0, 20_000, 2)]
+    assert_rows(similar_audiences(playbacks), twins)
