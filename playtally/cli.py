@@ -14,12 +14,12 @@ from playtally import schemas
 from playtally.definitions import snapshot_queries
 from playtally.functions.times import RETENTION_DAYS
 from playtally.operators.cleanup import Retention
-from playtally.plans import catalog_load, deletes, nightly, playback_load, repairs
+from playtally.plans import catalog_load, deletes, in_database, nightly, playback_load, repairs
 from playtally.plans.bootstrap import import_snapshot
 from playtally.plans.client_totals import merge_client_totals, totals_table
-from playtally.plans.database_load import DatabaseTables, import_database, load_database_playbacks
 from playtally.plans.ingest import ingest_logs, split_manifests
 from playtally.plans.statements import export_statements, monthly_statements
+from playtally.plans.summary import run_summary, summary_json
 from playtally.session import build_session
 from playtally.sources.database import Database
 from playtally.sources.feeds import LogFeeds, stream_table
@@ -111,11 +111,11 @@ def _documents(spark: SparkSession, args: Namespace) -> tuple[DataFrame, ObjectS
     return routes, ObjectTable(scan_table(spark, args.object_table, schemas.OBJECTS, verify=True))
 
 
-def _database(spark: SparkSession, args: Namespace) -> tuple[Database, DatabaseTables]:
+def _database(spark: SparkSession, args: Namespace) -> in_database.DatabaseTables:
     properties = json.loads(Path(args.connection).read_text(encoding="utf-8"))
     names = dict(entry.split("=", 1) for entry in args.source)
-    tables = DatabaseTables(**names, split_on=args.split_on)
-    return Database(spark, properties.pop("url"), properties), tables
+    database = Database(spark, properties.pop("url"), properties)
+    return in_database.DatabaseTables(database, **names, split_on=args.split_on)
 
 
 def _print(**figures: object) -> None:
@@ -136,7 +136,7 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 @_command("import-database", _warehouse_options, _database_options)
 def _import_database(spark: SparkSession, args: Namespace) -> None:
     """Start a warehouse with a relational database's logs, catalog and playbacks."""
-    import_database(*_database(spark, args), _warehouse(spark, args))
+    in_database.import_database(_database(spark, args), _warehouse(spark, args))
 
 
 @_command("ingest", _warehouse_options, _feed_options)
@@ -286,8 +286,22 @@ def _export_statements(spark: SparkSession, args: Namespace) -> None:
 )
 def _load_database(spark: SparkSession, args: Namespace) -> None:
     """Append a day's playbacks inside the relational database that holds the logs."""
-    database, tables = _database(spark, args)
-    _print(playbacks_written=load_database_playbacks(database, tables, args.day, args.strict))
+    written = in_database.load_playbacks(_database(spark, args), args.day, args.strict)
+    _print(playbacks_written=written)
+
+
+@_command(
+    "nightly-database",
+    _database_options,
+    _document_options,
+    _date("--run-date", "the night to run; it rolls up the day before"),
+    _switch("--strict", "load all content or none, and fail on a bad length"),
+)
+def _nightly_database(spark: SparkSession, args: Namespace) -> None:
+    """Run one night inside a relational database and print its report."""
+    tables = _database(spark, args)
+    outcome = in_database.run_night(tables, *_documents(spark, args), args.run_date, args.strict)
+    print(summary_json(run_summary(spark, outcome, tables.sizes()), outcome).first().report)
 
 
 @_command(

@@ -38,6 +38,11 @@ def purge_segments(
     return segments.where(~is_expired(run_dates(run_date, days).purge_date, mode))
 
 
+def is_orphan() -> Column:
+    """Whether a manifest that has its ``segment_count`` never played. A null id may have."""
+    return F.isnotnull("manifest_id") & (F.col("segment_count") == 0)
+
+
 def orphan_ids(manifests: DataFrame, segments: DataFrame) -> DataFrame:
     """The distinct non-null manifest ids that no segment of any date has."""
     requested, played = (

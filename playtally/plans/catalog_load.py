@@ -14,6 +14,7 @@ from playtally.operators.catalog import (
     missing_content,
     rejected,
 )
+from playtally.scaling.joins import lookup
 from playtally.sources.objects import ObjectStore
 from playtally.sources.scratch import materialize
 from playtally.sources.tables import StoredTable
@@ -32,22 +33,50 @@ class OnError(StrEnum):
 
 @dataclass(frozen=True)
 class CatalogLoad:
-    """What a catalog load did. Ids are counted once each, null too."""
+    """A batch of judged content. Ids are counted once each, null too."""
 
+    verdicts: DataFrame
     sought: int
-    loaded: int
     rejects: dict[str, int]
     """The number of rejected ids per reason."""
-    loaded_ids: DataFrame
-    """The ``content_id`` under which each loaded document was sought."""
     error: str | None
-    """Why the whole batch was discarded, if it was."""
+    """Why the whole batch is discarded, if it is."""
+
+    @property
+    def loaded(self) -> int:
+        """The number of documents that go into the catalog."""
+        return 0 if self.error else self.sought - sum(self.rejects.values())
+
+    @property
+    def rows(self) -> DataFrame:
+        """Their catalog rows."""
+        return accepted(self._loadable())
+
+    @property
+    def loaded_ids(self) -> DataFrame:
+        """The ``content_id`` under which each was sought."""
+        return self._loadable().select("content_id")
+
+    def _loadable(self) -> DataFrame:
+        return self.verdicts.limit(0) if self.error else self.verdicts.where(F.isnull("reason"))
+
+
+def prepare_load(
+    ids: DataFrame, routes: DataFrame, store: ObjectStore, on_error: OnError
+) -> CatalogLoad:
+    """Read the documents of the distinct ``ids`` once, and decide which to load."""
+    all_or_nothing = OnError(on_error) is OnError.ABORT
+    verdicts = materialize(judge_content(ids, routes, store, match_ids=not all_or_nothing))
+    counts = dict(verdicts.groupBy("reason").count().collect())
+    rejects = {reason: counts[reason] for reason in sorted(filter(None, counts))}
+    faults = ", ".join(f"{count} {reason}" for reason, count in rejects.items())
+    error = f"batch discarded: {faults}" if all_or_nothing and rejects else None
+    return CatalogLoad(verdicts, sum(counts.values()), rejects, error)
 
 
 def record_rejects(quarantine: StoredTable, verdicts: DataFrame) -> None:
     """Quarantine the rejected ids with their current reasons, and release the accepted ones."""
-    judged = verdicts.select(F.col("content_id").alias("judged_id"))
-    others = quarantine.read().join(judged, F.equal_null("content_id", "judged_id"), "left_anti")
+    others = lookup(quarantine.read(), verdicts, "content_id", "left_anti", match_nulls=True)
     quarantine.replace(others.unionByName(rejected(verdicts)))
 
 
@@ -59,20 +88,12 @@ def load_content(
     on_error: OnError = OnError.QUARANTINE,
 ) -> CatalogLoad:
     """Append the acceptable documents of the distinct ``ids``, and quarantine the other ids."""
-    all_or_nothing = OnError(on_error) is OnError.ABORT
-    verdicts = materialize(judge_content(ids, routes, store, match_ids=not all_or_nothing))
-    rejects = dict(verdicts.groupBy("reason").count().collect())
-    sought = sum(rejects.values())
-    loaded, error = rejects.pop(None, 0), None
-    loadable = verdicts.where(F.col("reason").isNull())
-    if all_or_nothing and rejects:
-        faults = ", ".join(f"{count} {reason}" for reason, count in sorted(rejects.items()))
-        loaded, loadable, error = 0, verdicts.limit(0), f"batch discarded: {faults}"
-    if sought:
-        record_rejects(warehouse.quarantine, verdicts)
-    if loaded:
-        warehouse.catalog.append(accepted(loadable))
-    return CatalogLoad(sought, loaded, rejects, loadable.select("content_id"), error)
+    load = prepare_load(ids, routes, store, on_error)
+    if load.sought:
+        record_rejects(warehouse.quarantine, load.verdicts)
+    if load.loaded:
+        warehouse.catalog.append(load.rows)
+    return load
 
 
 def refresh_catalog(
@@ -101,7 +122,7 @@ def upsert_catalog(
     current = accepted(verdicts)
     actions = materialize(_merge_actions(catalog, current))
     record_rejects(warehouse.quarantine, verdicts)
-    kept = catalog.join(current.select("content_id"), "content_id", "left_anti")
+    kept = lookup(catalog, current, "content_id", "left_anti")
     warehouse.catalog.replace(kept.unionByName(current))
     return actions
 

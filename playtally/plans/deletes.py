@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.times import RETENTION_DAYS, run_dates
-from playtally.operators.cleanup import Retention, is_expired
+from playtally.operators.cleanup import Retention, is_expired, is_orphan
 from playtally.operators.days import except_day, filter_day
 from playtally.operators.playbacks import join_segments
 from playtally.sources.scratch import materialize
@@ -62,21 +62,17 @@ class OrphanPurge:
 
 
 def plan_orphan_purge(log: StoredTable, segments: DataFrame, day: date) -> OrphanPurge:
-    """Match the manifests that name ``day`` with the segments of any date, in one pass.
-
-    A manifest is an orphan if it has an id and no segment has that id.
-    """
+    """Match the manifests that name ``day`` with the segments of any date, in one pass."""
     counted = materialize(join_segments(filter_day(log.read(), day), segments))
-    is_orphan = F.col("manifest_id").isNotNull() & (F.col("segment_count") == 0)
     tallies = (
         counted.groupBy(*log.partition_by)
-        .agg(F.count("*").alias("found"), F.count_if(is_orphan).alias("orphans"))
+        .agg(F.count("*").alias("found"), F.count_if(is_orphan()).alias("orphans"))
         .collect()
     )
     return OrphanPurge(
         log,
         day,
-        kept=counted.where(~is_orphan),
+        kept=counted.where(~is_orphan()),
         found=sum(tally.found for tally in tallies),
         deleted=sum(tally.orphans for tally in tallies),
         partitions=[tuple(tally[name] for name in log.partition_by) for tally in tallies],

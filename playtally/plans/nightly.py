@@ -22,7 +22,7 @@ from playtally.plans.audit import RunAudit
 from playtally.plans.catalog_load import OnError, refresh_catalog
 from playtally.plans.deletes import OrphanPurge, expire_segments, plan_orphan_purge
 from playtally.plans.playback_load import WriteMode, write_playbacks
-from playtally.plans.summary import RunOutcome, run_summary, summary_json
+from playtally.plans.summary import RunOutcome, run_summary, summary_json, warehouse_sizes
 from playtally.sources.objects import ObjectStore
 from playtally.sources.scratch import scratch_scope
 from playtally.sources.warehouse import Warehouse
@@ -113,7 +113,8 @@ class NightlyRun:
             self.outcome.run_error = _describe(error)
             raise
         finally:
-            summary = run_summary(self._warehouse, self.outcome)
+            sizes = warehouse_sizes(self._warehouse)
+            summary = run_summary(self._warehouse.spark, self.outcome, sizes)
             self.report = summary_json(summary, self.outcome)
             self._warehouse.run_reports.append(self.report)
         return summary
@@ -152,8 +153,7 @@ class NightlyRun:
                 raise
             outcome.catalog_error = _describe(error)
             return
-        outcome.content_missing, outcome.loaded_ids = load.sought, load.loaded_ids
-        outcome.catalog_error = load.error
+        outcome.record_load(load)
         rejected = sum(load.rejects.values())
         self._audit.note("catalog", content_loaded=load.loaded, content_rejected=rejected)
 
