@@ -1,5 +1,8 @@
 """Repairs of the stored playback table. Each rewrites only the days that need it."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from playtally import schemas
 from playtally.operators.playbacks import catalog_versions
 from playtally.plans.playback_load import day_totals
 from playtally.scaling.copies import repeat_rows
-from playtally.scaling.joins import lookup
+from playtally.scaling.joins import lookup, with_count
 from playtally.sources.scratch import materialize
 from playtally.sources.tables import StoredTable
 
@@ -20,27 +23,16 @@ def repair_metadata(table: StoredTable, catalog: DataFrame) -> int:
 
     Content that is unlisted, or listed with conflicting rows, is left alone.
     """
-    metadata = F.struct(*schemas.METADATA_COLUMNS)
-    is_bare = F.lit(True)
-    for name in schemas.METADATA_COLUMNS:
-        is_bare &= F.col(name).isNull()
-    known = materialize(
-        catalog_versions(catalog)
-        .groupBy("content_id")
-        .agg(F.count("*").alias("versions"), F.any_value(F.when(~is_bare, metadata)).alias("known"))
-        .where((F.col("versions") == 1) & F.col("known").isNotNull())
-    )
+    is_bare = reduce(and_, map(F.isnull, schemas.METADATA_COLUMNS))
+    versions = with_count(catalog_versions(catalog), "content_id", "versions")
+    known = materialize(versions.where((F.col("versions") == 1) & ~is_bare))
 
     repairable = lookup(table.read().where(is_bare), known, "content_id", "left_semi")
     days = table.count_by_partition(repairable)
     if days:
-        filled = F.when(is_bare, F.col("known")).otherwise(metadata)
-        repaired = (
-            lookup(table.read(days), known, "content_id")
-            .withColumn("known", filled)
-            .withColumns({name: F.col("known")[name] for name in schemas.METADATA_COLUMNS})
-        )
-        table.replace(repaired, days)
+        stored = table.read(days)
+        filled = lookup(stored.where(is_bare).drop(*schemas.METADATA_COLUMNS), known, "content_id")
+        table.replace(stored.where(~is_bare).union(filled.select(stored.columns)), days)
     return sum(days.values())
 
 

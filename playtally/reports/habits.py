@@ -8,6 +8,7 @@ from playtally.functions.times import DAY, floor_to, timed, to_timestamp
 from playtally.operators.plays import identified, numbered_episodes, of_known_clients, spans
 from playtally.scaling.joins import lookup
 from playtally.scaling.ordered import EARLIER_ROWS, top
+from playtally.sources.scratch import materialize
 
 _VIEWER_SEASON = ("client_id", "series_title", "season")
 
@@ -18,23 +19,32 @@ def viewing_sessions(playbacks: DataFrame, idle_seconds: int = 1800) -> DataFram
     Plays that start in the same slot of that length always share a session. So the boundaries
     are found among slots, of which even a shared account has only 48 a day by default.
     """
-    plays = spans(of_known_clients(playbacks))
-    plays = plays.withColumn("slot", floor_to(F.col("second"), max(idle_seconds, 1)))
+    slot = floor_to(F.col("second"), max(idle_seconds, 1)).alias("slot")
+    cells = materialize(
+        spans(of_known_clients(playbacks))
+        .groupBy("client_id", slot, "content_id")
+        .agg(
+            F.min("second").alias("start"),
+            F.max("end").alias("end"),
+            F.count("*").alias("plays"),
+            F.sum("watched_seconds").alias("watched_seconds"),
+        )
+    )
     timeline = Window.partitionBy("client_id").orderBy("slot")
     busy_until = F.max("end").over(timeline.rowsBetween(*EARLIER_ROWS))
     opens = busy_until.isNull() | (F.col("start") - idle_seconds > busy_until)
     slots = (
-        plays.groupBy("client_id", "slot")
-        .agg(F.min("second").alias("start"), F.max("end").alias("end"))
+        cells.groupBy("client_id", "slot")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .withColumn("opening", F.when(opens, F.col("start")))
         .select("client_id", "slot", F.max("opening").over(timeline).alias("session"))
     )
     return (
-        lookup(plays, slots, ["client_id", "slot"], "inner")
+        lookup(cells, slots, ["client_id", "slot"], "inner")
         .groupBy("client_id", to_timestamp(F.col("session")).alias("session_start"))
         .agg(
             to_timestamp(F.max("end")).alias("session_end"),
-            F.count("*").alias("plays"),
+            F.sum("plays").alias("plays"),
             F.count_distinct("content_id").alias("contents"),
             F.sum("watched_seconds").alias("watched_seconds"),
         )

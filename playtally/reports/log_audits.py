@@ -70,7 +70,9 @@ def watch_time_inflation(
         .agg(F.count("*").alias("manifest_copies"))
         .withColumn("content_id", strip_prefix("content_raw"))
     )
-    played = lookup(segments, requests.select("manifest_id").distinct(), "manifest_id", "left_semi")
+    # If the day's ids are few enough to broadcast, Spark applies this before it shuffles segments.
+    ids = requests.select("manifest_id").distinct()
+    played = lookup(_segments_per_id(segments), ids, "manifest_id", "left_semi")
     listings = catalog.groupBy("content_id").agg(F.count("*").alias("catalog_rows"))
     requests = lookup(requests, listings, "content_id").fillna(1, "catalog_rows")
     counted = F.col("segment_rows") * F.col("manifest_copies") * F.col("catalog_rows")
@@ -79,7 +81,7 @@ def watch_time_inflation(
         for segment_count in (counted, F.col("distinct_segments"))
     )
     return (
-        lookup(requests, _segments_per_id(played), "manifest_id")
+        lookup(requests, played, "manifest_id")
         .groupBy("mso")
         .agg(reported.alias("reported_seconds"), single.alias("single_seconds"))
         .withColumn("excess_seconds", F.col("reported_seconds") - F.col("single_seconds"))

@@ -19,7 +19,11 @@ def account_sharing(playbacks: DataFrame) -> DataFrame:
     clashes if any such stretch reaches beyond it.
     """
     second, day = F.col("second"), floor_to(F.col("second"), DAY)
-    plays = spans(of_known_clients(playbacks).where(has_text("country")))
+    plays = (
+        spans(of_known_clients(playbacks).where(has_text("country")))
+        .select("client_id", "country", "second", "end", "watched_seconds")
+        .distinct()
+    )
     travellers = (
         plays.groupBy("client_id")
         .agg(F.count_distinct("country").alias("countries"))
@@ -28,7 +32,7 @@ def account_sharing(playbacks: DataFrame) -> DataFrame:
     starts = (
         lookup(plays, travellers, "client_id", "inner")
         .groupBy("client_id", "countries", "second", "country")
-        .agg(F.count_distinct("watched_seconds").alias("plays"), F.max("end").alias("end"))
+        .agg(F.count("*").alias("plays"), F.max("end").alias("end"))
     )
 
     longest = max_before(F.struct("end", "country"))
