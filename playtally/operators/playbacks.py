@@ -13,7 +13,7 @@ from playtally import schemas
 from playtally.functions.ids import strip_prefix
 from playtally.functions.numbers import segment_length, watched_seconds
 from playtally.operators.days import filter_day
-from playtally.scaling.joins import lookup
+from playtally.scaling.joins import lookup, with_count
 
 # Manifests that agree in all these raw values are one playback, whatever their ids.
 PLAYBACK_KEY = tuple(name for name in schemas.MANIFESTS.names if name != "manifest_id")
@@ -59,6 +59,12 @@ def catalog_versions(catalog: DataFrame) -> DataFrame:
     return listed.groupBy(schemas.CATALOG.names).agg(F.count("*").alias("copies"))
 
 
+def sole_versions(catalog: DataFrame) -> DataFrame:
+    """The catalog row of each content whose rows all agree."""
+    versions = with_count(catalog_versions(catalog), "content_id", "versions")
+    return versions.where(F.col("versions") == 1).select(schemas.CATALOG.names)
+
+
 def join_catalog(manifests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each manifest with ``content_id``, once per version of that content in the catalog.
 

@@ -1,14 +1,5 @@
-WITH starts AS (
-    SELECT event_time, unnest(generate_series(1, length(event_time))) AS start FROM manifests
-),
-named AS (
-    SELECT DISTINCT event_time, try_cast(substr(event_time, start, 10) AS DATE) AS target_date
-    FROM starts
-    WHERE regexp_full_match(substr(event_time, start, 10), '\d{4}-\d\d-\d\d')
-)
 SELECT
     target_date + 1 AS run_date, target_date, target_date - 2 AS purge_date,
     count(*) AS manifests_found
-FROM manifests JOIN named USING (event_time)
-WHERE target_date >= DATE '0001-01-01'
+FROM manifests JOIN dates_named USING (event_time)
 GROUP BY target_date

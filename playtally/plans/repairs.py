@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally import schemas
-from playtally.operators.playbacks import catalog_versions
+from playtally.operators.playbacks import sole_versions
 from playtally.plans.playback_load import day_totals
 from playtally.scaling.copies import repeat_rows
-from playtally.scaling.joins import lookup, with_count
+from playtally.scaling.joins import lookup
 from playtally.sources.scratch import materialize
 from playtally.sources.tables import StoredTable
 
@@ -24,8 +24,7 @@ def repair_metadata(table: StoredTable, catalog: DataFrame) -> int:
     Content that is unlisted, or listed with conflicting rows, is left alone.
     """
     is_bare = reduce(and_, map(F.isnull, schemas.METADATA_COLUMNS))
-    versions = with_count(catalog_versions(catalog), "content_id", "versions")
-    known = materialize(versions.where((F.col("versions") == 1) & ~is_bare))
+    known = materialize(sole_versions(catalog).where(~is_bare))
 
     repairable = lookup(table.read().where(is_bare), known, "content_id", "left_semi")
     days = table.count_by_partition(repairable)

@@ -5,12 +5,21 @@ from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.functions.ids import strip_prefix
-from playtally.functions.numbers import duration_seconds
+from playtally.functions.numbers import duration_seconds, total
 from playtally.functions.times import event_day
-from playtally.operators.catalog import content_requests, distinct_content, route_content, unlisted
+from playtally.operators.catalog import (
+    accepted,
+    content_requests,
+    distinct_content,
+    judge_content,
+    route_content,
+    unlisted,
+)
 from playtally.operators.documents import document_fields
 from playtally.operators.playbacks import catalog_versions
 from playtally.scaling.joins import lookup
+from playtally.sources.objects import ObjectStore
+from playtally.sources.scratch import materialize
 
 _DOCUMENT_KEY = r"(?s)\A.+/([^/]+)/\1\.xml\z"
 _STRAY_COLON = r"\A:|::|:\z"
@@ -93,3 +102,26 @@ def duration_texts(objects: DataFrame) -> DataFrame:
         .withColumn("duration_seconds", duration_seconds("duration_text"))
         .select("duration_text", "duration_seconds", verdict.alias("verdict"), "documents")
     )
+
+
+def stale_playbacks(playbacks: DataFrame, routes: DataFrame, store: ObjectStore) -> DataFrame:
+    """Plays written with other metadata than their content's document gives now.
+
+    They are counted per content and set of ``differing`` columns. Playbacks without any
+    metadata are left out, and so is content without an acceptable document.
+    """
+    metadata = list(schemas.METADATA_COLUMNS)
+    written = materialize(
+        playbacks.dropna(how="all", subset=metadata)
+        .groupBy(schemas.CATALOG.names)
+        .agg(F.count("*").alias("plays"), total("watched_seconds").alias("watched_seconds"))
+    )
+    verdicts = judge_content(written.select("content_id").distinct(), routes, store)
+    current = accepted(verdicts).select("content_id", F.struct(metadata).alias("current"))
+    changes = [F.when(~F.equal_null(name, f"current.{name}"), name) for name in metadata]
+    return (
+        lookup(written, current, "content_id", "inner")
+        .groupBy("content_id", F.array_compact(F.array(*changes)).alias("differing"))
+        .agg(F.sum("plays").alias("plays"), F.sum("watched_seconds").alias("watched_seconds"))
+        .where(F.size("differing") > 0)
+    )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from playtally import schemas
 from playtally.functions.ids import strip_prefix
 from playtally.functions.numbers import least_length, total, watched_seconds
-from playtally.functions.times import dated, event_day
-from playtally.operators.days import filter_day
+from playtally.functions.times import dated, event_day, names_date
+from playtally.operators.days import filter_day, per_date_named
 from playtally.operators.playbacks import START_KEY, segment_counts, with_stripped_ids
 from playtally.scaling.joins import lookup, on_days_of
 from playtally.sources.scratch import materialize
@@ -133,3 +133,28 @@ def watch_time_by_segment_day(manifests: DataFrame, segments: DataFrame) -> Data
             total(F.col("requests") * F.col("length")).alias("watched_seconds"),
         )
     )
+
+
+def retention_loss(
+    manifests: DataFrame, segments: DataFrame, playbacks: DataFrame, purge_date: date
+) -> DataFrame:
+    """The watch time that expiring ``purge_date`` would take from days not yet rolled up.
+
+    After missed nights, retention gets ahead of the rollup. Any day listed here should be
+    backfilled before the next run, as its ``expiring_seconds`` can't be recovered afterwards.
+    """
+    counts = segments.groupBy("manifest_id").agg(
+        F.count("*").alias("watched"), F.count_if(names_date(purge_date)).alias("expiring")
+    )
+    closed = dated(playbacks).select(F.col("event_date").alias("target_date")).distinct()
+    sums = [
+        total(watched_seconds(F.col(name), "segment_seconds")).alias(f"{name}_seconds")
+        for name in ("watched", "expiring")
+    ]
+    days = (
+        lookup(per_date_named(manifests), counts, "manifest_id", "inner")
+        .groupBy("target_date")
+        .agg(F.count_if(F.col("expiring") > 0).alias("manifests_affected"), *sums)
+        .where(F.col("manifests_affected") > 0)
+    )
+    return lookup(days, closed, "target_date", "left_anti")

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.functions.times import run_dates
 from playtally.reports import (
     audience,
     bundles,
@@ -19,7 +20,7 @@ from playtally.reports import (
     usage,
 )
 from playtally.sources.scratch import scratch_folder
-from playtally.sources.snapshot import DEFAULT_DAY, Snapshot
+from playtally.sources.snapshot import DEFAULT_DAY, DEFAULT_RUN_DATE, Snapshot
 from playtally.sources.warehouse import Warehouse
 
 
@@ -55,6 +56,16 @@ def watch_time_by_segment_day(spark: SparkSession, folder: str) -> DataFrame:
     return log_audits.watch_time_by_segment_day(snapshot.manifests, snapshot.segments)
 
 
+def retention_loss_preview(
+    spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Days without playbacks yet that would lose watch time to the run's retention."""
+    snapshot = Snapshot(spark, folder)
+    return log_audits.retention_loss(
+        snapshot.manifests, snapshot.segments, snapshot.playbacks, run_dates(run_date).purge_date
+    )
+
+
 def missing_content_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """Requested content that the catalog lacks, its document's place and the waiting demand."""
     snapshot = Snapshot(spark, folder)
@@ -69,6 +80,12 @@ def catalog_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_audits.duplicate_listings(snapshot.catalog, snapshot.manifests)
 
 
+def stale_playback_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and watch time that are booked under metadata which suppliers have since revised."""
+    snapshot = Snapshot(spark, folder)
+    return catalog_audits.stale_playbacks(snapshot.playbacks, snapshot.routes, snapshot.store)
+
+
 def object_store_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored object, by whether a catalog load could find it and anything uses it."""
     snapshot = Snapshot(spark, folder)

@@ -53,7 +53,7 @@ def similar_audiences(
 def _minhash_draws(views: DataFrame, bands: int, band_width: int) -> DataFrame:
     """One ``draw`` per content and band: a digest of the least hashes in its audience."""
     least = [F.min(F.xxhash64("band", F.lit(turn), "client")) for turn in range(band_width)]
-    return (
+    return materialize(
         views.select("content.*", F.xxhash64("client_id").alias("client"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("size", "content_id", "band")

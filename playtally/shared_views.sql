@@ -19,6 +19,15 @@ readings AS (
         )
     )
 ),
+-- Every calendar date that occurs anywhere in a manifest's event_time.
+dates_named AS (
+    SELECT DISTINCT event_time, try_cast(piece AS DATE) AS target_date
+    FROM (
+        SELECT event_time, substr(event_time, unnest(range(1, length(event_time))), 10) AS piece
+        FROM manifests
+    )
+    WHERE regexp_full_match(piece, '\d{4}-\d\d-\d\d') AND target_date >= DATE '0001-01-01'
+),
 manifest_log AS (
     SELECT
         manifests.*, event_date, moment,

@@ -1,6 +1,7 @@
 """Reading documents and loading the catalog, against a row-by-row version."""
 
 from collections import Counter
+from functools import cache
 
 import pytest
 
@@ -10,12 +11,12 @@ from playtally.operators.documents import fetch_objects, parse_documents
 from playtally.plans import queries as jobs
 from playtally.plans.bootstrap import scratch_warehouse
 from playtally.plans.catalog_load import OnError, load_content, refresh_catalog, upsert_catalog
-from playtally.reports.queries import duration_repair
+from playtally.reports.queries import duration_repair, stale_playback_metadata
 from playtally.sources.objects import ObjectFolder, ObjectTable
 from playtally.sources.snapshot import Snapshot
 from tests.awkward import ROUTES, document
 from tests.brute_force import CHILDREN, FOR_EPISODES, NESTED, Service, read_document, seconds
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, read_records, rows
 
 
 @pytest.fixture(params=["awkward", "medium"])
@@ -153,6 +154,21 @@ def test_a_second_upsert_changes_nothing(spark, awkward):
     assert_rows(warehouse.catalog.read(), merged)
 
 
+def test_playbacks_with_revised_metadata_are_counted(spark, folder):
+    service, plays, watched = Service(folder), Counter(), Counter()
+    verdict = cache(service.verdict)
+    for playback in read_records(folder, "playback_history"):
+        reason, row = verdict(playback["content_id"])
+        if not reason and any(playback[name] is not None for name in schemas.METADATA_COLUMNS):
+            current = zip(schemas.CATALOG.names, row, strict=True)
+            key = row[0], tuple(name for name, value in current if playback[name] != value)
+            plays[key] += 1
+            watched[key] += playback["watched_seconds"] or 0
+    expected = [(*key, plays[key], watched[key]) for key in plays if key[1]]
+    assert expected
+    assert_rows(stale_playback_metadata(spark, folder), expected)
+
+
 def test_files_are_fetched_by_exact_key_and_never_from_outside(spark, tmp_path):
     files = {
         "R&D x/%20[1].xml": "\ufeff<a>é\r\n".encode(),
