@@ -10,6 +10,8 @@ from playtally.functions.ids import distinct_viewers, has_text
 from playtally.functions.numbers import total
 from playtally.functions.times import dated, month_of
 from playtally.schemas import declare
+from playtally.sources.folders import HadoopPath
+from playtally.sources.tables import no_rows
 
 STATEMENTS = declare(
     "channel",
@@ -50,29 +52,42 @@ def monthly_statements(playbacks: DataFrame) -> DataFrame:
 
 
 def export_statements(statements: DataFrame, target: str) -> None:
-    """Write ``target/statements/for_channel=…/for_month=…``, replacing the last export.
+    """Write ``target/for_channel=…/for_month=…``, replacing the files of the last export.
 
     A channel's name can be any text, so its folder is named by the plain characters in it and
-    a digest. The exact name is in the files.
+    a digest; the exact name is in the files. An earlier statement that has no lines any more is
+    replaced by its header alone. Nothing else in ``target`` is touched.
     """
     plain = F.left(F.regexp_replace("channel", "[^A-Za-z0-9-]+", "_"), F.lit(60))
     folders = {
         "for_channel": F.concat_ws("-", plain, F.left(F.sha2("channel", 256), F.lit(12))),
         "for_month": F.col("month"),
     }
+    root = HadoopPath(statements.sparkSession, target)
+    earlier_files = {folder: folder.names() for folder in _statement_folders(root)}
+    lines = statements.select(STATEMENTS.names)
     (
-        statements.select(STATEMENTS.names)
-        .withColumns(folders)
+        lines.withColumns(folders)
         .hint("rebalance", *folders)
         .write.partitionBy(*folders)
-        .options(**_CSV_FORMAT, partitionOverwriteMode="static")
-        .mode("overwrite")
-        .csv(f"{target}/statements")
+        .options(**_CSV_FORMAT, partitionOverwriteMode="dynamic")
+        .csv(target, mode="overwrite")
     )
+    for folder, files in earlier_files.items():
+        if folder.names() == files:
+            lines.limit(0).write.options(**_CSV_FORMAT).csv(folder.location, mode="overwrite")
+
+
+def _statement_folders(root: HadoopPath) -> list[HadoopPath]:
+    channels = [root / name for name in root.names() if name.startswith("for_channel=")]
+    return [one / name for one in channels for name in one.names() if name.startswith("for_month=")]
 
 
 def read_statements(spark: SparkSession, target: str) -> DataFrame:
     """The rows of an export, exactly as they were written."""
+    folders = [folder.location for folder in _statement_folders(HadoopPath(spark, target))]
+    if not folders:
+        return no_rows(spark, STATEMENTS)
     # With the default null marker, the empty text, a quoted "" would be read as null too.
     reader = spark.read.options(**_CSV_FORMAT, multiLine=True, nullValue=uuid4().hex)
-    return reader.schema(STATEMENTS).csv(f"{target}/statements").select(STATEMENTS.names)
+    return reader.schema(STATEMENTS).csv(folders)

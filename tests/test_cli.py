@@ -55,7 +55,7 @@ def test_ingest_nightly_run_and_maintenance(spark, run, small, tmp_path):
     (split,) = run(f"validate --routes {small}/routes.parquet")
     assert sum(split.values()) == len(service.manifests)
     run(f"export-statements --output {tmp_path}/export")
-    assert list(tmp_path.glob("export/statements/*/for_month=2024-03/*.csv"))
+    assert list(tmp_path.glob("export/*/for_month=2024-03/*.csv"))
 
 
 def test_stream(run, warehouse, small):

@@ -92,13 +92,15 @@ def test_a_stopped_or_repeated_merge_counts_its_batch_once(spark, warehouse):
 def test_statements_survive_csv_and_replace_the_last_export(spark, tmp_path):
     texts = [*TEXTS, "lone\rreturn", '"', '""', ",", "\n", "\ufeffmark", "nul\0", "x" * 100_000]
     lines = [(text or "unknown", "2024-01", text, text, text, 1, 2, 3) for text in texts]
+    (tmp_path / "notes.txt").write_text("kept")
     export_statements(frame(spark, [("gone", "2023-12", *lines[0][2:])], STATEMENTS), str(tmp_path))
     export_statements(frame(spark, lines, STATEMENTS), str(tmp_path))
     assert_rows(read_statements(spark, str(tmp_path)), lines)
 
-    assert len(list(tmp_path.glob("statements/*/*/"))) == len({line[0] for line in lines})
+    assert len(list(tmp_path.glob("*/for_month=2024-01"))) == len({line[0] for line in lines})
+    assert (tmp_path / "notes.txt").read_text() == "kept"
     titles = []
-    for path in tmp_path.glob("statements/*/*/*.csv"):
+    for path in tmp_path.glob("*/*/*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             titles += [record["title"] for record in csv.DictReader(file)]
     assert sorted(titles) == sorted(text or "" for text in texts)

@@ -121,6 +121,10 @@ def test_stops_after_every_write_end_as_one_undisturbed_run(warehouse, awkward):
     assert_rows(audit, [[night[name] for name in audit.columns]])
 
 
+def test_the_recovery_drill_returns_the_playbacks_of_one_run(spark, awkward):
+    assert_rows(jobs.daily_run_restart(spark, awkward), Service(awkward).run(RUN_DATE)["written"])
+
+
 def test_catching_up_runs_each_night_on_what_the_last_left(spark, awkward):
     service = Service(awkward)
     nights = [service.run(run_date) for run_date in date_range(date(2024, 2, 27), RUN_DATE)]
