@@ -27,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")

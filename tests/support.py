@@ -1,13 +1,11 @@
 """Building inputs and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from io import StringIO
-from itertools import count
 from math import isclose
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -119,21 +117,3 @@ def plan_of(result: DataFrame) -> str:
 
 def files_of(table: StoredTable, *partitions: Partition) -> list[str]:
     return sorted(table.read(partitions or None).inputFiles())
-
-
-class Stop(Exception):
-    """Stands for the process being killed."""
-
-
-@contextmanager
-def stop_at(owner: type, method: str, calls_before: int = 0) -> Iterator[None]:
-    """Raise :class:`Stop` in place of a method, once ``calls_before`` calls have gone through."""
-    original, calls = getattr(owner, method), count()
-
-    def stopping(*args: object, **kwargs: object) -> object:
-        if next(calls) >= calls_before:
-            raise Stop
-        return original(*args, **kwargs)
-
-    with patch.object(owner, method, stopping):
-        yield

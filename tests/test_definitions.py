@@ -1,19 +1,48 @@
 """Every query that has an SQL definition returns exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playtally.definitions import snapshot_queries, sql_definition
 from tests.support import assert_matches_sql
 
-DEFINED = {name: query for name, query in snapshot_queries().items() if sql_definition(query)}
+QUERIES = snapshot_queries()
+DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
+
+# Queries that fetch totals or fit models while they are built.
+EAGER = [name for name, query in QUERIES.items() if ".models." in query.__module__] + [
+    "also_watched",
+    "channel_monthly_statements",
+    "content_flow_rank",
+    "frequent_show_bundles",
+    "playback_rerun_repair",
+]
+
+
+def check(spark, name, folder):
+    assert_matches_sql(QUERIES[name](spark, folder), sql_definition(QUERIES[name]), folder)
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward):
+    """The checks of all selected queries, run side by side: one leaves most cores idle."""
+    selected = [item for item in request.session.items if "checks" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check, spark, name, awkward) for name in names}
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition_on_awkward_rows(spark, awkward, name):
-    query = DEFINED[name]
-    assert_matches_sql(query(spark, awkward), sql_definition(query), awkward)
+def test_query_matches_its_definition_on_awkward_rows(checks, name):
+    checks[name].result()
+
+
+def test_daily_playbacks_match_their_definition_on_a_busy_day(spark, large):
+    check(spark, "daily_playbacks", large)
 
 
-def test_daily_playbacks_match_their_definition_on_a_real_sized_day(spark, large):
-    query = DEFINED["daily_playbacks"]
-    assert_matches_sql(query(spark, large), sql_definition(query), large)
+def test_empty_tables_give_empty_results(spark, empty):
+    with ThreadPoolExecutor(4) as pool:
+        sizes = pool.map(lambda name: (name, QUERIES[name](spark, empty).count()), EAGER)
+    assert dict(sizes) == dict.fromkeys(EAGER, 0)

@@ -18,7 +18,8 @@ from playtally.plans.statements import STATEMENTS, export_statements, read_state
 from playtally.sources.snapshot import SchemaMismatch, Snapshot
 from playtally.sources.tables import StoredTable
 from tests.awkward import TEXTS
-from tests.support import Stop, arrow_table, assert_rows, files_of, frame, rows, stop_at
+from tests.stops import Stop, stop_at
+from tests.support import arrow_table, assert_rows, files_of, frame, rows
 
 
 def test_ingest_takes_each_file_once(warehouse, empty, tmp_path):

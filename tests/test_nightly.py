@@ -16,7 +16,8 @@ from playtally.sources.objects import ObjectFolder
 from playtally.sources.snapshot import Snapshot
 from tests.awkward import ROUTES, document
 from tests.brute_force import Service
-from tests.support import Stop, assert_rows, rows, write_snapshot
+from tests.stops import Stop
+from tests.support import assert_rows, rows, write_snapshot
 
 RUN_DATE, DAY = date(2024, 3, 2), date(2024, 3, 1)
 

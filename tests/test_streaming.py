@@ -24,7 +24,8 @@ from playtally.streaming.playbacks import live_playbacks, start_playbacks
 from playtally.streaming.segment_dedup import distinct_segments, start_segment_dedup
 from playtally.streaming.segment_load import segment_load, start_segment_load
 from tests.brute_force import Service
-from tests.support import arrow_table, assert_matches_sql, assert_rows, rows, stop_at
+from tests.stops import stop_at
+from tests.support import arrow_table, assert_matches_sql, assert_rows, rows
 
 DELIVERIES = 3
 

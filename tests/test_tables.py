@@ -14,7 +14,8 @@ from playtally.schemas import declare
 from playtally.sources.folders import HadoopPath, TemporaryFolder
 from playtally.sources.scratch import scratch_folder, scratch_root, scratch_scope
 from playtally.sources.tables import StoredTable
-from tests.support import Stop, assert_rows, files_of, frame, stop_at
+from tests.stops import Stop, stop_at
+from tests.support import assert_rows, files_of, frame
 
 MONDAY, TUESDAY, FRIDAY = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 5)
 ROWS = [("a", MONDAY), ("b", MONDAY), ("c", TUESDAY), ("d", None)]
