@@ -19,11 +19,13 @@ def failed_start_rates(manifests: DataFrame, segments: DataFrame) -> DataFrame:
     """
     played = materialize(segments.select("manifest_id", event_day().alias("event_date")).distinct())
     started = played.select("manifest_id").distinct().withColumn("started", F.lit(True))
+    keys = ["event_date", "mso", "device"]
     requests = on_days_of(dated(manifests.where(F.isnotnull("manifest_id"))), played)
+    failed = total(F.when(F.isnull("started"), F.col("count")))
     return (
-        lookup(requests, started, "manifest_id")
-        .groupBy("event_date", "mso", "device")
-        .agg(F.count("*").alias("requests"), F.count_if(F.isnull("started")).alias("failed"))
+        lookup(requests.groupBy("manifest_id", *keys).count(), started, "manifest_id")
+        .groupBy(keys)
+        .agg(F.sum("count").alias("requests"), failed.alias("failed"))
         .withColumn("failed_rate", F.col("failed") / F.col("requests"))
     )
 

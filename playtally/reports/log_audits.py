@@ -147,14 +147,16 @@ def retention_loss(
         F.count("*").alias("watched"), F.count_if(names_date(purge_date)).alias("expiring")
     )
     closed = dated(playbacks).select(F.col("event_date").alias("target_date")).distinct()
+    requests = per_date_named(manifests).groupBy("manifest_id", "target_date", "segment_seconds")
+    copies = F.col("count")
     sums = [
-        total(watched_seconds(F.col(name), "segment_seconds")).alias(f"{name}_seconds")
+        total(watched_seconds(copies * F.col(name), "segment_seconds")).alias(f"{name}_seconds")
         for name in ("watched", "expiring")
     ]
     days = (
-        lookup(per_date_named(manifests), counts, "manifest_id", "inner")
+        lookup(requests.count(), counts, "manifest_id", "inner")
         .groupBy("target_date")
-        .agg(F.count_if(F.col("expiring") > 0).alias("manifests_affected"), *sums)
+        .agg(total(F.when(F.col("expiring") > 0, copies)).alias("manifests_affected"), *sums)
         .where(F.col("manifests_affected") > 0)
     )
     return lookup(days, closed, "target_date", "left_anti")
