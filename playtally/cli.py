@@ -97,7 +97,9 @@ def _retention_options(parser: ArgumentParser) -> None:
     parser.add_argument("--retention", type=Retention, choices=Retention, default=Retention.EXACT)
 
 
-_EVERY = _option("--every", "keep running at this interval, such as '1 minute'", metavar="INTERVAL")
+def _pace_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
+    parser.add_argument("--files-per-batch", type=int, metavar="N", help="take a backlog in steps")
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -309,12 +311,13 @@ def _nightly_database(spark: SparkSession, args: Namespace) -> None:
     _option("job", "what to keep current", choices=_STREAMS),
     _warehouse_options,
     _feed_options,
-    _EVERY,
+    _pace_options,
     _option("--day-parts", "partitions a day for playbacks", type=int, default=1, metavar="N"),
 )
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from the delivered logs."""
-    warehouse, feeds = _warehouse(spark, args), LogFeeds(spark, args.manifests, args.segments)
+    warehouse = _warehouse(spark, args)
+    feeds = LogFeeds(spark, args.manifests, args.segments, args.files_per_batch)
     manifests, segments, catalog = feeds.manifests, feeds.segments, warehouse.catalog.read()
     match args.job:
         case "playbacks":
@@ -339,12 +342,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     _warehouse_options,
     _document_options,
     _path("--manifests", "where manifest requests are delivered as Parquet"),
-    _EVERY,
+    _pace_options,
 )
 def _stream_catalog(spark: SparkSession, args: Namespace) -> None:
     """Load each missing content as soon as it is requested."""
     warehouse = _warehouse(spark, args)
-    manifests = stream_table(spark, args.manifests, schemas.MANIFESTS)
+    manifests = stream_table(spark, args.manifests, schemas.MANIFESTS, args.files_per_batch)
     query = start_catalog_refresh(warehouse, manifests, *_documents(spark, args), args.every)
     query.awaitTermination()
 

@@ -54,7 +54,7 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
-    Besides cutting the lineage, this tells Spark their true size, so that it broadcasts them
+    Besides cutting the lineage, this tells Spark their stored size, so that it broadcasts them
     only if they are small. They can be read into another session, which a stateful stream's
     batch needs: its own has adaptive execution turned off.
     """

@@ -105,6 +105,24 @@ def test_catalog_refresh(spark, warehouse, feeds, replay, awkward):
     assert_rows(queries.stream_catalog_refresh(spark, awkward), warehouse.catalog.read())
 
 
+def test_a_running_stream_withdraws_an_alert_when_its_segment_comes_late(warehouse, feeds):
+    def deliver(source, schema, time):
+        # Spark skips names with a leading dot, so it never sees a file half written.
+        draft = Path(source, ".draft")
+        pq.write_table(arrow_table([{"manifest_id": "m", "event_time": time}], schema), draft)
+        draft.rename(Path(source, "delivery.parquet"))
+        query.processAllAvailable()
+        return failed_starts(warehouse).read().count()
+
+    query = start_failed_starts(warehouse, feeds.manifests, feeds.segments, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert deliver(feeds.manifests_source, schemas.MANIFESTS, "2024-03-01 23:59:30") == 1
+        assert deliver(feeds.segments_source, schemas.SEGMENTS, "2024-03-02 00:00:30") == 0
+    finally:
+        query.stop()
+
+
 def test_a_late_request_unites_two_bursts_across_midnight(warehouse, feeds):
     bursts = []
     for part, times in enumerate([["03-01 23:57:00", "03-02 00:01:00"], ["03-01 23:59:00"]]):
