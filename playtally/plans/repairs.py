@@ -26,8 +26,9 @@ def repair_metadata(table: StoredTable, catalog: DataFrame) -> int:
     is_bare = reduce(and_, map(F.isnull, schemas.METADATA_COLUMNS))
     known = materialize(sole_versions(catalog).where(~is_bare))
 
-    repairable = lookup(table.read().where(is_bare), known, "content_id", "left_semi")
-    days = table.count_by_partition(repairable)
+    bare = table.read().where(is_bare).groupBy("event_date", "content_id").count()
+    repairable = lookup(bare, known, "content_id", "inner").groupBy("event_date").sum("count")
+    days = {(day,): rows for day, rows in repairable.collect()}
     if days:
         stored = table.read(days)
         filled = lookup(stored.where(is_bare).drop(*schemas.METADATA_COLUMNS), known, "content_id")
