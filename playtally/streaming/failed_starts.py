@@ -1,6 +1,6 @@
 """Alerts for manifest requests that no segment follows within a minute."""
 
-from datetime import date, timedelta
+from datetime import MINYEAR, date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ def start_failed_starts(
         # A segment just after midnight can settle a start of the day before.
         settled = F.explode(F.array(to_day(minute - MINUTE), to_day(minute))).alias("event_date")
         touched = arrived.select("event_date").union(minutes.select(settled))
-        days = alerts.count_by_partition(touched)
+        days = alerts.count_by_partition(touched.where(F.year("event_date") >= MINYEAR))
         evidence = seen.read([*days, *((day + timedelta(1),) for (day,) in days if day < date.max)])
         alerts.replace(_not_started(alerts.read(days).unionByName(arrived), evidence), days, change)
         seen.compact(days)

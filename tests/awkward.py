@@ -217,6 +217,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     catalog.append((contents[46], *as_documented, "Drama", "7+", 1800))
 
     manifests, segments = _logs(random, contents[:-2])
+    segments += [("hot", "0001-01-01 00:00:00"), ("hot", "9999-12-31 23:59:59")]
     return {
         "manifests": manifests,
         "segments": segments,
