@@ -58,13 +58,14 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates over each key's rows, taken in ``order``."""
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    heads = _across_blocks(keys, F.col("_row") == 1).orderBy("_block")
+    is_head = F.col("_row") == 1
+    heads = _across_blocks(keys, is_head).orderBy("_block")
     numbered = Window.partitionBy(*keys, "_block").orderBy("_row")
 
     block_totals, carried, results = {"_row": F.row_number().over(inside)}, {}, {}
     for name, (value, aggregate, frame, combine) in columns.items():
         block_totals[name] = aggregate(value).over(inside.rowsBetween(*ALL_ROWS))
-        carried[name] = aggregate(name).over(heads.rowsBetween(*frame))
+        carried[name] = aggregate(F.when(is_head, F.col(name))).over(heads.rowsBetween(*frame))
         in_block = aggregate(value).over(numbered.rowsBetween(*frame))
         results[name] = combine(F.first(name).over(numbered), in_block)
     return (

@@ -90,6 +90,12 @@ def test_running_aggregates_equal_a_plain_window(series):
     assert_rows(with_running(series, ["key"], ["step"], block, **columns), expected)
 
 
+def test_running_sums_overflow_no_sooner_than_their_total(spark):
+    values = frame(spark, [(step, 2**60) for step in range(7)], "step long, value long")
+    summed = with_running(values, [], ["step"], F.col("step") > 4, total=sum_of_all("value"))
+    assert_rows(summed.select("total"), [(7 * 2**60,)] * 7)
+
+
 def test_previous_rows_equal_a_plain_window(series):
     expected = series.select("step", F.lag("step").over(Window.partitionBy("key").orderBy("step")))
     linked = with_previous(series, ["key"], ["step"], F.floor(F.col("step") / 7))
