@@ -101,7 +101,7 @@ def client_panel(playbacks: DataFrame, one_in: int = 10, seed: int = 0) -> DataF
 
     The clients with the lowest seeded hashes are drawn, so a seed always gives the same panel.
     """
-    clients = (
+    clients = checkpoint(
         of_known_clients(playbacks)
         .groupBy("client_id")
         .agg(F.min("mso").alias("mso"), F.count("*").alias("plays"))

@@ -9,6 +9,7 @@ from playtally.operators.plays import of_known_clients, spans
 from playtally.scaling.graphs import connected_components
 from playtally.scaling.joins import lookup, with_count
 from playtally.scaling.ordered import max_before, with_running
+from playtally.sources.scratch import checkpoint
 
 
 def account_sharing(playbacks: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def account_sharing(playbacks: DataFrame) -> DataFrame:
         .agg(F.count_distinct("country").alias("countries"))
         .where(F.col("countries") > 1)
     )
-    starts = (
+    starts = checkpoint(
         lookup(plays, travellers, "client_id", "inner")
         .groupBy("client_id", "countries", "second", "country")
         .agg(F.count("*").alias("plays"), F.max("end").alias("end"))
@@ -37,7 +38,7 @@ def account_sharing(playbacks: DataFrame) -> DataFrame:
 
     longest = max_before(F.struct("end", "country"))
     overlap_end = F.when(F.col("rival.country") != F.col("country"), F.least("end", "rival.end"))
-    moments = (
+    moments = checkpoint(
         with_running(starts, ["client_id"], ["second", "country"], day, rival=longest)
         .groupBy("client_id", "countries", "second")
         .agg(F.sum("plays").alias("plays"), F.max(overlap_end).alias("overlap_end"))

@@ -41,7 +41,7 @@ def peak_concurrency(playbacks: DataFrame) -> DataFrame:
         F.struct(F.col("end").alias("second"), F.lit(-1).alias("change")),
     )
     second = F.col("second")
-    changes = (
+    changes = checkpoint(
         spans(playbacks)
         .select("country", F.inline(moments))
         .groupBy("country", "second")

@@ -44,11 +44,6 @@ def sum_of_all(value: Column | str) -> Running:
     return Running(value, F.sum, ALL_ROWS, lambda blocks, _: blocks)
 
 
-def _across_blocks(keys: Sequence[str], takes_part: Column) -> WindowSpec:
-    """A window over the key's rows that take part. The others stay with their own block."""
-    return Window.partitionBy(*keys, F.when(~takes_part, F.col("_block")))
-
-
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -56,34 +51,37 @@ def with_running(
     block: Column,
     **columns: Running,
 ) -> DataFrame:
-    """Add running aggregates over each key's rows, taken in ``order``."""
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    is_head = F.col("_row") == 1
-    heads = _across_blocks(keys, is_head).orderBy("_block")
-    numbered = Window.partitionBy(*keys, "_block").orderBy("_row")
+    """Add running aggregates over each key's rows, taken in ``order``.
 
-    block_totals, carried, results = {"_row": F.row_number().over(inside)}, {}, {}
+    The blocks are totalled apart and what they carry is joined back, so the rows cross one
+    shuffle. They are read twice, though: store them first if they are costly to compute.
+    """
+    rows = rows.withColumn("_block", block)
+    cell = F.struct(*keys, "_block").alias("_cell")
+    across = Window.partitionBy(*keys).orderBy("_block")
+    inside = Window.partitionBy("_cell").orderBy(*order)
+
+    block_totals, carried, results = [], [], {}
     for name, (value, aggregate, frame, combine) in columns.items():
-        block_totals[name] = aggregate(value).over(inside.rowsBetween(*ALL_ROWS))
-        carried[name] = aggregate(F.when(is_head, F.col(name))).over(heads.rowsBetween(*frame))
-        in_block = aggregate(value).over(numbered.rowsBetween(*frame))
-        results[name] = combine(F.first(name).over(numbered), in_block)
-    return (
-        rows.withColumn("_block", block)
-        .withColumns(block_totals)
-        .withColumns(carried)
-        .withColumns(results)
-        .drop("_block", "_row")
-    )
+        carry = f"_carry_{name}"
+        block_totals.append(aggregate(value).alias(carry))
+        carried.append(aggregate(carry).over(across.rowsBetween(*frame)).alias(carry))
+        own = F.lit(None) if frame == ALL_ROWS else aggregate(value).over(inside.rowsBetween(*frame))
+        results[name] = combine(F.col(carry), own)
+    carries = rows.groupBy(*keys, "_block").agg(*block_totals).select(cell, *carried)
+    scanned = rows.select("*", cell).join(carries, "_cell").withColumns(results)
+    return scanned.drop("_block", *carries.columns)
 
 
 def with_running_overall(
     rows: DataFrame, order: Sequence[Column | str], **columns: Running
 ) -> DataFrame:
-    """:func:`with_running` over a whole table. Spark's range partitions are the blocks."""
-    return with_running(
-        rows.repartitionByRange(*order), [], order, F.spark_partition_id(), **columns
-    )
+    """:func:`with_running` over a whole table. Spark's range partitions are the blocks.
+
+    Their bounds come from a sample, so they are stored to be the same on every read.
+    """
+    ranges = checkpoint(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
+    return with_running(ranges, [], order, F.col("_block"), **columns)
 
 
 def with_previous(
@@ -92,7 +90,8 @@ def with_previous(
     """Add ``previous``: a struct of the ``order`` columns of the key's row before, or null."""
     position = F.struct(*order)
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    edges = _across_blocks(keys, F.col("previous").isNull() | F.col("_last")).orderBy(*order)
+    is_inner = F.col("previous").isNotNull() & ~F.col("_last")
+    edges = Window.partitionBy(*keys, F.when(is_inner, F.col("_block"))).orderBy(*order)
     return (
         rows.withColumn("_block", block)
         .withColumns(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.scaling.ordered import sum_before, sum_of_all, with_running
+from playtally.sources.scratch import checkpoint
 
 _BLOCKS_PER_DOUBLING = 16
 
@@ -18,7 +19,7 @@ def with_ranks(histogram: DataFrame, keys: Sequence[str], value: str, weight: st
     block = F.coalesce(F.floor(F.log2(value) * _BLOCKS_PER_DOUBLING), F.lit(-(2**31)))
     order = [value, *histogram.drop(*keys, value, weight).columns]
     return with_running(
-        histogram, keys, order, block, rank=sum_before(weight), size=sum_of_all(weight)
+        checkpoint(histogram), keys, order, block, rank=sum_before(weight), size=sum_of_all(weight)
     ).withColumn("rank", F.col("rank") + F.col(weight))
 
 
