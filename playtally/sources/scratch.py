@@ -1,6 +1,5 @@
 """Intermediate results on shared storage, where they outlive lost executors."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -16,15 +15,18 @@ _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; that gets a temporary folder.
+    Where that is unset, it is a new folder in Spark's SQL warehouse, which a cluster shares too.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master != "local" and not context.master.startswith("local["):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        is_one_machine = context.master == "local" or context.master.startswith("local[")
+        if warehouse.startswith("file:") and not is_one_machine:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="playtally-"))
-        return context.getCheckpointDir()
+        folder = TemporaryFolder(spark, f"{warehouse}/playtally-scratch-{uuid4().hex}")
+        folder.remove_on_exit()
+        root = folder.location
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
