@@ -124,7 +124,8 @@ class ChatFormatter:
         def read(formatted: str, token_ids: list[int], loss_mask: list[bool]) -> tuple:
             learned = [token for token, learn in zip(token_ids, loss_mask, strict=True) if learn]
             loss_text = template.unescape(tokenizer().decode(learned, skip_special_tokens=False))
-            return template.parse(formatted), loss_text, len(formatted), len(token_ids), len(learned)
+            sizes = len(formatted), len(token_ids), len(learned)
+            return template.parse(formatted), loss_text, *sizes
 
         return map_values(
             sequences,

@@ -68,7 +68,8 @@ def with_shards(docs: DataFrame, shards: int, order: Column | None = None) -> Da
     The new ``shard`` and ``slot`` replace columns of those names.
     """
     seats = materialize(assign_shards(docs, shards, order=order))
-    return keyed_rows(docs.drop("shard", "slot")).join(seats, "key").select("row.*", "shard", "slot")
+    packed = keyed_rows(docs.drop("shard", "slot"))
+    return packed.join(seats, "key").select("row.*", "shard", "slot")
 
 
 def _even_split(rows: int, shards: int) -> list[int]:

@@ -107,7 +107,9 @@ def link_fingerprints(prints: DataFrame, max_distance: int, crowded_above: int)
     )
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int, crowded_above: int) -> DataFrame:
+def _groups(
+    docs: DataFrame, shingle_words: int, max_distance: int, crowded_above: int
+) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, with the ``first`` key of its group."""
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")

@@ -92,7 +92,8 @@ class TextSignals:
         """A flag for each run of a few words that its text has had before."""
         owners, grams = self.words.owners, self.words.gram_hashes(_ECHO_WORDS)
         keys = scramble(np.arange(len(owners), dtype=np.uint64))
-        np.copyto(keys[: len(grams)], grams, where=owners[: len(grams)] == owners[_ECHO_WORDS - 1 :])
+        in_one_text = owners[: len(grams)] == owners[_ECHO_WORDS - 1 :]
+        np.copyto(keys[: len(grams)], grams, where=in_one_text)
         return self._seen_before(keys)
 
     def _seen_before(self, hashes: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from urllib.parse import quote
 
 import numpy as np
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm.batches import map_values
@@ -69,19 +69,18 @@ def count_tokens(
         ended_before=sum_before(F.size("ends")),
         last_end=max_before(F.array_max("ends")),
     )
+
+    def span(previous_end: Column, end: Column) -> Column:
+        return F.struct((previous_end + 1).alias("start"), end.alias("end"))
+
     previous_ends = F.array_prepend("ends", F.coalesce("last_end", F.lit(-1)))
-    bounds = F.zip_with(
-        previous_ends, "ends", lambda last, end: F.struct((last + 1).alias("start"), end.alias("end"))
-    )
-    return (
-        stitched.select("*", F.posexplode(F.slice(bounds, 1, F.size("ends"))).alias("nth", "span"))
-        .select(
-            "path",
-            (F.col("ended_before") + F.col("nth")).alias("document"),
-            "span.start",
-            (F.col("span.end") - F.col("span.start")).alias("n_tokens"),
-            (F.col("span.end") < F.col("tokens")).alias("terminated"),
-        )
+    spans = F.slice(F.zip_with(previous_ends, "ends", span), 1, F.size("ends"))
+    return stitched.select("*", F.posexplode(spans).alias("nth", "span")).select(
+        "path",
+        (F.col("ended_before") + F.col("nth")).alias("document"),
+        "span.start",
+        (F.col("span.end") - F.col("span.start")).alias("n_tokens"),
+        (F.col("span.end") < F.col("tokens")).alias("terminated"),
     )
 
 

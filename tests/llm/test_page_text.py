@@ -24,7 +24,8 @@ def test_alignment_is_a_longest_common_subsequence(left, right):
     def longest(i, j):
         if i == len(left) or j == len(right):
             return 0
-        return max(longest(i + 1, j), longest(i, j + 1), longest(i + 1, j + 1) + (left[i] == right[j]))
+        paired = longest(i + 1, j + 1) + (left[i] == right[j])
+        return max(longest(i + 1, j), longest(i, j + 1), paired)
 
     positions, remaining = aligned_positions(left, right), iter(right)
     assert len(positions) == longest(0, 0)

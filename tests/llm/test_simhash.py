@@ -19,7 +19,7 @@ def expected_groups(docs):
     for (doc_id, _), value in zip(docs, prints, strict=True):
         if doc_id is not None:
             least[reach[value]] = min(doc_id, least.get(reach[value], doc_id))
-    return [(doc[0], value, least.get(reach[value])) for doc, value in zip(docs, prints, strict=True)]
+    return [(doc[0], own, least.get(reach[own])) for doc, own in zip(docs, prints, strict=True)]
 
 
 @given(st.sets(st.integers(0, 63), max_size=5))
