@@ -10,9 +10,11 @@ Key and order together must identify a row, so that a task that runs again picks
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.sources.scratch import checkpoint
+
 EARLIER_ROWS = (Window.unboundedPreceding, -1)
 ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -66,8 +68,7 @@ def with_running(
         carry = f"_carry_{name}"
         block_totals.append(aggregate(value).alias(carry))
         carried.append(aggregate(carry).over(across.rowsBetween(*frame)).alias(carry))
-        own = F.lit(None) if frame == ALL_ROWS else aggregate(value).over(inside.rowsBetween(*frame))
-        results[name] = combine(F.col(carry), own)
+        results[name] = combine(F.col(carry), aggregate(value).over(inside.rowsBetween(*frame)))
     carries = rows.groupBy(*keys, "_block").agg(*block_totals).select(cell, *carried)
     scanned = rows.select("*", cell).join(carries, "_cell").withColumns(results)
     return scanned.drop("_block", *carries.columns)
@@ -80,8 +81,8 @@ def with_running_overall(
 
     Their bounds come from a sample, so they are stored to be the same on every read.
     """
-    ranges = checkpoint(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
-    return with_running(ranges, [], order, F.col("_block"), **columns)
+    ranges = rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())
+    return with_running(checkpoint(ranges), [], order, F.col("_block"), **columns)
 
 
 def with_previous(
