@@ -18,20 +18,20 @@ def predict_churn(playbacks: DataFrame, cutoff: date, horizon_days: int = 14) ->
     """For each client of the last 28 days, the chance of no play in the days after ``cutoff``.
 
     The model learns from how the same question, asked one horizon earlier, had turned out by
-    the cutoff. Later playbacks only fill in ``churned``, to check it against.
+    the cutoff. A client's tenure and usual gap come from its whole history. Later playbacks only
+    fill in ``churned``, to check it against.
     """
     days = materialize(
         dated(of_known_clients(playbacks))
-        .where(F.datediff(F.lit(cutoff), "event_date") < _RECENT_DAYS + horizon_days)
         .groupBy("client_id", "event_date")
         .agg(F.count("*").alias("plays"))
     )
     examples = _activity(days, cutoff - timedelta(horizon_days), horizon_days)
-    usual_gap = (F.col("days_known") - F.col("days_idle") + 7) / F.col("active_days")
+    usual_gap = (F.col("days_known") - F.col("days_idle") + 7) / F.col("days_played")
     features = [
         *map(F.log1p, ["recent_plays", "active_days", "last_week", "last_fortnight"]),
         F.col("days_idle"),
-        F.col("days_known"),
+        F.log1p("days_known"),
         F.log1p(F.col("days_idle") / usual_gap),
     ]
     clients = with_probability(_activity(days, cutoff, horizon_days), examples, features, "churned")
@@ -43,13 +43,14 @@ def _activity(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     age, plays = F.datediff(F.lit(cutoff), "event_date"), F.col("plays")
     past_age = F.when(age >= 0, age)
     return (
-        days.where(age.between(-horizon_days, _RECENT_DAYS - 1))
+        days.where(age >= -horizon_days)
         .groupBy("client_id")
         .agg(
-            total(F.when(age >= 0, plays)).alias("recent_plays"),
+            total(F.when(past_age < _RECENT_DAYS, plays)).alias("recent_plays"),
             total(F.when(past_age < 7, plays)).alias("last_week"),
             total(F.when(past_age < 14, plays)).alias("last_fortnight"),
-            F.count(past_age).alias("active_days"),
+            F.count_if(past_age < _RECENT_DAYS).alias("active_days"),
+            F.count(past_age).alias("days_played"),
             F.min(past_age).alias("days_idle"),
             F.max(past_age).alias("days_known"),
             (F.min(age) >= 0).alias("churned"),

@@ -9,35 +9,37 @@ clients who watch everything from pulling all content into one community.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.numbers import total
 from playtally.operators.plays import audiences
 from playtally.scaling.joins import lookup, with_count
-from playtally.sources.scratch import materialize
+from playtally.sources.scratch import checkpoint, materialize
 
 # Communities grow around contents that about this share of all clients played. Bigger hits
 # appeal to several audiences at once, and would fuse them.
 _SEED_REACH = 0.03
+# Gains are compared as whole numbers, since rounding could make two labels trade places for ever.
+_EXACT = "decimal(16,0)"
 
 
-def content_communities(
-    playbacks: DataFrame, max_steps: int = 12, min_gain: float = 0.01
-) -> DataFrame:
+def content_communities(playbacks: DataFrame, max_steps: int = 1000) -> DataFrame:
     """Every played content with its ``community_id``, ``community_size`` and ``viewers``.
 
     ``fit`` is the share of those viewers that belong to the same community, by which a shelf can
     be ordered. A community is named by its least content id. Contents and clients take turns at
-    choosing their best community, until a step adds less than ``min_gain`` to the modularity.
+    choosing their best community, until no content moves. A move raises the modularity, or keeps
+    it and goes to a greater label, so that always comes; should it take over ``max_steps``, the
+    job fails rather than return unsettled communities.
     """
     views = with_count(audiences(playbacks), "client_id", "client_id_views")
     views = materialize(with_count(views, "content_id", "content_id_views"))
     all_views = views.count()
-    clients, modularity = _seed_clients(views), -1.0
-    for step in range(max_steps):
-        contents = _choose(views, clients, "client_id", "content_id", all_views)
-        before, (modularity,) = modularity, contents.agg(total("gain")).first()
-        if modularity - before < min_gain or step == max_steps - 1:
-            break
+    contents = _choose(views, _seed_clients(views), "client_id", "content_id", all_views)
+    for _ in range(max_steps):
         clients = _choose(views, contents, "content_id", "client_id", all_views)
+        before, contents = contents, _choose(views, clients, "client_id", "content_id", all_views)
+        if contents.join(before, ["content_id", "label"], "left_anti").isEmpty():
+            break
+    else:
+        raise RuntimeError(f"the communities did not settle in {max_steps} steps")
 
     communities = contents.groupBy("label").agg(
         F.min("content_id").alias("community_id"), F.count("*").alias("community_size")
@@ -65,14 +67,14 @@ def _choose(
     views: DataFrame, placed: DataFrame, side: str, other: str, all_views: int
 ) -> DataFrame:
     """The best ``label`` for each id of the ``other`` side, given those ``placed`` on ``side``."""
-    weights = placed.groupBy("label").agg((F.sum("views") / all_views).alias("weight"))
+    weights = placed.groupBy("label").agg(F.sum("views").cast(_EXACT).alias("weight"))
     votes = (
         lookup(views, placed.select(side, "label"), side, "inner")
         .groupBy(other, F.col(f"{other}_views").alias("views"), "label")
         .agg(F.count("*").alias("inside"))
     )
-    gain = (F.col("inside") - F.col("views") * F.col("weight")) / all_views
-    return materialize(
+    gain = F.col("inside").cast(_EXACT) * all_views - F.col("views") * F.col("weight")
+    return checkpoint(
         lookup(votes, weights, "label", "inner")
         .groupBy(other, "views")
         .agg(F.max(F.struct(gain.alias("gain"), "label", "inside")).alias("best"))

@@ -18,15 +18,15 @@ _TRACK_RECORDS = ("client_id", "content_id", "device", "series_title")
 _PRIOR_STARTS = 10
 
 
-def predict_completion(playbacks: DataFrame, cutoff: date) -> DataFrame:
+def predict_completion(playbacks: DataFrame, cutoff: date, fit_one_in: int = 4) -> DataFrame:
     """For each start after ``cutoff``, the chance that nine tenths of it are watched.
 
     The inputs are the running time and the earlier completion rates of the client, content,
-    device and series. A quarter of the earlier starts is held out of those rates to learn how
-    to weigh them, since a start's own outcome would make its rates look too telling.
+    device and series. One in ``fit_one_in`` earlier starts is held out of those rates to learn
+    how to weigh them, since a start's own outcome would make its rates look too telling.
     """
     is_later = F.col("event_date") > cutoff
-    held_out = F.pmod(F.xxhash64(*_START), F.lit(4)) == 0
+    held_out = F.pmod(F.xxhash64(*_START), F.lit(fit_one_in)) == 0
     starts = materialize(
         dated(playbacks.where(F.col("duration_seconds") > 0).where(F.isnotnull("watched_seconds")))
         .groupBy(*_START, is_later.alias("is_later"))

@@ -2,27 +2,29 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.numbers import total
 from playtally.functions.times import dated
 from playtally.sources.scratch import checkpoint, materialize
 
-_LEVEL_DAYS = 21
-_SHARE_DAYS = 56
+# The age in days at which a day counts half: for the level, and for all that changes slowly.
+_LEVEL_HALF_LIFE = 10
+_SHAPE_HALF_LIFE = 28
+_WEIGHT_STEPS = 10**6
+_GROWTH_WEEKS = (1, 2, 3, 4)
 
-# The trend counts as at most this much growth or decline a day, for at most this long.
-_MAX_DAILY_GROWTH = 0.02
-_TREND_DAYS = 28
 
-
-def forecast_watch_time(playbacks: DataFrame, cutoff: date, horizon_days: int = 7) -> DataFrame:
+def forecast_watch_time(
+    playbacks: DataFrame, cutoff: date, horizon_days: int = 7, damping: float = 0.98
+) -> DataFrame:
     """A forecast per country for each of the days after ``cutoff``, beside what was watched.
 
-    It is the service's recent level carried on by its trend, times the weekday's factor, times
-    the country's share. Level, trend and factors are medians over the days that have playbacks,
-    so neither a skipped nor a doubled day moves them.
+    It is the service's level carried on by its trend, times the weekday's factor, times the
+    country's share. Each day ahead keeps ``damping``, below 1, of the growth of the one before.
+    Level, trend and factors are medians over all days that have playbacks, weighted by age, so
+    neither a skipped nor a doubled day moves them.
     """
     daily = materialize(
         dated(playbacks.where(F.isnotnull("country")))
@@ -34,22 +36,27 @@ def forecast_watch_time(playbacks: DataFrame, cutoff: date, horizon_days: int =
     age = F.datediff(F.lit(last_day), "event_date")
     seconds = F.greatest("actual_seconds", F.lit(0)).cast("double")
     days = checkpoint(
-        past.groupBy(age.alias("age"), F.weekday("event_date").alias("weekday"))
-        .agg(F.sum(seconds).alias("seconds"))
-        .where(F.col("age") < _SHARE_DAYS)
+        past.groupBy(age.alias("age"), F.weekday("event_date").alias("weekday")).agg(
+            F.sum(seconds).alias("seconds")
+        )
     )
-    factors, growth = _weekday_factors(days), _daily_growth(days)
-    as_of_last_day = F.try_divide("seconds", "factor") * F.exp(growth * F.col("age"))
+    # Growth, factors and level are logarithms, so that they add up.
+    growth = _daily_growth(days)
+    days = days.withColumn("as_of_last_day", F.log("seconds") + growth * F.col("age"))
+    factors = _weekday_factors(days)
     level, all_seconds = (
         days.join(factors, "weekday")
-        .agg(F.median(F.when(F.col("age") < _LEVEL_DAYS, as_of_last_day)), F.sum("seconds"))
+        .agg(
+            _recent_median(F.col("as_of_last_day") - F.col("factor"), _LEVEL_HALF_LIFE),
+            F.sum(F.col("seconds") * _weight(F.col("age"), _SHAPE_HALF_LIFE)),
+        )
         .first()
     )
 
-    share = F.try_divide(F.sum(F.when(age < _SHARE_DAYS, seconds)), F.lit(all_seconds or 0.0))
+    share = F.try_divide(F.sum(seconds * _weight(age, _SHAPE_HALF_LIFE)), F.lit(all_seconds or 0.0))
     ahead = F.sequence(F.lit(cutoff + timedelta(1)), F.lit(cutoff + timedelta(horizon_days)))
-    trend = F.exp(growth * F.least(-age, F.lit(_TREND_DAYS)))
-    forecast = (level or 0.0) * trend * F.coalesce("factor", F.lit(1.0)) * F.col("share")
+    trend = growth * damping * (1 - F.pow(F.lit(damping), -age)) / (1 - damping)
+    forecast = F.exp((level or 0.0) + trend + F.zeroifnull("factor")) * F.col("share")
     return (
         past.groupBy("country")
         .agg(F.zeroifnull(share).alias("share"))
@@ -61,17 +68,30 @@ def forecast_watch_time(playbacks: DataFrame, cutoff: date, horizon_days: int =
     )
 
 
+def _weight(age: Column, half_life: int) -> Column:
+    return F.pow(F.lit(0.5), age / half_life)
+
+
+def _recent_median(value: Column | str, half_life: int) -> Column:
+    """Aggregate: the median in which younger days weigh more, and every day something."""
+    return F.percentile(value, 0.5, F.floor(_weight(F.col("age"), half_life) * _WEIGHT_STEPS) + 1)
+
+
 def _weekday_factors(days: DataFrame) -> DataFrame:
     """How each weekday usually compares with the middling day of its week."""
-    week = Window.partitionBy(F.floor(F.col("age") / 7))
-    ratios = days.withColumn("ratio", F.try_divide("seconds", F.median("seconds").over(week)))
-    return ratios.groupBy("weekday").agg(F.median("ratio").alias("factor"))
+    middle = F.median("as_of_last_day").over(Window.partitionBy(F.floor(F.col("age") / 7)))
+    ratios = days.withColumn("ratio", F.col("as_of_last_day") - middle)
+    return ratios.groupBy("weekday").agg(_recent_median("ratio", _SHAPE_HALF_LIFE).alias("factor"))
 
 
 def _daily_growth(days: DataFrame) -> float:
-    """The median growth rate between a day and the same weekday four weeks before."""
+    """The median growth rate between each day and the same weekday of the weeks before it."""
     same_weekday = Window.partitionBy("weekday").orderBy("age")
-    earlier_seconds, earlier_age = (F.lead(c, 4).over(same_weekday) for c in ("seconds", "age"))
-    rate = (F.log("seconds") - F.log(earlier_seconds)) / (earlier_age - F.col("age"))
-    growth = days.select(rate.alias("rate")).agg(F.median("rate")).first()[0] or 0.0
-    return max(-_MAX_DAILY_GROWTH, min(growth, _MAX_DAILY_GROWTH))
+
+    def rate(weeks: int) -> Column:
+        seconds, age = (F.lead(name, weeks).over(same_weekday) for name in ("seconds", "age"))
+        return (F.log("seconds") - F.log(seconds)) / (age - F.col("age"))
+
+    rates = days.withColumn("rates", F.array(*map(rate, _GROWTH_WEEKS)))
+    rates = rates.select("age", F.explode("rates").alias("rate"))
+    return rates.agg(_recent_median("rate", _SHAPE_HALF_LIFE)).first()[0] or 0.0

@@ -1,24 +1,18 @@
 """A genre for each metadata document, suggested by the rest of its text."""
 
-from functools import partial, reduce
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.documents import document_fields
+from playtally.scaling.joins import lookup
 from playtally.scaling.ordered import sum_before, with_running_overall
-from playtally.session import concurrently
 from playtally.sources.scratch import materialize
 
 _WORD = r"[\p{L}\p{N}]+"
 _UNLABELLED = -1
-
-# A model has one weight per genre and word. Knowing only the commonest keeps it below 70 MB.
-_MAX_GENRES = 256
-_MAX_WORDS = 2**15
+_DOCUMENT = ("bucket", "object_key")
+# Evidence is summed in whole steps, which gives the same total in any order.
+_SCORE_STEPS = 10**9
 
 
 def predict_genres(objects: DataFrame, folds: int = 4) -> DataFrame:
@@ -28,7 +22,7 @@ def predict_genres(objects: DataFrame, folds: int = 4) -> DataFrame:
     others, so a difference between the two columns is a second opinion. Documents with the same
     text share a fold. Those without a genre are predicted from all folds.
     """
-    # Every document also has the empty word, so that no vocabulary is empty.
+    # Every document also has the empty word, so that every genre is a candidate for it.
     words = F.array_union(F.regexp_extract_all(F.lower("other_text"), F.lit(_WORD), 0), F.lit([""]))
     fold = F.when(F.isnull("genre"), _UNLABELLED).otherwise(F.pmod("lot", F.lit(folds)))
     texts = (
@@ -45,28 +39,52 @@ def predict_genres(objects: DataFrame, folds: int = 4) -> DataFrame:
         in_turn = with_running_overall(documents, order, lot=sum_before(F.lit(1)))
         documents = materialize(in_turn.select(columns))
 
-    jobs = (partial(_predict_fold, documents, held_out) for held_out in range(_UNLABELLED, folds))
-    return reduce(DataFrame.unionByName, concurrently(objects.sparkSession, *jobs))
+    predicted = _predict(documents, _word_counts(documents, folds))
+    return documents.select(*_DOCUMENT, "genre").join(predicted, list(_DOCUMENT), "left")
+
+
+def _word_counts(documents: DataFrame, folds: int) -> DataFrame:
+    """The model of each ``fold``: how many documents outside it have a ``word`` and a ``label``.
+
+    It stays a table, so neither the genres nor the words are limited.
+    """
+    others = F.array_remove(F.sequence(F.lit(_UNLABELLED), F.lit(folds - 1)), F.col("fold"))
+    return materialize(
+        documents.where(F.col("fold") != _UNLABELLED)
+        .select("fold", F.col("genre").alias("label"), F.explode("words").alias("word"))
+        .groupBy("fold", "label", "word")
+        .count()
+        .withColumn("fold", F.explode(others))
+        .groupBy("fold", "label", "word")
+        .agg(F.sum("count").alias("uses"))
+    )
 
 
-def _fit(labelled: DataFrame) -> PipelineModel:
-    """Complement naive Bayes, which unlike the plain kind doesn't favour the biggest genres."""
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_MAX_WORDS)
-    vocabulary = counter.fit(labelled)
-    model = NaiveBayes(modelType="complement").fit(vocabulary.transform(labelled))
-    return PipelineModel([vocabulary, model])
+def _predict(documents: DataFrame, counts: DataFrame) -> DataFrame:
+    """Complement naive Bayes, which unlike the plain kind doesn't favour the biggest genres.
 
+    A genre scores by how badly all other genres explain a document's words. A word that it never
+    had adds only a constant of the genre, so the join needs just the pairs that do occur.
+    """
+    uses, word = F.col("uses"), ["fold", "word"]
+    words = materialize(counts.groupBy(word).agg((F.sum(uses) + 1).alias("smoothed")))
+    corpus = words.groupBy("fold").agg(F.sum("smoothed").alias("smoothed"))
+    labels = lookup(counts.groupBy("fold", "label").agg(F.sum(uses).alias("uses")), corpus, "fold")
+    log_ratio = (F.log(F.col("smoothed") / (F.col("smoothed") - uses)) * _SCORE_STEPS).cast("long")
+    costs = labels.select("fold", "label", log_ratio.alias("cost"))
+    weights = lookup(counts, words, word, "inner").select(*word, "label", log_ratio.alias("weight"))
 
-def _predict_fold(documents: DataFrame, fold: int) -> DataFrame:
-    held_out = documents.where(F.col("fold") == fold)
-    examples = documents.where(~F.col("fold").isin(fold, _UNLABELLED))
-    by_use = examples.groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    genres = [row.genre for row in by_use.take(_MAX_GENRES)]
-    if genres:
-        label = F.array_position(F.lit(genres), F.col("genre")) - 1
-        labelled = examples.withColumn("label", label).where(F.col("label") >= 0)
-        held_out = _fit(labelled).transform(held_out)
-        predicted = F.lit(genres)[F.col("prediction").cast("int")]
-    else:
-        predicted = F.lit(None).cast("string")
-    return held_out.select("bucket", "object_key", "genre", predicted.alias("predicted_genre"))
+    used = documents.select(*_DOCUMENT, "fold", F.explode("words").alias("word"))
+    lengths = lookup(used, words, word, "left_semi").groupBy(*_DOCUMENT).count()
+    evidence = (
+        lookup(used, materialize(weights), word, "inner")
+        .groupBy(*_DOCUMENT, "fold", "label")
+        .agg(F.sum("weight").alias("evidence"))
+    )
+    doubt = F.col("count") * F.col("cost") - F.col("evidence")
+    return (
+        lookup(evidence, costs, ["fold", "label"], "inner")
+        .join(lengths, list(_DOCUMENT))
+        .groupBy(*_DOCUMENT)
+        .agg(F.min(F.struct(doubt, "label")).label.alias("predicted_genre"))
+    )

@@ -8,23 +8,30 @@ from pyspark.sql import functions as F
 from playtally.functions.times import dated
 from playtally.operators.plays import identified, transitions
 from playtally.scaling.joins import lookup
-from playtally.scaling.ordered import sum_before, sum_of_all, top, with_running_overall
+from playtally.scaling.ordered import (
+    sum_before,
+    sum_of_all,
+    top,
+    with_running,
+    with_running_overall,
+)
 from playtally.sources.scratch import materialize
 
-# A move is part of the model if it has at least this chance; rarer ones are noise.
-_MIN_CHANCE = 0.02
 # Added to a content's moves, so that one seen once isn't taken to be certain.
 _UNSEEN_MOVES = 3
 _HALF_LIFE_DAYS = 7
-_SCORE_STEPS = 10**10
 
 
 def recommend(playbacks: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
     """``k`` contents that each client hasn't played, learned from the days through ``cutoff``.
 
-    The model is a Markov chain: a content scores the chance that viewers move to it from each
-    one the client played, recent ones counting more. The most popular unseen contents add their
-    share of all views, and fill up the list where moves give too few.
+    The model is a Markov chain over all moves that viewers made. A content scores its best
+    chance of following one that the client played, recent ones counting more, or else its share
+    of all views.
+
+    Each content's moves are ranked, in pages of doubling size. The first pages give every client
+    a score to beat, and only pages whose best move beats it are joined as well. So the scores are
+    those of joining all moves, at a small part of the cost.
     """
     history = dated(identified(playbacks)).where(F.col("event_date") <= cutoff)
     age = F.datediff(F.lit(cutoff), F.max("event_date"))
@@ -33,30 +40,48 @@ def recommend(playbacks: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
             F.pow(F.lit(0.5), age / _HALF_LIFE_DAYS).alias("recency")
         )
     )
-    onward = lookup(seen, _likely_moves(history), "content_id", "inner").select(
-        "client_id",
-        F.col("target").alias("content_id"),
-        (F.col("recency") * F.col("chance")).alias("score"),
-    )
-    # Integers sum to the same total in any order, which keeps the ranking repeatable.
-    score = F.sum((F.col("score") * _SCORE_STEPS).cast("long")) / _SCORE_STEPS
-    offers = (
-        onward.unionByName(_popular_unseen(seen, k))
-        .unionByName(seen.select("client_id", "content_id", F.lit(None).alias("score")))
-        .groupBy("client_id", "content_id")
-        .agg(score.alias("score"), F.bool_or(F.isnull("score")).alias("was_seen"))
-        .where(~F.col("was_seen"))
-    )
-    ranked = top(offers, ["client_id"], [F.desc("score"), "content_id"], k)
-    return ranked.select("client_id", "place", "content_id", "score")
+    moves = _ranked_moves(history, k)
 
+    def best(pages: DataFrame, others: DataFrame) -> DataFrame:
+        onward = lookup(pages, moves, ["content_id", "page"], "inner").select(
+            "client_id",
+            F.col("target").alias("content_id"),
+            (F.col("recency") * F.col("chance")).alias("score"),
+        )
+        offers = (
+            onward.unionByName(others.select(onward.columns))
+            .unionByName(seen.select("client_id", "content_id", F.lit(None).alias("score")))
+            .groupBy("client_id", "content_id")
+            .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("was_seen"))
+            .where(~F.col("was_seen"))
+        )
+        ranked = top(offers, ["client_id"], [F.desc("score"), "content_id"], k)
+        return ranked.select("client_id", "place", "content_id", "score")
 
-def _likely_moves(history: DataFrame) -> DataFrame:
-    moves = materialize(transitions(history).withColumnRenamed("source", "content_id"))
-    outflow = moves.groupBy("content_id").agg(F.sum("weight").alias("outflow"))
-    chance = F.col("weight") / (F.col("outflow") + _UNSEEN_MOVES)
-    likely = lookup(moves, outflow, "content_id", "inner").where(chance >= _MIN_CHANCE)
-    return likely.select("content_id", "target", chance.alias("chance"))
+    shortlist = materialize(best(seen.withColumn("page", F.lit(0)), _popular_unseen(seen, k)))
+    to_beat = shortlist.where(F.col("place") == k).select("client_id", "score")
+    later = moves.where("page > 0").groupBy("content_id", "page").agg(F.max("chance").alias("peak"))
+    pages = lookup(lookup(seen, to_beat, "client_id", "inner"), later, "content_id", "inner")
+    return best(pages.where(F.col("recency") * F.col("peak") > F.col("score")), shortlist)
+
+
+def _ranked_moves(history: DataFrame, first_page: int) -> DataFrame:
+    """Each content's ``chance`` of every ``target``, and the ``page`` of the ranking it is on."""
+    moves = transitions(history).withColumnRenamed("source", "content_id")
+    lot, weight = F.xxhash64("target"), F.col("weight")
+    ranked = with_running(
+        materialize(moves),
+        ["content_id"],
+        [lot, "target"],
+        F.struct(-weight, F.shiftright(lot, 60)),
+        rank=sum_before(F.lit(1)),
+        outflow=sum_of_all(weight),
+    )
+    page = F.floor(F.log2(F.col("rank") / first_page + 1)).cast("int")
+    chance = weight / (F.col("outflow") + _UNSEEN_MOVES)
+    return materialize(
+        ranked.select("content_id", page.alias("page"), "target", chance.alias("chance"))
+    )
 
 
 def _popular_unseen(seen: DataFrame, k: int) -> DataFrame:

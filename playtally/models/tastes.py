@@ -3,18 +3,17 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from playtally.functions.numbers import total
 from playtally.operators.plays import of_known_clients
 from playtally.scaling.joins import lookup
+from playtally.scaling.ordered import sum_before, sum_of_all, with_running_overall
 from playtally.session import concurrently
 from playtally.sources.scratch import materialize
 
-_MAX_DIMENSIONS = 64
-
 
 def taste_clusters(playbacks: DataFrame, k: int = 8, restarts: int = 3, seed: int = 0) -> DataFrame:
     """Each client's k-means cluster, and its distance from the mean profile of that cluster.
@@ -35,22 +34,26 @@ def taste_clusters(playbacks: DataFrame, k: int = 8, restarts: int = 3, seed: in
     return _with_distances(materialize(members))
 
 
+def _sparse_vector(size: Column, entries: Column) -> Column:
+    """A vector from sorted ``dimension`` and ``share`` entries, by way of its JSON form."""
+    fields = {"type": F.lit(0), "size": size, "indices": entries.dimension, "values": entries.share}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
+
+
 def _assign(shares: DataFrame, k: int, restarts: int, seed: int) -> DataFrame:
-    """``cluster_id`` per client. Should there be very many genres, the rarest share dimensions."""
-    by_weight = shares.groupBy("genre").agg(F.sum("seconds").alias("weight"))
-    leading = by_weight.orderBy(F.desc("weight"), "genre").take(_MAX_DIMENSIONS)
-    genres = [row.genre for row in leading]
-    if not genres:
+    """``cluster_id`` per client. Every genre is a dimension of its own."""
+    if shares.isEmpty():
         return shares.select("client_id", F.lit(0).alias("cluster_id"))
-    dimension = F.coalesce(
-        F.nullif(F.array_position(F.lit(genres), F.col("genre")), F.lit(0)) - 1,
-        F.pmod(F.xxhash64("genre"), F.lit(len(genres))),
+    genres, one = shares.select("genre").distinct(), F.lit(1)
+    dimensions = with_running_overall(
+        genres, ["genre"], dimension=sum_before(one), size=sum_of_all(one)
     )
-    profile = [total(F.when(F.col("dimension") == d, F.col("share"))) for d in range(len(genres))]
+    entries = F.sort_array(F.collect_list(F.struct("dimension", "share")))
     profiles = materialize(
-        shares.withColumn("dimension", dimension)
+        lookup(shares, dimensions, "genre", "inner")
         .groupBy("client_id")
-        .agg(array_to_vector(F.array(*profile)).alias("features"))
+        .agg(_sparse_vector(F.max("size"), entries).alias("features"))
     )
     learners = [
         KMeans(k=k, seed=seed + attempt, maxIter=40, tol=1e-3, predictionCol="cluster_id")

@@ -20,6 +20,7 @@ from playtally.models.genres import predict_genres
 from playtally.models.players import abnormal_player_scores
 from playtally.models.queries import DEFAULT_CHURN_CUTOFF, DEFAULT_CUTOFF
 from playtally.models.recommendations import recommend
+from playtally.models.tastes import taste_clusters
 from playtally.sources.snapshot import Snapshot
 from tests.awkward import document
 from tests.brute_force import Service, read_document
@@ -38,6 +39,11 @@ def area_under_roc(results):
     return (ranks[outcomes].mean() - (outcomes.sum() + 1) / 2) / (~outcomes).sum()
 
 
+def history(spark, columns, records):
+    named = [dict(zip(columns.split(), record, strict=True)) for record in records]
+    return frame(spark, named, schemas.PLAYBACKS)
+
+
 def played_by_client(folder, days):
     plays = f"FROM history WHERE client_id <> '' AND content_id IS NOT NULL AND event_date {days}"
     baskets = sql_rows(folder, f"SELECT client_id, list(content_id) {plays} GROUP BY ALL")
@@ -71,6 +77,20 @@ def test_later_plays_change_no_recommendation(spark, awkward):
     assert_rows(recommend(earlier, DEFAULT_CUTOFF), recommend(playbacks, DEFAULT_CUTOFF))
 
 
+def test_a_rare_move_is_recommended_once_the_likelier_ones_are_seen(spark):
+    likely = [f"likely{n}" for n in range(30)]
+    paths = [["hub", target] for target in [*likely * 3, "rare"]] + [["popular"]] * 2
+    paths.append([*likely, "hub"])
+    records = [
+        (str(client), content, f"{DEFAULT_CUTOFF} 10:{minute:02}:00")
+        for client, path in enumerate(paths)
+        for minute, content in enumerate(path)
+    ]
+    playbacks = history(spark, "client_id content_id event_time", records)
+    offers = recommend(playbacks, DEFAULT_CUTOFF, k=1)
+    assert_rows(offers.where("client_id = '93'"), [("93", 1, "rare", 1 / 94)])
+
+
 def test_churn_is_predicted_for_every_recent_client(spark, folder):
     results = rows(queries.churn_prediction(spark, folder))
     clients = f"""
@@ -94,6 +114,20 @@ def test_later_plays_change_no_churn_probability(spark, small):
     )
 
 
+def test_churn_learns_from_plays_of_long_ago(spark):
+    # Alike in the last months. Of those 20 days idle, only the clients of long standing came back.
+    ages = {"loyal": [200, 20, 1], "brief": [20], "old": [186, 6], "young": [6]}
+    records = [
+        (f"{kind}{n}", str(DEFAULT_CHURN_CUTOFF - timedelta(age)))
+        for kind, own in ages.items()
+        for age in own
+        for n in range(10)
+    ]
+    predicted = predict_churn(history(spark, "client_id event_time", records), DEFAULT_CHURN_CUTOFF)
+    chance = dict(rows(predicted.select("client_id", "probability")))
+    assert chance["old0"] < 0.2 and chance["young0"] > 0.8
+
+
 def test_completion_is_predicted_for_every_later_start(spark, folder):
     results = rows(queries.completion_prediction(spark, folder))
     starts = f"""
@@ -145,6 +179,14 @@ def test_taste_clusters_are_tight_and_their_distances_exact(spark, folder):
         assert np.sum(own**2) <= ((profiles - profiles.mean()) ** 2).to_numpy().sum() / 2
 
 
+def test_the_lightest_of_seventy_genres_decide_the_clusters(spark):
+    records = [("omnivore", f"heavy{n}", 10**6) for n in range(64)]
+    records += [(f"{taste}-{n}", f"light{taste}", 60) for taste in range(6) for n in range(20)]
+    clusters = taste_clusters(history(spark, "client_id genre watched_seconds", records), k=7)
+    assert clusters.select("cluster_id").distinct().count() == 7
+    assert clusters.agg(F.max("distance")).first()[0] < 1e-6
+
+
 def test_forecast_beats_the_mean_of_earlier_days(spark, large):
     daily = sql_rows(
         large,
@@ -178,6 +220,18 @@ def test_forecast_ignores_skipped_doubled_and_later_days(spark):
     assert len(forecast) == 7
 
 
+def test_forecast_follows_fast_growth_and_counts_old_days(spark):
+    def seconds(day):
+        return round(10**9 * 1.05 ** (day - DEFAULT_CUTOFF).days)
+
+    days = date_range(DEFAULT_CUTOFF - timedelta(99), DEFAULT_CUTOFF)
+    records = [(str(day), "XA" if n else "XB", seconds(day)) for n, day in enumerate(days)]
+    playbacks = history(spark, "event_time country watched_seconds", records)
+    for country, day, _, forecast in rows(forecast_watch_time(playbacks, DEFAULT_CUTOFF)):
+        assert forecast > 0
+        assert country == "XB" or forecast == pytest.approx(seconds(day), rel=0.03)
+
+
 def test_genres_are_predicted_better_than_by_the_commonest(spark, folder):
     documents = {at: read_document(body) for at, body in Service(folder).objects.items()}
     expected = [
@@ -193,6 +247,17 @@ def test_genres_are_predicted_better_than_by_the_commonest(spark, folder):
     assert labels.total() < 500 or right - max(labels.values()) >= 0.15 * labels.total()
 
 
+def test_300_genres_are_told_by_words_rarer_than_40_000_others(spark):
+    def entry(key, genre, words):
+        return "b", f"{key}.xml", f"<a><genre>{genre}</genre><title>{words}</title></a>".encode()
+
+    common = " ".join(f"w{n}" for n in range(40_000))
+    objects = [entry(f"epic{n}", "epic", f"{common} e{n}") for n in range(10)]
+    objects += [entry(n, f"g{n % 300}", f"only{n % 300} own{n}") for n in range(300 * 8)]
+    predictions = predict_genres(frame(spark, objects, schemas.OBJECTS))
+    assert predictions.where("genre = predicted_genre").count() == len(objects)
+
+
 def test_no_document_learns_from_its_own_genre(spark):
     objects = [("b", f"{genre}.xml", document("same", genre=genre)) for genre in ("Kids", "Crime")]
     predictions = predict_genres(frame(spark, objects, schemas.OBJECTS))
@@ -214,6 +279,11 @@ def test_planted_communities_are_found_despite_a_hit_and_an_omnivore(spark):
     assert community == {"rare": "rare"} | {item: shelf[0] for shelf in shelves for item in shelf}
 
 
+def test_unsettled_communities_are_an_error(spark, small):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        content_communities(Snapshot(spark, small).playbacks, max_steps=1)
+
+
 def test_machines_score_above_every_viewer(spark):
     random, start = Random(0), datetime(2024, 3, 1)
     timelines = {f"viewer{n}": range(0, random.randrange(60, 2400), 10) for n in range(60)}
