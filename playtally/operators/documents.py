@@ -93,10 +93,10 @@ def document_fields(objects: DataFrame, text_outside: str | None = None) -> Data
 def fetch_objects(located: DataFrame, store: ObjectStore) -> DataFrame:
     """Each content id that has a route, with its document's text as ``xml``, well-formed or not.
 
-    ``status`` is ``ok``, ``missing_object`` (absent or without bytes) or ``bad_encoding``.
+    ``status`` is ``ok``, ``missing_object`` or ``bad_encoding``. No bytes are an empty text.
     """
     wanted = materialize(located.select("content_id", "bucket", "object_key").dropna())
-    bodies = store.get(wanted).where(F.length("body") > 0).select("content_id", "body")
+    bodies = store.get(wanted).select("content_id", "body")
     text = F.try_validate_utf8(F.col("body").cast("string"))
     status = (
         F.when(F.col("body").isNull(), "missing_object")

@@ -180,11 +180,12 @@ def test_files_are_fetched_by_exact_key_and_never_from_outside(spark, tmp_path):
     for key, body in files.items():
         (tmp_path / "bucket" / key).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "bucket" / key).write_bytes(body)
-    missing = ["empty.xml", "LATIN.xml", "folder.xml", "../outside.xml", "latin.xml/below.xml"]
+    missing = ["LATIN.xml", "folder.xml", "../outside.xml", "latin.xml/below.xml"]
     missing += ["no/such/folder.xml", "folder.xml//inner.xml", "x" * 5000, "nul\0.xml"]
     expected = [
         ("R&D x/%20[1].xml", "ok", "\ufeff<a>é\r\n"),
         ("latin.xml", "bad_encoding", None),
+        ("empty.xml", "ok", ""),
         *((key, "missing_object", None) for key in missing),
     ]
     wanted = [(key, "bucket", key, None) for key, *_ in expected] + [("unrouted", None, None, None)]
