@@ -13,7 +13,7 @@ from playtally import schemas
 from playtally.functions.ids import strip_prefix
 from playtally.functions.numbers import segment_length, watched_seconds
 from playtally.operators.days import filter_day
-from playtally.scaling.joins import lookup, with_count
+from playtally.scaling.joins import lookup, possibly_in, with_count
 
 # Manifests that agree in all these raw values are one playback, whatever their ids.
 PLAYBACK_KEY = tuple(name for name in schemas.MANIFESTS.names if name != "manifest_id")
@@ -53,6 +53,15 @@ def join_segments(manifests: DataFrame, segments: DataFrame) -> DataFrame:
     return lookup(manifests, segment_counts(segments), "manifest_id").fillna(0, "segment_count")
 
 
+def join_day_segments(manifests: DataFrame, segments: DataFrame, day: date) -> DataFrame:
+    """:func:`join_segments` for the manifests that name ``day``.
+
+    Segments are narrowed to those manifests' ids before they are counted, but never by date.
+    """
+    requests = filter_day(manifests, day)
+    return join_segments(requests, possibly_in(segments, requests, "manifest_id"))
+
+
 def catalog_versions(catalog: DataFrame) -> DataFrame:
     """The distinct catalog rows that have an id, each with its number of ``copies``."""
     listed = catalog.where(F.col("content_id").isNotNull())
@@ -111,7 +120,6 @@ def daily_playbacks(
     A segment length that isn't an integer gives null watch time, or with ``strict`` raises
     :class:`InvalidSegmentLength`.
     """
-    requests = filter_day(manifests, day)
     if strict:
-        require_integer_lengths(requests)
-    return to_playbacks(join_segments(requests, segments), catalog)
+        require_integer_lengths(filter_day(manifests, day))
+    return to_playbacks(join_day_segments(manifests, segments, day), catalog)

@@ -16,7 +16,7 @@ def daily_playbacks(
     """One day's playbacks: who watched what, with its metadata, and for how long."""
     snapshot = Snapshot(spark, folder)
     return playbacks.daily_playbacks(
-        snapshot.manifests, snapshot.segments, snapshot.catalog, day, strict
+        snapshot.manifests_of(day), snapshot.segments, snapshot.catalog, day, strict
     )
 
 
@@ -27,12 +27,12 @@ def scan_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_day(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """The manifests that name the day anywhere in their time."""
-    return days.filter_day(Snapshot(spark, folder).manifests, day)
+    return Snapshot(spark, folder).manifests_of(day)
 
 
 def count_manifests(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """The number of manifests that name the day."""
-    return days.count_manifests(Snapshot(spark, folder).manifests, day)
+    return days.count_manifests(Snapshot(spark, folder).manifests_of(day), day)
 
 
 def run_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,8 +66,9 @@ def orphan_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_manifests(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """The manifests that the day's orphan delete would take."""
-    manifests = Snapshot(spark, folder).manifests
-    return cleanup.orphan_manifests(manifests, orphan_ids(spark, folder), day)
+    snapshot = Snapshot(spark, folder)
+    requests = snapshot.manifests_of(day)
+    return cleanup.orphan_manifests(requests, cleanup.orphan_ids(requests, snapshot.segments), day)
 
 
 def purge_orphans(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:

@@ -1,38 +1,49 @@
 """The audit row of a nightly run, which stays right if the run is stopped and started again."""
 
-import json
 from datetime import date
+from uuid import uuid4
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.sources.folders import HadoopPath
-from playtally.sources.tables import StoredTable
+from playtally.sources.warehouse import Warehouse
 
 
 class RunAudit:
-    """Gathers the counts of one run date's stages for the ``table`` of audit rows."""
+    """Gathers the counts of one attempt at a run date.
 
-    def __init__(self, table: StoredTable, run_date: date) -> None:
-        self._table = table
+    A repeated delete or load finds its work done. So those counts are tallied in the tables' own
+    journals, in the same step that makes the change, and are summed over all attempts.
+    """
+
+    def __init__(self, warehouse: Warehouse, run_date: date) -> None:
+        self._warehouse = warehouse
         self._run_date = run_date
         self._figures: dict[str, object] = {"run_date": run_date}
+        self.change = f"run-{run_date}-{uuid4().hex}"
 
-    def note(self, stage: str, **counts: int) -> None:
-        """Record what a stage did, unless an earlier attempt has.
+    def note(self, **counts: int) -> None:
+        """Take counts that every attempt works out in full."""
+        self._figures |= counts
 
-        A repeated stage finds its work done, so only the first attempt's counts tell what it was.
-        """
-        location = f"{self._table.location}/stages/{self._run_date}-{stage}.json"
-        path = HadoopPath(self._table.spark, location)
-        if not path.exists():
-            path.write_text(json.dumps(counts))
-        self._figures |= json.loads(path.read_text())
+    def list_content(self, ids: DataFrame) -> None:
+        """Add ids that are about to be loaded to the run date's ``loaded_content``, once each."""
+        table, night = self._warehouse.loaded_content, [(self._run_date,)]
+        dated = ids.withColumn("run_date", F.lit(self._run_date))
+        table.replace(table.read(night).unionByName(dated).distinct(), night)
 
-    def finish(self) -> None:
+    def finish(self, manifests_kept: int) -> None:
         """Store the row, which marks the date as done. A date that has one keeps it."""
+        warehouse, run = self._warehouse, f"run-{self._run_date}"
+        orphans = warehouse.manifests.tally(run)
+        self.note(
+            segments_deleted=warehouse.segments.tally(run),
+            content_loaded=warehouse.catalog.tally(run),
+            manifests_deleted=orphans,
+            manifests_found=manifests_kept + orphans,
+        )
         columns = [
             F.lit(self._figures.get(field.name)).cast(field.dataType).alias(field.name)
-            for field in self._table.schema
+            for field in warehouse.run_audit.schema
         ]
-        row = self._table.spark.range(1, numPartitions=1).select(columns)
-        self._table.append(row, change=f"run-{self._run_date}")
+        warehouse.run_audit.append(warehouse.spark.range(0, 1, 1, 1).select(columns), run)

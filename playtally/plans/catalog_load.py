@@ -76,10 +76,24 @@ def prepare_load(
 
 def record_rejects(quarantine: StoredTable, verdicts: DataFrame) -> None:
     """Quarantine the rejected ids with their current reasons, and release the accepted ones."""
-    others = lookup(quarantine.read(), verdicts, "content_id", "left_anti", match_nulls=True)
+    held = quarantine.read()
+    if quarantine.exists():
+        judged = lookup(held, verdicts, "content_id", "left_semi", match_nulls=True)
+        versions = judged.unionByName(rejected(verdicts)).groupBy(held.columns).count()
+        if versions.where(F.col("count") == 1).isEmpty():
+            return
+    others = lookup(held, verdicts, "content_id", "left_anti", match_nulls=True)
     quarantine.replace(others.unionByName(rejected(verdicts)))
 
 
+def store_load(warehouse: Warehouse, load: CatalogLoad, change: str | None = None) -> None:
+    """Write a prepared load. The catalog tallies its number of rows under ``change``."""
+    if load.sought:
+        record_rejects(warehouse.quarantine, load.verdicts)
+    if load.loaded:
+        warehouse.catalog.append(load.rows, change, load.loaded)
+
+
 def load_content(
     warehouse: Warehouse,
     ids: DataFrame,
@@ -89,10 +103,7 @@ def load_content(
 ) -> CatalogLoad:
     """Append the acceptable documents of the distinct ``ids``, and quarantine the other ids."""
     load = prepare_load(ids, routes, store, on_error)
-    if load.sought:
-        record_rejects(warehouse.quarantine, load.verdicts)
-    if load.loaded:
-        warehouse.catalog.append(load.rows)
+    store_load(warehouse, load)
     return load
 
 

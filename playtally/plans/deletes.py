@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions.times import RETENTION_DAYS, run_dates
 from playtally.operators.cleanup import Retention, is_expired, is_orphan
-from playtally.operators.days import except_day, filter_day
-from playtally.operators.playbacks import join_segments
+from playtally.operators.days import except_day
+from playtally.operators.playbacks import join_day_segments
 from playtally.sources.scratch import materialize
 from playtally.sources.tables import Partition, StoredTable
 
@@ -19,11 +19,12 @@ def expire_segments(
     run_date: date,
     days: int = RETENTION_DAYS,
     mode: Retention = Retention.EXACT,
+    change: str | None = None,
 ) -> int:
     """Delete the segments that expire on ``run_date`` and return how many there were.
 
     An expired day is counted from its file footers and emptied. Only the small partitions of
-    resent requests are read and rewritten.
+    resent requests are read and rewritten. The log tallies their number under ``change``.
     """
     purge_date = run_dates(run_date, days).purge_date
     day, resent = F.col("event_date"), F.col("several_dates")
@@ -34,7 +35,8 @@ def expire_segments(
     doomed = segments.where(~resent & expired_day).unionByName(segments.where(resent & expired))
     deleted = log.count_by_partition(doomed)
     if deleted:
-        log.replace(log.read(deleted).where(resent & ~expired), deleted)
+        kept = log.read(deleted).where(resent & ~expired)
+        log.replace(kept, deleted, change, sum(deleted.values()))
     return sum(deleted.values())
 
 
@@ -55,15 +57,15 @@ class OrphanPurge:
         other_days = except_day(self.log.read(partitions), self.day)
         return other_days.unionByName(self.kept.drop("segment_count"))
 
-    def apply(self) -> None:
-        """Remove the orphans from the stored log."""
+    def apply(self, change: str | None = None) -> None:
+        """Remove the orphans from the stored log, which tallies their number under ``change``."""
         if self.deleted:
-            self.log.replace(self.survivors(self.partitions), self.partitions)
+            self.log.replace(self.survivors(self.partitions), self.partitions, change, self.deleted)
 
 
 def plan_orphan_purge(log: StoredTable, segments: DataFrame, day: date) -> OrphanPurge:
     """Match the manifests that name ``day`` with the segments of any date, in one pass."""
-    counted = materialize(join_segments(filter_day(log.read(), day), segments))
+    counted = materialize(join_day_segments(log.read(), segments, day))
     tallies = (
         counted.groupBy(*log.partition_by)
         .agg(F.count("*").alias("found"), F.count_if(is_orphan()).alias("orphans"))

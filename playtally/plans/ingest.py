@@ -1,28 +1,31 @@
 """Loading delivered request logs into the warehouse."""
 
+import re
 from functools import partial
-from hashlib import sha256
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from playtally import schemas
 from playtally.operators.validation import with_fault_reasons
 from playtally.session import concurrently
-from playtally.sources.feeds import follow, stream_table
+from playtally.sources.scratch import materialize
 from playtally.sources.snapshot import require_columns
 from playtally.sources.tables import StoredTable
 from playtally.sources.warehouse import Warehouse, by_log_partition
 
 FAULTY_MANIFESTS = schemas.extend(schemas.MANIFESTS, reasons=ArrayType(StringType()))
 
+_LOADED_FILES = schemas.declare("path", load=IntegerType())
+
 
 def ingest_logs(warehouse: Warehouse, manifests_source: str, segments_source: str) -> None:
     """Store every row of both sources under its day, unchanged and with repeats.
 
-    Each file of a source is loaded once, so a repeated load adds only the files that are new.
+    Each log keeps the qualified paths of the files that it holds, so a repeated load adds only
+    new files, however its source is spelled and from whichever warehouse the log is reached.
     Neither log is written unless both sources have their declared columns, and a single file
     without them holds back all the new files of its log.
     """
@@ -32,21 +35,30 @@ def ingest_logs(warehouse: Warehouse, manifests_source: str, segments_source: st
     ]
     for _, source, schema in logs:
         require_columns(warehouse.spark, source, schema)
-    concurrently(warehouse.spark, *(partial(_load, warehouse, *log) for log in logs))
+    concurrently(warehouse.spark, *(partial(_load, *log) for log in logs))
+
 
+def _load(table: StoredTable, source: str, schema: StructType) -> None:
+    """Files are noted before their rows are added, but count as loaded only once those are."""
+    spark, number = table.spark, len(table.changes("load-"))
+    noted = StoredTable(spark, f"{table.location}/loaded_files", _LOADED_FILES, ("load",))
+    delivered = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    loaded = noted.read().where(F.col("load") < number)
+    new = materialize(delivered.select("path").join(loaded, "path", "left_anti"))
+    paths = [_as_glob(row.path) for row in new.collect()]
+    if not paths:
+        return
+    rows = spark.read.schema(schema).parquet(*paths)
+    # A file that lacks a column reads as null in it, so only such files need a closer look.
+    filled = F.least(*map(F.count, schema.names)).alias("filled")
+    for suspect in rows.groupBy("_metadata.file_path").agg(filled).where("filled = 0").collect():
+        require_columns(spark, _as_glob(unquote(suspect.file_path)), schema)
+    noted.replace(new.withColumn("load", F.lit(number)), [(number,)])
+    table.append(by_log_partition(rows), f"load-{number}")
 
-def _load(warehouse: Warehouse, table: StoredTable, source: str, schema: StructType) -> None:
-    def store(batch: DataFrame, change: str) -> None:
-        # A file that lacks a column reads as null in it, so only such files need a closer look.
-        files = batch.groupBy("file").agg(F.least(*map(F.count, schema.names)).alias("filled"))
-        for suspect in files.where(F.col("filled") == 0).toLocalIterator():
-            require_columns(warehouse.spark, unquote(suspect.file), schema)
-        table.append(by_log_partition(batch), change)
 
-    stream = stream_table(warehouse.spark, source, schema)
-    stream = stream.withColumn("file", F.col("_metadata.file_path"))
-    name = f"ingest-{sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
-    follow(stream, warehouse, name, store).awaitTermination()
+def _as_glob(path: str) -> str:
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
 def log_volumes(warehouse: Warehouse) -> DataFrame:

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.times import RETENTION_DAYS, date_range, run_dates
+from playtally.operators.catalog import missing_content
 from playtally.operators.cleanup import Retention, is_expired
 from playtally.operators.days import filter_day
 from playtally.operators.playbacks import require_integer_lengths, to_playbacks
 from playtally.plans.audit import RunAudit
-from playtally.plans.catalog_load import OnError, refresh_catalog
+from playtally.plans.catalog_load import OnError, prepare_load, store_load
 from playtally.plans.deletes import OrphanPurge, expire_segments, plan_orphan_purge
 from playtally.plans.playback_load import WriteMode, write_playbacks
 from playtally.plans.summary import RunOutcome, run_summary, summary_json, warehouse_sizes
@@ -45,12 +46,16 @@ class RunPolicy:
     """Run even if the target day's segments have expired."""
     retention: Retention = Retention.EXACT
     retention_days: int = RETENTION_DAYS
+    list_ids: bool = False
+    """List the loaded ids in the summary instead of counting them. They must fit in one row."""
 
 
 REPEATABLE = RunPolicy()
 """Sets bad documents aside, gives bad lengths null watch time, and replaces the target day."""
 
-STRICT = RunPolicy(OnError.ABORT, strict_lengths=True, write_mode=WriteMode.APPEND, force=True)
+STRICT = RunPolicy(
+    OnError.ABORT, strict_lengths=True, write_mode=WriteMode.APPEND, force=True, list_ids=True
+)
 """Loads all missing content or none, fails on a bad length, and appends. A rerun doubles a day."""
 
 
@@ -77,7 +82,7 @@ class NightlyRun:
         self._routes = routes
         self._store = store
         self._policy = policy
-        self._audit = RunAudit(warehouse.run_audit, run_date)
+        self._audit = RunAudit(warehouse, run_date)
         self.outcome = RunOutcome(*run_dates(run_date, policy.retention_days))
         self.report: DataFrame | None = None
 
@@ -98,7 +103,7 @@ class NightlyRun:
         after_write("playbacks")
         self._delete_orphans(purge)
         after_write("manifests")
-        self._audit.finish()
+        self._audit.finish(manifests_kept=purge.found - purge.deleted)
         return self.outcome
 
     def run_and_report(self) -> DataFrame:
@@ -114,7 +119,7 @@ class NightlyRun:
             raise
         finally:
             sizes = warehouse_sizes(self._warehouse)
-            summary = run_summary(self._warehouse.spark, self.outcome, sizes)
+            summary = run_summary(self._warehouse.spark, self.outcome, sizes, self._policy.list_ids)
             self.report = summary_json(summary, self.outcome)
             self._warehouse.run_reports.append(self.report)
         return summary
@@ -129,11 +134,10 @@ class NightlyRun:
             raise SegmentsExpired(f"{day} has manifests but no segments; force the run to go on")
 
     def _expire_segments(self) -> None:
-        policy, outcome = self._policy, self.outcome
+        policy, outcome, segments = self._policy, self.outcome, self._warehouse.segments
         outcome.segments_deleted = expire_segments(
-            self._warehouse.segments, outcome.run_date, policy.retention_days, policy.retention
+            segments, outcome.run_date, policy.retention_days, policy.retention, self._audit.change
         )
-        self._audit.note("segments", segments_deleted=outcome.segments_deleted)
 
     def _find_orphans(self) -> OrphanPurge:
         segments = self._warehouse.segments.read()
@@ -143,19 +147,20 @@ class NightlyRun:
 
     def _load_content(self, purge: OrphanPurge) -> None:
         outcome, on_error = self.outcome, self._policy.on_error
+        missing = missing_content(purge.survivors(), self._warehouse.catalog.read())
         try:
-            load = refresh_catalog(
-                self._warehouse, purge.survivors(), self._routes, self._store, on_error
-            )
+            load = prepare_load(missing, self._routes, self._store, on_error)
         except (PySparkException, Py4JJavaError) as error:
             # To an all-or-nothing load, a store that is down is one more reason to load nothing.
             if on_error != OnError.ABORT:
                 raise
             outcome.catalog_error = _describe(error)
             return
+        if load.loaded:
+            self._audit.list_content(load.loaded_ids)
+        store_load(self._warehouse, load, self._audit.change)
         outcome.record_load(load)
-        rejected = sum(load.rejects.values())
-        self._audit.note("catalog", content_loaded=load.loaded, content_rejected=rejected)
+        self._audit.note(content_rejected=sum(load.rejects.values()))
 
     def _write_playbacks(self, purge: OrphanPurge) -> None:
         warehouse, policy = self._warehouse, self._policy
@@ -164,12 +169,11 @@ class NightlyRun:
         playbacks = to_playbacks(purge.kept, warehouse.catalog.read())
         written = write_playbacks(playbacks, warehouse.playbacks, purge.day, policy.write_mode)
         self.outcome.playbacks_written = written.playbacks_written
-        self._audit.note("playbacks", **written._asdict())
+        self._audit.note(**written._asdict())
 
     def _delete_orphans(self, purge: OrphanPurge) -> None:
-        purge.apply()
+        purge.apply(self._audit.change)
         self.outcome.manifests_deleted = purge.deleted
-        self._audit.note("manifests", manifests_found=purge.found, manifests_deleted=purge.deleted)
 
 
 def catch_up(

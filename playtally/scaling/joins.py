@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_FILTER_WORDS = 1 << 22
+
 
 def lookup(
     rows: DataFrame,
@@ -55,3 +57,17 @@ def on_days_of(rows: DataFrame, others: DataFrame) -> DataFrame:
     """
     days = others.select("event_date").distinct()
     return rows.join(F.broadcast(days), "event_date", "left_semi")
+
+
+def possibly_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` occurs in ``others``, and a few more, without shuffling them.
+
+    Each key of ``others`` sets one of 2^28 bits. The words that hold them are at most 2^22 rows
+    of two numbers, so they can always be broadcast; more keys only let more rows through.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

@@ -1,5 +1,6 @@
 """Logs that arrive as Parquet files, and handing each new batch of them to a job."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from playtally import schemas
 from playtally.sources.folders import HadoopPath
 from playtally.sources.scratch import scratch_scope
+from playtally.sources.tables import Batch
 from playtally.sources.warehouse import Warehouse
 
 
@@ -55,7 +57,7 @@ def follow(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply: Callable[[DataFrame, str], object],
+    apply: Callable[[DataFrame, Batch], object],
     every: str | None = None,
 ) -> StreamingQuery:
     """Start calling ``apply(batch, change)`` for each micro-batch of ``stream``.
@@ -64,15 +66,17 @@ def follow(
     again with the same ``change``, which stored tables use to take it only once. The query
     looks for data at the interval ``every``, or else ends when it has read what is there.
     """
+    progress = HadoopPath(warehouse.spark, f"{warehouse.root}/checkpoints/{name}")
 
     def apply_batch(batch: DataFrame, number: int) -> None:
+        checkpoint = json.loads((progress / "metadata").read_text())["id"]
         with scratch_scope():
-            apply(batch, f"{name}-{number}")
+            apply(batch, Batch(name, checkpoint, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        .option("checkpointLocation", progress.location)
         .outputMode("update")
         .trigger(**trigger)
         .start()

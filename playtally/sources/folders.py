@@ -27,19 +27,21 @@ class HadoopPath:
         """Whether a file lies here."""
         return self._fs.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The names in this folder, without those that Spark hides. Empty if it is absent."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def names(self, pattern: str | None = None) -> list[str]:
+        """The names in this folder that Spark doesn't hide, or those that match a glob."""
+        return sorted(self._entries(pattern))
+
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each of :meth:`names`."""
+        return {name: status.getLen() for name, status in self._entries().items()}
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files and of bytes in this folder. Both are 0 if it is absent."""
+    def _entries(self, pattern: str | None = None) -> dict:
         if not self.exists():
-            return 0, 0
-        summary = self._fs.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+            return {}
+        hadoop = self._spark._jvm
+        only = [getattr(hadoop, "org.apache.hadoop.fs.GlobFilter")(pattern)] if pattern else []
+        found = {one.getPath().getName(): one for one in self._fs.listStatus(self._path, *only)}
+        return {name: one for name, one in found.items() if not name.startswith(("_", "."))}
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

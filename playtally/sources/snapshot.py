@@ -9,14 +9,21 @@ from pyspark.sql.types import StructType
 
 from playtally import schemas
 from playtally.functions.times import run_dates
-from playtally.sources.folders import HadoopPath
+from playtally.operators.days import filter_day
 from playtally.sources.objects import ObjectTable
+from playtally.sources.tables import StoredTable
+from playtally.sources.warehouse import Warehouse
 
 # Queries over a snapshot look at this night and the day before it, unless told otherwise.
 DEFAULT_RUN_DATE = date(2024, 3, 2)
 DEFAULT_DAY = run_dates(DEFAULT_RUN_DATE).target_date
 
-_STORED_AS = {"content_catalog": "catalog", "playback_history": "playbacks"}
+_STORED_AS = {
+    "manifests": "manifests",
+    "segments": "segments",
+    "content_catalog": "catalog",
+    "playback_history": "playbacks",
+}
 
 
 class SchemaMismatch(ValueError):
@@ -56,7 +63,8 @@ def scan_table(
 class Snapshot:
     """A folder that holds each of the service's tables as ``NAME.parquet``.
 
-    A warehouse's folder serves as well, for the logs, the catalog and the playbacks.
+    A warehouse's folder serves as well, for the logs, the catalog and the playbacks. Those are
+    read as stored tables, so a change that was cut short is finished first.
     """
 
     spark: SparkSession
@@ -68,6 +76,12 @@ class Snapshot:
         """A row per request to start playing."""
         return self._scan("manifests", schemas.MANIFESTS)
 
+    def manifests_of(self, day: date) -> DataFrame:
+        """The manifests that name ``day``. A warehouse's other days are not read."""
+        stored = self._stored("manifests")
+        log = stored.read() if stored else self.manifests
+        return filter_day(log, day).select(schemas.MANIFESTS.names)
+
     @property
     def segments(self) -> DataFrame:
         """A row per media chunk requested."""
@@ -100,8 +114,14 @@ class Snapshot:
 
     def path(self, name: str) -> str:
         """Where the table called ``name`` lies."""
-        stored = HadoopPath(self.spark, f"{self.folder}/{_STORED_AS.get(name, name)}/rows")
-        return stored.location if stored.exists() else f"{self.folder}/{name}.parquet"
+        stored = self._stored(name)
+        return f"{stored.location}/rows" if stored else f"{self.folder}/{name}.parquet"
+
+    def _stored(self, name: str) -> StoredTable | None:
+        if name not in _STORED_AS:
+            return None
+        table = getattr(Warehouse(self.spark, self.folder), _STORED_AS[name])
+        return table if table.exists() else None
 
     def _scan(self, name: str, schema: StructType) -> DataFrame:
         return scan_table(self.spark, self.path(name), schema, self.verify)

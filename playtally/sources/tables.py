@@ -10,10 +10,13 @@ one whole or not at all. One job at a time may use a table.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+import re
+from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import quote
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -27,6 +30,23 @@ Partition = tuple
 """The values of a table's partition columns, in order: dates, booleans, integers or None."""
 
 _SMALL_FILE_BYTES = 4 * 2**20
+# Spark's file names start with the task and end with a counter; between them is the write's id.
+_TASK_AND_COUNTER = re.compile(r"^part-\d+-|[-.]c\d+\..*$")
+
+
+class Batch(NamedTuple):
+    """The name of a streaming batch's change. Its number counts within one checkpoint only."""
+
+    stream: str
+    checkpoint: str
+    number: int
+
+    def __str__(self) -> str:
+        return f"{self.stream}-{self.number}"
+
+
+class ForeignCheckpoint(RuntimeError):
+    """A stream that has lost its progress tried to write to the table that it filled before."""
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -34,14 +54,27 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def _entry(change: str) -> str:
+    return f"change-{quote(change, safe='')}.json"
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``location``. Its ``schema`` includes the ``partition_by`` columns."""
+    """A table at ``location``. Its ``schema`` includes the ``partition_by`` columns.
+
+    Files are sorted by ``sort_by``, so that a filter on it skips most of their pages.
+    """
 
     spark: SparkSession
     location: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+
+    def exists(self) -> bool:
+        """Whether rows were ever written here."""
+        self._finish_pending()
+        return self._path("rows").exists()
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions without listing the others."""
@@ -59,41 +92,71 @@ class StoredTable:
         self._writer(self._clustered(rows)).parquet(self._path("rows").location)
         return self
 
-    def append(self, rows: DataFrame, change: str | None = None) -> bool:
-        """Add ``rows``, all or none. See :meth:`replace` for ``change`` and the result."""
-        return self._apply(rows, [], change)
+    def append(self, rows: DataFrame, change: Batch | str | None = None, tally: int = 0) -> bool:
+        """Add ``rows``, all or none. See :meth:`replace` for the rest."""
+        return self._apply(rows, [], change, tally)
 
     def replace(
         self,
         rows: DataFrame,
         partitions: Iterable[Partition] | None = None,
-        change: str | None = None,
+        change: Batch | str | None = None,
+        tally: int = 0,
     ) -> bool:
         """Put ``rows``, which may read this table, in place of ``partitions`` or of everything.
 
         A listed partition that gets no rows ends empty; rows of other partitions are added.
         A ``change`` of a given name is made only once: repeating it does nothing and returns
-        False.
+        False. ``tally`` is a count of the caller's that is recorded if and only if the change is.
         """
         self._finish_pending()
         if partitions is None:
-            return self._apply(rows, self._leaves(self._path("rows")), change)
-        return self._apply(rows, [self._folder(partition) for partition in partitions], change)
+            return self._apply(rows, self._leaves(self._path("rows")), change, tally)
+        return self._apply(rows, list(map(self._folder, partitions)), change, tally)
 
-    def compact(self, partitions: Iterable[Partition], max_files: int = 64) -> None:
-        """Rewrite those of ``partitions`` that appends have left in many small files."""
+    def changes(self, prefix: str) -> list[str]:
+        """The names of the changes made so far that start with ``prefix``."""
+        self._finish_pending()
+        entries = self._path("journal/done").names(f"change-{quote(prefix, safe='')}*")
+        return [unquote(entry.removeprefix("change-").removesuffix(".json")) for entry in entries]
+
+    def tally(self, prefix: str) -> int:
+        """The sum of the tallies of those changes."""
+        records = (self._path(f"journal/done/{_entry(name)}") for name in self.changes(prefix))
+        return sum(json.loads(record.read_text())["tally"] for record in records)
+
+    def compact(
+        self,
+        partitions: Iterable[Partition],
+        max_writes: int = 32,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Rewrite those of ``partitions`` that over ``max_writes`` appends left in small files.
+
+        With ``merge``, which folds superseded rows away, one that appends have doubled is
+        rewritten too. That way compaction costs a fixed multiple of what was appended.
+        """
         crowded = []
         for partition in partitions:
-            files, size = self._path(f"rows/{self._folder(partition)}").usage()
-            if files > max_files and size < files * _SMALL_FILE_BYTES:
+            files, writes = self._path(f"rows/{self._folder(partition)}").file_sizes(), Counter()
+            for name, size in files.items():
+                writes[_TASK_AND_COUNTER.sub("", name)] += size
+            if len(writes) > max_writes and (
+                writes.total() < len(files) * _SMALL_FILE_BYTES
+                or (merge and writes.total() > 2 * max(writes.values()))
+            ):
                 crowded.append(partition)
         if crowded:
-            self.replace(self.read(crowded), crowded)
+            self.replace(merge(self.read(crowded)) if merge else self.read(crowded), crowded)
 
-    def _apply(self, rows: DataFrame, outdated: list[str], change: str | None) -> bool:
+    def _apply(
+        self, rows: DataFrame, outdated: list[str], change: Batch | str | None, tally: int
+    ) -> bool:
         self._finish_pending()
+        if isinstance(change, Batch):
+            self._require_checkpoint(change)
         stage_name = uuid4().hex
-        entry = f"change-{quote(change or stage_name, safe='')}.json"
+        entry = _entry(str(change or stage_name))
         if self._path(f"journal/done/{entry}").exists():
             return False
         stage = TemporaryFolder(self.spark, f"{self.location}/journal/staged/{stage_name}")
@@ -102,42 +165,45 @@ class StoredTable:
         except Exception:
             stage.remove()
             raise
-        filled = set(self._leaves(stage))
-        present = {folder for folder in outdated if self._path(f"rows/{folder}").exists()}
-        record = {
-            "stage": stage_name,
-            "added": sorted(filled - present),
-            "replaced": sorted(filled & present),
-            "emptied": sorted(present - filled),
-        }
+        emptied = sorted(one for one in set(outdated) if self._path(f"rows/{one}").names())
+        record = {"stage": stage_name, "emptied": emptied, "tally": tally}
         self._path(f"journal/pending/{entry}").write_text(json.dumps(record))
         self._finish_pending()
         stage.remove()
         return True
 
+    def _require_checkpoint(self, batch: Batch) -> None:
+        """Under a new checkpoint, batches would be taken for done, or their rows doubled."""
+        owner = self._path(f"journal/streams/{batch.stream}")
+        if not owner.exists():
+            owner.write_text(batch.checkpoint)
+        if owner.read_text() != batch.checkpoint:
+            raise ForeignCheckpoint(
+                f"{self.location} was filled by the stream {batch.stream} under another "
+                "checkpoint; restore that checkpoint, or start with a new table"
+            )
+
     def _finish_pending(self) -> None:
         pending = self._path("journal/pending")
         for entry in pending.names():
-            self._publish(**json.loads((pending / entry).read_text()))
+            record = json.loads((pending / entry).read_text())
+            self._publish(record["stage"], record["emptied"])
             (pending / entry).move_to(self._path(f"journal/done/{entry}"))
 
-    def _publish(
-        self, stage: str, added: list[str], replaced: list[str], emptied: list[str]
-    ) -> None:
-        """Bring a recorded change into ``rows/``. Every step can be repeated."""
+    def _publish(self, stage: str, emptied: list[str]) -> None:
+        """Empty the outdated partitions, then move the staged files in. It can be repeated."""
         source, target = self._path(f"journal/staged/{stage}"), self._path("rows")
-        if replaced:
-            writer = self._writer(self._scan(source, replaced)).mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(target.location)
-        # A dynamic overwrite skips partitions that get no rows, so each is overwritten by itself.
-        concurrently(self.spark, *(partial(self._write_nothing, target / one) for one in emptied))
-        for folder in added:
+        if emptied and not (source / "_emptied").exists():
+            concurrently(self.spark, *(partial(self._write_nothing, target / p) for p in emptied))
+            (source / "_emptied").write_text("")
+        for folder in self._leaves(source):
             for name in (source / folder).names():
-                (source / folder / name).move_to(target / folder / name)
+                (source / f"{folder}/{name}").move_to(target / f"{folder}/{name}")
 
     def _write_nothing(self, partition: HadoopPath) -> None:
-        nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-        nothing.write.mode("overwrite").parquet(partition.location)
+        """Overwrite with no rows. Being partitioned, the write leaves not even an empty file."""
+        writer = self.spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part")
+        writer.option("partitionOverwriteMode", "static").parquet(partition.location, "overwrite")
 
     def _scan(self, base: HadoopPath, folders: Iterable[str]) -> DataFrame:
         paths = [path.location for path in (base / name for name in set(folders)) if path.exists()]
@@ -148,7 +214,9 @@ class StoredTable:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives files of even size: it splits big partitions and packs small ones."""
-        return rows.select(self.schema.names).hint("rebalance", *self.partition_by)
+        rows = rows.select(self.schema.names).hint("rebalance", *self.partition_by)
+        order = [*self.partition_by, *self.sort_by]
+        return rows.sortWithinPartitions(order) if self.sort_by else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(*self.partition_by)

@@ -89,6 +89,12 @@ class Warehouse:
         """The counts of each finished nightly run, one row per run date."""
         return self.table("run_audit", RUN_AUDIT)
 
+    @property
+    def loaded_content(self) -> StoredTable:
+        """The content ids that each nightly run loaded."""
+        loaded = schemas.declare("content_id", run_date=DateType())
+        return self.table("loaded_content", loaded, "run_date")
+
     @property
     def run_reports(self) -> StoredTable:
         """The JSON report of every reported run, failed ones included."""

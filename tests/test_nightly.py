@@ -3,20 +3,24 @@
 import json
 from datetime import date
 from functools import partial
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import PySparkException
 
 from playtally import schemas
 from playtally.functions.times import date_range
 from playtally.operators.playbacks import InvalidSegmentLength
 from playtally.plans import queries as jobs
+from playtally.plans.audit import RunAudit
 from playtally.plans.bootstrap import import_snapshot
 from playtally.plans.nightly import STRICT, NightlyRun, RunPolicy, SegmentsExpired, catch_up
 from playtally.sources.objects import ObjectFolder
 from playtally.sources.snapshot import Snapshot
+from playtally.sources.tables import StoredTable
 from tests.awkward import ROUTES, document
 from tests.brute_force import Service
-from tests.stops import Stop
+from tests.stops import Stop, stop_at
 from tests.support import assert_rows, rows, write_snapshot
 
 RUN_DATE, DAY = date(2024, 3, 2), date(2024, 3, 1)
@@ -40,6 +44,31 @@ def stop_after(table, times=1):
     return after_write
 
 
+def fail_in(table, method, error=Stop):
+    """Makes one table's method raise, and leaves the other tables working."""
+    original = getattr(StoredTable, method)
+
+    def failing(self, *args):
+        if self.location == table.location:
+            raise error
+        return original(self, *args)
+
+    return patch.object(StoredTable, method, failing)
+
+
+def assert_as_undisturbed(warehouse, folder):
+    service = Service(folder)
+    night = service.run(RUN_DATE)
+    assert_rows(warehouse.segments.read().select(schemas.SEGMENTS.names), service.segments)
+    assert_rows(warehouse.manifests.read().select(schemas.MANIFESTS.names), service.manifests)
+    assert_rows(warehouse.catalog.read(), service.catalog)
+    assert_rows(warehouse.loaded_content.read(), [(one, RUN_DATE) for one in night["loaded_ids"]])
+    assert_rows(warehouse.quarantine.read(), service.rejects(service.missing()))
+    assert_rows(warehouse.playbacks.read([(DAY,)]).drop("event_date"), night["written"])
+    audit = warehouse.run_audit.read()
+    assert_rows(audit, [[night[name] for name in audit.columns]])
+
+
 def tiny_snapshot(folder, length="6", segment_time="2024-03-01 10:00:01"):
     """A played and an unplayed manifest. The one document gives another id than was sought."""
     start = ("2024-03-01 10:00:00", "XA", "cable", "tv", "c=u1")
@@ -110,16 +139,25 @@ def test_stops_after_every_write_end_as_one_undisturbed_run(warehouse, awkward):
         with pytest.raises(Stop):
             new_run(RUN_DATE).run(stop_after(table))
     new_run(RUN_DATE).run()
+    assert_as_undisturbed(warehouse, awkward)
 
-    service = Service(awkward)
-    night = service.run(RUN_DATE)
-    assert_rows(warehouse.segments.read().select(schemas.SEGMENTS.names), service.segments)
-    assert_rows(warehouse.manifests.read().select(schemas.MANIFESTS.names), service.manifests)
-    assert_rows(warehouse.catalog.read(), service.catalog)
-    assert_rows(warehouse.quarantine.read(), service.rejects(service.missing()))
-    assert_rows(warehouse.playbacks.read([(DAY,)]).drop("event_date"), night["written"])
-    audit = warehouse.run_audit.read()
-    assert_rows(audit, [[night[name] for name in audit.columns]])
+
+def test_stops_inside_every_write_end_as_one_undisturbed_run(warehouse, awkward):
+    new_run = open_run(warehouse, awkward)
+    for name in ("segments", "catalog", "playbacks", "manifests"):
+        with pytest.raises(Stop), fail_in(getattr(warehouse, name), "_publish"):
+            new_run(RUN_DATE).run()
+    with pytest.raises(Stop), stop_at(RunAudit, "note"):
+        new_run(RUN_DATE).run()
+    new_run(RUN_DATE).run()
+    assert_as_undisturbed(warehouse, awkward)
+
+
+def test_a_failed_catalog_write_fails_even_a_strict_run(warehouse, tmp_path):
+    new_run = open_run(warehouse, tiny_snapshot(tmp_path / "snapshot"))
+    full_disk = fail_in(warehouse.catalog, "_publish", PySparkException("no space left"))
+    with pytest.raises(PySparkException, match="no space"), full_disk:
+        new_run(RUN_DATE, STRICT).run(stop_after("catalog"))
 
 
 def test_the_recovery_drill_returns_the_playbacks_of_one_run(spark, awkward):

@@ -5,12 +5,16 @@ from datetime import date
 import pytest
 
 from playtally import schemas
+from playtally.operators import queries
 from playtally.operators.cleanup import Retention, purge_orphans, purge_segments
 from playtally.operators.days import filter_day
 from playtally.operators.playbacks import InvalidSegmentLength, daily_playbacks
 from playtally.plans.deletes import delete_orphans, expire_segments
 from playtally.plans.playback_load import WriteMode, backfill, day_totals, write_playbacks
+from playtally.sources.snapshot import Snapshot
+from playtally.sources.tables import StoredTable
 from playtally.sources.warehouse import by_log_partition
+from tests.stops import Stop, stop_at
 from tests.support import assert_rows, files_of, frame, plan_of, rows
 
 RUN_DATE, DAY = date(2024, 3, 2), date(2024, 3, 1)
@@ -147,3 +151,21 @@ def test_backfill_refuses_an_expired_day_unless_forced(warehouse, manifests, seg
         backfill(stored, segments, catalog, table, expired, DAY, force=True),
         [(expired, "written", 2, 0, 2, 0), rebuilt],
     )
+
+
+def test_queries_on_a_warehouse_prune_days_and_see_a_stopped_change_whole(
+    spark, warehouse, manifests, segments, catalog
+):
+    warehouse.manifests.create(by_log_partition(manifests))
+    warehouse.catalog.create(catalog)
+    log = warehouse.segments.create(by_log_partition(segments))
+    with pytest.raises(Stop), stop_at(StoredTable, "_publish"):
+        expire_segments(log, RUN_DATE)
+    left = purge_segments(segments, RUN_DATE)
+    assert_rows(Snapshot(spark, warehouse.root).segments, left)
+
+    playbacks = queries.daily_playbacks(spark, warehouse.root)
+    assert "PartitionFilters: [((event_date" in plan_of(playbacks)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(playbacks)
+    assert_rows(playbacks, daily_playbacks(manifests, left, catalog, DAY))
+    assert queries.filter_day(spark, warehouse.root).columns == manifests.columns

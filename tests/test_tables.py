@@ -61,11 +61,19 @@ def test_a_named_change_is_made_once(spark, table):
 def test_compaction_packs_only_crowded_partitions(spark, table):
     table.append(frame(spark, [("a", MONDAY)], table.schema))
     untouched = files_of(table, (TUESDAY,))
-    table.compact([(MONDAY,), (TUESDAY,), (FRIDAY,)], max_files=1)
+    table.compact([(MONDAY,), (TUESDAY,), (FRIDAY,)], max_writes=1)
     assert len(files_of(table, (MONDAY,))) == 1 and files_of(table, (TUESDAY,)) == untouched
     assert_rows(table.read(), [*ROWS, ("a", MONDAY)])
 
 
+def test_a_replaced_partition_gets_the_staged_files_themselves(table):
+    with pytest.raises(Stop), stop_at(StoredTable, "_publish"):
+        table.replace(table.read().where("letter = 'b'"), [(MONDAY,)], "trim", tally=1)
+    staged = [file.name for file in Path(table.location, "journal").rglob("part-*")]
+    assert [Path(file).name for file in files_of(table, (MONDAY,))] == staged
+    assert (table.changes("tr"), table.tally("tr"), table.tally("other")) == (["trim"], 1, 0)
+
+
 def test_rows_that_fail_to_compute_change_nothing(table):
     with pytest.raises(PySparkException):
         table.replace(table.read().withColumn("letter", F.raise_error("no").cast("string")))
@@ -83,7 +91,7 @@ def test_a_stop_before_any_move_leaves_the_old_or_the_new_rows(spark, table):
             break
         except Stop:
             assert_rows(copy.read(), [*changed, ("d", None)] if moves else ROWS)
-    assert moves == 4
+    assert moves == 6
 
 
 def test_a_partition_lost_halfway_through_its_overwrite_is_restored(table):
@@ -113,5 +121,6 @@ def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "file:/only/on/this/machine"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+        scratch_root(SimpleNamespace(sparkContext=context, conf=settings))
