@@ -1,7 +1,6 @@
 """Jobs that keep stored tables current as requests arrive.
 
-Requests can come days late and still count, so no watermark drops them. Running counts lie in
-Spark's state store. All else that a job remembers lies in tables partitioned by day, of which a
-batch touches only its own days. Every ``start_*`` function resumes where it stopped, without
-losing or doubling a row.
+Requests can come days late and still count, so no watermark drops them. What a job has to look up
+by key lies in Spark's state store, and a batch appends only the rows that it changes. Every
+``start_*`` function resumes where it stopped, without losing or doubling a row.
 """

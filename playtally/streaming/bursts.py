@@ -7,13 +7,12 @@ from pyspark.sql.types import LongType, TimestampNTZType
 
 from playtally.functions.times import to_day, to_second, to_timestamp
 from playtally.operators.minutes import first_request, last_request, segment_minutes
-from playtally.scaling.joins import lookup
 from playtally.scaling.ordered import EARLIER_ROWS
 from playtally.schemas import declare
 from playtally.sources.feeds import follow
-from playtally.sources.scratch import materialize
-from playtally.sources.tables import StoredTable
+from playtally.sources.tables import Batch
 from playtally.sources.warehouse import Warehouse
+from playtally.streaming.live import LiveTable
 
 MAX_GAP_SECONDS = 120
 
@@ -22,47 +21,33 @@ _BURSTS = declare(
 )
 
 
-def segment_bursts(warehouse: Warehouse) -> StoredTable:
+def segment_bursts(warehouse: Warehouse) -> LiveTable:
     """The bursts so far, open ones included, each under the day on which it ends."""
-    return warehouse.daily_table("segment_bursts", _BURSTS)
+    return LiveTable(warehouse.daily_table("segment_bursts", _BURSTS), _unite)
 
 
 def start_segment_bursts(
     warehouse: Warehouse, segments: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`segment_bursts` current. A late request can extend a burst or unite two."""
+    """Keep :func:`segment_bursts` current. A late request can extend a burst or unite two.
+
+    Uniting gives the same bursts in any order, so a batch appends its own and reads nothing.
+    """
     bursts = segment_bursts(warehouse)
 
-    def apply(batch: DataFrame, change: str) -> None:
-        pieces = materialize(
-            segment_minutes(batch).select(
-                "manifest_id",
-                first_request().alias("first"),
-                last_request().alias("last"),
-                "requests",
-            )
-        )
-        reach = pieces.groupBy("manifest_id").agg(
-            (F.min("first") - MAX_GAP_SECONDS).alias("since"),
-            (F.max("last") + MAX_GAP_SECONDS).alias("until"),
+    def apply(batch: DataFrame, change: Batch) -> None:
+        minutes = segment_minutes(batch).withColumns(
+            {"first_time": to_timestamp(first_request()), "last_time": to_timestamp(last_request())}
         )
-        first, last = to_second(F.col("first_time")), to_second(F.col("last_time"))
-        in_reach = F.col("since").isNotNull() & (last >= F.col("since")) & (first <= F.col("until"))
-
-        first_day = pieces.agg(to_day(F.min("first") - MAX_GAP_SECONDS)).scalar()
-        recent = bursts.read().where(F.col("event_date") >= first_day)
-        days = bursts.count_by_partition(lookup(recent, reach, "manifest_id").where(in_reach))
-        stored = lookup(bursts.read(days), reach, "manifest_id")
-        reopened = stored.where(in_reach).select("manifest_id", first, last, "requests")
-        kept = stored.where(~in_reach).select(bursts.schema.names)
-        bursts.replace(kept.unionByName(_unite(pieces.union(reopened))), days, change)
+        bursts.append(_unite(minutes), change)
 
     with_id = segments.where(F.isnotnull("manifest_id"))
     return follow(with_id, warehouse, "segment_bursts", apply, every)
 
 
 def _unite(pieces: DataFrame) -> DataFrame:
-    """Bursts from each id's minutes and earlier bursts, which may overlap."""
+    """Bursts from each id's minutes or partial bursts, which may overlap."""
+    pieces = pieces.withColumns({end: to_second(F.col(f"{end}_time")) for end in ("first", "last")})
     timeline = Window.partitionBy("manifest_id").orderBy("first", "last")
     gap = F.col("first") - F.max("last").over(timeline.rowsBetween(*EARLIER_ROWS))
     return (

@@ -8,6 +8,7 @@ from playtally.plans.catalog_load import load_content
 from playtally.scaling.joins import unseen
 from playtally.sources.feeds import follow
 from playtally.sources.objects import ObjectStore
+from playtally.sources.tables import Batch
 from playtally.sources.warehouse import Warehouse
 
 
@@ -24,7 +25,7 @@ def start_catalog_refresh(
     again after a stop finds just what it had left to do.
     """
 
-    def apply(batch: DataFrame, _: str) -> None:
+    def apply(batch: DataFrame, _: Batch) -> None:
         missing = missing_content(batch, warehouse.catalog.read())
         new = unseen(missing, warehouse.quarantine.read(), ["content_id"])
         load_content(warehouse, new, routes, store)

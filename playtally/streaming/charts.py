@@ -1,5 +1,7 @@
 """A live chart of the most requested contents of each hour."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from playtally.scaling.ordered import top
 from playtally.schemas import declare
 from playtally.sources.feeds import follow
 from playtally.sources.scratch import materialize
-from playtally.sources.tables import StoredTable
+from playtally.sources.tables import Batch, StoredTable
 from playtally.sources.warehouse import Warehouse
 
 CHART_PLACES = 5
@@ -32,14 +34,16 @@ def hourly_chart(warehouse: Warehouse) -> StoredTable:
 
 
 def start_hourly_chart(
-    warehouse: Warehouse, manifests: DataFrame, catalog: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    manifests: DataFrame,
+    read_catalog: Callable[[], DataFrame],
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep :func:`hourly_chart` current. Spark's state store holds a count per hour and content.
 
     Counts only rise, so the new chart is the best of the old chart and the counts that changed.
     """
     chart = hourly_chart(warehouse)
-    titles = catalog.groupBy("content_id").agg(F.max("title").alias("title"))
     hour_start = to_timestamp(floor_to(F.col("second"), HOUR)).alias("hour_start")
     counts = (
         timed(manifests)
@@ -49,7 +53,7 @@ def start_hourly_chart(
         .agg(F.count("*").alias("requests"))
     )
 
-    def apply(changed: DataFrame, change: str) -> None:
+    def apply(changed: DataFrame, change: Batch) -> None:
         # The state advances only when the batch is read, even if the chart already has it.
         contenders = (
             materialize(changed, warehouse.spark)
@@ -58,6 +62,7 @@ def start_hourly_chart(
             .agg(F.max("requests").alias("requests"))
         )
         best = top(contenders, ["hour_start"], [F.desc("requests"), "content_id"], CHART_PLACES)
+        titles = read_catalog().groupBy("content_id").agg(F.max("title").alias("title"))
         chart.replace(lookup(best, titles, "content_id"), change=change)
 
     return follow(counts, warehouse, "hourly_chart", apply, every)

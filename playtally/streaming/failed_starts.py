@@ -1,20 +1,19 @@
 """Alerts for manifest requests that no segment follows within a minute."""
 
-from datetime import MINYEAR, date, timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from playtally.functions.times import MINUTE, floor_to, timed, to_day, to_second, to_timestamp
-from playtally.operators.minutes import first_request, last_request, segment_minutes
+from playtally.scaling.copies import repeat_rows
 from playtally.scaling.joins import lookup
 from playtally.schemas import declare
 from playtally.sources.feeds import follow
 from playtally.sources.scratch import materialize
-from playtally.sources.tables import StoredTable
+from playtally.sources.tables import Batch
 from playtally.sources.warehouse import Warehouse
+from playtally.streaming.live import LiveTable
 
 _ALERTS = declare(
     "manifest_id",
@@ -22,13 +21,21 @@ _ALERTS = declare(
     country=StringType(),
     mso=StringType(),
     device=StringType(),
+    copies=LongType(),
 )
-_MINUTES = declare("manifest_id", minute=LongType(), bits=LongType())
+_MINUTE_KEY = ["manifest_id", "minute"]
+
 
+def failed_starts(warehouse: Warehouse) -> LiveTable:
+    """One alert per manifest row that hasn't started, under its day.
 
-def failed_starts(warehouse: Warehouse) -> StoredTable:
-    """One alert per manifest row that hasn't started, under its day."""
-    return warehouse.daily_table("failed_starts", _ALERTS)
+    Alerts are stored with their number of ``copies``, which is negative for a withdrawal.
+    """
+    return LiveTable(
+        warehouse.daily_table("failed_starts", _ALERTS),
+        _standing,
+        lambda alerts: repeat_rows(alerts, F.col("copies")).drop("copies"),
+    )
 
 
 def start_failed_starts(
@@ -37,44 +44,60 @@ def start_failed_starts(
     """Keep :func:`failed_starts` current.
 
     A manifest is listed as soon as it arrives without a segment in its minute, and withdrawn if
-    one turns up later. For manifests that come late, the segments are kept by the minute.
+    one turns up later. Spark's state store holds the seconds with segments, per id and minute.
     """
-    alerts = failed_starts(warehouse)
-    seen = warehouse.daily_table("failed_starts_segments", _MINUTES)
-
-    def apply(batch: DataFrame, change: str) -> None:
-        second, minute = F.col("second"), F.col("minute")
-        arrived = materialize(
-            timed(batch.where(F.col("is_manifest")))
-            .withColumns({"requested_at": to_timestamp(second), "event_date": to_day(second)})
-            .select(alerts.schema.names)
-        )
-        minutes = materialize(segment_minutes(batch.where(~F.col("is_manifest"))))
-        seen.append(minutes.withColumn("event_date", to_day(minute)), change)
+    alerts, second = failed_starts(warehouse), F.col("second")
+    manifests, segments = (timed(log.dropna(subset="manifest_id")) for log in (manifests, segments))
+    minutes = _evidence(manifests, segments)
+    starts = manifests.withColumns(
+        {"requested_at": to_timestamp(second), "copies": F.lit(1), "event_date": to_day(second)}
+    ).select(alerts.changes.schema.names)
 
-        # A segment just after midnight can settle a start of the day before.
-        settled = F.explode(F.array(to_day(minute - MINUTE), to_day(minute))).alias("event_date")
-        touched = arrived.select("event_date").union(minutes.select(settled))
-        days = alerts.count_by_partition(touched.where(F.year("event_date") >= MINYEAR))
-        evidence = seen.read([*days, *((day + timedelta(1),) for (day,) in days if day < date.max)])
-        alerts.replace(_not_started(alerts.read(days).unionByName(arrived), evidence), days, change)
-        seen.compact(days)
+    def apply(batch: DataFrame, change: Batch) -> None:
+        news = materialize(batch, warehouse.spark)
+        evidence = news.where(F.isnotnull("minute")).select(minutes.columns)
+        arrived = news.where(F.isnull("minute")).select(starts.columns)
+        days = evidence.select(to_day(F.col("minute"))).distinct().collect()
+        settled = _by_outcome(alerts.changes.read(days), evidence, started=True)
+        withdrawn = settled.withColumn("copies", -F.col("copies"))
+        raised = _by_outcome(arrived, evidence, started=False)
+        alerts.append(_standing(raised.unionByName(withdrawn)), change)
 
     # As one stream, the two logs advance together under one checkpoint.
-    requests = (
-        manifests.withColumn("is_manifest", F.lit(True))
-        .unionByName(segments.withColumn("is_manifest", F.lit(False)), allowMissingColumns=True)
-        .where(F.isnotnull("manifest_id"))
+    stream = starts.unionByName(minutes, allowMissingColumns=True)
+    return follow(stream, warehouse, "failed_starts", apply, every)
+
+
+def _bit(second: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(second, MINUTE).cast("int"))
+
+
+def _evidence(manifests: DataFrame, segments: DataFrame) -> DataFrame:
+    """For each id's minutes with a start, a bit per second with segments in it and in the next."""
+    minute, bit, none = floor_to(F.col("second"), MINUTE), _bit(F.col("second")), F.expr("0L")
+    marks = F.stack(F.lit(2), minute, bit, none, minute - MINUTE, none, bit)
+    return (
+        segments.select("manifest_id", marks.alias("minute", "own", "next"))
+        .union(manifests.select("manifest_id", minute, none, none))
+        .groupBy(_MINUTE_KEY)
+        .agg(
+            F.bit_or("own").alias("own"),
+            F.bit_or("next").alias("next"),
+            F.bool_or(F.col("own") + F.col("next") == 0).alias("has_start"),
+        )
+        .where("has_start")
     )
-    return follow(requests, warehouse, "failed_starts", apply, every)
-
-
-def _not_started(starts: DataFrame, evidence: DataFrame) -> DataFrame:
-    """The starts without a segment later in their own minute, or soon enough in the next."""
-    second, key = to_second(F.col("requested_at")), ["manifest_id", "minute"]
-    minutes = evidence.groupBy(key).agg(F.bit_or("bits").alias("bits"))
-    checks = {0: last_request() >= second, MINUTE: first_request() <= second + MINUTE}
-    for offset, started in checks.items():
-        probes = starts.withColumn("minute", floor_to(second, MINUTE) + offset)
-        starts = lookup(probes, minutes, key).where(F.isnull("bits") | ~started).drop("bits")
-    return starts
+
+
+def _by_outcome(starts: DataFrame, evidence: DataFrame, started: bool) -> DataFrame:
+    """The starts that have, or lack, a segment later in their minute or soon enough in the next."""
+    second = to_second(F.col("requested_at"))
+    follows = (F.col("own") >= _bit(second)) | (F.col("next") % (2 * _bit(second)) > 0)
+    probes = starts.withColumn("minute", floor_to(second, MINUTE))
+    judged = lookup(probes, evidence, _MINUTE_KEY, "inner")
+    return judged.where(follows == started).select(starts.columns)
+
+
+def _standing(changes: DataFrame) -> DataFrame:
+    net = changes.groupBy(changes.drop("copies").columns).agg(F.sum("copies").alias("copies"))
+    return net.where(F.col("copies") != 0)

@@ -1,72 +1,91 @@
 """Playbacks whose watch time grows as their segments are requested."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, IntegerType, LongType, StructType
+from pyspark.sql.types import LongType, StructType
 
 from playtally import schemas
-from playtally.functions.times import DAY, event_second
-from playtally.operators.playbacks import to_playbacks
+from playtally.functions.times import HOUR, event_second
+from playtally.operators.playbacks import PLAYBACK_KEY, count_segments, project_playbacks
 from playtally.scaling.joins import lookup
 from playtally.sources.feeds import follow
 from playtally.sources.scratch import materialize
-from playtally.sources.tables import StoredTable
+from playtally.sources.tables import Batch
 from playtally.sources.warehouse import Warehouse, by_day
+from playtally.streaming.live import LiveTable
 
-_PARTITION = {"event_date": DateType(), "day_part": IntegerType()}
-
+# What tells playbacks apart but is no column of theirs.
+_RAW_KEY = ("client_raw", "content_raw", "segment_seconds")
+_SEEN = schemas.extend(schemas.MANIFESTS, hour=LongType())
+_VERSIONS = StructType(
+    [*schemas.PLAYBACKS, *schemas.declare(*_RAW_KEY, "manifest_id", batch=LongType())]
+)
 
-def _table(warehouse: Warehouse, name: str, schema: StructType) -> StoredTable:
-    return warehouse.table(name, schemas.extend(schema, **_PARTITION), *_PARTITION)
 
+def live_playbacks(warehouse: Warehouse) -> LiveTable:
+    """The playbacks so far. A manifest appears once its id has a segment.
 
-def live_playbacks(warehouse: Warehouse) -> StoredTable:
-    """The playbacks so far. A manifest appears once its id has a segment."""
-    return _table(warehouse, "live_playbacks", schemas.PLAYBACKS)
+    They are stored per manifest id, with the number of the batch that last changed them.
+    """
+    return LiveTable(warehouse.daily_table("live_playbacks", _VERSIONS), _latest, _across_ids)
 
 
 def start_playbacks(
     warehouse: Warehouse,
     manifests: DataFrame,
     segments: DataFrame,
-    catalog: DataFrame,
+    read_catalog: Callable[[], DataFrame],
     every: str | None = None,
-    day_parts: int = 1,
 ) -> StreamingQuery:
-    """Keep :func:`live_playbacks` current.
+    """Keep :func:`live_playbacks` current, with the catalog as each batch finds it.
 
     Either request may come first, at any distance. So Spark's state store holds each id's
-    segment count and the partitions of its manifests, and a batch rewrites only those of its
-    ids. For heavy traffic, cut the days into more ``day_parts``, and keep to that number.
+    segment count and the hours of its manifests. A batch reads back just those hours' manifests,
+    and appends the playbacks of its own ids only.
     """
-    counted = schemas.extend(schemas.MANIFESTS, segment_count=LongType())
-    seen, playbacks = _table(warehouse, "live_manifests", counted), live_playbacks(warehouse)
+    seen = replace(warehouse.daily_table("live_manifests", _SEEN), sort_by=("hour",))
+    playbacks = live_playbacks(warehouse)
 
-    day_part = F.zeroifnull(F.pmod(event_second(), F.lit(DAY))) * day_parts / DAY
-    manifests = by_day(manifests).withColumn("day_part", day_part.cast("int"))
+    manifests = by_day(manifests).withColumn("hour", F.zeroifnull(F.floor(event_second() / HOUR)))
     totals = (
-        manifests.select("manifest_id", F.struct(*_PARTITION).alias("partition"))
+        manifests.select("manifest_id", F.struct("event_date", "hour").alias("place"))
         .unionByName(segments.select("manifest_id"), allowMissingColumns=True)
         .groupBy("manifest_id")
         .agg(
-            F.count_if(F.isnull("partition")).alias("total"),
-            F.collect_set("partition").alias("partitions"),
+            F.count_if(F.isnull("place")).alias("segment_count"),
+            F.collect_set("place").alias("places"),
         )
     )
 
-    def apply(batch: DataFrame, change: str) -> None:
+    def apply(batch: DataFrame, change: Batch) -> None:
         news = materialize(batch, warehouse.spark)
-        changed = news.where(F.isnotnull("total")).select(totals.columns)
-        arrived = news.where(F.isnull("total")).select(manifests.columns)
-        touched = seen.count_by_partition(changed.select(F.inline("partitions")))
+        seen.append(news.where(F.isnull("segment_count")), change)
+        played = news.where(F.col("segment_count") > 0).select(totals.columns)
+        places = played.select(F.inline("places")).distinct().collect()
+        days, hours = {(day,) for day, _ in places}, {hour for _, hour in places}
 
-        known = seen.read(touched).unionByName(arrived, allowMissingColumns=True)
-        known = lookup(known, changed.drop("partitions"), "manifest_id")
-        count = F.coalesce("total", "segment_count")
-        seen.replace(known.withColumn("segment_count", count), touched, change)
-        played = seen.read(touched).where(F.col("segment_count") > 0)
-        playbacks.replace(to_playbacks(played, catalog, *_PARTITION), touched, change)
+        known = seen.read(days).where(F.col("hour").isin(hours))
+        counted = lookup(known, played.drop("places"), "manifest_id", "inner")
+        per = ("manifest_id", "event_date")
+        changed = project_playbacks(count_segments(counted, read_catalog(), *per), *_RAW_KEY, *per)
+        playbacks.append(changed.withColumn("batch", F.lit(change.number).cast("long")), change)
+        seen.compact(days)
 
     stream = manifests.unionByName(totals, allowMissingColumns=True)
     return follow(stream.where(F.isnotnull("manifest_id")), warehouse, "playbacks", apply, every)
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    newest = F.max("batch").over(Window.partitionBy("event_date", "manifest_id", *PLAYBACK_KEY))
+    return versions.withColumn("newest", newest).where("batch = newest").drop("newest")
+
+
+def _across_ids(latest: DataFrame) -> DataFrame:
+    """Manifests that differ only in their id are one playback."""
+    key = latest.drop("manifest_id", "batch", "watched_seconds").columns
+    merged = latest.groupBy(key).agg(F.sum("watched_seconds").alias("watched_seconds"))
+    return merged.select(*schemas.PLAYBACKS.names, "event_date")

@@ -26,7 +26,8 @@ def _replay(spark: SparkSession, folder: str, *copied: str) -> tuple[Snapshot, L
 def stream_playbacks(spark: SparkSession, folder: str) -> DataFrame:
     """The playbacks of every date, kept up to date as manifests and segments arrive."""
     snapshot, feeds, warehouse = _replay(spark, folder)
-    start_playbacks(warehouse, feeds.manifests, feeds.segments, snapshot.catalog).awaitTermination()
+    query = start_playbacks(warehouse, feeds.manifests, feeds.segments, lambda: snapshot.catalog)
+    query.awaitTermination()
     return live_playbacks(warehouse).read().select(schemas.PLAYBACKS.names)
 
 
@@ -70,5 +71,5 @@ def stream_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_top_content(spark: SparkSession, folder: str) -> DataFrame:
     """The five most requested contents of each hour."""
     snapshot, feeds, warehouse = _replay(spark, folder)
-    start_hourly_chart(warehouse, feeds.manifests, snapshot.catalog).awaitTermination()
+    start_hourly_chart(warehouse, feeds.manifests, lambda: snapshot.catalog).awaitTermination()
     return hourly_chart(warehouse).read()

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally import schemas
-from playtally.scaling.joins import unseen
 from playtally.sources.feeds import follow
-from playtally.sources.tables import StoredTable
+from playtally.sources.scratch import materialize
+from playtally.sources.tables import Batch, StoredTable
 from playtally.sources.warehouse import Warehouse, by_day
 
 
@@ -20,14 +20,13 @@ def start_segment_dedup(
 ) -> StreamingQuery:
     """Append to :func:`distinct_segments` the requests that it lacks.
 
-    Copies have the same day however late they come. So the stored days of a batch are all the
-    memory it needs, and no second copy of the log has to be kept as state.
+    Spark's state store knows every request so far by its key, so a batch never reads the log.
     """
     log = distinct_segments(warehouse)
 
-    def apply(batch: DataFrame, change: str) -> None:
-        days = log.count_by_partition(by_day(batch))
-        log.append(by_day(unseen(batch.distinct(), log.read(days), batch.columns)), change)
-        log.compact(days)
+    def apply(batch: DataFrame, change: Batch) -> None:
+        new = materialize(by_day(batch), warehouse.spark)
+        log.append(new, change)
+        log.compact(log.count_by_partition(new))
 
-    return follow(segments, warehouse, "distinct_segments", apply, every)
+    return follow(segments.dropDuplicates(), warehouse, "distinct_segments", apply, every)

@@ -5,18 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, TimestampNTZType
 
-from playtally.functions.times import MINUTE, floor_to, timed, to_day, to_timestamp
-from playtally.scaling.joins import unseen
+from playtally.functions.times import MINUTE, floor_to, timed, to_timestamp
 from playtally.schemas import declare
 from playtally.sources.feeds import follow
 from playtally.sources.scratch import materialize
-from playtally.sources.tables import StoredTable
+from playtally.sources.tables import Batch, StoredTable
 from playtally.sources.warehouse import Warehouse
 
 WINDOW_SECONDS = 5 * MINUTE
 
 _LOAD = declare(window_start=TimestampNTZType(), requests=LongType(), active_manifests=LongType())
-_ACTIVE = declare("manifest_id", window=LongType())
 
 
 def segment_load(warehouse: Warehouse) -> StoredTable:
@@ -27,31 +25,18 @@ def segment_load(warehouse: Warehouse) -> StoredTable:
 def start_segment_load(
     warehouse: Warehouse, segments: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`segment_load` current. The ids seen in each window are kept, to count exactly."""
+    """Keep :func:`segment_load` current. Spark's state store holds the ids seen in each window."""
     load = segment_load(warehouse)
-    active = warehouse.daily_table("segment_load_manifests", _ACTIVE)
-
-    def apply(batch: DataFrame, change: str) -> None:
-        window = F.col("window")
-        arrivals = materialize(
-            timed(batch)
-            .groupBy("manifest_id", floor_to(F.col("second"), WINDOW_SECONDS).alias("window"))
-            .agg(F.count("*").alias("requests"))
-            .withColumns({"event_date": to_day(window), "window_start": to_timestamp(window)})
-        )
-        days = active.count_by_partition(arrivals)
-        with_id = arrivals.where(F.isnotnull("manifest_id"))
-        newcomers = unseen(with_id, active.read(days), _ACTIVE.names)
-        totals = (
-            load.read()
-            .union(arrivals.select("window_start", "requests", F.lit(0)))
-            .union(newcomers.select("window_start", F.lit(0), F.lit(1)))
-            .groupBy("window_start")
-            .agg(*(F.sum(name).alias(name) for name in ("requests", "active_manifests")))
-        )
-        # Ids are marked as seen only after they are counted, so a stop in between loses none.
-        load.replace(totals, change=change)
-        active.append(newcomers, change)
-        active.compact(days)
-
-    return follow(segments, warehouse, "segment_load", apply, every)
+    window_start = to_timestamp(floor_to(F.col("second"), WINDOW_SECONDS)).alias("window_start")
+    requests = timed(segments).select(window_start, "manifest_id")
+    newcomers = requests.dropna().dropDuplicates().select("window_start", F.lit(0), F.lit(1))
+    arrivals = requests.select("window_start", F.lit(1), F.lit(0)).union(newcomers)
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start").agg(*(F.sum(c).alias(c) for c in _LOAD.names[1:]))
+
+    def apply(batch: DataFrame, change: Batch) -> None:
+        added = materialize(totals(batch), warehouse.spark)
+        load.replace(totals(added.unionByName(load.read())), change=change)
+
+    return follow(arrivals.toDF(*_LOAD.names), warehouse, "segment_load", apply, every)

@@ -15,6 +15,7 @@ from playtally.sources.feeds import LogFeeds
 from playtally.sources.folders import TemporaryFolder
 from playtally.sources.snapshot import Snapshot
 from playtally.sources.tables import StoredTable
+from playtally.sources.warehouse import Warehouse
 from playtally.streaming import queries
 from playtally.streaming.bursts import segment_bursts, start_segment_bursts
 from playtally.streaming.catalog import start_catalog_refresh
@@ -25,7 +26,7 @@ from playtally.streaming.segment_dedup import distinct_segments, start_segment_d
 from playtally.streaming.segment_load import segment_load, start_segment_load
 from tests.brute_force import Service
 from tests.stops import stop_at
-from tests.support import arrow_table, assert_matches_sql, assert_rows, rows
+from tests.support import arrow_table, assert_matches_sql, assert_rows, files_of, frame, rows
 
 DELIVERIES = 3
 
@@ -59,11 +60,25 @@ def replay(warehouse, awkward, tmp_path):
     return run
 
 
+def send(source, schema, *records):
+    number = len(list(Path(source).iterdir()))
+    pq.write_table(arrow_table(records, schema), Path(source, f"{number}.parquet"))
+
+
+def assert_compaction_changes_nothing(live):
+    before, changes = rows(live.read()), live.changes
+    stored = changes.count_by_partition(changes.read())
+    changes.compact(stored, max_writes=1, merge=live.merge)
+    assert changes.read().count() < sum(stored.values())
+    assert_rows(live.read(), before)
+
+
 def test_playbacks(spark, warehouse, feeds, replay, awkward):
     catalog = Snapshot(spark, awkward).catalog
-    replay(start_playbacks, feeds.manifests, feeds.segments, catalog, day_parts=2)
+    replay(start_playbacks, feeds.manifests, feeds.segments, lambda: catalog)
     result = live_playbacks(warehouse).read().select(schemas.PLAYBACKS.names)
     assert_matches_sql(result, sql_definition(queries.stream_playbacks), awkward)
+    assert_compaction_changes_nothing(live_playbacks(warehouse))
 
 
 def test_segment_load(warehouse, feeds, replay, awkward):
@@ -82,16 +97,18 @@ def test_bursts(warehouse, feeds, replay, awkward):
     replay(start_segment_bursts, feeds.segments)
     result = segment_bursts(warehouse).read().drop("event_date")
     assert_matches_sql(result, sql_definition(queries.stream_segment_bursts), awkward)
+    assert_compaction_changes_nothing(segment_bursts(warehouse))
 
 
 def test_failed_starts(warehouse, feeds, replay, awkward):
     replay(start_failed_starts, feeds.manifests, feeds.segments)
     result = failed_starts(warehouse).read().drop("event_date")
     assert_matches_sql(result, sql_definition(queries.stream_failed_starts), awkward)
+    assert_compaction_changes_nothing(failed_starts(warehouse))
 
 
 def test_hourly_chart(spark, warehouse, feeds, replay, awkward):
-    replay(start_hourly_chart, feeds.manifests, Snapshot(spark, awkward).catalog)
+    replay(start_hourly_chart, feeds.manifests, lambda: Snapshot(spark, awkward).catalog)
     result = hourly_chart(warehouse).read()
     assert_matches_sql(result, sql_definition(queries.stream_hourly_top_content), awkward)
 
@@ -132,3 +149,33 @@ def test_a_late_request_unites_two_bursts_across_midnight(warehouse, feeds):
         stored = segment_bursts(warehouse).read()
         bursts.append(rows(stored.select(F.day("event_date"), "requests")))
     assert [sorted(state) for state in bursts] == [[(1, 1), (2, 1)], [(2, 3)]]
+
+
+def test_a_batch_writes_only_its_own_ids_and_sees_newly_loaded_content(spark, warehouse, feeds):
+    def run():
+        query = start_playbacks(warehouse, feeds.manifests, feeds.segments, warehouse.catalog.read)
+        query.awaitTermination()
+        return set(files_of(live_playbacks(warehouse).changes))
+
+    ids, days = ["hot", *(f"m{n}" for n in range(20))], ["2024-03-01", "2024-03-02"]
+    starts = [(m, f"{day} 10:00:00", *"xyz", f"c={m}", "i=A", "6") for m in ids for day in days]
+    send(feeds.manifests_source, schemas.MANIFESTS, *starts)
+    send(feeds.segments_source, schemas.SEGMENTS, *((m, None) for m in ids))
+    warehouse.catalog.create(frame(spark, [{"content_id": "B"}], schemas.CATALOG))
+    before = run()
+    warehouse.catalog.replace(frame(spark, [{"content_id": "A", "title": "New"}], schemas.CATALOG))
+    send(feeds.segments_source, schemas.SEGMENTS, ("hot", None))
+    after = run()
+
+    assert before < after and live_playbacks(warehouse).read().count() == len(starts)
+    written = spark.read.parquet(*(after - before)).select("client_id", "title", "watched_seconds")
+    assert_rows(written, [("hot", "New", 12)] * 2)
+
+
+def test_a_new_checkpoint_over_an_old_table_is_refused(spark, warehouse, feeds, tmp_path):
+    send(feeds.segments_source, schemas.SEGMENTS, ("m", "2024-03-01 10:00:00"))
+    start_segment_bursts(warehouse, feeds.segments).awaitTermination()
+    locations = {"segment_bursts": segment_bursts(warehouse).changes.location}
+    moved = Warehouse(spark, str(tmp_path / "new"), locations)
+    with pytest.raises(StreamingQueryException, match="under another checkpoint"):
+        start_segment_bursts(moved, feeds.segments).awaitTermination()
