@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.numbers import jaccard, total
-from playtally.functions.times import dated, month_of, week_start
+from playtally.functions.times import dated, month_of, timed, to_day, week_start
 from playtally.operators.plays import of_known_clients
 from playtally.scaling.ordered import sum_before, sum_of_all, with_running
 from playtally.sources.scratch import checkpoint
@@ -66,6 +66,34 @@ def retention_cohorts(playbacks: DataFrame) -> DataFrame:
     )
 
 
+def viewer_acquisition(playbacks: DataFrame, absence_days: int = 14) -> DataFrame:
+    """Per content, the new and returning clients who played it first, and how many ``stayed``.
+
+    A client arrives by watching after ``absence_days`` without, and stays by watching again
+    within as many. Arrivals nearer than that to either end of the history can't be judged.
+    """
+    day = F.col("day")
+    opener = F.min(F.struct("second", F.isnull("content_id"), "content_id")).content_id
+    visits = checkpoint(
+        timed(of_known_clients(playbacks).where(F.col("watched_seconds") > 0))
+        .groupBy("client_id", F.unix_date(to_day(F.col("second"))).alias("day"))
+        .agg(opener.alias("content_id"))
+    )
+    first, last = visits.agg(F.min(day) + absence_days, F.max(day) - absence_days).first()
+    own_days = Window.partitionBy("client_id").orderBy(day)
+    gaps = {"away": day - F.lag(day).over(own_days), "back_in": F.lead(day).over(own_days) - day}
+    return (
+        visits.withColumns(gaps)
+        .where(day.between(first, last) & (F.isnull("away") | (F.col("away") > absence_days)))
+        .groupBy("content_id")
+        .agg(
+            F.count_if(F.isnull("away")).alias("new_clients"),
+            F.count("away").alias("comebacks"),
+            F.count_if(F.col("back_in") <= absence_days).alias("stayed"),
+        )
+    )
+
+
 def channel_audience_overlap(playbacks: DataFrame) -> DataFrame:
     """The viewers that each two channels share in a month, even if that is none.
 

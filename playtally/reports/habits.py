@@ -8,7 +8,7 @@ from playtally.functions.times import DAY, floor_to, timed, to_timestamp
 from playtally.operators.plays import identified, numbered_episodes, of_known_clients, spans
 from playtally.scaling.joins import lookup
 from playtally.scaling.ordered import EARLIER_ROWS, top
-from playtally.sources.scratch import materialize
+from playtally.sources.scratch import checkpoint
 
 _VIEWER_SEASON = ("client_id", "series_title", "season")
 
@@ -20,34 +20,32 @@ def viewing_sessions(playbacks: DataFrame, idle_seconds: int = 1800) -> DataFram
     are found among slots, of which even a shared account has only 48 a day by default.
     """
     slot = floor_to(F.col("second"), max(idle_seconds, 1)).alias("slot")
-    cells = materialize(
-        spans(of_known_clients(playbacks))
-        .groupBy("client_id", slot, "content_id")
-        .agg(
-            F.min("second").alias("start"),
-            F.max("end").alias("end"),
-            F.count("*").alias("plays"),
-            F.sum("watched_seconds").alias("watched_seconds"),
-        )
-    )
+    plays = spans(of_known_clients(playbacks)).select("*", slot)
+    totals = [F.sum(name).alias(name) for name in ("plays", "watched_seconds")]
     timeline = Window.partitionBy("client_id").orderBy("slot")
     busy_until = F.max("end").over(timeline.rowsBetween(*EARLIER_ROWS))
     opens = busy_until.isNull() | (F.col("start") - idle_seconds > busy_until)
-    slots = (
-        cells.groupBy("client_id", "slot")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    slots = checkpoint(
+        plays.withColumn("plays", F.lit(1))
+        .groupBy("client_id", "slot")
+        .agg(F.min("second").alias("start"), F.max("end").alias("end"), *totals)
         .withColumn("opening", F.when(opens, F.col("start")))
-        .select("client_id", "slot", F.max("opening").over(timeline).alias("session"))
+        .withColumn("session", F.max("opening").over(timeline))
     )
-    return (
-        lookup(cells, slots, ["client_id", "slot"], "inner")
-        .groupBy("client_id", to_timestamp(F.col("session")).alias("session_start"))
-        .agg(
-            to_timestamp(F.max("end")).alias("session_end"),
-            F.sum("plays").alias("plays"),
-            F.count_distinct("content_id").alias("contents"),
-            F.sum("watched_seconds").alias("watched_seconds"),
-        )
+    key, cell = ["client_id", "session"], ["client_id", "slot"]
+    contents = (
+        lookup(plays.select(*cell, "content_id"), slots.select(*cell, "session"), cell, "inner")
+        .groupBy(key)
+        .agg(F.count_distinct("content_id").alias("contents"))
+    )
+    sessions = slots.groupBy(key).agg(to_timestamp(F.max("end")).alias("session_end"), *totals)
+    return sessions.join(contents, key).select(
+        "client_id",
+        to_timestamp(F.col("session")).alias("session_start"),
+        "session_end",
+        "plays",
+        "contents",
+        "watched_seconds",
     )
 
 

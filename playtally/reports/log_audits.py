@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally import schemas
-from playtally.functions.ids import strip_prefix
+from playtally.functions.ids import channel_code, strip_prefix
 from playtally.functions.numbers import least_length, total, watched_seconds
 from playtally.functions.times import dated, event_day, names_date
 from playtally.operators.days import filter_day, per_date_named
@@ -31,6 +31,12 @@ def _segments_per_id(segments: DataFrame) -> DataFrame:
     )
 
 
+def _with_catalog_rows(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``catalog_rows``, by which the catalog multiplies a ``content_id``'s watch time."""
+    listings = catalog.groupBy("content_id").agg(F.count("*").alias("catalog_rows"))
+    return lookup(requests, listings, "content_id").fillna(1, "catalog_rows")
+
+
 def reconcile(manifests: DataFrame, segments: DataFrame) -> DataFrame:
     """Every manifest id of either log: ``matched``, ``orphan`` (no segment) or ``stray``."""
     requested = (
@@ -49,13 +55,15 @@ def reconcile(manifests: DataFrame, segments: DataFrame) -> DataFrame:
 
 def late_manifests(manifests: DataFrame, playbacks: DataFrame) -> DataFrame:
     """The distinct manifests of days that were rolled up for which there is no playback."""
-    requests = with_stripped_ids(
-        on_days_of(dated(manifests), dated(playbacks))
-        .groupBy(schemas.MANIFESTS.names)
+    logged = materialize(
+        dated(manifests)
+        .groupBy(*schemas.MANIFESTS.names, "event_date")
         .agg(F.count("*").alias("copies"))
     )
     # The history is far longer than the log, so most of it needn't be shuffled.
-    covered = on_days_of(dated(playbacks), dated(manifests)).select(*START_KEY).distinct()
+    covered = on_days_of(dated(playbacks), logged).select(*START_KEY, "event_date")
+    covered = materialize(covered.distinct())
+    requests = with_stripped_ids(on_days_of(logged, covered))
     late = lookup(requests, covered, START_KEY, "left_anti", match_nulls=True)
     return late.select(*schemas.MANIFESTS.names, "copies")
 
@@ -73,8 +81,7 @@ def watch_time_inflation(
     # If the day's ids are few enough to broadcast, Spark applies this before it shuffles segments.
     ids = requests.select("manifest_id").distinct()
     played = lookup(_segments_per_id(segments), ids, "manifest_id", "left_semi")
-    listings = catalog.groupBy("content_id").agg(F.count("*").alias("catalog_rows"))
-    requests = lookup(requests, listings, "content_id").fillna(1, "catalog_rows")
+    requests = _with_catalog_rows(requests, catalog)
     counted = F.col("segment_rows") * F.col("manifest_copies") * F.col("catalog_rows")
     reported, single = (
         total(watched_seconds(segment_count, "segment_seconds"))
@@ -136,7 +143,11 @@ def watch_time_by_segment_day(manifests: DataFrame, segments: DataFrame) -> Data
 
 
 def retention_loss(
-    manifests: DataFrame, segments: DataFrame, playbacks: DataFrame, purge_date: date
+    manifests: DataFrame,
+    segments: DataFrame,
+    catalog: DataFrame,
+    playbacks: DataFrame,
+    purge_date: date,
 ) -> DataFrame:
     """The watch time that expiring ``purge_date`` would take from days not yet rolled up.
 
@@ -147,16 +158,65 @@ def retention_loss(
         F.count("*").alias("watched"), F.count_if(names_date(purge_date)).alias("expiring")
     )
     closed = dated(playbacks).select(F.col("event_date").alias("target_date")).distinct()
-    requests = per_date_named(manifests).groupBy("manifest_id", "target_date", "segment_seconds")
+    content_id = strip_prefix("content_raw").alias("content_id")
+    key = ["manifest_id", "target_date", "segment_seconds", content_id]
+    requests = _with_catalog_rows(per_date_named(manifests).groupBy(key).count(), catalog)
     copies = F.col("count")
+    times = copies * F.col("catalog_rows")
     sums = [
-        total(watched_seconds(copies * F.col(name), "segment_seconds")).alias(f"{name}_seconds")
+        total(watched_seconds(times * F.col(name), "segment_seconds")).alias(f"{name}_seconds")
         for name in ("watched", "expiring")
     ]
     days = (
-        lookup(requests.count(), counts, "manifest_id", "inner")
+        lookup(requests, counts, "manifest_id", "inner")
         .groupBy("target_date")
         .agg(total(F.when(F.col("expiring") > 0, copies)).alias("manifests_affected"), *sums)
         .where(F.col("manifests_affected") > 0)
     )
     return lookup(days, closed, "target_date", "left_anti")
+
+
+def feed_drift(manifests: DataFrame, baseline_days: int = 7) -> DataFrame:
+    """A profile of each day's manifests per field, and its ``drift`` from the days before.
+
+    A new prefix, route code or length upstream fails nothing, yet distorts playbacks. The drift
+    is the share of the day's rows that would need another value, null being one, to match the
+    baseline's shares. It is null without a baseline.
+    """
+    fields = {name: F.col(name) for name in ("country", "mso", "device", "segment_seconds")} | {
+        "client_prefix": F.left("client_raw", F.lit(2)),
+        "content_prefix": F.left("content_raw", F.lit(2)),
+        "code": channel_code(strip_prefix("content_raw")),
+    }
+    profile, rows = ["event_date", "field_name"], F.col("rows")
+    values = materialize(
+        dated(manifests)
+        .withColumns(fields)
+        .unpivot("event_date", list(fields), "field_name", "value")
+        .groupBy(*profile, "value")
+        .agg(F.count("*").alias("rows"))
+    )
+    by_day = Window.orderBy(F.unix_date("event_date"))
+    of_field, of_value = by_day.partitionBy("field_name"), by_day.partitionBy("field_name", "value")
+    days = (
+        values.groupBy(profile)
+        .agg(F.sum(rows).alias("requests"))
+        .withColumn("baseline", F.sum("requests").over(of_field.rangeBetween(-baseline_days, -1)))
+    )
+    compared = values.withColumns(
+        {
+            "before": F.zeroifnull(F.sum(rows).over(of_value.rangeBetween(-baseline_days, -1))),
+            "is_new": F.isnotnull("value") & (F.row_number().over(of_value) == 1),
+        }
+    )
+    excess = rows / F.col("requests") - F.col("before") / F.col("baseline")
+    return (
+        lookup(compared, days, profile, "inner")
+        .groupBy(*profile, "requests")
+        .agg(
+            total(F.when(F.isnull("value"), rows)).alias("null_rows"),
+            F.count("value").alias("distinct_values"),
+            F.count_if("is_new").alias("new_values"),
+            F.sum(F.when(excess < 0, 0.0).otherwise(excess)).alias("drift"),
+        )
+    )

@@ -10,7 +10,7 @@ lower tier brings up another.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.numbers import jaccard
@@ -30,7 +30,9 @@ def also_watched(
 ) -> DataFrame:
     """For each content, the ``k`` others that share the greatest part of their joint audience."""
     tier = F.greatest(F.ceil(F.log(_TIER_GROWTH, F.col("basket") / ordinary_basket)), F.lit(0))
-    views = with_count(audiences(playbacks), "client_id", "basket")
+    views = with_count(audiences(playbacks), "content_id", "viewers")
+    views = materialize(views.where(F.col("viewers") >= min_shared).drop("viewers"))
+    views = with_count(views, "client_id", "basket")
     views = materialize(views.withColumn("tier", tier))
     tiers = sorted(row.tier for row in views.select("tier").distinct().collect()) or [0]
     contents = _classify(views, tiers)
@@ -63,24 +65,32 @@ def _classify(views: DataFrame, tiers: list[int]) -> DataFrame:
 def _class_overlaps(views: DataFrame, contents: DataFrame, tiers: list[int]) -> DataFrame:
     """Per ``tier``, the number of its ``clients`` that played both class ``a`` and class ``b``."""
     own_class = F.coalesce(*(F.when(F.col("tier") == t, F.col(f"class_{t}")) for t in tiers))
-    tile = F.pmod(own_class, F.ceil(F.col("basket") / _TILE))
-    client = ["tier", "client_id"]
+    tile_count = F.ceil(F.col("basket") / _TILE)
     tiles = (
         lookup(views, contents, "content_id", "inner")
-        .groupBy(*client, tile)
-        .agg(F.collect_set(own_class))
+        .groupBy("tier", "client_id", "basket", F.pmod(own_class, tile_count).alias("tile"))
+        .agg(F.sort_array(F.collect_set(own_class)).alias("classes"))
     )
+    # Each two tiles of a client meet once, under a key of their own.
+    meeting = ["tier", "client_id", "low", "high"]
+    tasks = int(views.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(own: str, other: str, partners: Column) -> DataFrame:
+        dealt = tiles.withColumnRenamed("classes", f"{own}_classes").withColumn(own, F.col("tile"))
+        dealt = dealt.withColumn(other, F.explode(partners)).select(*meeting, f"{own}_classes")
+        return dealt.repartition(tasks, *meeting)
+
+    lower = side("low", "high", F.sequence("tile", tile_count - 1))
+    higher = side("high", "low", F.sequence(F.lit(0), "tile"))
+    skipped = F.when(F.col("low") == F.col("high"), F.col("index")).otherwise(0)
+    others = F.slice("high_classes", skipped + 1, F.size("high_classes"))
     a, b = F.col("a"), F.col("b")
     both_ways = F.array_distinct(F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b"))))
-    tasks = views.sparkSession.sparkContext.defaultParallelism
     overlaps = (
-        tiles.toDF(*client, "tile_a", "classes_a")
-        .join(tiles.toDF(*client, "tile_b", "classes_b"), client)
-        .repartition(tasks, *client, "tile_a", "tile_b")
-        .withColumn("a", F.explode("classes_a"))
-        .withColumn("b", F.explode("classes_b"))
-        .where(a <= b)
-        .groupBy("tier", a, b)
+        lower.join(higher, meeting)
+        .select("*", F.posexplode("low_classes").alias("index", "one"))
+        .withColumn("other", F.explode(others))
+        .groupBy("tier", F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         .agg(F.count("*").alias("clients"))
         .select("tier", F.inline(both_ways), "clients")
     )

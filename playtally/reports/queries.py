@@ -40,7 +40,7 @@ def watch_time_inflation(spark: SparkSession, folder: str, day: date = DEFAULT_D
     """Per operator, how much of the day's watch time comes only from repeated rows."""
     snapshot = Snapshot(spark, folder)
     return log_audits.watch_time_inflation(
-        snapshot.manifests, snapshot.segments, snapshot.catalog, day
+        snapshot.manifests_of(day), snapshot.segments, snapshot.catalog, day
     )
 
 
@@ -61,9 +61,13 @@ def retention_loss_preview(
 ) -> DataFrame:
     """Days without playbacks yet that would lose watch time to the run's retention."""
     snapshot = Snapshot(spark, folder)
-    return log_audits.retention_loss(
-        snapshot.manifests, snapshot.segments, snapshot.playbacks, run_dates(run_date).purge_date
-    )
+    tables = snapshot.manifests, snapshot.segments, snapshot.catalog, snapshot.playbacks
+    return log_audits.retention_loss(*tables, run_dates(run_date).purge_date)
+
+
+def manifest_feed_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's manifests profiled against the week before, to catch silent upstream changes."""
+    return log_audits.feed_drift(Snapshot(spark, folder).manifests)
 
 
 def missing_content_worklist(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,6 +192,11 @@ def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return audience.retention_cohorts(Snapshot(spark, folder).playbacks)
 
 
+def viewer_acquisition(spark: SparkSession, folder: str) -> DataFrame:
+    """The contents with which clients start or come back, and how many of those stay."""
+    return audience.viewer_acquisition(Snapshot(spark, folder).playbacks)
+
+
 def channel_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many viewers each pair of channels shares per month."""
     return audience.channel_audience_overlap(Snapshot(spark, folder).playbacks)
@@ -236,7 +245,7 @@ def also_watched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_similar_audiences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of contents that share at least half of their joint audience; a few may be missed."""
+    """Pairs of contents that share at least half of their joint audience."""
     return similarity.similar_audiences(Snapshot(spark, folder).playbacks)
 
 

@@ -14,20 +14,12 @@ _SLACK = 1e-9
 
 
 def similar_audiences(
-    playbacks: DataFrame,
-    min_jaccard: float = 0.5,
-    min_audience: int = 5,
-    bands: int = 40,
-    band_width: int = 3,
-    max_bucket: int = 64,
+    playbacks: DataFrame, min_jaccard: float = 0.5, min_audience: int = 5
 ) -> DataFrame:
-    """Pairs whose shared clients are at least ``min_jaccard`` of the clients of either.
+    """All pairs whose shared clients are at least ``min_jaccard`` of the clients of either.
 
-    Candidates come from MinHash: each band draws ``band_width`` clients from every audience by
-    least hash, and contents with the same draw share a bucket. By default that brings up a pair
-    at the threshold over 99 times in 100. The contents of a bucket beyond ``max_bucket``, as
-    clients who play everything cause, go through an exact prefix filter instead. Every candidate
-    is then counted exactly.
+    Candidates come from the prefix, length and position filters of Xiao et al. (2008), which
+    lose no such pair. Every candidate is then counted exactly.
     """
     views = with_count(audiences(playbacks), "content_id", "size")
     views = materialize(
@@ -35,56 +27,37 @@ def similar_audiences(
             F.struct("size", "content_id").alias("content"), "client_id"
         )
     )
-    buckets = with_count(_minhash_draws(views, bands, band_width), "draw", "crowd")
-    buckets = materialize(buckets.where(F.col("crowd") > 1))
-
-    small = buckets.where(F.col("crowd") <= max_bucket).select("draw", "content")
-    pairs = small.toDF("draw", "a").join(small.toDF("draw", "b"), "draw").drop("draw")
-    crowded = buckets.where(F.col("crowd") > max_bucket).select("content")
-    if not crowded.isEmpty():
-        crowded_views = lookup(views, crowded.distinct(), "content", "left_semi")
-        pairs = pairs.unionByName(_prefix_pairs(crowded_views, min_jaccard))
-
-    similar_size = F.col("a.size") + _SLACK >= min_jaccard * F.col("b.size")
-    candidates = pairs.where((F.col("a") < F.col("b")) & similar_size).distinct()
+    candidates = _candidates(views, min_jaccard)
     return _count_shared(candidates, views).where(F.col("jaccard") >= min_jaccard)
 
 
-def _minhash_draws(views: DataFrame, bands: int, band_width: int) -> DataFrame:
-    """One ``draw`` per content and band: a digest of the least hashes in its audience."""
-    least = [F.min(F.xxhash64("band", F.lit(turn), "client")) for turn in range(band_width)]
-    return materialize(
-        views.select("content.*", F.xxhash64("client_id").alias("client"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("size", "content_id", "band")
-        .agg(F.xxhash64("band", *least).alias("draw"))
-        .select(F.struct("size", "content_id").alias("content"), "draw")
-    )
-
-
-def _prefix_pairs(views: DataFrame, min_jaccard: float) -> DataFrame:
-    """Pairs ``a``, ``b`` among which is every qualifying one with the smaller audience first.
+def _candidates(views: DataFrame, min_jaccard: float) -> DataFrame:
+    """Pairs ``a``, ``b`` among which is every qualifying one, with the smaller audience first.
 
     With audiences ordered from the least to the most active client, a pair's first shared client
-    must leave enough room after it for all the others (Xiao et al., 2008). So the busiest
-    clients, who come last, pair nothing.
+    must leave enough room after it for all the others. So the busiest clients, who come last,
+    pair nothing.
     """
+    active = with_count(views, "client_id", "activity").withColumn("lot", F.xxhash64("client_id"))
     ordered = with_running(
-        with_count(views, "client_id", "activity").withColumn("lot", F.xxhash64("client_id")),
+        materialize(active),
         ["content"],
-        ["activity", "lot", "client_id"],
-        F.struct("activity", F.shiftright("lot", 56)),
+        ["lot", "client_id"],
+        F.struct(F.floor(F.log2("activity") * 4), F.shiftright("lot", 58)),
         position=sum_before(F.lit(1)),
-    )
-    room = 1 - F.col("position") / F.col("content.size") + _SLACK
+    ).select("client_id", "content", (F.col("content.size") - F.col("position")).alias("rest"))
+    room = F.col("rest") / F.col("content.size") + _SLACK
     prefixes = materialize(ordered.where(room >= min_jaccard))
     of_smaller = prefixes.where(room >= 2 * min_jaccard / (1 + min_jaccard))
-    return lookup(
-        of_smaller.select("client_id", F.col("content").alias("a")),
-        prefixes.select("client_id", F.col("content").alias("b")),
+    needed = (F.col("a.size") + F.col("b.size")) * (min_jaccard / (1 + min_jaccard) - _SLACK)
+    pairs = lookup(
+        of_smaller.toDF("client_id", "a", "rest_a"),
+        prefixes.toDF("client_id", "b", "rest_b"),
         "client_id",
         "inner",
-    ).drop("client_id")
+    )
+    has_room = F.least("rest_a", "rest_b") >= needed
+    return pairs.where((F.col("a") < F.col("b")) & has_room).select("a", "b").distinct()
 
 
 def _count_shared(candidates: DataFrame, views: DataFrame) -> DataFrame:

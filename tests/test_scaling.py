@@ -1,5 +1,6 @@
 """The building blocks give the plain answers, and keep a hot key out of any single task."""
 
+import re
 from collections import defaultdict
 from contextlib import contextmanager
 from itertools import combinations, permutations
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.operators.playbacks import join_segments
+from playtally.reports import neighbours
 from playtally.reports.neighbours import also_watched
 from playtally.reports.similarity import similar_audiences
 from playtally.scaling.copies import repeat_rows
 from playtally.scaling.graphs import connected_components
-from playtally.scaling.joins import lookup
+from playtally.scaling.joins import lookup, possibly_in
 from playtally.scaling.ordered import (
     ALL_ROWS,
     EARLIER_ROWS,
@@ -77,6 +79,11 @@ def test_a_hot_manifest_id_is_split_in_its_join_with_the_segment_counts(spark):
         assert "skew=true" in plan_of(counted)
 
 
+def test_the_bit_filter_keeps_every_wanted_key_and_few_others(spark):
+    kept = set(rows(possibly_in(spark.range(200_000), spark.range(0, 200_000, 4), "id")))
+    assert kept >= {(key,) for key in range(0, 200_000, 4)} and len(kept) < 50_200
+
+
 def test_running_aggregates_equal_a_plain_window(series):
     whole = Window.partitionBy("key").orderBy("step")
     expected = series.select(
@@ -102,11 +109,12 @@ def test_previous_rows_equal_a_plain_window(series):
     assert_rows(linked.select("step", "previous.step"), expected)
 
 
-def test_a_whole_table_is_ranked_without_a_single_partition(spark, series):
+def test_a_whole_table_is_ranked_with_only_its_block_totals_in_one_task(spark, series):
     with as_if_large(spark):
         ranked = with_running_overall(series, [F.desc("step")], ahead=sum_before(F.lit(1)))
         assert_rows(ranked.select("step", "ahead"), [(step, 399 - step) for step in range(400)])
-        assert "SinglePartition" not in plan_of(ranked)
+        gathered = re.findall(r"Input \[\d+\]: (.*)\nArguments: SinglePartition", plan_of(ranked))
+        assert {re.sub(r"#\w+", "", columns) for columns in gathered} == {"[_block, _carry_ahead]"}
 
 
 def test_top_rows_are_cut_before_the_shuffle(series):
@@ -128,7 +136,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert_rows(found, expected)
 
 
-def test_also_watched_is_exact_across_tiers_of_ever_busier_clients(spark):
+def test_also_watched_is_exact_across_tiers_of_ever_busier_clients(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_TILE", 4)
     random, audience = Random(0), defaultdict(set)
     for client, basket in enumerate([120, 120, 70, 30, 28, 20, *[7] * 6, *[2] * 40]):
         for content in random.sample(range(120), basket):
@@ -156,7 +165,7 @@ def test_also_watched_never_pairs_up_what_two_omnivores_played(spark):
     assert_rows(partners, expected)
 
 
-def test_similar_audiences_in_crowded_buckets_are_found_by_their_prefixes(spark):
+def test_similar_audiences_are_all_found_by_their_prefixes(spark):
     random = Random(0)
     audience = {f"c{n:02}": set(random.sample(range(14), 5 + n % 6)) for n in range(40)}
     expected = [
@@ -165,7 +174,7 @@ def test_similar_audiences_in_crowded_buckets_are_found_by_their_prefixes(spark)
         if 2 * len(own & theirs) >= len(own | theirs)
     ]
     records = [{"content_id": c, "client_id": str(u)} for c, own in audience.items() for u in own]
-    assert_rows(similar_audiences(frame(spark, records, schemas.PLAYBACKS), max_bucket=1), expected)
+    assert_rows(similar_audiences(frame(spark, records, schemas.PLAYBACKS)), expected)
 
 
 def test_three_omnivores_make_no_candidates_of_what_they_played(spark):
