@@ -15,8 +15,10 @@ from playtally.definitions import snapshot_queries
 from playtally.functions.times import RETENTION_DAYS
 from playtally.operators.cleanup import Retention
 from playtally.plans import catalog_load, deletes, in_database, nightly, playback_load, repairs
+from playtally.plans.archive import archive_logs, rebuild_playbacks
 from playtally.plans.bootstrap import import_snapshot
-from playtally.plans.client_totals import merge_client_totals, totals_table
+from playtally.plans.client_totals import correct_day, merge_client_totals
+from playtally.plans.erasure import erase_clients
 from playtally.plans.ingest import ingest_logs, split_manifests
 from playtally.plans.statements import export_statements, monthly_statements
 from playtally.plans.summary import run_summary, summary_json
@@ -25,6 +27,7 @@ from playtally.sources.database import Database
 from playtally.sources.feeds import LogFeeds, stream_table
 from playtally.sources.objects import ObjectFolder, ObjectStore, ObjectTable
 from playtally.sources.snapshot import Snapshot, scan_table
+from playtally.sources.tables import no_rows
 from playtally.sources.warehouse import Warehouse
 from playtally.streaming.bursts import start_segment_bursts
 from playtally.streaming.catalog import start_catalog_refresh
@@ -266,12 +269,61 @@ def _repair_reruns(spark: SparkSession, args: Namespace) -> None:
     _print_rows(days.where("loads != 1"), "event_date")
 
 
-@_command("merge-totals", _warehouse_options, _date("--day", "the stored day to merge"))
+@_command(
+    "merge-totals",
+    _warehouse_options,
+    _option("--day", "the one stored day to merge", type=date.fromisoformat, metavar="YYYY-MM-DD"),
+)
 def _merge_totals(spark: SparkSession, args: Namespace) -> None:
-    """Add a day's playbacks to the clients' lifetime totals, once."""
+    """Bring the clients' lifetime totals in line with a stored day, or with all of them."""
+    warehouse = _warehouse(spark, args)
+    playbacks = warehouse.playbacks.read(args.day and [(args.day,)])
+    _print(merged=merge_client_totals(warehouse, playbacks, args.day))
+
+
+@_command(
+    "correct-day",
+    _warehouse_options,
+    _date("--day", "the stored day to correct"),
+    _option("--playbacks", "its new rows as Parquet; without, it is withdrawn", metavar="PATH"),
+)
+def _correct_day(spark: SparkSession, args: Namespace) -> None:
+    """Replace or withdraw a day's playbacks, and correct the clients' lifetime totals."""
+    playbacks = no_rows(spark, schemas.PLAYBACKS)
+    if args.playbacks:
+        playbacks = scan_table(spark, args.playbacks, schemas.PLAYBACKS, verify=True)
+    _print(totals_changed=correct_day(_warehouse(spark, args), args.day, playbacks))
+
+
+@_command("erase-clients", _warehouse_options, _path("--clients", "a Parquet table of client_id"))
+def _erase_clients(spark: SparkSession, args: Namespace) -> None:
+    """Erase clients from both logs and from the playbacks, whose watch time stays."""
+    clients = scan_table(spark, args.clients, schemas.declare("client_id"), verify=True)
+    erased = erase_clients(_warehouse(spark, args), clients)
+    _print(**dict(erased.groupBy("table_name").sum("rows_erased").collect()))
+
+
+@_command(
+    "archive",
+    _warehouse_options,
+    _date("--run-date", "today's date"),
+    _option("--retention-days", "days to keep", type=int, default=RETENTION_DAYS, metavar="N"),
+)
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move the old days of both logs into the archive."""
+    _print(**archive_logs(_warehouse(spark, args), args.run_date, args.retention_days))
+
+
+@_command(
+    "rebuild-day",
+    _warehouse_options,
+    _date("--day", "the day to rebuild"),
+    _path("--output", "a new folder for its playbacks"),
+)
+def _rebuild_day(spark: SparkSession, args: Namespace) -> None:
+    """Write an archived day's playbacks as Parquet, from the archive and the remaining logs."""
     warehouse = _warehouse(spark, args)
-    playbacks = warehouse.playbacks.read([(args.day,)])
-    _print(merged=merge_client_totals(totals_table(warehouse), playbacks, args.day.isoformat()))
+    rebuild_playbacks(warehouse, warehouse.catalog.read(), args.day).write.parquet(args.output)
 
 
 @_command("export-statements", _warehouse_options, _path("--output", "the folder to export to"))
@@ -303,7 +355,8 @@ def _nightly_database(spark: SparkSession, args: Namespace) -> None:
     """Run one night inside a relational database and print its report."""
     tables = _database(spark, args)
     outcome = in_database.run_night(tables, *_documents(spark, args), args.run_date, args.strict)
-    print(summary_json(run_summary(spark, outcome, tables.sizes()), outcome).first().report)
+    summary = run_summary(spark, outcome, tables.sizes(), list_ids=args.strict)
+    print(summary_json(summary, outcome).first().report)
 
 
 @_command(
@@ -312,18 +365,15 @@ def _nightly_database(spark: SparkSession, args: Namespace) -> None:
     _warehouse_options,
     _feed_options,
     _pace_options,
-    _option("--day-parts", "partitions a day for playbacks", type=int, default=1, metavar="N"),
 )
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from the delivered logs."""
     warehouse = _warehouse(spark, args)
     feeds = LogFeeds(spark, args.manifests, args.segments, args.files_per_batch)
-    manifests, segments, catalog = feeds.manifests, feeds.segments, warehouse.catalog.read()
+    manifests, segments, catalog = feeds.manifests, feeds.segments, warehouse.catalog.read
     match args.job:
         case "playbacks":
-            query = start_playbacks(
-                warehouse, manifests, segments, catalog, args.every, args.day_parts
-            )
+            query = start_playbacks(warehouse, manifests, segments, catalog, args.every)
         case "chart":
             query = start_hourly_chart(warehouse, manifests, catalog, args.every)
         case "alerts":

@@ -1,12 +1,20 @@
-"""Lifetime totals per client, kept up to date without reading old playbacks again."""
+"""Lifetime totals per client, kept up to date without reading old playbacks again.
+
+A ledger holds what each booked day gave each client. A merge first appends to it the entries that
+are new, and reversals of those that no longer hold, and then applies just these to the totals. So
+merging a day again adds nothing, and merging it after it was replaced corrects the totals.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType
+from pyspark.sql.types import DateType, IntegerType, LongType
 
 from playtally.functions.ids import has_text
 from playtally.functions.times import event_day
-from playtally.schemas import declare
+from playtally.schemas import declare, extend
+from playtally.sources.scratch import checkpoint
 from playtally.sources.tables import StoredTable
 from playtally.sources.warehouse import Warehouse
 
@@ -24,27 +32,64 @@ def totals_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("client_totals", CLIENT_TOTALS)
 
 
-def merge_client_totals(table: StoredTable, playbacks: DataFrame, batch: str) -> bool:
-    """Add the playbacks that have a client and watch time to the totals.
+def merge_client_totals(
+    warehouse: Warehouse, playbacks: DataFrame, day: date | None = None
+) -> bool:
+    """Make ``playbacks`` all that ``day`` counts for in the totals; return whether any changed.
 
-    ``batch`` names them, usually by their day. A batch that was merged before changes nothing,
-    and gives False.
+    Without a day they are the whole history, booked by their column ``event_date``. Only
+    playbacks with a client and watch time count. A merge that was stopped is finished first.
     """
-    plays = (
-        playbacks.where(has_text("client_id") & (F.col("watched_seconds") > 0))
-        .withColumns({"plays": F.lit(1).cast("long"), "first_day": event_day()})
-        .withColumn("last_day", F.col("first_day"))
-        .select(CLIENT_TOTALS.names)
+    totals, ledger = totals_table(warehouse), _ledger(warehouse)
+    number = len(ledger.changes("merge-"))
+    if len(totals.changes("merge-")) < number:
+        _apply(ledger.read().where(F.col("merge") == number - 1), number - 1, warehouse)
+
+    booked = playbacks.withColumn("event_date", F.lit(day)) if day else playbacks
+    plays = booked.where(has_text("client_id") & (F.col("watched_seconds") > 0)).withColumns(
+        {"plays": F.lit(1), "first_day": event_day(), "last_day": event_day()}
     )
-    merged = (
-        table.read()
-        .unionByName(plays)
-        .groupBy("client_id")
-        .agg(
-            F.sum("plays").alias("plays"),
-            F.sum("watched_seconds").alias("watched_seconds"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-        )
+    wanted = _summed(plays, "event_date").withColumn("sign", F.lit(1))
+    reversals = ledger.read(day and [(day,)]).drop("merge").withColumn("sign", -F.col("sign"))
+    entries = checkpoint(_net(wanted.unionByName(reversals)).withColumn("merge", F.lit(number)))
+    if entries.isEmpty():
+        return False
+    ledger.append(entries, f"merge-{number}")
+    return _apply(entries, number, warehouse)
+
+
+def correct_day(warehouse: Warehouse, day: date, playbacks: DataFrame) -> bool:
+    """Put ``playbacks`` in place of a stored day, and merge it. No rows withdraw the day."""
+    warehouse.playbacks.replace(playbacks.withColumn("event_date", F.lit(day)), [(day,)])
+    return merge_client_totals(warehouse, warehouse.playbacks.read([(day,)]), day)
+
+
+def _ledger(warehouse: Warehouse) -> StoredTable:
+    schema = extend(CLIENT_TOTALS, sign=LongType(), merge=IntegerType(), event_date=DateType())
+    location = f"{totals_table(warehouse).location}/ledger"
+    return StoredTable(warehouse.spark, location, schema, ("event_date",))
+
+
+def _summed(rows: DataFrame, *per: str) -> DataFrame:
+    return rows.groupBy("client_id", *per).agg(
+        F.sum("plays").alias("plays"),
+        F.sum("watched_seconds").alias("watched_seconds"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
     )
-    return table.replace(merged, change=batch)
+
+
+def _net(entries: DataFrame) -> DataFrame:
+    """The entries and reversals that don't cancel each other."""
+    signs = entries.groupBy(*CLIENT_TOTALS.names, "event_date").agg(F.sum("sign").alias("sign"))
+    return signs.where(F.col("sign") != 0)
+
+
+def _apply(entries: DataFrame, number: int, warehouse: Warehouse) -> bool:
+    """A first or last day can't be subtracted, so clients with a reversal are summed anew."""
+    totals, revised = totals_table(warehouse), entries.where("sign < 0").select("client_id")
+    parts = totals.read().unionByName(entries.select(CLIENT_TOTALS.names))
+    if not revised.isEmpty():
+        standing = _net(_ledger(warehouse).read().join(revised, "client_id", "left_semi"))
+        parts = parts.join(revised, "client_id", "left_anti").union(standing.select(parts.columns))
+    return totals.replace(_summed(parts), change=f"merge-{number}")

@@ -13,13 +13,17 @@ from playtally.operators.catalog import judge_content, missing_content, rejected
 from playtally.operators.cleanup import Retention
 from playtally.operators.playbacks import daily_playbacks
 from playtally.plans import catalog_load, deletes, ingest, nightly, playback_load, repairs
+from playtally.plans.archive import archive_logs, archive_report
 from playtally.plans.bootstrap import NIGHTLY_TABLES, scratch_warehouse
 from playtally.plans.client_totals import merge_client_totals, totals_table
+from playtally.plans.erasure import clients_of_operator, erase_clients, erasure_report
 from playtally.plans.statements import export_statements, monthly_statements, read_statements
 from playtally.scaling.joins import lookup
 from playtally.sources.scratch import materialize, scratch_folder
 from playtally.sources.snapshot import DEFAULT_DAY, DEFAULT_RUN_DATE, Snapshot
 
+DEFAULT_DEPARTING_OPERATOR = "qentacable"
+
 
 class _Interrupted(Exception):
     """Ends a run between two writes, as a killed process would."""
@@ -213,12 +217,34 @@ def client_totals_merge(
 ) -> DataFrame:
     """Each client's lifetime totals after the day is merged in. Merging it again adds nothing."""
     snapshot = Snapshot(spark, folder)
-    table = totals_table(scratch_warehouse(snapshot))
-    merge_client_totals(table, snapshot.playbacks, "history")
+    warehouse = scratch_warehouse(snapshot)
+    opening_balance = snapshot.playbacks.withColumn("event_date", F.lit(None).cast("date"))
+    merge_client_totals(warehouse, opening_balance)
     playbacks = daily_playbacks(snapshot.manifests, snapshot.segments, snapshot.catalog, day)
     for _ in range(merges):
-        merge_client_totals(table, playbacks, day.isoformat())
-    return table.read()
+        merge_client_totals(warehouse, playbacks, day)
+    return totals_table(warehouse).read()
+
+
+def client_erasure(
+    spark: SparkSession, folder: str, mso: str = DEFAULT_DEPARTING_OPERATOR
+) -> DataFrame:
+    """Per table and day, what erasing every client of a departing operator takes and leaves."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = scratch_warehouse(snapshot, "manifests", "segments", "playbacks")
+    clients = clients_of_operator(snapshot.manifests, snapshot.playbacks, mso)
+    return erasure_report(warehouse, erase_clients(warehouse, clients))
+
+
+def log_archive(
+    spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE, runs: int = 2
+) -> DataFrame:
+    """Per archived day, the rows moved and the playbacks rebuilt. A second run moves nothing."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = scratch_warehouse(snapshot, "manifests", "segments")
+    for _ in range(runs):
+        archive_logs(warehouse, run_date)
+    return archive_report(warehouse, snapshot.catalog)
 
 
 def channel_monthly_statements(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,7 @@ def test_ingest_nightly_run_and_maintenance(spark, run, small, tmp_path):
     run(f"ingest --manifests {small}/manifests.parquet --segments {small}/segments.parquet")
     (report,) = run(f"nightly --run-date 2024-03-02 {documents}")
     night = json.loads(json.dumps(service.run(date(2024, 3, 2)), default=str))
-    assert report.items() <= night.items() and report["loaded_ids"]
+    assert report.items() <= night.items() and report["content_loaded"]
     assert_rows(spark.read.parquet(f"{tmp_path}/elsewhere/rows"), service.catalog)
 
     (audit,) = run(f"catch-up --first 2024-03-02 --last 2024-03-02 {documents}")
@@ -57,6 +57,13 @@ def test_ingest_nightly_run_and_maintenance(spark, run, small, tmp_path):
     run(f"export-statements --output {tmp_path}/export")
     assert list(tmp_path.glob("export/*/for_month=2024-03/*.csv"))
 
+    assert all(run("archive --run-date 2024-03-04")[0].values())
+    run(f"rebuild-day --day 2024-03-01 --output {tmp_path}/day {catalog}")
+    correct = "correct-day --day 2024-03-01"
+    assert run(f"{correct} --playbacks {tmp_path}/day") == [{"totals_changed": False}]
+    assert run(f"erase-clients --clients {tmp_path}/day")[0]["playback_history"] > 0
+    assert run(correct) == [{"totals_changed": True}]
+
 
 def test_stream(run, warehouse, small):
     run(f"stream load --manifests {small}/manifests.parquet --segments {small}/segments.parquet")

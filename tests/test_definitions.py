@@ -14,9 +14,12 @@ DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 EAGER = [name for name, query in QUERIES.items() if ".models." in query.__module__] + [
     "also_watched",
     "channel_monthly_statements",
+    "client_erasure",
     "content_flow_rank",
     "frequent_show_bundles",
+    "log_archive",
     "playback_rerun_repair",
+    "viewer_acquisition",
 ]
 
 

@@ -7,19 +7,29 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from playtally import schemas
+from playtally.operators.queries import daily_playbacks
+from playtally.plans.archive import archive_logs, archive_report, rebuild_playbacks
 from playtally.plans.bootstrap import import_snapshot
-from playtally.plans.client_totals import merge_client_totals, totals_table
+from playtally.plans.client_totals import correct_day, merge_client_totals, totals_table
+from playtally.plans.erasure import erase_clients
 from playtally.plans.ingest import ingest_logs, log_volumes, split_manifests
 from playtally.plans.repairs import repair_metadata, repair_reruns
 from playtally.plans.statements import STATEMENTS, export_statements, read_statements
 from playtally.sources.snapshot import SchemaMismatch, Snapshot
 from playtally.sources.tables import StoredTable
+from playtally.sources.warehouse import Warehouse, by_log_partition
 from tests.awkward import TEXTS
 from tests.stops import Stop, stop_at
-from tests.support import arrow_table, assert_rows, files_of, frame, rows
+from tests.support import arrow_table, assert_rows, files_of, frame, rows, write_snapshot
+
+JANUARY, MARCH = date(2024, 1, 5), date(2024, 3, 1)
+
+
+def plays(spark, *records):
+    named = [{"client_id": c, "event_time": time, "watched_seconds": s} for c, time, s in records]
+    return frame(spark, named, schemas.PLAYBACKS)
 
 
 def test_ingest_takes_each_file_once(warehouse, empty, tmp_path):
@@ -35,6 +45,21 @@ def test_ingest_takes_each_file_once(warehouse, empty, tmp_path):
     )
 
 
+def test_ingest_knows_a_file_under_any_spelling_and_from_any_warehouse(spark, warehouse, tmp_path):
+    inbox, nothing = tmp_path / "inbox", tmp_path / "nothing"
+    for folder in (inbox, nothing):
+        folder.mkdir()
+    pq.write_table(arrow_table([("first", None)], schemas.SEGMENTS), inbox / "a [1].parquet")
+    with pytest.raises(Stop), stop_at(StoredTable, "append"):
+        ingest_logs(warehouse, str(nothing), str(inbox))
+    for spelling in (str(inbox), inbox.as_uri(), f"{nothing}/../inbox/"):
+        ingest_logs(warehouse, str(nothing), spelling)
+    pq.write_table(arrow_table([("second", None)], schemas.SEGMENTS), inbox / "b.parquet")
+    moved = Warehouse(spark, str(tmp_path / "new"), {"segments": warehouse.segments.location})
+    ingest_logs(moved, str(nothing), str(inbox))
+    assert_rows(warehouse.segments.read().select("manifest_id"), [("first",), ("second",)])
+
+
 def test_ingest_writes_nothing_if_a_column_is_absent_or_mistyped(warehouse, awkward, tmp_path):
     pq.write_table(pa.table({"manifest_id": [1]}), tmp_path / "segments.parquet")
     with pytest.raises(SchemaMismatch, match="manifest_id is bigint.*event_time is absent"):
@@ -48,7 +73,7 @@ def test_one_faulty_file_holds_back_its_delivery(warehouse, tmp_path):
         inbox.mkdir()
     pq.write_table(arrow_table([("m", None)], schemas.SEGMENTS), segments / "a.parquet")
     pq.write_table(pa.table({"manifest_id": ["m"]}), segments / "b.parquet")
-    with pytest.raises(StreamingQueryException, match="b.parquet: event_time is absent"):
+    with pytest.raises(SchemaMismatch, match="b.parquet: event_time is absent"):
         ingest_logs(warehouse, str(manifests), str(segments))
     assert warehouse.segments.read().isEmpty()
 
@@ -77,17 +102,69 @@ def test_rerun_repair_touches_only_the_days_loaded_several_times(spark, warehous
 
 
 def test_a_stopped_or_repeated_merge_counts_its_batch_once(spark, warehouse):
-    def plays(*records):
-        return frame(spark, records, "client_id string, event_time string, watched_seconds long")
-
-    table = totals_table(warehouse)
-    merge_client_totals(table, plays(("old", "2024-01-05", 10), ("", "-", 1), ("x", "-", 0)), "a")
-    batch = plays(("old", "2024-03-01", 5), ("old", "2024-03-01", 5), ("new", "-", 7))
+    earlier = plays(spark, ("old", "2024-01-05", 10), ("", "-", 1), ("x", "-", 0))
+    merge_client_totals(warehouse, earlier, JANUARY)
+    batch = plays(spark, ("old", "2024-03-01", 5), ("old", "2024-03-01", 5), ("new", "-", 7))
+    for publishes in range(2):
+        with pytest.raises(Stop), stop_at(StoredTable, "_publish", publishes):
+            merge_client_totals(warehouse, batch, MARCH)
+    assert not merge_client_totals(warehouse, batch, MARCH)
+    expected = [("old", 3, 20, JANUARY, MARCH), ("new", 1, 7, None, None)]
+    assert_rows(totals_table(warehouse).read(), expected)
+
+
+def test_replacing_or_withdrawing_a_merged_day_corrects_the_totals(spark, warehouse):
+    totals = totals_table(warehouse)
+    correct_day(warehouse, JANUARY, plays(spark, ("old", "2024-01-05", 10)))
+    correct_day(warehouse, MARCH, plays(spark, ("old", "2024-03-01", 5), ("gone", "-", 1)))
+    later = plays(spark, ("old", "2024-03-01", 8), ("new", "2024-03-01", 2))
+    assert [correct_day(warehouse, MARCH, later) for _ in range(2)] == [True, False]
+    assert_rows(totals.read(), [("old", 2, 18, JANUARY, MARCH), ("new", 1, 2, MARCH, MARCH)])
+    assert correct_day(warehouse, MARCH, plays(spark))
+    assert_rows(totals.read(), [("old", 1, 10, JANUARY, JANUARY)])
+
+
+def test_an_erasure_stopped_in_every_write_ends_as_one_run(spark, warehouse, tmp_path):
+    uses = [("own", "c=gone"), ("shared", "x=gone"), ("shared", "c=stays"), (None, "c=gone")]
+    folder = write_snapshot(
+        tmp_path / "snapshot",
+        manifests=[{"manifest_id": m, "client_raw": c} for m, c in [*uses, ("blank", "c=")]],
+        segments=[(manifest_id, "2024-03-01") for manifest_id in ("own", "shared", "blank", None)],
+        playback_history=[{"client_id": c, "watched_seconds": 6} for c in ("gone", "stays", "")],
+    )
+    import_snapshot(Snapshot(spark, folder), warehouse)
+    clients = frame(spark, [("gone",), ("gone",), ("",), (None,)], "client_id string")
+    for publishes in (0, 1, 1):
+        with pytest.raises(Stop), stop_at(StoredTable, "_publish", publishes):
+            erase_clients(warehouse, clients)
+    assert erase_clients(warehouse, clients).isEmpty()
+    assert_rows(warehouse.manifests.read().select("client_raw"), [("c=stays",), ("c=",)])
+    assert_rows(warehouse.segments.read().select("manifest_id"), [("shared",), ("blank",), (None,)])
+    kept = warehouse.playbacks.read().select("client_id", "watched_seconds")
+    assert_rows(kept, [(None, 6), ("stays", 6), ("", 6)])
+
+
+def test_the_archive_holds_each_row_once_despite_a_stop_and_late_rows(spark, warehouse, small):
+    snapshot, run_date = Snapshot(spark, small), date(2024, 3, 4)
+    import_snapshot(snapshot, warehouse, "manifests")
+
+    def deliver(third):
+        part = snapshot.segments.where(f"pmod(hash(event_time), 3) = {third}")
+        warehouse.segments.append(by_log_partition(part))
+
+    deliver(0)
     with pytest.raises(Stop), stop_at(StoredTable, "_publish"):
-        merge_client_totals(table, batch, "b")
-    assert not merge_client_totals(table, batch, "b")
-    expected = [("old", 3, 20, date(2024, 1, 5), date(2024, 3, 1)), ("new", 1, 7, None, None)]
-    assert_rows(table.read(), expected)
+        archive_logs(warehouse, run_date)
+    for third in (1, 2):
+        deliver(third)
+        archive_logs(warehouse, run_date)
+    assert archive_logs(warehouse, run_date) == {"manifests": 0, "segments": 0}
+
+    archived = archive_report(warehouse, snapshot.catalog).groupBy().sum().first()
+    for count, name in zip(archived, ("manifests", "segments"), strict=False):
+        assert count + getattr(warehouse, name).read().count() == getattr(snapshot, name).count()
+    rebuilt = rebuild_playbacks(warehouse, snapshot.catalog, MARCH)
+    assert_rows(rebuilt, daily_playbacks(spark, small))
 
 
 def test_statements_survive_csv_and_replace_the_last_export(spark, tmp_path):
