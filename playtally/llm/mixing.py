@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.numbers import total
 from playtally.llm.columns import shuffled_order
 from playtally.scaling.joins import lookup
 from playtally.scaling.ordered import sum_before, with_running
@@ -27,6 +28,8 @@ class Targets(NamedTuple):
     """Each ``source`` with its ``weight`` in whole parts, at most ``MAX_PERIOD`` in all."""
     length: int
     """The number of slots, of one block each."""
+    pool_weight: int = 0
+    """The parts for all sources without a weight of their own, which are mixed as one."""
 
 
 def capped_targets(
@@ -34,14 +37,18 @@ def capped_targets(
 ) -> Targets:
     """Targets under which no source counts for more than ``cap`` times the average source.
 
-    Weights are rounded down to about ``parts`` in all, so every source lasts to the mix's end.
-    Only one that is smaller than a part runs dry, since it gets a whole part all the same.
+    Weights are rounded down to about ``parts`` in all, so that every source lasts to the mix's
+    end. Sources smaller than one part are pooled, however many there are.
     """
-    sizes = materialize(docs.groupBy("source").agg(F.ceil(F.count("*") / block_rows).alias("n")))
-    quota = F.least("n", F.ceil(F.lit(cap * (sizes.agg(F.avg("n")).first()[0] or 0))))
+    sizes = materialize(docs.groupBy("source").agg((F.count("*") / block_rows).alias("blocks")))
+    quota = F.least("blocks", F.lit(cap * (sizes.agg(F.avg("blocks")).first()[0] or 0)))
     periods = sizes.agg(F.ceil(F.sum(quota) / parts)).first()[0] or 1
-    weights = sizes.select("source", F.greatest(F.floor(quota / periods), F.lit(1)).alias("weight"))
-    return Targets(weights, periods * (weights.agg(F.sum("weight")).first()[0] or 0))
+    whole_parts = F.greatest(F.floor(F.ceil(quota) / periods), F.lit(1))
+    weight = F.when(F.col("blocks") >= periods, whole_parts)
+    pooled = F.ceil(total(F.when(weight.isNull(), quota)) / periods)
+    own_weight, pool_weight = sizes.agg(total(weight), pooled).first()
+    weights = sizes.select("source", weight.alias("weight"))
+    return Targets(weights, periods * (own_weight + pool_weight), pool_weight)
 
 
 def mix_sources(
@@ -55,23 +62,28 @@ def mix_sources(
     whether that lies within the targets' length. The surplus is scheduled beyond it. Nothing is
     repeated, so a source that runs dry leaves its slots empty.
 
-    Null is a source like any other. One without a positive weight gets no slot and is not in the
-    mix; weights given twice add up. Rows equal in id and source are one document and get one row,
-    also where the id is null. Ties of deadlines go to the source that sorts first. Texts and
-    other columns are not read, and an empty table gives an empty result.
+    Null is a source like any other. One without a positive weight is ``pooled``, and gets no slot
+    if the pool has none either; weights given twice add up. Rows equal in id and source are one
+    document and get one row, also where the id is null. Ties of deadlines go to the source that
+    sorts first. Texts and other columns are not read, and an empty table gives an empty result.
     """
+    timetable = _timetable(targets)
+    weighted = timetable.where("NOT lane.pooled").select("lane.source", "lane")
     members = docs.select("doc_id", "source").distinct()
-    members = members.withColumn("order", shuffled_order(members, seed))
+    members = lookup(members, F.broadcast(weighted), "source", match_nulls=True).withColumns(
+        {"lane": F.coalesce("lane", _lane()), "order": shuffled_order(members, seed)}
+    )
+    order = ["order", "doc_id", "source"]
     numbered = with_running(
-        members, ["source"], ["order", "doc_id"], F.col("order.block"), row=sum_before(F.lit(1))
+        members, ["lane"], order, F.col("order.block"), row=sum_before(F.lit(1))
     ).withColumn("block", _quotient(F.col("row"), F.lit(block_rows)))
 
     block, weight, period = F.col("block"), F.col("weight"), F.col("period")
     slot = _quotient(block, weight) * period + F.get("slots", (block % weight).cast("int"))
-    timetable = F.broadcast(_timetable(targets.weights))
-    return lookup(numbered, timetable, "source", match_nulls=True).select(
+    return numbered.join(F.broadcast(timetable), "lane", "left").select(
         "doc_id",
         "source",
+        "lane.pooled",
         (weight / period).alias("share"),
         "block",
         _release(block, weight, period).alias("release"),
@@ -94,6 +106,11 @@ def mixed_stream(docs: DataFrame, targets: Targets, block_rows: int = BLOCK_ROWS
     return placed.orderBy("position").select("row.*")
 
 
+def _lane(source: Column | None = None) -> Column:
+    """What is scheduled as one: a source, or without one, the pool."""
+    return F.struct(F.lit(source is None).alias("pooled"), F.lit(source).alias("source"))
+
+
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend.cast("long"), divisor.cast("long"))
 
@@ -106,21 +123,24 @@ def _deadline(block: Column, weight: Column, period: Column) -> Column:
     return _quotient((block + 1) * period + weight - 1, weight)
 
 
-def _timetable(weights: DataFrame) -> DataFrame:
-    """Each source's ``slots`` in the first ``period``, by earliest deadline first.
+def _timetable(targets: Targets) -> DataFrame:
+    """Each lane's ``slots`` in the first ``period``, by earliest deadline first.
 
     After as many slots as the weights sum to, every source is exactly on target, so the schedule
     repeats. Its one sequential step therefore depends on the weights and not on the corpus.
     """
-    weights = weights.groupBy("source").agg(F.sum("weight").alias("weight")).where("weight > 0")
-    total, fractional = weights.agg(F.sum("weight"), F.bool_or(F.col("weight") % 1 != 0)).first()
-    if fractional or (total or 0) > MAX_PERIOD:
+    own = targets.weights.select(_lane(F.col("source")).alias("lane"), "weight")
+    pool = own.sparkSession.range(0, 1, 1, 1).select(_lane(), F.lit(targets.pool_weight))
+    weights = own.union(pool).groupBy("lane").agg(F.sum("weight").alias("weight"))
+    weights = weights.where("weight > 0")
+    parts, fractional = weights.agg(F.sum("weight"), F.bool_or(F.col("weight") % 1 != 0)).first()
+    if fractional or (parts or 0) > MAX_PERIOD:
         raise ValueError(f"weights must be whole numbers that sum to at most {MAX_PERIOD}")
-    period = F.lit(int(total or 1))
+    period = F.lit(int(parts or 1))
 
     def serve(state: Column, slot: Column) -> Column:
         def bid(served: Column, index: Column) -> Column:
-            weight = F.col("sources")[index].weight
+            weight = F.col("lanes")[index].weight
             due = F.struct(_deadline(served, weight, period).alias("deadline"), index.alias("at"))
             return F.when(_release(served, weight, period) <= slot, due)
 
@@ -128,17 +148,17 @@ def _timetable(weights: DataFrame) -> DataFrame:
             served = F.transform(state.served, lambda n, index: n + (index == winner).cast("int"))
             return F.struct(served.alias("served"), F.array_append(state.log, winner).alias("log"))
 
-        # Folding over the one winner names it, so that it is found once and not once per source.
+        # Folding over the one winner names it, so that it is found once and not once per lane.
         return F.aggregate(F.array(F.array_min(F.transform(state.served, bid)).at), state, record)
 
-    listed = F.collect_list(F.struct("source", F.col("weight").cast("long").alias("weight")))
-    start = F.struct(F.array_repeat(F.lit(0), F.size("sources")), F.array())
+    listed = F.collect_list(F.struct("lane", F.col("weight").cast("long").alias("weight")))
+    start = F.struct(F.array_repeat(F.lit(0), F.size("lanes")), F.array())
     start = start.cast("struct<served: array<int>, log: array<int>>")
     winners = F.aggregate(F.sequence(F.lit(0), period - 1), start, serve).log
-    turns = F.transform(winners, lambda index: F.get("sources", index))
+    turns = F.transform(winners, lambda index: F.get("lanes", index))
     return materialize(
-        weights.agg(F.sort_array(listed).alias("sources"))
+        weights.agg(F.sort_array(listed).alias("lanes"))
         .select(F.posexplode(turns).alias("slot", "turn"))
-        .groupBy("turn.source", "turn.weight")
+        .groupBy("turn.lane", "turn.weight")
         .agg(F.sort_array(F.collect_list("slot")).alias("slots"), period.alias("period"))
     )

@@ -7,7 +7,7 @@ import pytest
 from playtally.llm.mixing import MAX_PERIOD, Targets, capped_targets, mix_sources
 from tests.llm import brute_force
 from tests.llm.corpus import documents
-from tests.support import frame, plan_of
+from tests.support import assert_rows, frame, plan_of
 
 SOURCES = "doc_id long, source string"
 
@@ -46,6 +46,14 @@ def test_capped_targets_trim_only_the_dominant_source(spark):
     assert len(mix) == 1000 and kept == {"hot": 400, "a": 40, "b": 40, "c": 18, None: 1}
 
 
+def test_more_small_sources_than_the_period_has_slots_are_pooled(spark):
+    source = "if(id % 4 = 0, 'big', string(id)) AS source"
+    docs = spark.range(2 * MAX_PERIOD).selectExpr("id AS doc_id", source)
+    mix = mix_sources(docs, capped_targets(docs, cap=MAX_PERIOD))
+    expected = [(False, 0.25, True, MAX_PERIOD // 2), (True, 0.75, True, MAX_PERIOD * 3 // 2)]
+    assert_rows(mix.groupBy("pooled", "share", "in_mix").count(), expected)
+
+
 def test_odd_rows_have_their_defined_results(spark):
     records = [(1, "a"), (1, "a"), (None, "a"), (2, "unweighted"), (3, "zero"), (4, "b")]
     weights = targets(spark, {"a": 1, "absent": 1, "b": 1, "zero": 0, "unset": None}, 10)
