@@ -40,6 +40,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits are beyond Unicode already, and thousands are more than Python converts.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -134,8 +136,9 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if self._elements[-1][1] != FURNITURE or self._blocks[-1][2] == FURNITURE:
-            self._pieces.append(unescape(text))
-            self._only_links &= self._open["a"] > 0 or not any(map(str.isalnum, self._pieces[-1]))
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+            self._pieces.append(text)
+            self._only_links &= self._open["a"] > 0 or not any(map(str.isalnum, text))
 
     def end_line(self) -> None:
         if not self._pieces:

@@ -50,6 +50,12 @@ def test_lines_outside_the_furniture(html, lines):
     assert [line.text for line in page_lines(html) if line.zone != FURNITURE] == lines
 
 
+def test_endless_references_and_tags_are_survived():
+    tags = "".join(tag * 50_000 for tag in ("<b>", "</i>", "<a x='"))
+    html = f"&#{'0' * 5000}65;&#{'9' * 5000};{tags}"
+    assert [line.text for line in page_lines(html)] == ["A\ufffd"]
+
+
 def test_partner_is_the_adjacent_path_with_the_longer_prefix(spark):
     paths = [f"/{part}/{n:03}" for part in "abc" for n in range(0, 400, 7)]
     places = [("big", path) for path in paths] + [("big", paths[0]), ("lone", "/"), (None, "/")]
