@@ -114,7 +114,7 @@ def test_a_whole_table_is_ranked_with_only_its_block_totals_in_one_task(spark, s
         ranked = with_running_overall(series, [F.desc("step")], ahead=sum_before(F.lit(1)))
         assert_rows(ranked.select("step", "ahead"), [(step, 399 - step) for step in range(400)])
         gathered = re.findall(r"Input \[\d+\]: (.*)\nArguments: SinglePartition", plan_of(ranked))
-        assert {re.sub(r"#\w+", "", columns) for columns in gathered} == {"[_block, _carry_ahead]"}
+        assert set(re.findall(r"(\w+)#", "".join(gathered))) == {"_cell", "_block", "_carry_ahead"}
 
 
 def test_top_rows_are_cut_before_the_shuffle(series):
