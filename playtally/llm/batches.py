@@ -24,21 +24,26 @@ def map_columns(
     rows: DataFrame,
     inputs: Sequence[str],
     compute: Callable[..., Iterable],
-    outputs: StructType | str,
+    outputs: str,
+    as_numpy: bool = False,
 ) -> DataFrame:
-    """Replace the columns ``inputs`` by those that ``outputs`` declares.
+    """Replace the columns ``inputs`` by those that the DDL ``outputs`` declares.
 
-    ``compute`` gets a list of values per input and returns as long a sequence per output.
+    ``compute`` gets a list of values per input and returns as long a sequence per output. With
+    ``as_numpy`` it gets NumPy arrays, which spares long arrays an object per element.
     """
     passed = [field for field in rows.schema if field.name not in inputs]
-    added = StructType.fromDDL(outputs) if isinstance(outputs, str) else outputs
+    added = StructType.fromDDL(outputs)
     schema = StructType([*passed, *added])
     kept, names, types = [f.name for f in passed], schema.names, to_arrow_schema(added).types
 
+    def values_of(column: pa.Array) -> Sequence:
+        return column.to_numpy(zero_copy_only=False) if as_numpy else column.to_pylist()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch):
-                results = compute(*(piece[name].to_pylist() for name in inputs))
+                results = compute(*(values_of(piece[name]) for name in inputs))
                 made = [pa.array(values, kind) for values, kind in zip(results, types, strict=True)]
                 yield pa.record_batch([*(piece[name] for name in kept), *made], names=names)
 
@@ -46,9 +51,15 @@ def map_columns(
 
 
 def map_values(
-    rows: DataFrame, inputs: Sequence[str], compute: Callable[..., tuple], outputs: str
+    rows: DataFrame,
+    inputs: Sequence[str],
+    compute: Callable[..., tuple],
+    outputs: str,
+    as_numpy: bool = False,
 ) -> DataFrame:
     """:func:`map_columns` for a function from one row's inputs to a tuple of its outputs."""
-    return map_columns(
-        rows, inputs, lambda *columns: zip(*map(compute, *columns), strict=True), outputs
-    )
+
+    def compute_all(*columns: Sequence) -> Iterable:
+        return zip(*map(compute, *columns), strict=True)
+
+    return map_columns(rows, inputs, compute_all, outputs, as_numpy)

@@ -1,18 +1,15 @@
-"""Conversations as training sequences, with a loss mask aligned by character offsets."""
+"""Conversations as training sequences, with a loss mask aligned by byte offsets."""
 
-import json
-import os
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from pathlib import Path
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from playtally.llm.batches import map_values
+from playtally.llm.vocabulary import END_OF_TEXT, Vocabulary
 from playtally.scaling.ordered import sum_before, with_running
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -35,7 +32,7 @@ class ChatTemplate:
     """Control strings of other templates, which must not reach a model as they are either."""
 
     def __post_init__(self) -> None:
-        if any(len(control) < 2 or "\\" in control for control in self.markers + self.reserved):
+        if any(len(control) < 2 or "\\" in control for control in self._controls()):
             raise ValueError("a control string needs two characters or more, and no backslash")
 
     @property
@@ -45,7 +42,7 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """``text`` with its control strings broken up."""
-        controls = "|".join(rf"\Q{control}\E" for control in self.markers + self.reserved)
+        controls = "|".join(rf"\Q{control}\E" for control in self._controls())
         return F.regexp_replace(text, rf"(?s)\\|(?={controls}).", r"$0\\")
 
     @staticmethod
@@ -58,28 +55,21 @@ class ChatTemplate:
         turn = "(?s){}(.*?){}(.*?){}".format(*map(re.escape, self.markers))
         return [tuple(map(self.unescape, found)) for found in re.findall(turn, formatted)]
 
+    def _controls(self) -> tuple[str, ...]:
+        return *self.markers, *self.reserved, END_OF_TEXT
 
-class ChatFormatter:
-    """A template and a tokenizer, whose vocabulary is extended by the template's markers.
 
-    ``tokenizer_file`` is in the format of the ``tokenizers`` library, and need exist only where
-    the job is submitted. It defaults to ``DEFAULT_TOKENIZER`` in the folder ``TOKENIZER_DIR``.
-    """
+class ChatFormatter:
+    """A template, and the :class:`Vocabulary` of ``ranks_file`` extended by its markers."""
 
     def __init__(
         self,
         spark: SparkSession,
-        tokenizer_file: str | None = None,
+        ranks_file: str | None = None,
         template: ChatTemplate | None = None,
     ) -> None:
-        file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-        settings = json.loads(file.read_text(encoding="utf-8"))
-        # Post-processors trim white space off offsets; the others would cut or pad sequences.
-        settings.update(post_processor=None, truncation=None, padding=None)
-        special = [token["content"] for token in settings["added_tokens"] if token["special"]]
-        template = template or ChatTemplate()
-        self.template = replace(template, reserved=(*template.reserved, *special))
-        self._settings = spark.sparkContext.broadcast(json.dumps(settings))
+        self.template = template or ChatTemplate()
+        self.vocabulary = Vocabulary(spark, ranks_file, self.template.markers)
 
     def format(
         self,
@@ -100,11 +90,10 @@ class ChatFormatter:
         last, ties go by role and text, and repeated rows are repeated turns. Rows without an id
         form one conversation. Other columns are ignored; no rows give no rows.
         """
-        tokenizer = self._tokenizer()
 
         def encode(formatted: str, spans: list[list[int]]) -> tuple:
-            encoding = tokenizer().encode(formatted, add_special_tokens=False)
-            return formatted, encoding.ids, _mask(encoding.offsets, spans)
+            token_ids, offsets = self.vocabulary.encode_with_offsets(formatted)
+            return formatted, token_ids, _mask(offsets, spans)
 
         return map_values(
             self._render(turns, learned_roles, learn_turn_end, part_chars),
@@ -119,13 +108,12 @@ class ChatFormatter:
         ``turns`` are parsed from the formatted text, and ``loss_text`` is decoded from the tokens
         under the mask. Both are unescaped.
         """
-        tokenizer, template = self._tokenizer(), self.template
 
-        def read(formatted: str, token_ids: list[int], loss_mask: list[bool]) -> tuple:
-            learned = [token for token, learn in zip(token_ids, loss_mask, strict=True) if learn]
-            loss_text = template.unescape(tokenizer().decode(learned, skip_special_tokens=False))
+        def read(formatted: str, token_ids: np.ndarray, loss_mask: np.ndarray) -> tuple:
+            learned = token_ids[loss_mask]
+            loss_text = self.template.unescape(self.vocabulary.decode(learned))
             sizes = len(formatted), len(token_ids), len(learned)
-            return template.parse(formatted), loss_text, *sizes
+            return self.template.parse(formatted), loss_text, *sizes
 
         return map_values(
             sequences,
@@ -133,24 +121,13 @@ class ChatFormatter:
             read,
             """turns array<struct<role string, text string>>, loss_text string,
             formatted_chars long, n_tokens long, loss_tokens long""",
+            as_numpy=True,
         )
 
-    def _tokenizer(self) -> Callable[[], Tokenizer]:
-        """A function that builds the tokenizer the first time that a task calls it."""
-        settings, markers, built = self._settings, list(self.template.markers), []
-
-        def tokenizer() -> Tokenizer:
-            if not built:
-                built.append(Tokenizer.from_str(settings.value))
-                built[0].add_special_tokens(markers)
-            return built[0]
-
-        return tokenizer
-
     def _render(
         self, turns: DataFrame, learned_roles: Sequence[str], learn_turn_end: bool, part_chars: int
     ) -> DataFrame:
-        """Each conversation's ``formatted`` text, with the character ``spans`` to learn."""
+        """Each conversation's ``formatted`` text, with the ``spans`` of bytes to learn."""
         role_start, text_start, turn_end = map(F.lit, self.template.markers)
         clean = [F.coalesce(F.make_valid_utf8(c), F.lit("")).alias(c) for c in ("role", "text")]
         size = F.length("role") + F.length("text") + len("".join(self.template.markers))
@@ -167,11 +144,11 @@ class ChatFormatter:
             F.concat(self.template.escape(F.col("text")), turn_end).alias("body"),
             F.col("role").isin(*learned_roles).alias("learned"),
         )
-        unlearned_tail = 0 if learn_turn_end else len(self.template.turn_end)
+        unlearned_tail = 0 if learn_turn_end else len(self.template.turn_end.encode())
 
         def add_span(state: Column, turn: Column) -> Column:
-            start = state.end + F.length(turn.head)
-            end = start + F.length(turn.body)
+            start = state.end + F.octet_length(turn.head)
+            end = start + F.octet_length(turn.body)
             grown = F.array_append(state.spans, F.array(start, end - unlearned_tail))
             spans = F.when(turn.learned, grown).otherwise(state.spans)
             return F.struct(end.alias("end"), spans.alias("spans"))
@@ -190,12 +167,11 @@ class ChatFormatter:
         )
 
 
-def _mask(offsets: list[tuple[int, int]], spans: list[list[int]]) -> np.ndarray:
-    """Which tokens overlap a span."""
-    tokens, spans = np.array(offsets).reshape(-1, 2), np.array(spans).reshape(-1, 2)
-    firsts = np.searchsorted(tokens[:, 1], spans[:, 0], side="right")
-    ends = np.searchsorted(tokens[:, 0], spans[:, 1], side="left")
-    mask = np.zeros(len(tokens), bool)
+def _mask(offsets: np.ndarray, spans: list[list[int]]) -> np.ndarray:
+    """Which of the tokens between ``offsets`` overlap a span."""
+    firsts = np.searchsorted(offsets[1:], [start for start, _ in spans], side="right")
+    ends = np.searchsorted(offsets[:-1], [end for _, end in spans], side="left")
+    mask = np.zeros(len(offsets) - 1, bool)
     for first, end in zip(firsts, ends, strict=True):
         mask[first:end] = True
     return mask
