@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from playtally.llm.batches import map_values
 from playtally.llm.vocabulary import END_OF_TEXT, Vocabulary
+from playtally.scaling.joins import lookup
 from playtally.scaling.ordered import sum_before, with_running
+from playtally.sources.scratch import materialize
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -83,8 +85,9 @@ class ChatFormatter:
         Each is encoded once, and the sorted spans of its ``learned_roles``' texts are looked up
         among the token offsets by binary search. Returns ``conv_id``, ``part``, ``formatted``,
         ``token_ids`` and ``loss_mask``. So that no task has to hold a runaway conversation, one
-        of over ``part_chars`` goes on in further rows with rising ``part``. It is cut between
-        turns, where tokens end anyway, so its parts add up to the encoding of the whole.
+        of over ``part_chars`` comes in several rows with rising ``part``, which is otherwise
+        null. It is cut between turns, where tokens end anyway, so its parts add up to the
+        encoding of the whole.
 
         Null roles and texts are empty, and a long text is never cut. Null turn numbers come
         last, ties go by role and text, and repeated rows are repeated turns. Rows without an id
@@ -131,21 +134,16 @@ class ChatFormatter:
         role_start, text_start, turn_end = map(F.lit, self.template.markers)
         clean = [F.coalesce(F.make_valid_utf8(c), F.lit("")).alias(c) for c in ("role", "text")]
         size = F.length("role") + F.length("text") + len("".join(self.template.markers))
-        placed = with_running(
-            turns.select("conv_id", "turn", *clean),
-            ["conv_id"],
-            ["turn", "role", "text"],
-            F.coalesce(F.floor(F.col("turn") / _TURNS_PER_BLOCK), F.lit(2**63 - 1)),
-            before=sum_before(size),
-        )
-        turn = F.struct(
-            "before",
-            F.concat(role_start, self.template.escape(F.col("role")), text_start).alias("head"),
-            F.concat(self.template.escape(F.col("text")), turn_end).alias("body"),
-            F.col("role").isin(*learned_roles).alias("learned"),
-        )
+        placed = _with_parts(turns.select("conv_id", "turn", *clean), size, part_chars)
         unlearned_tail = 0 if learn_turn_end else len(self.template.turn_end.encode())
 
+        def render(turn: Column) -> Column:
+            return F.struct(
+                F.concat(role_start, self.template.escape(turn.role), text_start).alias("head"),
+                F.concat(self.template.escape(turn.text), turn_end).alias("body"),
+                turn.role.isin(*learned_roles).alias("learned"),
+            )
+
         def add_span(state: Column, turn: Column) -> Column:
             start = state.end + F.octet_length(turn.head)
             end = start + F.octet_length(turn.body)
@@ -155,9 +153,10 @@ class ChatFormatter:
 
         no_spans = F.struct(F.lit(0), F.array()).cast("struct<end: int, spans: array<array<int>>>")
         pieces = F.transform("turns", lambda turn: F.concat(turn.head, turn.body))
+        in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
         return (
-            placed.groupBy("conv_id", F.floor(F.col("before") / part_chars).alias("part"))
-            .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+            placed.groupBy("conv_id", "part")
+            .agg(F.transform(in_order, render).alias("turns"))
             .select(
                 "conv_id",
                 "part",
@@ -167,6 +166,21 @@ class ChatFormatter:
         )
 
 
+def _with_parts(turns: DataFrame, size: Column, part_size: int) -> DataFrame:
+    """Add ``part``. Only the turns of oversized conversations are shuffled to work it out."""
+    sizes = turns.groupBy("conv_id").agg(F.sum(size).alias("size"))
+    oversized = materialize(sizes.where(F.col("size") > part_size))
+    long, short = (
+        lookup(turns, oversized, "conv_id", how, match_nulls=True)
+        for how in ("left_semi", "left_anti")
+    )
+    block = F.coalesce(F.floor(F.col("turn") / _TURNS_PER_BLOCK), F.lit(2**63 - 1))
+    order = ["turn", "role", "text"]
+    long = with_running(materialize(long), ["conv_id"], order, block, part=sum_before(size))
+    parts = long.withColumn("part", F.floor(F.col("part") / part_size))
+    return parts.unionByName(short, allowMissingColumns=True)
+
+
 def _mask(offsets: np.ndarray, spans: list[list[int]]) -> np.ndarray:
     """Which of the tokens between ``offsets`` overlap a span."""
     firsts = np.searchsorted(offsets[1:], [start for start, _ in spans], side="right")

@@ -7,15 +7,15 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from playtally.llm.batches import slices
+from playtally.sources.scratch import materialize
 
-_SUMMED = ("formatted_chars", "n_tokens", "loss_tokens")
-_DIGESTS = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
-    formatted_chars long, n_tokens long, loss_tokens long"""
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens")
+_DIGESTED = {"turns_sha256": "transcript", "loss_sha256": "loss_text"}
 
 
 def conversation_digests(parts: DataFrame) -> DataFrame:
@@ -25,8 +25,24 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
     ``loss_sha256`` all text under the mask. A digest can't be split, so a long conversation's
     parts stream through one task in order, but only one is held at a time.
     """
-    schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
-    arrow_schema = to_arrow_schema(schema)
+
+    def as_lines(turn: Column) -> Column:
+        return F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
+
+    is_whole, texts = F.isnull("part"), _DIGESTED.values()
+    measured = materialize(
+        parts.withColumn("transcript", F.array_join(F.transform("turns", as_lines), "")).select(
+            "conv_id",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2("transcript", 256).alias("turns_sha256"),
+            F.length("loss_text").cast("long").alias("loss_chars"),
+            F.sha2("loss_text", 256).alias("loss_sha256"),
+            *parts.drop("conv_id", "turns", "loss_text").columns,
+            *(F.when(~is_whole, F.col(name)).alias(name) for name in texts),
+        )
+    )
+    whole = measured.where(is_whole).drop("part", *texts)
+    arrow_schema = to_arrow_schema(whole.schema)
 
     def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for piece in slices(batch) for row in piece.to_pylist())
@@ -34,17 +50,15 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
         for chunk in batched(digests, 4096):
             yield pa.RecordBatch.from_pylist(list(chunk), arrow_schema)
 
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(digest_all, schema)
+    in_order = measured.where(~is_whole).repartition("conv_id")
+    in_order = in_order.sortWithinPartitions("conv_id", "part")
+    return whole.union(in_order.mapInArrow(digest_all, whole.schema))
 
 
 def _digest(conv_id: object, parts: Iterable[dict]) -> dict:
-    turns, loss, sizes = sha256(), sha256(), Counter()
+    digests, counts = {name: sha256() for name in _DIGESTED}, Counter()
     for part in parts:
-        for turn in part["turns"]:
-            turns.update("{role}\n{text}\n".format_map(turn).encode())
-        loss.update(part["loss_text"].encode())
-        sizes.update(n_turns=len(part["turns"]), loss_chars=len(part["loss_text"]))
-        sizes.update({name: part[name] for name in _SUMMED})
-    digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-    return {"conv_id": conv_id, **digests, **sizes}
+        counts.update({name: part[name] for name in _COUNTS})
+        for name, text in _DIGESTED.items():
+            digests[name].update(part[text].encode())
+    return {"conv_id": conv_id, **counts} | {name: one.hexdigest() for name, one in digests.items()}
