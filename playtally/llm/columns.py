@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 def document_key() -> Column:
     """What tells documents apart: their ``doc_id`` and a hash of their ``text``.
 
-    It is never null, so it joins with plain equality where ids are null or used twice.
+    It is never null, so it joins with plain equality where ids are null or used twice. Its hash
+    is nullable, as that of a stored key is; a cast between the two would cost a join a shuffle.
     """
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct(F.col("doc_id").alias("doc_id"), text_hash.alias("text_hash"))
 
 
 def text_bytes() -> Column:

@@ -22,7 +22,7 @@ _log = logging.getLogger(__name__)
 
 def equal_text_links() -> Column:
     """Link keys under which documents with the same text are neighbours. Null equals nothing."""
-    return F.array_compact(F.array(F.when(F.col("text").isNotNull(), F.xxhash64("text"))))
+    return F.array(document_key().text_hash)
 
 
 def assign_shards(
