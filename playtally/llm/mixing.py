@@ -103,7 +103,11 @@ def mixed_stream(docs: DataFrame, targets: Targets, block_rows: int = BLOCK_ROWS
     places = materialize(places.select("doc_id", "source", "position"))
     packed = docs.select("doc_id", "source", F.struct("*").alias("row"))
     placed = lookup(packed, places, ["doc_id", "source"], "inner", match_nulls=True)
-    return placed.orderBy("position").select("row.*")
+    # Positions are spread evenly, so their ranges need no sampling pass over the joined texts.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretch = _quotient(F.col("position"), F.lit(targets.length * block_rows // tasks + 1))
+    in_ranges = placed.repartitionById(tasks, stretch.cast("int"))
+    return in_ranges.sortWithinPartitions("position").select("row.*")
 
 
 def _lane(source: Column | None = None) -> Column:
