@@ -8,7 +8,7 @@ each source is less than one block away from its share.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.numbers import total
@@ -97,17 +97,49 @@ def mix_sources(
 def mixed_stream(docs: DataFrame, targets: Targets, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The rows that :func:`mix_sources` puts into the mix, in its order, with all their columns.
 
-    Rows equal in id and source all stay, next to each other.
+    Rows equal in id and source all stay, next to each other. A lane's shuffled order is its order
+    in the stream, so a row's rank alone tells which stretch of the stream it belongs to. It goes
+    straight there and meets its position: the texts cross one shuffle, and the surplus none.
     """
-    places = mix_sources(docs, targets, block_rows).where("in_mix")
-    places = materialize(places.select("doc_id", "source", "position"))
-    packed = docs.select("doc_id", "source", F.struct("*").alias("row"))
-    placed = lookup(packed, places, ["doc_id", "source"], "inner", match_nulls=True)
-    # Positions are spread evenly, so their ranges need no sampling pass over the joined texts.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = mix_sources(docs, targets, block_rows).where("in_mix")
+    places = materialize(places.select("doc_id", "source", "pooled", "position"))
+    rank = shuffled_order(docs).rank
     stretch = _quotient(F.col("position"), F.lit(targets.length * block_rows // tasks + 1))
-    in_ranges = placed.repartitionById(tasks, stretch.cast("int"))
-    return in_ranges.sortWithinPartitions("position").select("row.*")
+    lanes = materialize(
+        places.withColumn("source", F.when(~F.col("pooled"), F.col("source")))
+        .groupBy("pooled", "source", stretch.cast("int").alias("stretch"))
+        .agg(F.max(rank).alias("last_rank"))
+        .groupBy("pooled", "source")
+        .agg(F.sort_array(F.collect_list(F.struct("last_rank", "stretch"))).alias("cuts"))
+    )
+    cuts = F.coalesce("cuts", lanes.where("pooled").select("cuts").scalar())
+    packed = docs.select("doc_id", "source", F.struct("*").alias("row"))
+    both = packed.unionByName(places.drop("pooled"), allowMissingColumns=True)
+    position = F.max("position").over(Window.partitionBy("stretch", "doc_id", "source"))
+    return (
+        lookup(both, lanes.where("NOT pooled"), "source", match_nulls=True)
+        .withColumn("cuts", cuts)
+        .withColumn("stretch", _first_reaching(F.col("cuts"), rank, tasks).stretch)
+        .where(F.isnotnull("stretch"))
+        .drop("cuts", "pooled")
+        .repartitionById(tasks, "stretch")
+        .withColumn("position", position)
+        .where(F.isnotnull("row") & F.isnotnull("position"))
+        .sortWithinPartitions("position")
+        .select("row.*")
+    )
+
+
+def _first_reaching(cuts: Column, rank: Column, max_cuts: int) -> Column:
+    """The first of the sorted ``cuts`` whose ``last_rank`` is not below ``rank``, by bisection."""
+
+    def skip(passed: Column, step: Column) -> Column:
+        is_short = F.get(cuts, passed + step - 1).last_rank < rank
+        return F.when(is_short, passed + step).otherwise(passed)
+
+    steps = F.lit([1 << bit for bit in reversed(range(max_cuts.bit_length()))])
+    return F.get(cuts, F.aggregate(steps, F.lit(0), skip))
 
 
 def _lane(source: Column | None = None) -> Column:

@@ -1,10 +1,11 @@
 """The mix is the earliest-deadline-first schedule, and never a whole block off target."""
 
+import re
 from collections import Counter
 
 import pytest
 
-from playtally.llm.mixing import MAX_PERIOD, Targets, capped_targets, mix_sources
+from playtally.llm.mixing import MAX_PERIOD, Targets, capped_targets, mix_sources, mixed_stream
 from tests.llm import brute_force
 from tests.llm.corpus import documents
 from tests.support import assert_rows, frame, plan_of
@@ -54,6 +55,15 @@ def test_more_small_sources_than_the_period_has_slots_are_pooled(spark):
     assert_rows(mix.groupBy("pooled", "share", "in_mix").count(), expected)
 
 
+def test_the_stream_has_the_order_of_the_mix_after_one_shuffle_of_its_rows(spark):
+    docs = corpus(spark, {"web": 700, None: 90, "dry": 3, "pooled": 40, "too": 50})
+    wanted = targets(spark, {"web": 4, None: 1, "dry": 1}, 100)._replace(pool_weight=1)
+    expected = mix_sources(docs, wanted).where("in_mix").orderBy("position").collect()
+    stream = mixed_stream(docs, wanted)
+    assert len(re.findall(r"Exchange\nInput .* row#\d+, position#", plan_of(stream))) == 1
+    assert [row.doc_id for row in stream.collect()] == [row.doc_id for row in expected]
+
+
 def test_odd_rows_have_their_defined_results(spark):
     records = [(1, "a"), (1, "a"), (None, "a"), (2, "unweighted"), (3, "zero"), (4, "b")]
     weights = targets(spark, {"a": 1, "absent": 1, "b": 1, "zero": 0, "unset": None}, 10)
