@@ -93,9 +93,10 @@ class ChatFormatter:
         last, ties go by role and text, and repeated rows are repeated turns. Rows without an id
         form one conversation. Other columns are ignored; no rows give no rows.
         """
+        vocabulary = self.vocabulary
 
         def encode(formatted: str, spans: list[list[int]]) -> tuple:
-            token_ids, offsets = self.vocabulary.encode_with_offsets(formatted)
+            token_ids, offsets = vocabulary.encode_with_offsets(formatted)
             return formatted, token_ids, _mask(offsets, spans)
 
         return map_values(
@@ -111,12 +112,13 @@ class ChatFormatter:
         ``turns`` are parsed from the formatted text, and ``loss_text`` is decoded from the tokens
         under the mask. Both are unescaped.
         """
+        template, vocabulary = self.template, self.vocabulary
 
         def read(formatted: str, token_ids: np.ndarray, loss_mask: np.ndarray) -> tuple:
             learned = token_ids[loss_mask]
-            loss_text = self.template.unescape(self.vocabulary.decode(learned))
+            loss_text = template.unescape(vocabulary.decode(learned))
             sizes = len(formatted), len(token_ids), len(learned)
-            return self.template.parse(formatted), loss_text, *sizes
+            return template.parse(formatted), loss_text, *sizes
 
         return map_values(
             sequences,
