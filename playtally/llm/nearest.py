@@ -7,17 +7,25 @@ that collide in enough arrays have their distance computed.
 """
 
 from dataclasses import dataclass
+from functools import partial
+from itertools import repeat
 from math import ceil, erf, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from playtally.scaling.joins import lookup
 from playtally.scaling.ordered import top
+from playtally.sources.scratch import materialize
+from playtally.sources.tables import no_rows
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _LEAST_GROWTH, _MOST_GROWTH = 1.1, 32.0
+_WAVE_GROWTH = 16
+_PAGES, _FIRST_REACH_PAGES = 256, 16
 
 
 @dataclass(frozen=True)
@@ -56,9 +64,12 @@ def nearest_neighbours(
     """The ``k`` nearest ``vectors`` found for each of ``queries``, both ``(vec_id, embedding)``.
 
     All vectors are indexed, in shards of about ``shard_rows`` dealt by id, so copies of one
-    vector spread evenly. Queries visit every shard in blocks of about ``query_rows``. Returns
-    ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact Euclidean distance in double
-    precision. Ties go to the smaller id, and a query never finds its own id.
+    vector spread evenly. Queries visit every shard in blocks of about ``query_rows``. They do so in
+    growing waves, and take along their ``k``-th best so far: it sets the radius at once, and only
+    what beats it is shuffled, which is about ``15 * k`` rows a wave however many shards it has.
+
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact Euclidean distance
+    in double precision. Ties go to the smaller id, and a query never finds its own id.
 
     Rows without an id take no part, nor do vectors that are null, empty, zero, or hold a null or
     non-finite component. Vectors meet only those of their own length. A query with fewer than
@@ -74,30 +85,54 @@ def nearest_neighbours(
     def own(count: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
 
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return _FOUND.empty_table()
-        index, query_ids = SortedProjections(*_arrays(shard), method), block["vec_id"].to_numpy()
-        found = [index.search(*query, k) for query in zip(*_arrays(block), strict=True)]
-        ids, scores, _ = zip(*found, strict=True)
-        askers = np.repeat(query_ids, [len(each) for each in ids])
-        return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], _FOUND)
+    def every(first: int, end: int) -> Column:
+        return F.explode(F.sequence(F.lit(first), F.lit(end - 1)))
 
     # A tile is little data but much work, so sizes must not set the task count.
     tile = ["dimensions", "shard", "block"]
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    indexed = _usable(vectors).withColumn("shard", own(shards)).withColumn("block", every(blocks))
-    asking = _usable(queries).withColumn("shard", every(shards)).withColumn("block", own(blocks))
-    indexed, asking = (side.repartition(tasks, *tile).groupBy(*tile) for side in (indexed, asking))
-    found = indexed.cogroup(asking).applyInArrow(search, "query_id long, vec_id long, score double")
-    pairs = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    ranked = top(pairs, ["query_id"], ["score", "vec_id"], k)
+    indexed = _usable(vectors).withColumn("shard", own(shards))
+    asking = _usable(queries).withColumn("block", own(blocks))
+    search, schema = partial(_search_tile, k=k, method=method), from_arrow_schema(_FOUND)
+
+    def improve(best: DataFrame, first: int, end: int) -> DataFrame:
+        bounds = best.where(F.col("rank") == k).select(
+            F.col("query_id").alias("vec_id"), F.struct("score", "vec_id").alias("to_beat")
+        )
+        in_wave = F.col("shard").between(first, end - 1)
+        sides = (
+            indexed.where(in_wave).withColumn("block", every(0, blocks)),
+            lookup(asking, bounds, "vec_id").withColumn("shard", every(first, end)),
+        )
+        in_shards, in_blocks = (side.repartition(tasks, *tile).groupBy(*tile) for side in sides)
+        found = in_shards.cogroup(in_blocks).applyInArrow(search, schema)
+        return _ranked(found.unionByName(best.drop("rank")), k)
+
+    best, searched = improve(_ranked(no_rows(vectors.sparkSession, schema), k), 0, 1), 1
+    while searched < shards:
+        first, searched = searched, min(searched * _WAVE_GROWTH, shards)
+        best = improve(materialize(best), first, searched)
+    return best
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    pairs = found.repartition("query_id").groupBy("query_id", "vec_id")
+    ranked = top(pairs.agg(F.min("score").alias("score")), ["query_id"], ["score", "vec_id"], k)
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+def _search_tile(shard: pa.Table, block: pa.Table, k: int, method: CollisionCounting) -> pa.Table:
+    if not len(shard) or not len(block):
+        return _FOUND.empty_table()
+    # Rows arrive in any order. Sorting them makes a task that runs again build the same pages.
+    index = SortedProjections(*_arrays(shard.sort_by("vec_id")), method)
+    query_ids, points = _arrays(block)
+    bounds = [bound and (bound["score"], bound["vec_id"]) for bound in block["to_beat"].to_pylist()]
+    ids, scores, _ = zip(*map(index.search, query_ids, points, repeat(k), bounds), strict=True)
+    askers = np.repeat(query_ids, [len(each) for each in ids])
+    return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], _FOUND)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     is_nonzero = F.exists("embedding", lambda value: value != 0)
@@ -114,44 +149,53 @@ def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SortedProjections:
-    """The index of one shard: its rows in the order of each projection, end to end."""
+    """The index of one shard: its rows sorted by each projection and cut into equal pages.
+
+    Windows are rounded out to whole pages, which only adds collisions. One byte per row and array
+    then tells whether it collides, and comparing those is far quicker than walking the windows.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, method: CollisionCounting) -> None:
         self._ids, self._vectors, self._method = ids, vectors, method
         self._directions = method.directions(vectors.shape[1])
         projected = self._directions @ vectors.T
-        order = np.argsort(projected, axis=1)
-        self._keys = self._as_keys(np.take_along_axis(projected, order, axis=1)).ravel()
-        self._rows = order.ravel()
-
-    def search(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+        order, page_rows = np.argsort(projected, axis=1), ceil(len(ids) / _PAGES)
+        self._pages = np.empty(order.shape, np.uint8)
+        np.put_along_axis(self._pages, order, np.arange(len(ids)) // page_rows, axis=1)
+        self._openers = self._as_keys(np.take_along_axis(projected, order[:, ::page_rows], axis=1))
+
+    def search(
+        self, own_id: int, query: np.ndarray, k: int, to_beat: tuple[float, int] | None = None
+    ) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and distances of the nearest ``k`` found, and how many vectors were verified.
 
         The radius grows until ``k`` verified vectors lie within it, or none is left to verify.
+        Given a distance and id ``to_beat``, that is the radius, and only better ones are returned.
         """
         centres, threshold = self._directions @ query, self._method.threshold
-        low = high = self._places(centres)
-        collisions, waiting = np.zeros(len(self._ids), np.int64), self._ids != own_id
+        waiting = self._ids != own_id
         ids, distances, verified = self._ids[:0], np.empty(0), 0
-        radius = self._first_radius(centres, low, k)
+        limit, limit_id = to_beat or (np.inf, np.inf)
+        rounding_error = max(1e-12 * np.abs(centres).max(), np.finfo(float).tiny)
+        radius = max(limit if to_beat else self._first_radius(centres), rounding_error)
         while waiting.any():
-            reach = radius * self._method.half_width
-            wider_low, wider_high = self._places(centres - reach), self._places(centres + reach)
-            collisions += self._count([*wider_low.tolist(), *high], [*low, *wider_high.tolist()])
-            low, high = wider_low.tolist(), wider_high.tolist()
-
-            due = np.flatnonzero(waiting & ((collisions >= threshold) | (not radius < np.inf)))
-            if len(due):
-                waiting[due] = False
-                verified += len(due)
-                measured = np.linalg.norm(self._vectors[due] - query, axis=1)
-                ids, distances = _nearest(np.r_[ids, self._ids[due]], np.r_[distances, measured], k)
-            kth_distance = distances[-1] if len(ids) == k else np.inf
-            if kth_distance <= radius:
+            collisions = self._collisions(centres, radius * self._method.half_width)
+            due = np.flatnonzero(waiting & (collisions >= (threshold if radius < np.inf else 0)))
+            waiting[due] = False
+            verified += len(due)
+            gaps = self._vectors[due] - query
+            met, measured = self._ids[due], np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+            better = (measured < limit) | ((measured == limit) & (met < limit_id))
+            if better.any():
+                ids, distances = np.append(ids, met[better]), np.append(distances, measured[better])
+                ids, distances = _nearest(ids, distances, k)
+            if len(ids) == k:
+                limit, limit_id = distances[-1], ids[-1]
+            if limit <= radius:
                 break
             # Collisions grow at most in proportion to the radius, so this step skips no neighbour.
-            shortfall = threshold / collisions.max(where=waiting, initial=1)
-            radius = min(radius * min(max(shortfall, _LEAST_GROWTH), _MOST_GROWTH), kth_distance)
+            shortfall = threshold / int((collisions * waiting).max(initial=1))
+            radius = min(radius * min(max(shortfall, _LEAST_GROWTH), _MOST_GROWTH), limit)
         return ids, distances, verified
 
     @staticmethod
@@ -161,19 +205,25 @@ class SortedProjections:
         keys.real, keys.imag = np.arange(len(values))[:, None], values
         return keys
 
-    def _places(self, values: np.ndarray) -> np.ndarray:
-        """Where each array would hold its one of ``values``."""
-        return np.searchsorted(self._keys, self._as_keys(values[:, None]).ravel())
-
-    def _first_radius(self, centres: np.ndarray, places: np.ndarray, k: int) -> float:
-        """A radius at which windows hold about ``k`` rows, but above rounding errors."""
-        last_places = np.arange(1, len(centres) + 1) * len(self._ids) - 1
-        gaps = np.abs(self._keys.imag[np.minimum(places + k, last_places)] - centres)
-        return max(np.median(gaps) / 2, 1e-12 * np.abs(centres).max(), np.finfo(float).tiny)
-
-    def _count(self, starts: list[int], ends: list[int]) -> np.ndarray:
-        entered = [self._rows[start:end] for start, end in zip(starts, ends, strict=True)]
-        return np.bincount(np.concatenate(entered), minlength=len(self._ids))
+    def _page_of(self, values: np.ndarray, side: str) -> np.ndarray:
+        """As a column, each array's leftmost or rightmost page that could hold its value."""
+        places = np.searchsorted(self._openers.ravel(), self._as_keys(values[:, None]), side)
+        array_starts = np.arange(0, self._openers.size, self._openers.shape[1])[:, None]
+        return np.maximum(places - array_starts - 1, 0)
+
+    def _first_radius(self, centres: np.ndarray) -> float:
+        """A radius at which most windows reach a few pages to either side."""
+        pages = self._page_of(centres, "left") + [-_FIRST_REACH_PAGES, _FIRST_REACH_PAGES]
+        ends = np.take_along_axis(self._openers, pages.clip(0, self._openers.shape[1] - 1), axis=1)
+        return np.median(np.abs(ends.imag - centres[:, None]).min(axis=1)) / self._method.half_width
+
+    def _collisions(self, centres: np.ndarray, reach: float) -> np.ndarray:
+        """In how many windows each row lies. Pages before a window wrap around to beyond it."""
+        first = self._page_of(centres - reach, "left").astype(np.uint8)
+        last = self._page_of(centres + reach, "right").astype(np.uint8)
+        offsets = self._pages - first
+        inside = np.less_equal(offsets, last - first, out=offsets.view(bool))
+        return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres)))
 
 
 def _nearest(ids: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

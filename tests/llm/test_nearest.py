@@ -39,6 +39,26 @@ def test_query_has_exact_scores_and_high_recall(spark, large):
     assert np.mean([row.vec_id in true_neighbours(vectors, row.query_id) for row in found]) >= 0.95
 
 
+def test_a_bound_lets_only_better_neighbours_through():
+    vectors = np.repeat([[1.0, 1.0], [1.0, 2.0], [1.0, 9.0]], 400, axis=0)
+    index = SortedProjections(np.arange(1200), vectors, CollisionCounting())
+    assert index.search(0, vectors[0], 10, to_beat=(0.0, 4))[0].tolist() == [1, 2, 3]
+    assert index.search(-1, np.array([1.0, 3.0]), 10, to_beat=(1.0, 402))[0].tolist() == [400, 401]
+    assert index.search(-1, np.array([1.0, 5.0]), 10, to_beat=(2.5, 9999))[0].tolist() == []
+
+
+def test_recall_holds_over_several_waves_with_a_third_of_copies(spark):
+    vectors = np.random.default_rng(1).standard_normal((12_000, 32)).astype(np.float32)
+    vectors[::3] = vectors[0]
+    rows = documents(spark, list(enumerate(vectors)), VECTORS)
+    found = nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), shard_rows=300).collect()
+    truth = {at: true_neighbours(vectors.astype(float), at) for at in range(0, 12_000, 100)}
+    assert len(found) == 10 * len(truth)
+    assert np.mean([row.vec_id in truth[row.query_id] for row in found if row.query_id % 3]) >= 0.95
+    copies = [row for row in found if row.query_id % 3 == 0]
+    assert all(row.vec_id == truth[row.query_id][row.rank - 1] for row in copies)
+
+
 def test_odd_rows_have_their_defined_results_across_tiles(spark):
     copies = [(n, [1.0, 1.0]) for n in range(100, 160)]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [-inf, 1.0]]
