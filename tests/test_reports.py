@@ -10,6 +10,7 @@ from playtally.operators.cleanup import purge_segments
 from playtally.operators.playbacks import daily_playbacks
 from playtally.reports import (
     audience,
+    catalog_audits,
     content,
     delivery,
     habits,
@@ -239,3 +240,82 @@ def test_content_reports_across_the_end_of_a_week(spark, tmp_path):
     assert_rows(queries.episode_funnel(spark, folder), funnel)
     curves = [("e1", 2, 0.895, 0.895, [2] * 8 + [1, 0], 0.5), ("e3", 1, 1.0, 1.0, [1] * 10, 1.0)]
     assert_rows(queries.content_completion(spark, folder), curves)
+
+
+def test_duplicate_listings_tell_repeats_from_conflicts(spark, starts):
+    listings = [("A", "One", "Drama")] * 3 + [("B", "Two", "Drama"), ("B", "two", None)]
+    listings += [("C", "Alone", None), (None, "No id", None), (None, "No id", None)]
+    catalog = frame(spark, records("content_id title genre", *listings), schemas.CATALOG)
+    requests = starts(("i=A",), ("i=A",), ("éxA",), ("i=b",), (None,), columns="content_raw")
+    found = catalog_audits.duplicate_listings(catalog, requests)
+    assert_rows(found, [("A", 3, 1, [], 3), ("B", 2, 2, ["title", "genre"], 0)])
+
+
+def test_an_object_gets_the_first_status_that_applies(spark, starts, listed):
+    def document(content_id, status, bucket="films", folder="hd"):
+        return bucket, f"{folder}/{content_id}/{content_id}.xml", content_id, 3, status
+
+    expected = [
+        document("VODAAA11a", "listed"),
+        document("VODAAA11b", "wanted"),
+        document("VODAAA11c", "unused"),
+        document("VODAAA11a", "misplaced", bucket="shows"),
+        document("VODAAA11a", "misplaced", folder="hd/old"),
+        document("VODAAA12a", "unroutable"),
+        ("films", "hd/VODAAA11a/VODAAA11a.XML", None, 3, "not_document"),
+        ("films", "hd/VODAAA11a/VODAAA11b.xml", None, 3, "not_document"),
+        ("films", "/VODAAA11a/VODAAA11a.xml", None, 3, "not_document"),
+    ]
+    objects = frame(spark, [(*row[:2], b"abc") for row in expected], schemas.OBJECTS)
+    routes = frame(spark, [("11", "films", "hd")], schemas.ROUTES)
+    catalog = listed(("VODAAA11a", 1), ("VODAAA11a", 2), ("VODAAA12a", 1))
+    requests = starts(("i=VODAAA11a",), ("i=VODAAA11b",), ("i=VODAAA11b",), columns="content_raw")
+    assert_rows(catalog_audits.object_store_audit(objects, routes, catalog, requests), expected)
+
+
+def test_the_worklist_has_short_and_null_ids_and_the_first_valid_day(spark, starts, listed):
+    requests = starts(
+        ("i=VODAAA11a", "2024-01-01 00:00:00"),
+        ("i=VODAAA11b", "2024-01-03 00:00:00 resent 2024-01-01"),
+        ("i=VODAAA11b", "2023-02-30 00:00:00"),
+        ("i=VODAAA1", "2024-01-02 00:00:00"),
+        ("i", "-"),
+        (None, None),
+        columns="content_raw event_time",
+    )
+    routes = frame(spark, [("11", "films", "hd")], schemas.ROUTES)
+    catalog = listed(("VODAAA11a", 1), (None, 1))
+    expected = [
+        ("VODAAA11b", "11", "films", "hd/VODAAA11b/VODAAA11b.xml", 2, on(2)),
+        ("VODAAA1", "1", None, None, 1, on(1)),
+        ("", "", None, None, 1, None),
+        (None, None, None, None, 1, None),
+    ]
+    assert_rows(catalog_audits.missing_content_worklist(requests, catalog, routes), expected)
+
+
+def test_an_operator_without_plays_on_a_day_is_an_anomaly(plays):
+    # Cable's median is 19.5 of 50 plays, and its median deviation 1.5: five of those are 7.5.
+    cable = [20, 21, 19, 21, 13, 0]
+    daily = {"cable": cable, "dish": [40 - count for count in cable], "steady": [10] * 6}
+    cells = [(mso, *cell) for mso, counts in daily.items() for cell in enumerate(counts)]
+    history = [(mso, day * DAY) for mso, day, count in cells for _ in range(count)]
+    usual = {"cable": 0.39, "dish": 0.41, "steady": 0.2}
+    expected = [
+        (mso, on(day), count, count / 50, usual[mso], day == 5 and mso != "steady")
+        for mso, day, count in cells
+    ]
+    found = usage.operator_volume_anomalies(plays("mso second", *history, (None, 9 * DAY)))
+    assert_rows(found, expected)
+
+
+def test_flow_rank_follows_weights_and_spreads_dead_ends(plays):
+    # Moves: a to b twice, once by a tie in time, and a to c once. b and c pass to everyone.
+    history = [("u", 0, "b"), ("u", 0, "a"), ("v", 0, "a"), ("v", 0, "a"), ("v", DAY, "b")]
+    history += [("w", 0, "a"), ("w", 1, "a"), ("w", 2, "c"), ("", 0, "d"), ("w", 3, None)]
+    a = b = c = 1 / 3
+    for _ in range(20):
+        base = 0.05 + 0.85 * (b + c) / 3
+        a, b, c = base, base + 0.85 * a * 2 / 3, base + 0.85 * a / 3
+    ranks = content.content_flow_rank(plays("client_id second content_id", *history))
+    assert_rows(ranks, [("a", 0, a), ("b", 2, b), ("c", 1, c)])
