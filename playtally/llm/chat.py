@@ -3,6 +3,8 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +16,6 @@ from playtally.scaling.joins import lookup
 from playtally.scaling.ordered import sum_before, with_running
 from playtally.sources.scratch import materialize
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-
 _TURNS_PER_BLOCK = 1024
 
 
@@ -43,9 +43,11 @@ class ChatTemplate:
         return self.role_start, self.text_start, self.turn_end
 
     def escape(self, text: Column) -> Column:
-        """``text`` with its control strings broken up."""
+        """``text`` with its control strings broken up. Most have none, and skip the search."""
+        openers = sorted({"\\", *(control[0] for control in self._controls())})
         controls = "|".join(rf"\Q{control}\E" for control in self._controls())
-        return F.regexp_replace(text, rf"(?s)\\|(?={controls}).", r"$0\\")
+        escaped = F.regexp_replace(text, rf"(?s)\\|(?={controls}).", r"$0\\")
+        return F.when(reduce(or_, map(text.contains, openers)), escaped).otherwise(text)
 
     @staticmethod
     def unescape(text: str) -> str:
@@ -54,8 +56,8 @@ class ChatTemplate:
 
     def parse(self, formatted: str) -> list[tuple[str, str]]:
         """The role and text of each turn of a rendered conversation."""
-        turn = "(?s){}(.*?){}(.*?){}".format(*map(re.escape, self.markers))
-        return [tuple(map(self.unescape, found)) for found in re.findall(turn, formatted)]
+        turns = (turn.removeprefix(self.role_start) for turn in formatted.split(self.turn_end)[:-1])
+        return [tuple(map(self.unescape, turn.split(self.text_start, 1))) for turn in turns]
 
     def _controls(self) -> tuple[str, ...]:
         return *self.markers, *self.reserved, END_OF_TEXT
@@ -94,16 +96,19 @@ class ChatFormatter:
         form one conversation. Other columns are ignored; no rows give no rows.
         """
         vocabulary = self.vocabulary
+        unlearned_tail = 0 if learn_turn_end else len(self.template.turn_end.encode())
 
-        def encode(formatted: str, spans: list[list[int]]) -> tuple:
+        def encode(formatted: str, sizes: np.ndarray, learned: np.ndarray) -> tuple:
             token_ids, offsets = vocabulary.encode_with_offsets(formatted)
-            return formatted, token_ids, _mask(offsets, spans)
+            starts, ends = sizes.cumsum().reshape(-1, 2)[learned].T
+            return formatted, token_ids, _mask(offsets, starts, ends - unlearned_tail)
 
         return map_values(
-            self._render(turns, learned_roles, learn_turn_end, part_chars),
-            ["formatted", "spans"],
+            self._render(turns, learned_roles, part_chars),
+            ["formatted", "sizes", "learned"],
             encode,
             "formatted string, token_ids array<int>, loss_mask array<boolean>",
+            as_numpy=True,
         )
 
     def read_back(self, sequences: DataFrame) -> DataFrame:
@@ -129,41 +134,33 @@ class ChatFormatter:
             as_numpy=True,
         )
 
-    def _render(
-        self, turns: DataFrame, learned_roles: Sequence[str], learn_turn_end: bool, part_chars: int
-    ) -> DataFrame:
-        """Each conversation's ``formatted`` text, with the ``spans`` of bytes to learn."""
+    def _render(self, turns: DataFrame, learned_roles: Sequence[str], part_chars: int) -> DataFrame:
+        """Each conversation's ``formatted`` text, and which of its turns are ``learned``.
+
+        ``sizes`` has two byte counts per turn: up to its text, and from there to its end.
+        """
         role_start, text_start, turn_end = map(F.lit, self.template.markers)
         clean = [F.coalesce(F.make_valid_utf8(c), F.lit("")).alias(c) for c in ("role", "text")]
         size = F.length("role") + F.length("text") + len("".join(self.template.markers))
         placed = _with_parts(turns.select("conv_id", "turn", *clean), size, part_chars)
-        unlearned_tail = 0 if learn_turn_end else len(self.template.turn_end.encode())
 
         def render(turn: Column) -> Column:
-            return F.struct(
-                F.concat(role_start, self.template.escape(turn.role), text_start).alias("head"),
-                F.concat(self.template.escape(turn.text), turn_end).alias("body"),
-                turn.role.isin(*learned_roles).alias("learned"),
+            return F.array(
+                F.concat(role_start, self.template.escape(turn.role), text_start),
+                F.concat(self.template.escape(turn.text), turn_end),
             )
 
-        def add_span(state: Column, turn: Column) -> Column:
-            start = state.end + F.octet_length(turn.head)
-            end = start + F.octet_length(turn.body)
-            grown = F.array_append(state.spans, F.array(start, end - unlearned_tail))
-            spans = F.when(turn.learned, grown).otherwise(state.spans)
-            return F.struct(end.alias("end"), spans.alias("spans"))
-
-        no_spans = F.struct(F.lit(0), F.array()).cast("struct<end: int, spans: array<array<int>>>")
-        pieces = F.transform("turns", lambda turn: F.concat(turn.head, turn.body))
         in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
         return (
             placed.groupBy("conv_id", "part")
-            .agg(F.transform(in_order, render).alias("turns"))
+            .agg(in_order.alias("turns"))
+            .withColumn("pieces", F.flatten(F.transform("turns", render)))
             .select(
                 "conv_id",
                 "part",
-                F.array_join(pieces, "").alias("formatted"),
-                F.aggregate("turns", no_spans, add_span).spans.alias("spans"),
+                F.array_join("pieces", "").alias("formatted"),
+                F.transform("pieces", lambda piece: F.octet_length(piece)).alias("sizes"),
+                F.transform("turns", lambda turn: turn.role.isin(*learned_roles)).alias("learned"),
             )
         )
 
@@ -183,11 +180,8 @@ def _with_parts(turns: DataFrame, size: Column, part_size: int) -> DataFrame:
     return parts.unionByName(short, allowMissingColumns=True)
 
 
-def _mask(offsets: np.ndarray, spans: list[list[int]]) -> np.ndarray:
-    """Which of the tokens between ``offsets`` overlap a span."""
-    firsts = np.searchsorted(offsets[1:], [start for start, _ in spans], side="right")
-    ends = np.searchsorted(offsets[:-1], [end for _, end in spans], side="left")
-    mask = np.zeros(len(offsets) - 1, bool)
-    for first, end in zip(firsts, ends, strict=True):
-        mask[first:end] = True
-    return mask
+def _mask(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of the tokens between ``offsets`` overlap a span of bytes."""
+    entered = np.bincount(np.searchsorted(offsets[1:], starts, "right"), minlength=len(offsets))
+    left = np.bincount(np.searchsorted(offsets[:-1], ends, "left"), minlength=len(offsets))
+    return (entered - left)[:-1].cumsum() > 0
