@@ -17,6 +17,10 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Nights and streaming batches repeat their plans, whose code outgrows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, and code compiles faster without looking for any.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording each expression's Python call site makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
