@@ -8,16 +8,26 @@ from pyspark.sql import SparkSession
 
 
 class HadoopPath:
-    """The few file operations that the DataFrame API lacks, through Hadoop's file system."""
+    """The few file operations that the DataFrame API lacks, through Hadoop's file system.
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    A path takes the file system of its ``parent``, which spares it three calls into the JVM.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, parent: HadoopPath | None = None
+    ) -> None:
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if parent:
+            self._parse, self._fs = parent._parse, parent._fs
+            self._path = self._parse(location)
+        else:
+            self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+            self._path = self._parse(location)
+            self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location = location.rstrip("/")
 
     def __truediv__(self, name: str) -> HadoopPath:
-        return HadoopPath(self._spark, f"{self.location}/{name}")
+        return HadoopPath(self._spark, f"{self.location}/{name}", self)
 
     def exists(self) -> bool:
         """Whether a file or folder lies here."""

@@ -14,7 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -82,6 +82,10 @@ class StoredTable:
         folders = [""] if partitions is None else map(self._folder, partitions)
         return self._scan(self._path("rows"), folders)
 
+    def count(self) -> int:
+        """The number of rows, from the files' footers."""
+        return self.read().count()
+
     def count_by_partition(self, rows: DataFrame) -> dict[Partition, int]:
         """How many of ``rows`` belong to each partition that has any."""
         counts = rows.groupBy(*self.partition_by).count().collect()
@@ -221,8 +225,12 @@ class StoredTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(*self.partition_by)
 
+    @cached_property
+    def _root(self) -> HadoopPath:
+        return HadoopPath(self.spark, self.location)
+
     def _path(self, relative: str) -> HadoopPath:
-        return HadoopPath(self.spark, f"{self.location}/{relative}")
+        return self._root / relative
 
     def _folder(self, partition: Partition) -> str:
         return "/".join(
