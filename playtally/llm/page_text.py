@@ -6,9 +6,10 @@ share in the same order are the template's.
 
 import zlib
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest
 
 from playtally.llm.alignment import aligned_positions
 from playtally.llm.batches import map_values
@@ -16,10 +17,9 @@ from playtally.llm.columns import common_prefix
 from playtally.llm.html_lines import PROSE, UNMARKED, page_lines
 from playtally.scaling.joins import lookup
 from playtally.scaling.ordered import with_previous
-from playtally.sources.scratch import materialize
 
 _HOST_AND_PATH = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)([^#]*)"
-_OUTLINE = "hashes array<long>, zones array<byte>, styles array<long>"
+_MARKS = np.dtype([("zone", "u1"), ("style", "<u8")])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -42,25 +42,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     rows, are never each other's partners, and the least id stands for them. Equally near paths go
     to the earlier one. Null ids are passed on, and other columns are ignored.
     """
-    key = F.struct("page_id", F.xxhash64("url", F.isnull("url"), "html").alias("version"))
-    pages = pages.select(key.alias("key"), "url", F.make_valid_utf8("html").alias("html"))
-    located = pages.select(
-        "key",
-        F.nullif(F.lower(F.regexp_extract("url", _HOST_AND_PATH, 1)), F.lit("")).alias("host"),
-        F.regexp_extract("url", _HOST_AND_PATH, 2).alias("path"),
-        "html",
-    )
-    outlines = materialize(map_values(located, ["html"], _outline, _OUTLINE))
-    compared = ["hashes", "zones", "styles", "partner_hashes"]
-    paired = lookup(outlines, _partners(outlines), ["host", "path"]).select("key", *compared)
-    verdicts = map_values(paired, compared, _kept_lines, "kept array<int>, n_shared long")
-
-    # Reading the pages again costs less than storing their text; it crosses one shuffle, deflated.
-    texts = map_values(pages, ["html"], _deflated_lines, "lines binary")
-    judged = lookup(texts, verdicts.distinct(), "key")
-    return map_values(judged, ["lines", "kept"], _join_lines, "text string").select(
-        "key.page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared"
-    )
+    key = F.struct("page_id", "url").alias("key")
+    pages = pages.select(key, F.make_valid_utf8("html").alias("html"))
+    # A page is read as a partner and as itself. Being one column, it can't be pruned apart for
+    # the two, so they share this shuffle and the html is scanned and parsed once.
+    parsed = map_values(pages, ["html"], _pack, "page array<binary>").repartition("key")
+    paired = parsed.join(_partners(pages.select("key").distinct(), parsed), "key", "left")
+    texts = map_values(paired, ["page", "partner_hashes"], _subtract, "text string, n_shared long")
+    return texts.select("key.*", "text", F.length("text").cast("long").alias("n_chars"), "n_shared")
 
 
 def nearest_paths(places: DataFrame) -> DataFrame:
@@ -84,37 +73,46 @@ def nearest_paths(places: DataFrame) -> DataFrame:
     )
 
 
-def _partners(outlines: DataFrame) -> DataFrame:
-    """The ``partner_hashes`` of each host and path."""
-    first_pages = outlines.groupBy("host", F.col("path").alias("partner")).agg(
-        F.min_by("hashes", "key").alias("partner_hashes")
+def _host_and_path() -> list[Column]:
+    host, path = (F.regexp_extract("key.url", _HOST_AND_PATH, group) for group in (1, 2))
+    return [F.nullif(F.lower(host), F.lit("")).alias("host"), path.alias("path")]
+
+
+def _partners(keys: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The ``partner_hashes`` of each ``key`` that has a partner."""
+    places = keys.select("key", *_host_and_path())
+    first_pages = (
+        parsed.select("key", *_host_and_path(), F.get("page", 0).alias("hashes"))
+        .groupBy("host", F.col("path").alias("partner"))
+        .agg(F.min(F.struct("key.page_id", "hashes")).hashes.alias("partner_hashes"))
     )
-    return nearest_paths(outlines).join(first_pages, ["host", "partner"]).drop("partner")
+    partners = lookup(nearest_paths(places), first_pages, ["host", "partner"], match_nulls=True)
+    return lookup(places, partners, ["host", "path"], "inner").select("key", "partner_hashes")
 
 
-def _outline(html: str | None) -> tuple:
+def _pack(html: str | None) -> tuple:
+    """A page's lines as their hashes, their ``_MARKS``, and their deflated text."""
     lines = page_lines(html)
-    hashes = [xxh3_64_intdigest(line.text.encode()) >> 1 for line in lines]
-    return hashes, [line.zone for line in lines], [line.style for line in lines]
+    texts = [line.text.encode() for line in lines]
+    marks = np.array([(line.zone, line.style) for line in lines], _MARKS).tobytes()
+    return ([b"".join(map(xxh3_64_digest, texts)), marks, zlib.compress(b"\n".join(texts), 1)],)
+
 
+def _subtract(page: list[bytes], partner_hashes: bytes | None) -> tuple:
+    """A packed page's main text, and how many of its lines align with its partner's."""
+    hashes, marks, deflated = page
+    sides = (np.frombuffer(side, np.int64).tolist() for side in (hashes, partner_hashes or b""))
+    shared, texts = aligned_positions(*sides), zlib.decompress(deflated).split(b"\n")
+    kept = _kept_lines(np.frombuffer(marks, _MARKS), shared)
+    return b"\n".join(texts[at] for at in kept), len(shared)
 
-def _kept_lines(
-    hashes: list[int], zones: list[int], styles: list[int], partner_hashes: list[int] | None
-) -> tuple:
-    shared = aligned_positions(hashes, partner_hashes or [])
+
+def _kept_lines(marks: np.ndarray, shared: set[int]) -> list[int]:
+    zones, styles = marks["zone"].tolist(), marks["style"].tolist()
     main_zone = max([UNMARKED, *zones])
     body = [at for at, zone in enumerate(zones) if zone == main_zone]
     kept = [at for at in body if at not in shared]
     if kept and main_zone != UNMARKED:
         text_styles = {PROSE, *(styles[at] for at in kept)}
         kept = [at for at in body if styles[at] in text_styles]
-    return kept or body, len(shared)
-
-
-def _deflated_lines(html: str | None) -> tuple:
-    return (zlib.compress("\n".join(line.text for line in page_lines(html)).encode(), 1),)
-
-
-def _join_lines(deflated: bytes, kept: list[int]) -> tuple:
-    lines = zlib.decompress(deflated).split(b"\n")
-    return (b"\n".join(lines[at] for at in kept),)
+    return kept or body

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from playtally.llm import queries
+from playtally.llm import page_text, queries
 from playtally.llm.alignment import aligned_positions
 from playtally.llm.html_lines import FURNITURE, page_lines
 from playtally.llm.page_text import extract_main_text, nearest_paths
@@ -109,3 +109,14 @@ def test_query_returns_the_blocks_of_each_article(spark, medium):
 
     expected = [(page["page_id"], article(page["html"])) for page in read_records(medium, "pages")]
     assert_rows(queries.html_extraction(spark, medium).select("page_id", "text"), expected)
+
+
+def test_every_page_is_parsed_once(spark, medium, monkeypatch):
+    parses = spark.sparkContext.accumulator(0)
+
+    def counting(html):
+        parses.add(1)
+        return page_lines(html)
+
+    monkeypatch.setattr(page_text, "page_lines", counting)
+    assert len(queries.html_extraction(spark, medium).collect()) == parses.value
