@@ -6,9 +6,10 @@ projection. Widening the windows stands in for rehashing at a greater radius, an
 that collide in enough arrays have their distance computed.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import batched, compress, repeat
 from math import ceil, erf, sqrt
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from playtally.llm import bitmaps
 from playtally.scaling.joins import lookup
 from playtally.scaling.ordered import top
 from playtally.sources.scratch import materialize
@@ -26,6 +28,7 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 _LEAST_GROWTH, _MOST_GROWTH = 1.1, 32.0
 _WAVE_GROWTH = 16
 _PAGES, _FIRST_REACH_PAGES = 256, 16
+_QUERIES_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -128,8 +131,11 @@ def _search_tile(shard: pa.Table, block: pa.Table, k: int, method: CollisionCoun
     index = SortedProjections(*_arrays(shard.sort_by("vec_id")), method)
     query_ids, points = _arrays(block)
     bounds = [bound and (bound["score"], bound["vec_id"]) for bound in block["to_beat"].to_pylist()]
-    ids, scores, _ = zip(*map(index.search, query_ids, points, repeat(k), bounds), strict=True)
-    askers = np.repeat(query_ids, [len(each) for each in ids])
+    queries = list(map(Query, query_ids, points, repeat(k), bounds))
+    for some in batched(queries, _QUERIES_AT_ONCE):
+        index.search(some)
+    ids, scores = [query.ids for query in queries], [query.distances for query in queries]
+    askers = np.repeat(query_ids, list(map(len, ids)))
     return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], _FOUND)
 
 
@@ -148,11 +154,40 @@ def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), components.astype(np.float64).reshape(len(rows), -1)
 
 
+class Query:
+    """A point, with the ``ids`` and ``distances`` of the nearest ``k`` verified so far.
+
+    Given a distance and id ``to_beat``, it takes only better ones.
+    """
+
+    def __init__(
+        self, own_id: int, point: np.ndarray, k: int, to_beat: tuple[float, int] | None = None
+    ) -> None:
+        self._own_id, self.point, self._k = own_id, point, k
+        self.limit, self._limit_id = to_beat or (np.inf, np.inf)
+        self.ids, self.distances, self.verified = np.empty(0, np.int64), np.empty(0), 0
+
+    def verify(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Measure these vectors exactly, and tighten the ``limit`` once there are ``k``."""
+        self.verified += len(ids)
+        gaps = vectors - self.point
+        distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+        if distances.min() > self.limit:
+            return
+        better = (distances < self.limit) | ((distances == self.limit) & (ids < self._limit_id))
+        better &= ids != self._own_id
+        self.ids, self.distances = _nearest(
+            np.append(self.ids, ids[better]), np.append(self.distances, distances[better]), self._k
+        )
+        if len(self.ids) == self._k:
+            self.limit, self._limit_id = self.distances[-1], self.ids[-1]
+
+
 class SortedProjections:
     """The index of one shard: its rows sorted by each projection and cut into equal pages.
 
-    Windows are rounded out to whole pages, which only adds collisions. One byte per row and array
-    then tells whether it collides, and comparing those is far quicker than walking the windows.
+    Windows are rounded out to whole pages, which only adds collisions. With a bitmap of the rows
+    before each page, 32 bytes per row and array in all, any window is the difference of two.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, method: CollisionCounting) -> None:
@@ -160,70 +195,59 @@ class SortedProjections:
         self._directions = method.directions(vectors.shape[1])
         projected = self._directions @ vectors.T
         order, page_rows = np.argsort(projected, axis=1), ceil(len(ids) / _PAGES)
-        self._pages = np.empty(order.shape, np.uint8)
-        np.put_along_axis(self._pages, order, np.arange(len(ids)) // page_rows, axis=1)
-        self._openers = self._as_keys(np.take_along_axis(projected, order[:, ::page_rows], axis=1))
+        self._before = bitmaps.prefix_bitmaps(order, page_rows)
+        self._openers = np.take_along_axis(projected, order[:, ::page_rows], axis=1)
 
-    def search(
-        self, own_id: int, query: np.ndarray, k: int, to_beat: tuple[float, int] | None = None
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and distances of the nearest ``k`` found, and how many vectors were verified.
+    def search(self, queries: Sequence[Query]) -> None:
+        """Have each query verify the vectors that collide with it often enough.
 
-        The radius grows until ``k`` verified vectors lie within it, or none is left to verify.
-        Given a distance and id ``to_beat``, that is the radius, and only better ones are returned.
+        Its radius starts at its limit, if it has one. Otherwise it grows until ``k`` verified
+        vectors lie within it, or none is left to verify.
         """
-        centres, threshold = self._directions @ query, self._method.threshold
-        waiting = self._ids != own_id
-        ids, distances, verified = self._ids[:0], np.empty(0), 0
-        limit, limit_id = to_beat or (np.inf, np.inf)
-        rounding_error = max(1e-12 * np.abs(centres).max(), np.finfo(float).tiny)
-        radius = max(limit if to_beat else self._first_radius(centres), rounding_error)
-        while waiting.any():
-            collisions = self._collisions(centres, radius * self._method.half_width)
-            due = np.flatnonzero(waiting & (collisions >= (threshold if radius < np.inf else 0)))
-            waiting[due] = False
-            verified += len(due)
-            gaps = self._vectors[due] - query
-            met, measured = self._ids[due], np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
-            better = (measured < limit) | ((measured == limit) & (met < limit_id))
-            if better.any():
-                ids, distances = np.append(ids, met[better]), np.append(distances, measured[better])
-                ids, distances = _nearest(ids, distances, k)
-            if len(ids) == k:
-                limit, limit_id = distances[-1], ids[-1]
-            if limit <= radius:
-                break
+        threshold = self._method.threshold
+        centres = self._directions @ np.column_stack([query.point for query in queries])
+        limits = np.array([query.limit for query in queries])
+        rounding_error = np.maximum(1e-12 * np.abs(centres).max(axis=0), np.finfo(float).tiny)
+        if np.isinf(limits).any():
+            limits = np.where(np.isinf(limits), self._first_radii(centres), limits)
+        radii = np.maximum(limits, rounding_error)
+        waiting = np.tile(self._before[0, -1], (len(queries), 1))
+        while queries:
+            collisions = bitmaps.tally(self._windows(centres, radii * self._method.half_width))
+            frequent = bitmaps.at_least(collisions, threshold, waiting)
+            due = np.where(np.isfinite(radii)[:, None], frequent, waiting)
+            waiting ^= due
+            for query, bitmap in compress(zip(queries, due, strict=True), due.any(axis=1)):
+                rows = bitmaps.members(bitmap)
+                query.verify(self._ids[rows], self._vectors.take(rows, axis=0))
+            limits = np.array([query.limit for query in queries])
+            goes_on = (limits > radii) & waiting.any(axis=1)
             # Collisions grow at most in proportion to the radius, so this step skips no neighbour.
-            shortfall = threshold / int((collisions * waiting).max(initial=1))
-            radius = min(radius * min(max(shortfall, _LEAST_GROWTH), _MOST_GROWTH), limit)
-        return ids, distances, verified
-
-    @staticmethod
-    def _as_keys(values: np.ndarray) -> np.ndarray:
-        """Pairs of array number and value. NumPy orders complex numbers just as such pairs."""
-        keys = np.empty(values.shape, np.complex128)
-        keys.real, keys.imag = np.arange(len(values))[:, None], values
-        return keys
-
-    def _page_of(self, values: np.ndarray, side: str) -> np.ndarray:
-        """As a column, each array's leftmost or rightmost page that could hold its value."""
-        places = np.searchsorted(self._openers.ravel(), self._as_keys(values[:, None]), side)
-        array_starts = np.arange(0, self._openers.size, self._openers.shape[1])[:, None]
-        return np.maximum(places - array_starts - 1, 0)
-
-    def _first_radius(self, centres: np.ndarray) -> float:
-        """A radius at which most windows reach a few pages to either side."""
-        pages = self._page_of(centres, "left") + [-_FIRST_REACH_PAGES, _FIRST_REACH_PAGES]
-        ends = np.take_along_axis(self._openers, pages.clip(0, self._openers.shape[1] - 1), axis=1)
-        return np.median(np.abs(ends.imag - centres[:, None]).min(axis=1)) / self._method.half_width
-
-    def _collisions(self, centres: np.ndarray, reach: float) -> np.ndarray:
-        """In how many windows each row lies. Pages before a window wrap around to beyond it."""
-        first = self._page_of(centres - reach, "left").astype(np.uint8)
-        last = self._page_of(centres + reach, "right").astype(np.uint8)
-        offsets = self._pages - first
-        inside = np.less_equal(offsets, last - first, out=offsets.view(bool))
-        return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres)))
+            shortfall = threshold / np.maximum(bitmaps.greatest(collisions, waiting), 1)
+            radii = np.minimum(radii * shortfall.clip(_LEAST_GROWTH, _MOST_GROWTH), limits)
+            queries = list(compress(queries, goes_on))
+            centres, radii, waiting = centres[:, goes_on], radii[goes_on], waiting[goes_on]
+
+    def _pages(self, values: np.ndarray, side: str) -> np.ndarray:
+        """The leftmost or rightmost page of each array that could hold each of its values."""
+        places = list(map(np.ndarray.searchsorted, self._openers, values, repeat(side)))
+        return np.maximum(np.array(places) - 1, 0)
+
+    def _first_radii(self, centres: np.ndarray) -> np.ndarray:
+        """For each query, a radius at which most windows reach a few pages to either side."""
+        pages, last_page = self._pages(centres, "left"), self._openers.shape[1] - 1
+        below, above = (
+            np.take_along_axis(self._openers, (pages + step).clip(0, last_page), axis=1) - centres
+            for step in (-_FIRST_REACH_PAGES, _FIRST_REACH_PAGES)
+        )
+        return np.median(np.minimum(abs(below), abs(above)), axis=0) / self._method.half_width
+
+    def _windows(self, centres: np.ndarray, reaches: np.ndarray) -> Iterator[np.ndarray]:
+        """Array by array, the rows in each query's window."""
+        firsts = self._pages(centres - reaches, "left")
+        ends = self._pages(centres + reaches, "right") + 1
+        for before, first, end in zip(self._before, firsts, ends, strict=True):
+            yield before.take(end, axis=0) ^ before.take(first, axis=0)
 
 
 def _nearest(ids: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

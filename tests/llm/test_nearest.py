@@ -5,8 +5,8 @@ from math import inf, nan
 import numpy as np
 import pytest
 
-from playtally.llm import queries
-from playtally.llm.nearest import CollisionCounting, SortedProjections, nearest_neighbours
+from playtally.llm import bitmaps, queries
+from playtally.llm.nearest import CollisionCounting, Query, SortedProjections, nearest_neighbours
 from tests.llm.corpus import documents
 from tests.support import assert_rows, read_records
 
@@ -18,11 +18,39 @@ def true_neighbours(vectors, query, k=10):
     return [at for at in np.argsort(distances, kind="stable") if at != query][:k]
 
 
+def search(index, *arguments, **options):
+    query = Query(*arguments, **options)
+    index.search([query])
+    return query.ids, query.distances, query.verified
+
+
+@pytest.mark.parametrize("addends", [1, 2, 3, 8, 127, 128])
+def test_bitmaps_count_as_plain_sums_do(addends):
+    flags = np.random.default_rng(addends).random((addends + 1, 5, 192)) < 0.8
+    flags[0, 0] = False
+    among, *others = np.packbits(flags, axis=2, bitorder="little").view("<u8")
+    counts, sums = bitmaps.tally(others), flags[1:].sum(axis=0)
+    assert bitmaps.greatest(counts, among).tolist() == (sums * flags[0]).max(axis=1).tolist()
+    for threshold in range(2 * addends + 1):
+        found = map(bitmaps.members, bitmaps.at_least(counts, threshold, among))
+        assert all(map(np.array_equal, found, map(np.flatnonzero, (sums >= threshold) & flags[0])))
+
+
+def test_queries_find_together_what_they_find_alone():
+    vectors = np.random.default_rng(2).standard_normal((1001, 16)) * np.arange(1001)[:, None]
+    index = SortedProjections(np.arange(1001), vectors, CollisionCounting())
+    asked = [(at, vectors[at], 10, (4.0 * at, 0) if at % 3 else None) for at in range(0, 1001, 25)]
+    together = [Query(*arguments) for arguments in asked]
+    index.search(together)
+    for query, arguments in zip(together, asked, strict=True):
+        assert query.ids.tolist() == search(index, *arguments)[0].tolist()
+
+
 @pytest.mark.parametrize(("dimensions", "scale"), [(1, 1), (3, 1e-20), (64, 1), (300, 1e20)])
 def test_recall_is_high_and_most_vectors_are_never_verified(dimensions, scale):
     vectors = np.random.default_rng(0).standard_normal((3000, dimensions)) * scale
     index = SortedProjections(np.arange(3000), vectors, CollisionCounting())
-    found = [index.search(query, vectors[query], 10) for query in range(30)]
+    found = [search(index, query, vectors[query], 10) for query in range(30)]
     hits = [np.isin(true_neighbours(vectors, at), ids).mean() for at, (ids, *_) in enumerate(found)]
     assert np.mean(hits) >= 0.95
     assert np.mean([verified for *_, verified in found]) < 0.7 * len(vectors)
@@ -42,9 +70,9 @@ def test_query_has_exact_scores_and_high_recall(spark, large):
 def test_a_bound_lets_only_better_neighbours_through():
     vectors = np.repeat([[1.0, 1.0], [1.0, 2.0], [1.0, 9.0]], 400, axis=0)
     index = SortedProjections(np.arange(1200), vectors, CollisionCounting())
-    assert index.search(0, vectors[0], 10, to_beat=(0.0, 4))[0].tolist() == [1, 2, 3]
-    assert index.search(-1, np.array([1.0, 3.0]), 10, to_beat=(1.0, 402))[0].tolist() == [400, 401]
-    assert index.search(-1, np.array([1.0, 5.0]), 10, to_beat=(2.5, 9999))[0].tolist() == []
+    assert search(index, 0, vectors[0], 10, to_beat=(0.0, 4))[0].tolist() == [1, 2, 3]
+    assert search(index, -1, np.array([1.0, 3.0]), 10, to_beat=(1.0, 402))[0].tolist() == [400, 401]
+    assert search(index, -1, np.array([1.0, 5.0]), 10, to_beat=(2.5, 9999))[0].tolist() == []
 
 
 def test_recall_holds_over_several_waves_with_a_third_of_copies(spark):
