@@ -297,7 +297,7 @@ def _correct_day(spark: SparkSession, args: Namespace) -> None:
 
 @_command("erase-clients", _warehouse_options, _path("--clients", "a Parquet table of client_id"))
 def _erase_clients(spark: SparkSession, args: Namespace) -> None:
-    """Erase clients from both logs and from the playbacks, whose watch time stays."""
+    """Erase clients from the logs, the archive, the totals and the playbacks. Watch time stays."""
     clients = scan_table(spark, args.clients, schemas.declare("client_id"), verify=True)
     erased = erase_clients(_warehouse(spark, args), clients)
     _print(**dict(erased.groupBy("table_name").sum("rows_erased").collect()))

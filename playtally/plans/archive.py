@@ -66,7 +66,7 @@ def archive_logs(
 
 def rebuild_playbacks(warehouse: Warehouse, catalog: DataFrame, day: date) -> DataFrame:
     """The playbacks of ``day``, just as the logs would give them had nothing been archived."""
-    return to_playbacks(_counted(filter_day(_all_manifests(warehouse), day), warehouse), catalog)
+    return to_playbacks(_counted(filter_day(all_manifests(warehouse), day), warehouse), catalog)
 
 
 def archive_report(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
@@ -79,11 +79,21 @@ def archive_report(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
             segments.agg(F.sum("segment_count").alias("segments_archived")), "event_date", "full"
         )
     )
-    named = per_date_named(_all_manifests(warehouse)).withColumn("event_date", F.col("target_date"))
+    named = per_date_named(all_manifests(warehouse)).withColumn("event_date", F.col("target_date"))
     playbacks = to_playbacks(_counted(on_days_of(named, days), warehouse), catalog, "event_date")
     return days.join(day_totals(playbacks), "event_date", "left").fillna(0)
 
 
+def all_manifests(warehouse: Warehouse) -> DataFrame:
+    """Every manifest once, whether it is in the log or in the archive."""
+    return warehouse.manifests.read().unionByName(_manifests(warehouse).read())
+
+
+def archive_tables(warehouse: Warehouse) -> tuple[StoredTable, StoredTable]:
+    """The stored manifests and segment counts, with those of a move that has not finished."""
+    return _manifests(warehouse).table, _segments(warehouse).table
+
+
 def _manifests(warehouse: Warehouse) -> _Archive:
     log = warehouse.manifests
     schema = schemas.extend(log.schema, move=IntegerType())
@@ -99,10 +109,6 @@ def _segments(warehouse: Warehouse) -> _Archive:
     return _Archive(warehouse.segments, table, count)
 
 
-def _all_manifests(warehouse: Warehouse) -> DataFrame:
-    return warehouse.manifests.read().unionByName(_manifests(warehouse).read())
-
-
 def _counted(manifests: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Each manifest with its ``segment_count``, archived or not."""
     logged = warehouse.segments.read().select("manifest_id", F.lit(1).alias("segment_count"))

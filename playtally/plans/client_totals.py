@@ -40,7 +40,7 @@ def merge_client_totals(
     Without a day they are the whole history, booked by their column ``event_date``. Only
     playbacks with a client and watch time count. A merge that was stopped is finished first.
     """
-    totals, ledger = totals_table(warehouse), _ledger(warehouse)
+    totals, ledger = totals_table(warehouse), ledger_table(warehouse)
     number = len(ledger.changes("merge-"))
     if len(totals.changes("merge-")) < number:
         _apply(ledger.read().where(F.col("merge") == number - 1), number - 1, warehouse)
@@ -64,7 +64,8 @@ def correct_day(warehouse: Warehouse, day: date, playbacks: DataFrame) -> bool:
     return merge_client_totals(warehouse, warehouse.playbacks.read([(day,)]), day)
 
 
-def _ledger(warehouse: Warehouse) -> StoredTable:
+def ledger_table(warehouse: Warehouse) -> StoredTable:
+    """What each booked day gave each client, as entries and their reversals."""
     schema = extend(CLIENT_TOTALS, sign=LongType(), merge=IntegerType(), event_date=DateType())
     location = f"{totals_table(warehouse).location}/ledger"
     return StoredTable(warehouse.spark, location, schema, ("event_date",))
@@ -90,6 +91,6 @@ def _apply(entries: DataFrame, number: int, warehouse: Warehouse) -> bool:
     totals, revised = totals_table(warehouse), entries.where("sign < 0").select("client_id")
     parts = totals.read().unionByName(entries.select(CLIENT_TOTALS.names))
     if not revised.isEmpty():
-        standing = _net(_ledger(warehouse).read().join(revised, "client_id", "left_semi"))
+        standing = _net(ledger_table(warehouse).read().join(revised, "client_id", "left_semi"))
         parts = parts.join(revised, "client_id", "left_anti").union(standing.select(parts.columns))
     return totals.replace(_summed(parts), change=f"merge-{number}")

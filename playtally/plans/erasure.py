@@ -1,4 +1,4 @@
-"""Erasing clients from the logs and the playbacks, while the reported watch time stays."""
+"""Erasing clients from the logs and what is built on them, while the reported watch time stays."""
 
 from collections.abc import Callable
 from functools import reduce
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.ids import has_text, strip_prefix
+from playtally.plans.archive import all_manifests, archive_tables
+from playtally.plans.client_totals import ledger_table, totals_table
 from playtally.scaling.joins import lookup
 from playtally.sources.scratch import checkpoint, materialize
 from playtally.sources.tables import StoredTable
@@ -23,17 +25,24 @@ def clients_of_operator(manifests: DataFrame, playbacks: DataFrame, mso: str) ->
 def erase_clients(warehouse: Warehouse, clients: DataFrame) -> DataFrame:
     """Erase each ``client_id`` of ``clients`` that is neither null nor empty.
 
-    Their manifests go, and so do the segments of manifest ids that nobody else used. Their
-    playbacks stay, without the client. Only partitions that hold such rows are rewritten. The
-    manifests, which lead to the segments, go last: after a stop, run it again with the same list.
+    Their manifests go, and so do the segments of manifest ids that nobody else used, in the logs
+    and in the archive. Their totals go too, and their playbacks stay without the client. Only
+    partitions that hold such rows are rewritten. The manifests, which lead to the segments, go
+    last: after a stop, run it again with the same list.
+
     Returns the ``rows_erased`` by this call per ``table_name`` and ``event_date``.
     """
     clients = clients.where(has_text("client_id")).select("client_id").distinct()
     clients = materialize(clients.withColumn("erased", F.lit(True)))
 
+    def mark_clients(rows: DataFrame) -> DataFrame:
+        return lookup(rows, clients, "client_id")
+
     def mark_manifests(rows: DataFrame) -> DataFrame:
-        named = rows.withColumn("client_id", strip_prefix("client_raw"))
-        return lookup(named, clients, "client_id")
+        return mark_clients(rows.withColumn("client_id", strip_prefix("client_raw")))
+
+    def mark_segments(rows: DataFrame) -> DataFrame:
+        return lookup(rows, ids, "manifest_id")
 
     def drop_marked(rows: DataFrame) -> DataFrame:
         return rows.where(F.isnull("erased"))
@@ -42,20 +51,22 @@ def erase_clients(warehouse: Warehouse, clients: DataFrame) -> DataFrame:
         return rows.withColumn("client_id", F.when(F.isnull("erased"), F.col("client_id")))
 
     ids = materialize(
-        mark_manifests(warehouse.manifests.read())
+        mark_manifests(all_manifests(warehouse))
         .groupBy("manifest_id")
         .agg(F.bool_and(F.isnotnull("erased")).alias("erased"))
         .where("erased")
     )
+    archived_manifests, archived_segments = archive_tables(warehouse)
     steps = {
-        "segments": (lambda rows: lookup(rows, ids, "manifest_id"), drop_marked),
-        "playback_history": (lambda rows: lookup(rows, clients, "client_id"), forget_marked),
-        "manifests": (mark_manifests, drop_marked),
+        "segments": (warehouse.segments, mark_segments, drop_marked),
+        "archived_segments": (archived_segments, mark_segments, drop_marked),
+        "playback_history": (warehouse.playbacks, mark_clients, forget_marked),
+        "client_ledger": (ledger_table(warehouse), mark_clients, drop_marked),
+        "client_totals": (totals_table(warehouse), mark_clients, drop_marked),
+        "archived_manifests": (archived_manifests, mark_manifests, drop_marked),
+        "manifests": (warehouse.manifests, mark_manifests, drop_marked),
     }
-    counts = [
-        _rewrite(_tables(warehouse)[name], *step).withColumn("table_name", F.lit(name))
-        for name, step in steps.items()
-    ]
+    counts = [_rewrite(*step).withColumn("table_name", F.lit(name)) for name, step in steps.items()]
     return reduce(DataFrame.union, counts)
 
 
@@ -83,8 +94,10 @@ def _tables(warehouse: Warehouse) -> dict[str, StoredTable]:
 
 def _rewrite(table: StoredTable, mark: Callable, erase: Callable) -> DataFrame:
     """Apply ``erase`` to the partitions in which ``mark`` flags rows, and count those per day."""
-    counts = checkpoint(mark(table.read()).where("erased").groupBy(*table.partition_by).count())
+    marked = mark(table.read()).where("erased")
+    counts = checkpoint(marked.groupBy(*table.partition_by).count().where(F.col("count") > 0))
     partitions = [tuple(row[:-1]) for row in counts.collect()]
     if partitions:
         table.replace(erase(mark(table.read(partitions))), partitions)
-    return counts.groupBy("event_date").agg(F.sum("count").alias("rows_erased"))
+    day = F.col("event_date") if table.partition_by else F.lit(None).cast("date")
+    return counts.groupBy(day.alias("event_date")).agg(F.sum("count").alias("rows_erased"))

@@ -61,8 +61,11 @@ def test_ingest_nightly_run_and_maintenance(spark, run, small, tmp_path):
     run(f"rebuild-day --day 2024-03-01 --output {tmp_path}/day {catalog}")
     correct = "correct-day --day 2024-03-01"
     assert run(f"{correct} --playbacks {tmp_path}/day") == [{"totals_changed": False}]
-    assert run(f"erase-clients --clients {tmp_path}/day")[0]["playback_history"] > 0
     assert run(correct) == [{"totals_changed": True}]
+    assert run(f"{correct} --playbacks {tmp_path}/day") == [{"totals_changed": True}]
+    (erased,) = run(f"erase-clients --clients {tmp_path}/day")
+    assert erased["playback_history"] > 0 and erased["client_totals"] > 0
+    assert run(correct) == [{"totals_changed": False}]
 
 
 def test_stream(run, warehouse, small):

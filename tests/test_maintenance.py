@@ -12,7 +12,12 @@ from playtally import schemas
 from playtally.operators.queries import daily_playbacks
 from playtally.plans.archive import archive_logs, archive_report, rebuild_playbacks
 from playtally.plans.bootstrap import import_snapshot
-from playtally.plans.client_totals import correct_day, merge_client_totals, totals_table
+from playtally.plans.client_totals import (
+    correct_day,
+    ledger_table,
+    merge_client_totals,
+    totals_table,
+)
 from playtally.plans.erasure import erase_clients
 from playtally.plans.ingest import ingest_logs, log_volumes, split_manifests
 from playtally.plans.repairs import repair_metadata, repair_reruns
@@ -144,6 +149,30 @@ def test_an_erasure_stopped_in_every_write_ends_as_one_run(spark, warehouse, tmp
     assert_rows(kept, [(None, 6), ("stays", 6), ("", 6)])
 
 
+def test_an_erased_client_does_not_return_from_the_archive_or_totals(spark, warehouse, tmp_path):
+    uses = [("own", "gone", JANUARY), ("shared", "stays", JANUARY), ("shared", "gone", MARCH)]
+    folder = write_snapshot(
+        tmp_path / "snapshot",
+        manifests=[
+            {"manifest_id": m, "client_raw": f"c={c}", "event_time": str(d), "segment_seconds": "6"}
+            for m, c, d in uses
+        ],
+        segments=[(manifest_id, str(day)) for manifest_id, _, day in uses],
+    )
+    catalog = import_snapshot(Snapshot(spark, folder), warehouse).catalog.read()
+    archive_logs(warehouse, MARCH)
+    merge_client_totals(warehouse, rebuild_playbacks(warehouse, catalog, JANUARY), JANUARY)
+
+    clients = frame(spark, [("gone",)], "client_id string")
+    dated = [(JANUARY, 1, n) for n in ("archived_manifests", "archived_segments", "client_ledger")]
+    expected = [*dated, (None, 1, "client_totals"), (MARCH, 1, "manifests")]
+    assert_rows(erase_clients(warehouse, clients), expected)
+    rebuilt = rebuild_playbacks(warehouse, catalog, JANUARY)
+    for left in (rebuilt, totals_table(warehouse).read(), ledger_table(warehouse).read()):
+        assert_rows(left.select("client_id", "watched_seconds"), [("stays", 12)])
+    assert erase_clients(warehouse, clients).isEmpty()
+
+
 def test_the_archive_holds_each_row_once_despite_a_stop_and_late_rows(spark, warehouse, small):
     snapshot, run_date = Snapshot(spark, small), date(2024, 3, 4)
     import_snapshot(snapshot, warehouse, "manifests")
