@@ -68,11 +68,8 @@ def mix_sources(
     sorts first. Texts and other columns are not read, and an empty table gives an empty result.
     """
     timetable = _timetable(targets)
-    weighted = timetable.where("NOT lane.pooled").select("lane.source", "lane")
-    members = docs.select("doc_id", "source").distinct()
-    members = lookup(members, F.broadcast(weighted), "source", match_nulls=True).withColumns(
-        {"lane": F.coalesce("lane", _lane()), "order": shuffled_order(members, seed)}
-    )
+    members = _with_lane(docs.select("doc_id", "source").distinct(), timetable)
+    members = members.withColumn("order", shuffled_order(members, seed))
     order = ["order", "doc_id", "source"]
     numbered = with_running(
         members, ["lane"], order, F.col("order.block"), row=sum_before(F.lit(1))
@@ -102,27 +99,16 @@ def mixed_stream(docs: DataFrame, targets: Targets, block_rows: int = BLOCK_ROWS
     straight there and meets its position: the texts cross one shuffle, and the surplus none.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    places = mix_sources(docs, targets, block_rows).where("in_mix")
-    places = materialize(places.select("doc_id", "source", "pooled", "position"))
-    rank = shuffled_order(docs).rank
     stretch = _quotient(F.col("position"), F.lit(targets.length * block_rows // tasks + 1))
-    lanes = materialize(
-        places.withColumn("source", F.when(~F.col("pooled"), F.col("source")))
-        .groupBy("pooled", "source", stretch.cast("int").alias("stretch"))
-        .agg(F.max(rank).alias("last_rank"))
-        .groupBy("pooled", "source")
-        .agg(F.sort_array(F.collect_list(F.struct("last_rank", "stretch"))).alias("cuts"))
+    places = materialize(
+        mix_sources(docs, targets, block_rows)
+        .where("in_mix")
+        .select("doc_id", "source", "pooled", "position", stretch.cast("int").alias("stretch"))
     )
-    cuts = F.coalesce("cuts", lanes.where("pooled").select("cuts").scalar())
-    packed = docs.select("doc_id", "source", F.struct("*").alias("row"))
-    both = packed.unionByName(places.drop("pooled"), allowMissingColumns=True)
+    routed = _with_stretch(docs.select("doc_id", "source", F.struct("*").alias("row")), places)
     position = F.max("position").over(Window.partitionBy("stretch", "doc_id", "source"))
     return (
-        lookup(both, lanes.where("NOT pooled"), "source", match_nulls=True)
-        .withColumn("cuts", cuts)
-        .withColumn("stretch", _first_reaching(F.col("cuts"), rank, tasks).stretch)
-        .where(F.isnotnull("stretch"))
-        .drop("cuts", "pooled")
+        routed.unionByName(places.drop("pooled"), allowMissingColumns=True)
         .repartitionById(tasks, "stretch")
         .withColumn("position", position)
         .where(F.isnotnull("row") & F.isnotnull("position"))
@@ -131,15 +117,37 @@ def mixed_stream(docs: DataFrame, targets: Targets, block_rows: int = BLOCK_ROWS
     )
 
 
-def _first_reaching(cuts: Column, rank: Column, max_cuts: int) -> Column:
-    """The first of the sorted ``cuts`` whose ``last_rank`` is not below ``rank``, by bisection."""
+def _with_stretch(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows with each ``stretch`` whose range of ranks in their lane holds theirs.
+
+    Ranges are listed under the blocks of the order that they touch, so a row meets only a few,
+    however many stretches there are. Only a tied rank can lie in two.
+    """
+    order = shuffled_order(rows)
+    lane = F.when(F.col("pooled"), _lane()).otherwise(_lane(F.col("source")))
+    ranges = materialize(
+        places.groupBy(lane.alias("lane"), "stretch")
+        .agg(
+            F.min(order.rank).alias("first"),
+            F.max(order.rank).alias("last"),
+            F.sequence(F.min(order.block), F.max(order.block)).alias("block"),
+        )
+        .withColumn("block", F.explode("block"))
+    )
+    return (
+        _with_lane(rows, ranges)
+        .withColumn("block", order.block)
+        .join(ranges, ["lane", "block"])
+        .where(order.rank.between(F.col("first"), F.col("last")))
+        .select("stretch", *rows.columns)
+    )
 
-    def skip(passed: Column, step: Column) -> Column:
-        is_short = F.get(cuts, passed + step - 1).last_rank < rank
-        return F.when(is_short, passed + step).otherwise(passed)
 
-    steps = F.lit([1 << bit for bit in reversed(range(max_cuts.bit_length()))])
-    return F.get(cuts, F.aggregate(steps, F.lit(0), skip))
+def _with_lane(rows: DataFrame, scheduled: DataFrame) -> DataFrame:
+    """Add the source's ``lane`` among the at most ``MAX_PERIOD`` scheduled, or else the pool."""
+    own = scheduled.where("NOT lane.pooled").select("lane.source", "lane").distinct()
+    found = lookup(rows, F.broadcast(own), "source", match_nulls=True)
+    return found.withColumn("lane", F.coalesce("lane", _lane()))
 
 
 def _lane(source: Column | None = None) -> Column:

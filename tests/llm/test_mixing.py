@@ -64,6 +64,13 @@ def test_the_stream_has_the_order_of_the_mix_after_one_shuffle_of_its_rows(spark
     assert [row.doc_id for row in stream.collect()] == [row.doc_id for row in expected]
 
 
+def test_the_stream_keeps_rows_whose_ranks_tie_across_stretches(spark):
+    records = [(doc_id, f"pooled {n}") for doc_id in (None, 1, 2) for n in range(60)]
+    docs = documents(spark, [*records, records[0]], SOURCES)
+    stream = mixed_stream(docs, targets(spark, {}, 45)._replace(pool_weight=1))
+    assert_rows(stream.select("doc_id", "source"), [*records, records[0]])
+
+
 def test_odd_rows_have_their_defined_results(spark):
     records = [(1, "a"), (1, "a"), (None, "a"), (2, "unweighted"), (3, "zero"), (4, "b")]
     weights = targets(spark, {"a": 1, "absent": 1, "b": 1, "zero": 0, "unset": None}, 10)
