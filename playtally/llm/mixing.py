@@ -6,6 +6,7 @@ the released block with the earliest deadline meets all deadlines, so after any
 each source is less than one block away from its share.
 """
 
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,8 @@ class Targets(NamedTuple):
     """The number of slots, of one block each."""
     pool_weight: int = 0
     """The parts for all sources without a weight of their own, which are mixed as one."""
+    max_blocks: int | None = None
+    """The most blocks that the mix takes from a source with a weight of its own."""
 
 
 def capped_targets(
@@ -37,18 +40,19 @@ def capped_targets(
 ) -> Targets:
     """Targets under which no source counts for more than ``cap`` times the average source.
 
-    Weights are rounded down to about ``parts`` in all, so that every source lasts to the mix's
-    end. Sources smaller than one part are pooled, however many there are.
+    Only the blocks beyond the cap are left out. Weights set the order alone: each is rounded up to
+    whole parts of about ``parts``, so a source may run dry early but never outlasts the mix.
+    Sources smaller than one part are pooled and kept whole, however many there are.
     """
     sizes = materialize(docs.groupBy("source").agg((F.count("*") / block_rows).alias("blocks")))
-    quota = F.least("blocks", F.lit(cap * (sizes.agg(F.avg("blocks")).first()[0] or 0)))
+    max_blocks = ceil(cap * (sizes.agg(F.avg("blocks")).first()[0] or 0))
+    quota = F.least("blocks", F.lit(max_blocks))
     periods = sizes.agg(F.ceil(F.sum(quota) / parts)).first()[0] or 1
-    whole_parts = F.greatest(F.floor(F.ceil(quota) / periods), F.lit(1))
-    weight = F.when(F.col("blocks") >= periods, whole_parts)
-    pooled = F.ceil(total(F.when(weight.isNull(), quota)) / periods)
+    weight = F.when(F.col("blocks") >= periods, F.ceil(quota / periods))
+    pooled = F.ceil(total(F.when(weight.isNull(), F.col("blocks"))) / periods)
     own_weight, pool_weight = sizes.agg(total(weight), pooled).first()
     weights = sizes.select("source", weight.alias("weight"))
-    return Targets(weights, periods * (own_weight + pool_weight), pool_weight)
+    return Targets(weights, periods * (own_weight + pool_weight), pool_weight, max_blocks)
 
 
 def mix_sources(
@@ -59,8 +63,8 @@ def mix_sources(
     Each source is shuffled by ``seed`` and cut into blocks of ``block_rows``. Returns ``doc_id``,
     ``source``, its target ``share``, the ``block`` with its ``release`` and ``deadline``, the
     ``slot`` that the block got, the document's ``position`` in the stream, and ``in_mix``:
-    whether that lies within the targets' length. The surplus is scheduled beyond it. Nothing is
-    repeated, so a source that runs dry leaves its slots empty.
+    whether it lies within the targets' length and ``max_blocks``. The surplus is scheduled too.
+    Nothing is repeated, so a source that runs dry leaves its slots empty.
 
     Null is a source like any other. One without a positive weight is ``pooled``, and gets no slot
     if the pool has none either; weights given twice add up. Rows equal in id and source are one
@@ -77,6 +81,9 @@ def mix_sources(
 
     block, weight, period = F.col("block"), F.col("weight"), F.col("period")
     slot = _quotient(block, weight) * period + F.get("slots", (block % weight).cast("int"))
+    in_mix = slot < targets.length
+    if targets.max_blocks is not None:
+        in_mix &= F.col("lane.pooled") | (block < targets.max_blocks)
     return numbered.join(F.broadcast(timetable), "lane", "left").select(
         "doc_id",
         "source",
@@ -87,7 +94,7 @@ def mix_sources(
         _deadline(block, weight, period).alias("deadline"),
         slot.alias("slot"),
         (slot * block_rows + F.col("row") % block_rows).alias("position"),
-        F.coalesce(slot < targets.length, F.lit(False)).alias("in_mix"),
+        F.coalesce(in_mix, F.lit(False)).alias("in_mix"),
     )
 
 

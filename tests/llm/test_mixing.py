@@ -44,7 +44,12 @@ def test_capped_targets_trim_only_the_dominant_source(spark):
     docs = corpus(spark, {"hot": 900, "a": 40, "b": 40, "c": 19, None: 1})
     mix = mix_sources(docs, capped_targets(docs, block_rows=1, parts=300), block_rows=1).collect()
     kept = Counter(row.source for row in mix if row.in_mix)
-    assert len(mix) == 1000 and kept == {"hot": 400, "a": 40, "b": 40, "c": 18, None: 1}
+    assert len(mix) == 1000 and kept == {"hot": 400, "a": 40, "b": 40, "c": 19, None: 1}
+
+
+def test_equal_sources_of_just_under_two_parts_keep_every_document(spark):
+    docs = spark.range(1_100_000).selectExpr("id AS doc_id", "string(id % 1100) AS source")
+    assert mixed_stream(docs, capped_targets(docs)).count() == 1_100_000
 
 
 def test_more_small_sources_than_the_period_has_slots_are_pooled(spark):
