@@ -38,14 +38,14 @@ class Targets(NamedTuple):
 def capped_targets(
     docs: DataFrame, cap: float = 2.0, block_rows: int = BLOCK_ROWS, parts: int = 2048
 ) -> Targets:
-    """Targets under which no source counts for more than ``cap`` times the average source.
+    """Targets under which no source counts for more than ``cap`` times an ordinary source.
 
     Only the blocks beyond the cap are left out. Weights set the order alone: each is rounded up to
     whole parts of about ``parts``, so a source may run dry early but never outlasts the mix.
     Sources smaller than one part are pooled and kept whole, however many there are.
     """
     sizes = materialize(docs.groupBy("source").agg((F.count("*") / block_rows).alias("blocks")))
-    max_blocks = ceil(cap * (sizes.agg(F.avg("blocks")).first()[0] or 0))
+    max_blocks = ceil(cap * _ordinary_size(sizes, parts))
     quota = F.least("blocks", F.lit(max_blocks))
     periods = sizes.agg(F.ceil(F.sum(quota) / parts)).first()[0] or 1
     weight = F.when(F.col("blocks") >= periods, F.ceil(quota / periods))
@@ -55,6 +55,22 @@ def capped_targets(
     return Targets(weights, periods * (own_weight + pool_weight), pool_weight, max_blocks)
 
 
+def _ordinary_size(sizes: DataFrame, parts: int) -> float:
+    """The ``blocks`` of an ordinary source: the greater of two means that resist a long tail.
+
+    One is over sources, where all those below one part count together as one. The other is over
+    rows, of the size of each row's source, so that small sources weigh only by what they hold. It
+    leaves out the largest source, which would otherwise set its own cap.
+    """
+    blocks = F.col("blocks")
+    whole, squares, largest = sizes.agg(total(blocks), total(blocks**2), F.max(blocks)).first()
+    if not whole or whole == largest:
+        return whole
+    is_tiny = blocks * parts < whole
+    sources = sizes.agg(F.count_if(~is_tiny) + F.bool_or(is_tiny).cast("int")).first()[0]
+    return max(whole / sources, (squares - largest**2) / (whole - largest))
+
+
 def mix_sources(
     docs: DataFrame, targets: Targets, block_rows: int = BLOCK_ROWS, seed: int = 0
 ) -> DataFrame:

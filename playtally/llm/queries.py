@@ -28,7 +28,7 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in a mix where no source has over twice the average one's size."""
+    """Every document's place in a mix where no source has over twice an ordinary one's size."""
     docs = read_table(spark, folder, "documents")
     return mix_sources(docs, capped_targets(docs))
 

@@ -52,10 +52,30 @@ def test_equal_sources_of_just_under_two_parts_keep_every_document(spark):
     assert mixed_stream(docs, capped_targets(docs)).count() == 1_100_000
 
 
-def test_more_small_sources_than_the_period_has_slots_are_pooled(spark):
+@pytest.mark.parametrize(
+    ("big", "small", "small_rows"), [(20, 1000, 1), (20, 100, 10), (3, 30, 10), (1, 20, 1)]
+)
+def test_a_long_tail_does_not_cut_the_ordinary_sources(spark, big, small, small_rows):
+    sizes = {f"big {n}": 6000 // big for n in range(big)}
+    sizes |= {f"small {n}": small_rows for n in range(small)}
+    docs = corpus(spark, sizes)
+    kept = mix_sources(docs, capped_targets(docs)).where("in_mix")
+    assert_rows(kept.groupBy("source").count(), sizes.items())
+
+
+def test_a_dominant_source_is_trimmed_beside_a_long_tail(spark):
+    sizes = {f"big {n}": 400 for n in range(18)} | {f"small {n}": 1 for n in range(800)}
+    docs = corpus(spark, sizes | {"hot": 4000})
+    kept = mix_sources(docs, capped_targets(docs)).where("in_mix")
+    # Twice the mean of 12,000 rows over 19 sources and the tail.
+    assert_rows(kept.groupBy("source").count(), (sizes | {"hot": 1200}).items())
+
+
+@pytest.mark.parametrize("settings", [{}, {"cap": MAX_PERIOD}])
+def test_more_small_sources_than_the_period_has_slots_are_pooled(spark, settings):
     source = "if(id % 4 = 0, 'big', string(id)) AS source"
     docs = spark.range(2 * MAX_PERIOD).selectExpr("id AS doc_id", source)
-    mix = mix_sources(docs, capped_targets(docs, cap=MAX_PERIOD))
+    mix = mix_sources(docs, capped_targets(docs, **settings))
     expected = [(False, 0.25, True, MAX_PERIOD // 2), (True, 0.75, True, MAX_PERIOD * 3 // 2)]
     assert_rows(mix.groupBy("pooled", "share", "in_mix").count(), expected)
 
