@@ -23,7 +23,9 @@ _OUTLINE = "numbers array<int>, digests binary, window_ends array<int>, minima a
 _CLEANED = "text binary, n_lines long, n_removed long, removed array<struct<first int, last int>>"
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_lines: int = 3, min_words: int = 50, min_documents: int | None = None
+) -> DataFrame:
     """Delete from ``docs(doc_id, text)`` every long run of lines that also occurs earlier.
 
     A run is long if it has ``min_lines`` lines or ``min_words`` words. Earlier means in a
@@ -31,6 +33,9 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> Dat
     128-bit digest, without the white space around them. Blank lines are skipped when comparing,
     and go only from inside a deleted run.
 
+    With ``min_documents``, a line that so many documents hold is a run too, however short. Only
+    its first occurrence stays.
+
     Returns a row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` before,
     ``n_removed``, and the ``removed`` runs as zero-based ``first`` and ``last`` lines.
 
@@ -43,7 +48,10 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> Dat
     key = document_key().alias("key")
     outline = partial(_outline, min_lines=min_lines, min_words=min_words)
     outlines = materialize(map_values(docs.select(key, text_bytes()), ["text"], outline, _OUTLINE))
-    runs = materialize(_extend(outlines, _shared_positions(outlines), min_lines))
+    runs = _extend(outlines, _shared_positions(outlines), min_lines)
+    if min_documents is not None:
+        runs = runs.unionByName(_shared_lines(outlines, min_documents))
+    runs = materialize(runs)
     texts = docs.select(key, F.col("text").cast("binary").alias("text"))
     marked = lookup(texts, _later_runs(runs), "key").select("key.doc_id", "text", "runs")
     cleaned = map_values(marked, ["text", "runs"], _delete_runs, _CLEANED)
@@ -109,6 +117,18 @@ def _extend(outlines: DataFrame, matched: DataFrame, min_lines: int) -> DataFram
     return lookup(outlines, matched, "key", "inner").select("key", F.inline(runs))
 
 
+def _shared_lines(outlines: DataFrame, min_documents: int) -> DataFrame:
+    """A run of one line wherever a line occurs that at least ``min_documents`` documents hold."""
+
+    def as_run(number: Column, line: Column) -> Column:
+        digest = _digests_from(line, _DIGEST_BYTES)
+        return F.struct(digest.alias("run"), number.alias("first"), number.alias("last"))
+
+    lines = outlines.select("key", F.inline(F.transform("numbers", as_run)))
+    counts = lines.groupBy("run").agg(F.count_distinct("key").alias("documents"))
+    return lookup(lines, counts.where(F.col("documents") >= min_documents), "run", "left_semi")
+
+
 def _later_runs(runs: DataFrame) -> DataFrame:
     """Each document's ``runs`` that are not the first of their kind."""
     place = F.struct("key", "first")

@@ -23,8 +23,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of 3 lines or 50 words that occurred earlier."""
-    return dedup_lines(read_table(spark, folder, "documents"))
+    """Every document without earlier documents' lines, and repeated runs of 3 lines or 50 words."""
+    return dedup_lines(read_table(spark, folder, "documents"), min_documents=2)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from playtally.llm.line_dedup import dedup_lines
+from playtally.llm.queries import line_dedup
 from tests.llm import brute_force
 from tests.llm.corpus import documents, words
 from tests.support import assert_rows
@@ -53,5 +54,19 @@ def test_odd_rows_have_their_defined_results(spark):
     assert_rows(dedup_lines(documents(spark, docs)).collect(), expected)
 
 
+def test_a_short_line_stays_only_in_the_first_document_that_has_it(spark, tmp_path):
+    docs = [(None, "a\nfooter"), (1, " footer \n\nb"), (2, "a\nfooter"), (3, None)]
+    docs += [(4, "c\nd\nc")] * 2
+    documents(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    cleaned = line_dedup(spark, str(tmp_path))
+    assert_rows(cleaned.select("doc_id", "text"), [docs[0], (1, "\nb"), (2, ""), *docs[3:]])
+
+
+def test_short_lines_are_counted_once_per_document(spark):
+    docs = [(1, "two\nthree\ntwo"), (2, "two\nb\nthree"), (2, "two\nb\nthree"), (3, "three")]
+    cleaned = dedup_lines(documents(spark, docs), min_documents=3)
+    assert_rows(cleaned.select("doc_id", "text"), [docs[0], (2, "two\nb"), (2, "two\nb"), (3, "")])
+
+
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
