@@ -1,16 +1,23 @@
 """A genre for each metadata document, suggested by the rest of its text."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.operators.documents import document_fields
 from playtally.scaling.joins import lookup
 from playtally.scaling.ordered import sum_before, with_running_overall
+from playtally.scaling.sizing import tasks_for
 from playtally.sources.scratch import materialize
 
 _WORD = r"[\p{L}\p{N}]+"
 _UNLABELLED = -1
-_DOCUMENT = ("bucket", "object_key")
+_BATCH = ("fold", "batch")
+_PREDICTIONS = "bucket string, object_key string, genre string, predicted_genre string"
 # Evidence is summed in whole steps, which gives the same total in any order.
 _SCORE_STEPS = 10**9
 
@@ -39,52 +46,115 @@ def predict_genres(objects: DataFrame, folds: int = 4) -> DataFrame:
         in_turn = with_running_overall(documents, order, lot=sum_before(F.lit(1)))
         documents = materialize(in_turn.select(columns))
 
-    predicted = _predict(documents, _word_counts(documents, folds))
-    return documents.select(*_DOCUMENT, "genre").join(predicted, list(_DOCUMENT), "left")
+    return _predict(documents, *_fit(_word_counts(documents, folds)))
+
+
+def _spread(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """``rows`` by ``keys``, in enough partitions for the ``size`` rows that they will become."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks_for(size, cores), *keys)
 
 
 def _word_counts(documents: DataFrame, folds: int) -> DataFrame:
     """The model of each ``fold``: how many documents outside it have a ``word`` and a ``label``.
 
-    It stays a table, so neither the genres nor the words are limited.
+    It stays a table, so neither the genres nor the words are limited. ``smoothed`` is one more
+    than the word's ``uses`` under all labels, and ``is_first`` marks one of its rows.
     """
-    others = F.array_remove(F.sequence(F.lit(_UNLABELLED), F.lit(folds - 1)), F.col("fold"))
-    return materialize(
+    own = materialize(
         documents.where(F.col("fold") != _UNLABELLED)
         .select("fold", F.col("genre").alias("label"), F.explode("words").alias("word"))
         .groupBy("fold", "label", "word")
         .count()
+    )
+    others = F.array_remove(F.sequence(F.lit(_UNLABELLED), F.lit(folds - 1)), F.col("fold"))
+    word = Window.partitionBy("word", "fold")
+    return materialize(
+        _spread(own, own.count() * folds, "word")
         .withColumn("fold", F.explode(others))
         .groupBy("fold", "label", "word")
         .agg(F.sum("count").alias("uses"))
+        .withColumns(
+            {
+                "smoothed": F.sum("uses").over(word) + 1,
+                "is_first": F.col("label") == F.first("label").over(word),
+            }
+        )
     )
 
 
-def _predict(documents: DataFrame, counts: DataFrame) -> DataFrame:
+def _fit(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Complement naive Bayes, which unlike the plain kind doesn't favour the biggest genres.
 
-    A genre scores by how badly all other genres explain a document's words. A word that it never
-    had adds only a constant of the genre, so the join needs just the pairs that do occur.
+    A genre scores by how badly all other genres explain a document's words. Each known word adds
+    the genre's ``cost``, less a ``weight`` that is needed only for the pairs that do occur.
     """
-    uses, word = F.col("uses"), ["fold", "word"]
-    words = materialize(counts.groupBy(word).agg((F.sum(uses) + 1).alias("smoothed")))
-    corpus = words.groupBy("fold").agg(F.sum("smoothed").alias("smoothed"))
-    labels = lookup(counts.groupBy("fold", "label").agg(F.sum(uses).alias("uses")), corpus, "fold")
-    log_ratio = (F.log(F.col("smoothed") / (F.col("smoothed") - uses)) * _SCORE_STEPS).cast("long")
-    costs = labels.select("fold", "label", log_ratio.alias("cost"))
-    weights = lookup(counts, words, word, "inner").select(*word, "label", log_ratio.alias("weight"))
-
-    used = documents.select(*_DOCUMENT, "fold", F.explode("words").alias("word"))
-    lengths = lookup(used, words, word, "left_semi").groupBy(*_DOCUMENT).count()
-    evidence = (
-        lookup(used, materialize(weights), word, "inner")
-        .groupBy(*_DOCUMENT, "fold", "label")
-        .agg(F.sum("weight").alias("evidence"))
+    uses, smoothed = F.col("uses"), F.col("smoothed")
+    log_ratio = (F.log(smoothed / (smoothed - uses)) * _SCORE_STEPS).cast("long")
+    costs = (
+        counts.groupBy("fold", "label")
+        .agg(F.sum(uses).alias("uses"), F.count_if("is_first").alias("words"))
+        .withColumn("smoothed", F.sum(uses + F.col("words")).over(Window.partitionBy("fold")))
+        .select("fold", "label", log_ratio.alias("cost"))
     )
-    doubt = F.col("count") * F.col("cost") - F.col("evidence")
+    return counts.select("fold", "word", "label", log_ratio.alias("weight")), materialize(costs)
+
+
+def _predict(documents: DataFrame, weights: DataFrame, costs: DataFrame) -> DataFrame:
+    """Score each fold's documents in batches of a bounded number of words.
+
+    A batch is sent the weights of its distinct words. So a common word's weights travel once per
+    batch instead of once per document, and no task holds more of the model than its batch uses.
+    """
+    sizes = dict(documents.groupBy("fold").agg(F.sum(F.size("words"))).collect())
+    batches = F.lit(1)
+    for fold, size in sizes.items():
+        batches = F.when(F.col("fold") == fold, tasks_for(size)).otherwise(batches)
+    batched = documents.withColumn("batch", F.pmod(F.hash("bucket", "object_key"), batches))
+    spread = _spread(batched, sum(sizes.values()), *_BATCH)
+
+    word = ["word", "fold"]
+    wanted = materialize(spread.select(*_BATCH, F.explode("words").alias("word")).distinct())
+    size = wanted.count() + weights.count()
+    fetched = _spread(wanted, size, *word).join(_spread(weights, size, *word), word)
+    genres = lookup(wanted.where(F.col("word") == "").drop("word"), costs, "fold", "inner")
+    models = fetched.unionByName(genres, allowMissingColumns=True)
     return (
-        lookup(evidence, costs, ["fold", "label"], "inner")
-        .join(lengths, list(_DOCUMENT))
-        .groupBy(*_DOCUMENT)
-        .agg(F.min(F.struct(doubt, "label")).label.alias("predicted_genre"))
+        spread.groupBy(*_BATCH)
+        .cogroup(_spread(models, sum(sizes.values()), *_BATCH).groupBy(*_BATCH))
+        .applyInArrow(_scorer(), _PREDICTIONS)
     )
+
+
+def _scorer() -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Gives each document of a batch its least doubtful genre, of equals the first by name.
+
+    As a closure it travels whole, so executors need not have this package.
+    """
+
+    def score(documents: pa.Table, model: pa.Table) -> pa.Table:
+        result = documents.select(["bucket", "object_key", "genre"])
+        genres = model.filter(model["cost"].is_valid()).sort_by("label")
+        if not len(genres):
+            return result.append_column("predicted_genre", pa.nulls(len(result), pa.string()))
+        pairs = model.filter(model["weight"].is_valid())
+        vocabulary = pairs["word"].unique()
+        word_of_pair = pc.index_in(pairs["word"], vocabulary).to_numpy()
+        by_word, runs = np.argsort(word_of_pair), np.bincount(word_of_pair)
+        labels = pc.index_in(pairs["label"], genres["label"]).to_numpy()[by_word]
+        weights, costs = pairs["weight"].to_numpy()[by_word], genres["cost"].to_numpy()
+        ends = runs.cumsum()
+
+        words = pc.index_in(pc.list_flatten(documents["words"]), vocabulary).fill_null(-1)
+        cuts = pc.list_value_length(documents["words"]).to_numpy().cumsum()[:-1]
+        chosen = []
+        for own in np.split(words.to_numpy(), cuts):
+            known = own[own >= 0]
+            lengths = runs[known]
+            used = np.repeat(ends[known] - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+            doubt = len(known) * costs
+            np.subtract.at(doubt, labels[used], weights[used])
+            chosen.append(doubt.argmin())
+        return result.append_column("predicted_genre", genres["label"].take(chosen))
+
+    return score
