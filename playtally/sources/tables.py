@@ -13,7 +13,7 @@ import json
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.session import concurrently
+from playtally.session import concurrently, setting
 from playtally.sources.folders import HadoopPath, TemporaryFolder
 
 Partition = tuple
 """The values of a table's partition columns, in order: dates, booleans, integers or None."""
 
 _SMALL_FILE_BYTES = 4 * 2**20
+# With a file open for each partition that it meets, a task writes its rows without sorting them.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "40")
 # Spark's file names start with the task and end with a counter; between them is the write's id.
 _TASK_AND_COUNTER = re.compile(r"^part-\d+-|[-.]c\d+\..*$")
 
@@ -70,6 +72,14 @@ class StoredTable:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    rebalances: bool = True
+
+    def keeping_layout(self) -> StoredTable:
+        """This table, for changes whose rows already lie in even tasks of few partitions each.
+
+        They are written as they lie, without a shuffle, unless the files have to be sorted.
+        """
+        return replace(self, rebalances=bool(self.sort_by))
 
     def exists(self) -> bool:
         """Whether rows were ever written here."""
@@ -165,7 +175,7 @@ class StoredTable:
             return False
         stage = TemporaryFolder(self.spark, f"{self.location}/journal/staged/{stage_name}")
         try:
-            self._writer(self._clustered(rows)).mode("append").parquet(stage.location)
+            self._stage(rows, stage.location)
         except Exception:
             stage.remove()
             raise
@@ -176,6 +186,13 @@ class StoredTable:
         stage.remove()
         return True
 
+    def _stage(self, rows: DataFrame, location: str) -> None:
+        if self.rebalances:
+            self._writer(self._clustered(rows)).parquet(location, "append")
+        else:
+            with setting(rows.sparkSession, *_OPEN_FILES):
+                self._writer(rows.select(self.schema.names)).parquet(location, "append")
+
     def _require_checkpoint(self, batch: Batch) -> None:
         """Under a new checkpoint, batches would be taken for done, or their rows doubled."""
         owner = self._path(f"journal/streams/{batch.stream}")

@@ -1,11 +1,13 @@
 """A segment log that holds each retried or redelivered request once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally import schemas
+from playtally.scaling.joins import possibly_in
+from playtally.scaling.sizing import tasks_for
 from playtally.sources.feeds import follow
-from playtally.sources.scratch import materialize
 from playtally.sources.tables import Batch, StoredTable
 from playtally.sources.warehouse import Warehouse, by_day
 
@@ -20,13 +22,35 @@ def start_segment_dedup(
 ) -> StreamingQuery:
     """Append to :func:`distinct_segments` the requests that it lacks.
 
-    Spark's state store knows every request so far by its key, so a batch never reads the log.
+    The log is the stream's only memory, so executors keep nothing from batch to batch. Copies of
+    a request share its day, and a batch scans just the stored days that it has requests of.
     """
     log = distinct_segments(warehouse)
 
     def apply(batch: DataFrame, change: Batch) -> None:
-        new = materialize(by_day(batch), warehouse.spark)
-        log.append(new, change)
-        log.compact(log.count_by_partition(new))
+        arrivals = by_day(batch).select(log.schema.names)
+        days = log.count_by_partition(arrivals)
+        new = _new_requests(arrivals, log.read(days), tasks_for(sum(days.values())))
+        log.keeping_layout().append(new, change)
+        log.compact(days)
 
-    return follow(segments.dropDuplicates(), warehouse, "distinct_segments", apply, every)
+    return follow(segments, warehouse, "distinct_segments", apply, every)
+
+
+def _new_requests(arrivals: DataFrame, stored: DataFrame, tasks: int) -> DataFrame:
+    """The distinct ``arrivals`` that are not ``stored``, in even ranges of day, id and time.
+
+    One shuffle brings copies together and lays the rows out for writing. Of the stored rows it
+    moves only those that a bit filter can't tell from the arrivals.
+    """
+    key = ["event_date", *schemas.SEGMENTS.names]
+    request = F.struct(*schemas.SEGMENTS.names).alias("request")
+    known = possibly_in(stored.select(*key, request), arrivals.select(request), "request")
+    return (
+        arrivals.select(*key, F.lit(True).alias("is_new"))
+        .union(known.select(*key, F.lit(False)))
+        .repartitionByRange(tasks, *key)
+        .groupBy(key)
+        .agg(F.bool_and("is_new").alias("is_new"))
+        .where("is_new")
+    )

@@ -93,6 +93,26 @@ def test_segment_dedup(warehouse, feeds, replay, awkward):
     assert_rows(result, set(Service(awkward).segments))
 
 
+def test_segment_dedup_keeps_no_state_and_reads_only_its_own_days(warehouse, feeds):
+    def run(*records):
+        send(feeds.segments_source, schemas.SEGMENTS, *records)
+        query = start_segment_dedup(warehouse, feeds.segments)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+
+    log, time = distinct_segments(warehouse), "2024-03-01 10:00:00"
+    old, first = ("m", "2024-02-01"), [("m", time), (None, time), ("-", None), (None, None)]
+    run(old, *first, *first)
+    (file,) = Path(log.location).glob("rows/event_date=2024-02-01/*.parquet")
+    content = file.read_bytes()
+    # Damage made up for the test: it would fail a batch that read this day.
+    file.write_bytes(bytes(len(content)))
+    second = [("m", time.replace(" ", "T")), (None, "-")]
+    run(*first, *second, *second)
+    file.write_bytes(content)
+    assert_rows(log.read().drop("event_date"), [old, *first, *second])
+
+
 def test_bursts(warehouse, feeds, replay, awkward):
     replay(start_segment_bursts, feeds.segments)
     result = segment_bursts(warehouse).read().drop("event_date")
