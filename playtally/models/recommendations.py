@@ -15,11 +15,13 @@ from playtally.scaling.ordered import (
     with_running,
     with_running_overall,
 )
+from playtally.scaling.sizing import tasks_for
 from playtally.sources.scratch import materialize
 
 # Added to a content's moves, so that one seen once isn't taken to be certain.
 _UNSEEN_MOVES = 3
 _HALF_LIFE_DAYS = 7
+_CONTENTS_PER_LANE = 10_000
 
 
 def recommend(playbacks: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
@@ -41,28 +43,58 @@ def recommend(playbacks: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
         )
     )
     moves = _ranked_moves(history, k)
+    baskets = materialize(seen.groupBy("client_id").agg(F.count("*").alias("basket")))
+    views = seen.count()
 
-    def best(pages: DataFrame, others: DataFrame) -> DataFrame:
+    def best(pages: DataFrame, others: DataFrame, size: int) -> DataFrame:
         onward = lookup(pages, moves, ["content_id", "page"], "inner").select(
             "client_id",
             F.col("target").alias("content_id"),
             (F.col("recency") * F.col("chance")).alias("score"),
         )
-        offers = (
-            onward.unionByName(others.select(onward.columns))
-            .unionByName(seen.select("client_id", "content_id", F.lit(None).alias("score")))
-            .groupBy("client_id", "content_id")
-            .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("was_seen"))
-            .where(~F.col("was_seen"))
-        )
-        ranked = top(offers, ["client_id"], [F.desc("score"), "content_id"], k)
-        return ranked.select("client_id", "place", "content_id", "score")
+        played = seen.select("client_id", "content_id", F.lit(None).alias("score"))
+        offers = onward.unionByName(others.select(onward.columns)).unionByName(played)
+        return _best_unseen(offers, size + views, baskets, k)
 
-    shortlist = materialize(best(seen.withColumn("page", F.lit(0)), _popular_unseen(seen, k)))
+    popular = materialize(_popular_unseen(seen, baskets, k))
+    first_pages = seen.withColumn("page", F.lit(0))
+    shortlist = materialize(best(first_pages, popular, views * k + popular.count()))
     to_beat = shortlist.where(F.col("place") == k).select("client_id", "score")
-    later = moves.where("page > 0").groupBy("content_id", "page").agg(F.max("chance").alias("peak"))
-    pages = lookup(lookup(seen, to_beat, "client_id", "inner"), later, "content_id", "inner")
-    return best(pages.where(F.col("recency") * F.col("peak") > F.col("score")), shortlist)
+    later = (
+        moves.where("page > 0")
+        .groupBy("content_id", "page")
+        .agg(F.max("chance").alias("peak"), F.count("*").alias("moves"))
+    )
+    pages = materialize(
+        lookup(lookup(seen, to_beat, "client_id", "inner"), later, "content_id", "inner")
+        .where(F.col("recency") * F.col("peak") > F.col("score"))
+        .drop("peak", "score")
+    )
+    further = pages.agg(F.sum("moves")).first()[0] or 0
+    return best(pages, shortlist, further + shortlist.count())
+
+
+def _best_unseen(offers: DataFrame, size: int, baskets: DataFrame, k: int) -> DataFrame:
+    """Each client's ``k`` best contents among about ``size`` offers. A null score rules one out.
+
+    Offers are shuffled before they are merged, into as many tasks as keep each one small. Those
+    of the few clients who played very many contents are first ranked in several lanes.
+    """
+    lanes = F.ceil(F.col("basket") / _CONTENTS_PER_LANE).alias("lanes")
+    busy = baskets.select("client_id", lanes).where("lanes > 1")
+    tasks = tasks_for(size, offers.sparkSession.sparkContext.defaultParallelism)
+    merged = (
+        offers.join(F.broadcast(busy), "client_id", "left")
+        .withColumn("lane", F.zeroifnull(F.pmod(F.xxhash64("content_id"), "lanes")))
+        .repartition(tasks, "client_id", "lane")
+        .groupBy("client_id", "lane", "content_id")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("was_seen"))
+        .where(~F.col("was_seen"))
+    )
+    order = [F.desc("score"), "content_id"]
+    finalists = top(merged, ["client_id", "lane"], order, k).repartition(tasks, "client_id")
+    ranked = top(finalists, ["client_id"], order, k)
+    return ranked.select("client_id", "place", "content_id", "score")
 
 
 def _ranked_moves(history: DataFrame, first_page: int) -> DataFrame:
@@ -84,11 +116,11 @@ def _ranked_moves(history: DataFrame, first_page: int) -> DataFrame:
     )
 
 
-def _popular_unseen(seen: DataFrame, k: int) -> DataFrame:
+def _popular_unseen(seen: DataFrame, baskets: DataFrame, k: int) -> DataFrame:
     """Scored contents per client, among which are its ``k`` most popular unseen ones.
 
     Each of those lies within ``k`` places of the chart's top or of a content the client has
-    seen, and no lower than ``k`` plus the number seen.
+    seen, and no lower than ``k`` plus the number seen. A content may be listed several times.
     """
     viewers = F.col("count")
     chart = materialize(
@@ -99,7 +131,6 @@ def _popular_unseen(seen: DataFrame, k: int) -> DataFrame:
             views=sum_of_all(viewers),
         ).select("content_id", "position", (viewers / F.col("views")).alias("score"))
     )
-    baskets = seen.groupBy("client_id").agg(F.count("*").alias("basket"))
     position = F.col("position")
     places = (
         lookup(lookup(seen, chart, "content_id", "inner"), baskets, "client_id", "inner")
@@ -107,6 +138,5 @@ def _popular_unseen(seen: DataFrame, k: int) -> DataFrame:
         .select("client_id", position)
         .unionByName(baskets.select("client_id", F.lit(-1).alias("position")))
         .withColumn("position", F.explode(F.sequence(position + 1, position + k)))
-        .distinct()
     )
     return lookup(places, chart, "position", "inner").drop("position")

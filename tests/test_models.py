@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.functions.times import date_range, event_day
-from playtally.models import queries
+from playtally.models import queries, recommendations
 from playtally.models.churn import predict_churn
 from playtally.models.communities import content_communities
 from playtally.models.completion import predict_completion
@@ -21,6 +21,7 @@ from playtally.models.players import abnormal_player_scores
 from playtally.models.queries import DEFAULT_CHURN_CUTOFF, DEFAULT_CUTOFF
 from playtally.models.recommendations import recommend
 from playtally.models.tastes import taste_clusters
+from playtally.scaling import sizing
 from playtally.sources.snapshot import Snapshot
 from tests.awkward import document
 from tests.brute_force import Service, read_document
@@ -91,6 +92,24 @@ def test_a_rare_move_is_recommended_once_the_likelier_ones_are_seen(spark):
     assert_rows(offers.where("client_id = '93'"), [("93", 1, "rare", 1 / 94)])
 
 
+def test_offers_ranked_in_small_tasks_and_lanes_are_the_same(spark, monkeypatch):
+    random = Random(0)
+    paths = [random.sample(range(50), size) for size in [40] + [5] * 100]
+    records = [
+        (str(client), f"c{content}", f"{DEFAULT_CUTOFF} 10:{minute:02}:00")
+        for client, path in enumerate(paths)
+        for minute, content in enumerate(path)
+    ]
+    playbacks = history(spark, "client_id content_id event_time", records)
+    whole = rows(recommend(playbacks, DEFAULT_CUTOFF, k=3))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(recommendations, "_CONTENTS_PER_LANE", 8)
+    spread = rows(recommend(playbacks, DEFAULT_CUTOFF, k=3).select("*", F.spark_partition_id()))
+    assert len(whole) == 3 * len(paths)
+    assert max(Counter(row[-1] for row in spread).values()) <= 50
+    assert_rows([row[:-1] for row in spread], whole)
+
+
 def test_churn_is_predicted_for_every_recent_client(spark, folder):
     results = rows(queries.churn_prediction(spark, folder))
     clients = f"""
