@@ -3,13 +3,13 @@
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.ids import has_text, strip_prefix
 from playtally.plans.archive import all_manifests, archive_tables
 from playtally.plans.client_totals import ledger_table, totals_table
-from playtally.scaling.joins import lookup
+from playtally.scaling.joins import lookup, possibly_in, surely_not_in
 from playtally.sources.scratch import checkpoint, materialize
 from playtally.sources.tables import StoredTable
 from playtally.sources.warehouse import Warehouse
@@ -35,36 +35,31 @@ def erase_clients(warehouse: Warehouse, clients: DataFrame) -> DataFrame:
     clients = clients.where(has_text("client_id")).select("client_id").distinct()
     clients = materialize(clients.withColumn("erased", F.lit(True)))
 
-    def mark_clients(rows: DataFrame) -> DataFrame:
-        return lookup(rows, clients, "client_id")
-
-    def mark_manifests(rows: DataFrame) -> DataFrame:
-        return mark_clients(rows.withColumn("client_id", strip_prefix("client_raw")))
-
-    def mark_segments(rows: DataFrame) -> DataFrame:
-        return lookup(rows, ids, "manifest_id")
-
     def drop_marked(rows: DataFrame) -> DataFrame:
         return rows.where(F.isnull("erased"))
 
     def forget_marked(rows: DataFrame) -> DataFrame:
         return rows.withColumn("client_id", F.when(F.isnull("erased"), F.col("client_id")))
 
+    logged = strip_prefix("client_raw")
     ids = materialize(
-        mark_manifests(all_manifests(warehouse))
+        lookup(all_manifests(warehouse).withColumn("client_id", logged), clients, "client_id")
         .groupBy("manifest_id")
         .agg(F.bool_and(F.isnotnull("erased")).alias("erased"))
         .where("erased")
     )
+    by_manifest = F.col("manifest_id"), ids.withColumnRenamed("manifest_id", "key")
+    by_client = F.col("client_id"), clients.withColumnRenamed("client_id", "key")
+    by_logged_client = logged, clients.withColumnRenamed("client_id", "key")
     archived_manifests, archived_segments = archive_tables(warehouse)
     steps = {
-        "segments": (warehouse.segments, mark_segments, drop_marked),
-        "archived_segments": (archived_segments, mark_segments, drop_marked),
-        "playback_history": (warehouse.playbacks, mark_clients, forget_marked),
-        "client_ledger": (ledger_table(warehouse), mark_clients, drop_marked),
-        "client_totals": (totals_table(warehouse), mark_clients, drop_marked),
-        "archived_manifests": (archived_manifests, mark_manifests, drop_marked),
-        "manifests": (warehouse.manifests, mark_manifests, drop_marked),
+        "segments": (warehouse.segments, *by_manifest, drop_marked),
+        "archived_segments": (archived_segments, *by_manifest, drop_marked),
+        "playback_history": (warehouse.playbacks, *by_client, forget_marked),
+        "client_ledger": (ledger_table(warehouse), *by_client, drop_marked),
+        "client_totals": (totals_table(warehouse), *by_client, drop_marked),
+        "archived_manifests": (archived_manifests, *by_logged_client, drop_marked),
+        "manifests": (warehouse.manifests, *by_logged_client, drop_marked),
     }
     counts = [_rewrite(*step).withColumn("table_name", F.lit(name)) for name, step in steps.items()]
     return reduce(DataFrame.union, counts)
@@ -92,12 +87,23 @@ def _tables(warehouse: Warehouse) -> dict[str, StoredTable]:
     }
 
 
-def _rewrite(table: StoredTable, mark: Callable, erase: Callable) -> DataFrame:
-    """Apply ``erase`` to the partitions in which ``mark`` flags rows, and count those per day."""
-    marked = mark(table.read()).where("erased")
+def _rewrite(table: StoredTable, key: Column, doomed: DataFrame, erase: Callable) -> DataFrame:
+    """Apply ``erase`` to the partitions with a ``key`` in ``doomed``, and count such rows per day.
+
+    Only the rows that a bit filter can't clear are joined. All others go from their old files to
+    the new ones without a shuffle.
+    """
+
+    def suspects(rows: DataFrame) -> DataFrame:
+        return lookup(possibly_in(rows, doomed, "key"), doomed, "key")
+
+    marked = suspects(table.read().withColumn("key", key)).where("erased")
     counts = checkpoint(marked.groupBy(*table.partition_by).count().where(F.col("count") > 0))
     partitions = [tuple(row[:-1]) for row in counts.collect()]
     if partitions:
-        table.replace(erase(mark(table.read(partitions))), partitions)
+        rows, columns = table.read(partitions).withColumn("key", key), table.schema.names
+        cleared = surely_not_in(rows, doomed, "key").select(columns)
+        others = erase(suspects(rows)).select(columns).hint("rebalance", *table.partition_by)
+        table.keeping_layout().replace(cleared.union(others), partitions)
     day = F.col("event_date") if table.partition_by else F.lit(None).cast("date")
     return counts.groupBy(day.alias("event_date")).agg(F.sum("count").alias("rows_erased"))

@@ -65,9 +65,18 @@ def possibly_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     Each key of ``others`` sets one of 2^28 bits. The words that hold them are at most 2^22 rows
     of two numbers, so they can always be broadcast; more keys only let more rows through.
     """
+    return _join_bit_filter(rows, others, key, "left_semi")
+
+
+def surely_not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Exactly the ``rows`` that :func:`possibly_in` leaves out, likewise without a shuffle."""
+    return _join_bit_filter(rows, others, key, "left_anti")
+
+
+def _join_bit_filter(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
     hashed = F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     words = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(F.broadcast(words), is_set, how)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.operators.queries import daily_playbacks
@@ -22,9 +23,10 @@ from playtally.plans.erasure import erase_clients
 from playtally.plans.ingest import ingest_logs, log_volumes, split_manifests
 from playtally.plans.repairs import repair_metadata, repair_reruns
 from playtally.plans.statements import STATEMENTS, export_statements, read_statements
+from playtally.session import setting
 from playtally.sources.snapshot import SchemaMismatch, Snapshot
 from playtally.sources.tables import StoredTable
-from playtally.sources.warehouse import Warehouse, by_log_partition
+from playtally.sources.warehouse import Warehouse, by_day, by_log_partition
 from tests.awkward import TEXTS
 from tests.stops import Stop, stop_at
 from tests.support import arrow_table, assert_rows, files_of, frame, rows, write_snapshot
@@ -149,6 +151,24 @@ def test_an_erasure_stopped_in_every_write_ends_as_one_run(spark, warehouse, tmp
     assert_rows(kept, [(None, 6), ("stays", 6), ("", 6)])
 
 
+def test_an_erasure_does_not_shuffle_the_rows_of_other_clients(spark, warehouse):
+    def clients_by_file():
+        known = warehouse.playbacks.read().where("client_id IS NOT NULL")
+        return rows(known.groupBy("_metadata.file_name").agg(F.collect_list("client_id")))
+
+    for name in "abc":
+        plays = [{"client_id": client} for client in (f"{name}2", "gone", f"{name}1")]
+        warehouse.playbacks.append(by_day(frame(spark, plays, schemas.PLAYBACKS)))
+    before = dict(clients_by_file())
+    with setting(spark, "spark.sql.files.openCostInBytes", "1g"):
+        erased = erase_clients(warehouse, frame(spark, [("gone",)], "client_id string"))
+    assert_rows(erased, [(None, 3, "playback_history")])
+    assert sorted(dict(clients_by_file()).values()) == sorted(
+        tuple(client for client in clients if client != "gone") for clients in before.values()
+    )
+    assert warehouse.playbacks.count() == 9
+
+
 def test_an_erased_client_does_not_return_from_the_archive_or_totals(spark, warehouse, tmp_path):
     uses = [("own", "gone", JANUARY), ("shared", "stays", JANUARY), ("shared", "gone", MARCH)]
     folder = write_snapshot(
