@@ -8,6 +8,7 @@ shard, so a key of millions of documents never becomes pairs. Only a count per s
 
 import logging
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,11 +66,21 @@ def assign_shards(
 def with_shards(docs: DataFrame, shards: int, order: Column | None = None) -> DataFrame:
     """Each document once, with all its columns and the result of :func:`assign_shards`.
 
-    The new ``shard`` and ``slot`` replace columns of those names.
+    The new ``shard`` and ``slot`` replace columns of those names. Rows come in their order, and
+    no partition holds two shards, so a plain write gives each shard files of its own. Shards are
+    cut into even parts where there are more shuffle partitions than shards.
     """
     seats = materialize(assign_shards(docs, shards, order=order))
     packed = keyed_rows(docs.drop("shard", "slot"))
-    return packed.join(seats, "key").select("row.*", "shard", "slot")
+    parts = ceil(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) / shards)
+    part_rows = seats.count() // (shards * parts) + 1
+    part = F.col("shard") * parts + F.floor(F.col("slot") / part_rows)
+    return (
+        packed.join(seats, "key")
+        .repartitionById(shards * parts, part.cast("int"))
+        .sortWithinPartitions("slot")
+        .select("row.*", "shard", "slot")
+    )
 
 
 def _even_split(rows: int, shards: int) -> list[int]:
